@@ -1,0 +1,49 @@
+"""The sink for streams that update rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starloom.schemas import LONG, extend
+from starloom.sources.stored_table import StoredTable
+
+
+class KeyedTable:
+    """A stored table with one current row per ``key``.
+
+    A merge writes only the changed rows, and a read takes each key's latest version. After ``compact_after``
+    merges the older versions are dropped, so neither merging nor reading slows down as the stream goes on.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_after: int = 16
+    ) -> None:
+        self._versions = StoredTable(spark, path, extend(schema.toNullable(), batch=LONG))
+        self._key = list(key)
+        self._values = [name for name in schema.names if name not in key]
+        self._compact_after = compact_after
+
+    def merge(self, changed: DataFrame, batch: int) -> None:
+        """Insert or replace the rows of one batch. A batch that is already merged is skipped."""
+        if self._versions.has_batch(batch):
+            return
+        versions = changed.withColumn("batch", F.lit(batch))
+        if self._versions.write_count() < self._compact_after:
+            self._versions.append(versions, batch)
+        else:
+            current = self._latest(self._versions.read().unionByName(versions))
+            self._versions.replace(current.withColumn("batch", F.lit(batch)), batch)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        versions = self._versions.read()
+        if self._versions.write_count() > 1:
+            return self._latest(versions)
+        return versions.select(*self._key, *self._values)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*self._key).agg(*(F.max_by(name, "batch").alias(name) for name in self._values))
