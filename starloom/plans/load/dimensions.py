@@ -42,6 +42,8 @@ class Dimension:
     def one_per_key(self, rows: DataFrame) -> DataFrame:
         """Of the rows that share a natural key, the least by its attributes, so input order never matters."""
         columns = rows.select(*self.natural_key, *self.attributes)
+        if not self.attributes:
+            return columns.distinct()
         return first_per_key(columns, self.natural_key, ascending(*self.attributes))
 
     def with_keys(self, rows: DataFrame, start: int = 1) -> DataFrame:

@@ -17,7 +17,7 @@ from starloom.plans.load.customers import contact_rows
 from starloom.plans.load.dimensions import DIMENSIONS, with_dimension_keys
 from starloom.plans.load.employees import numbered_employees
 from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED, PRODUCT_FEED, Feed
-from starloom.plans.load.stages import STAGES, account, run_stages
+from starloom.plans.load.stages import STAGES, account, load_stages, run_stages
 from starloom.session import map_concurrently
 from starloom.sources.inputs import read_inputs
 from starloom.sources.scratch import scratch_scope
@@ -27,12 +27,6 @@ from starloom.sources.warehouse import Warehouse
 _KEYED_LINE = ["order_details_sk", *schemas.ORDER_LINE.names]
 
 
-def load_stages(warehouse: Warehouse, data_dir: str, *stages: str) -> DataFrame:
-    """Run some stages of the load, free their scratch space, and return the rows the last one inserted."""
-    with scratch_scope(warehouse.spark):
-        return run_stages(warehouse, data_dir, stages)[-1].inserted
-
-
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all five tables and account for every candidate row as inserted, skipped or rejected.
 

@@ -10,11 +10,12 @@ product_candidates AS (
            CASE p.source WHEN 'AW' THEN aw.category WHEN 'NW' THEN nw.label ELSE p.category END AS product_category,
            CASE p.source WHEN 'AW' THEN aw.subcategory END AS product_subcategory,
            (CASE p.source
-                WHEN 'AW' THEN coalesce((SELECT sum(quantity) FROM aw_inventory i WHERE i.product_id = p.product_id), 0)
+                WHEN 'AW' THEN coalesce(i.on_hand, 0)
                 ELSE trunc({number("p.stock")})::BIGINT END)::BIGINT AS product_quantity,
            coalesce({fault("list_price", "p.list_price", "product_listprice")},
                     {fault("stock", "p.stock", "product_quantity", required=True)}) AS fault
     FROM src_product p
+    LEFT JOIN (SELECT product_id, sum(quantity) AS on_hand FROM aw_inventory GROUP BY ALL) i USING (product_id)
     LEFT JOIN (SELECT s.code, s.label AS subcategory, c.label AS category
                FROM src_lookup s JOIN src_lookup c ON c.code = s.parent_code
                WHERE s.source = 'AW' AND s.kind = 'subcategory' AND c.source = 'AW' AND c.kind = 'category') aw

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions.periods import report_period
 from starloom.plans.load.dimensions import DIMENSIONS
 from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED, PRODUCT_FEED, Feed
-from starloom.plans.load.jobs import load_stages
+from starloom.plans.load.stages import load_stages
 from starloom.plans.reports import breakdowns, estimates
 from starloom.plans.reports.best_sellers import (
     BY_PRODUCT_ID,
