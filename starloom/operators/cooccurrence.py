@@ -1,10 +1,14 @@
 """For every item, the items that share the most baskets with it: exact, and without pairing up a huge basket.
 
-Pairs are listed only within *blocks* of a few hundred items, which is all of an ordinary basket. The 63 largest
-baskets beyond that size are *wide* and give no pairs. Instead each item gets a *signature* with a bit for every wide
-basket that holds it, so the wide baskets that two items share are the common bits of their signatures. A top partner
-of an item then either shares an ordinary basket with it, or is among the few that overlap its signature best.
-Any further oversized basket is cut into blocks, and its pairs of blocks are spread over the cluster.
+Baskets are handled by size:
+
+* An *ordinary* basket has at most ``block_size`` lines. Its pairs are listed and counted.
+* The 63 largest of the others are *wide* and give no pairs. Instead each item gets a *signature* with a bit for
+  every wide basket that holds it, so the wide baskets that two items share are the common bits of their signatures.
+* Any further long basket is cut into blocks of ordinary size, and its pairs of blocks are spread over the cluster.
+
+A top partner of an item then either was counted in a pair with it, or is among the few items that overlap its
+signature best.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from starloom.sources.inputs import literal_table
 from starloom.sources.scratch import materialize
 
 _SIGNATURE_BITS = 63
+_OVERLAP = "bit_count(signature & partner_signature)"
 _EACH_BIT = f"explode(filter(sequence(0, {_SIGNATURE_BITS - 1}), bit -> getbit(signature, bit) = 1)) AS bit"
 
 
@@ -31,21 +36,31 @@ def top_partners(lines: DataFrame, basket: Sequence[str], count: int, block_size
     ``position``, ``partner``, ``shared_baskets``, ``confidence`` and ``lift``.
     """
     basket = list(basket)
-    members = materialize(lines.select(*basket, "item").distinct(), "basket-members")
-    sizes = materialize(members.groupBy(*basket).agg(F.count("*").alias("size")), "basket-sizes")
-    oversized = sizes.where(F.col("size") > block_size)
-    widest = oversized.orderBy(F.desc("size")).select(*basket).take(_SIGNATURE_BITS)
-    if widest:
-        numbered = [(*key, bit) for bit, key in enumerate(widest)]
-        wide = F.broadcast(literal_table(lines.sparkSession, numbered, extend(sizes.drop("size").schema, bit=INT)))
-        others = _block_pairs(members.join(wide, basket, "left_anti"), oversized, basket, block_size)
-        shared = _with_wide_baskets(_count_pairs(others), members.join(wide, basket), count)
+    lines = lines.select(*basket, "item")
+    long_baskets = materialize(lines.groupBy(*basket).count().where(F.col("count") > block_size), "long-baskets")
+    ordinary = lookup_join(lines, long_baskets, basket, "left_anti").groupBy(*basket)
+    ordinary = materialize(ordinary.agg(F.collect_set("item").alias("items")).select("items"), "baskets")
+    blocks = ordinary.selectExpr("items", "items AS partners")
+    occurrences = ordinary.selectExpr("explode(items) AS item")
+
+    long_basket_count = long_baskets.count()
+    if long_basket_count:
+        members = materialize(lookup_join(lines, long_baskets, basket, "left_semi").distinct(), "long-basket-items")
+        members = _with_size_and_bit(members, basket)
+        pairs = _count_pairs(blocks.union(_block_pairs(members.where("bit IS NULL"), basket, block_size)))
+        best = _best_with_wide_baskets(pairs, members.where("bit IS NOT NULL"), count, probe=occurrences)
+        occurrences = occurrences.union(members.select("item"))
     else:
-        whole_baskets = members.groupBy(*basket).agg(F.collect_list("item").alias("items"))
-        shared = _count_pairs(whole_baskets.selectExpr("items", "items AS partners"))
+        best = _best(_count_pairs(blocks), count)
+    return _with_confidence_and_lift(best, occurrences, ordinary.count() + long_basket_count)
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_group(pairs, ["item"], [F.desc("shared_baskets"), F.asc("partner")], count)
+
 
-    best = top_per_group(shared, ["item"], [F.desc("shared_baskets"), F.asc("partner")], count)
-    popularity = materialize(members.groupBy("item").agg(F.count("*").alias("item_baskets")), "item-baskets")
+def _with_confidence_and_lift(best: DataFrame, occurrences: DataFrame, all_baskets: int) -> DataFrame:
+    popularity = materialize(occurrences.groupBy("item").agg(F.count("*").alias("item_baskets")), "item-baskets")
     rated = materialize(best.join(popularity, "item"), "top-partners")
     return lookup_join(rated, popularity.toDF("partner", "partner_baskets"), ["partner"]).selectExpr(
         "item",
@@ -53,22 +68,29 @@ def top_partners(lines: DataFrame, basket: Sequence[str], count: int, block_size
         "partner",
         "shared_baskets",
         "shared_baskets / item_baskets AS confidence",
-        f"shared_baskets / item_baskets / (partner_baskets / {sizes.count()}) AS lift",
+        f"shared_baskets / item_baskets / (partner_baskets / {all_baskets}) AS lift",
     )
 
 
-def _block_pairs(members: DataFrame, oversized: DataFrame, basket: list[str], block_size: int) -> DataFrame:
+def _with_size_and_bit(members: DataFrame, basket: list[str]) -> DataFrame:
+    """Add each basket's number of items as ``size``, and for a wide one its ``bit``, from 0 for the largest."""
+    sizes = materialize(members.groupBy(*basket).agg(F.count("*").alias("size")), "long-basket-sizes")
+    widest = sizes.orderBy(F.desc("size")).select(*basket)
+    bits = [(*key, bit) for bit, key in enumerate(widest.take(_SIGNATURE_BITS))]
+    bits = literal_table(members.sparkSession, bits, extend(widest.schema, bit=INT))
+    return lookup_join(members, sizes, basket).join(F.broadcast(bits), basket, "left")
+
+
+def _block_pairs(members: DataFrame, basket: list[str], block_size: int) -> DataFrame:
     """Rows of two arrays, ``items`` and ``partners``, that together hold each basket's pairs once."""
-    cuts = oversized.selectExpr(*basket, f"ceil(size / {block_size}) AS blocks")
     blocks = (
-        lookup_join(members, cuts, basket)
+        members.selectExpr("*", f"ceil(size / {block_size}) AS blocks")
         .groupBy(*basket, "blocks", F.expr("pmod(xxhash64(item), blocks)").alias("block"))
         .agg(F.collect_list("item").alias("items"))
     )
     dealt = blocks.selectExpr(*basket, "block", "explode(sequence(0, blocks - 1)) AS other", "items")
     met = dealt.join(dealt.toDF(*basket, "other", "block", "partners"), [*basket, "block", "other"])
-    uncut = blocks.where("blocks IS NULL").selectExpr("items", "items AS partners")
-    return uncut.union(met.select("items", "partners"))
+    return met.select("items", "partners")
 
 
 def _count_pairs(blocks: DataFrame) -> DataFrame:
@@ -79,19 +101,20 @@ def _count_pairs(blocks: DataFrame) -> DataFrame:
     return counted.selectExpr(both_ways, "shared_baskets")
 
 
-def _with_wide_baskets(pairs: DataFrame, wide_members: DataFrame, count: int) -> DataFrame:
-    """Add the wide baskets to the counts, and the partners that could lead through wide baskets alone."""
+def _best_with_wide_baskets(pairs: DataFrame, wide_members: DataFrame, count: int, probe: DataFrame) -> DataFrame:
+    """The best of the counted pairs, wide baskets added, and of the partners found through wide baskets alone."""
     signatures = wide_members.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, bit)) AS signature"))
     signatures = materialize(signatures, "signatures")
+    partner_signatures = signatures.toDF("partner", "partner_signature")
+    signed = lookup_join(pairs, signatures, ["item"], probe=probe)
+    signed = lookup_join(signed, partner_signatures, ["partner"], probe=probe.toDF("partner"))
+    counted = signed.selectExpr("item", "partner", f"shared_baskets + coalesce({_OVERLAP}, 0) AS shared_baskets")
+
+    # One more than needed, since an item is among those that overlap its own signature best.
     leaders = materialize(_best_overlaps(signatures, count + 1), "best-overlaps")
-    proposed = lookup_join(signatures, leaders, ["signature"], "inner").where("item <> partner")
-    candidates = pairs.union(proposed.selectExpr("item", "partner", "0L")).groupBy("item", "partner")
-    candidates = materialize(candidates.agg(F.sum("shared_baskets").alias("shared_baskets")), "candidate-partners")
-    signed = lookup_join(candidates, signatures, ["item"])
-    signed = lookup_join(signed, signatures.toDF("partner", "partner_signature"), ["partner"], probe=candidates)
-    return signed.selectExpr(
-        "item", "partner", "shared_baskets + coalesce(bit_count(signature & partner_signature), 0) AS shared_baskets"
-    )
+    overlapping = lookup_join(signatures, leaders, ["signature"], "inner").where("item <> partner")
+    both = _best(counted, count).select(*counted.columns).union(overlapping.select(*counted.columns))
+    return _best(both.groupBy("item", "partner").agg(F.max("shared_baskets").alias("shared_baskets")), count)
 
 
 def _best_overlaps(signatures: DataFrame, count: int) -> DataFrame:
@@ -106,5 +129,5 @@ def _best_overlaps(signatures: DataFrame, count: int) -> DataFrame:
     contenders = top_per_group(held, ["bit", "larger_baskets"], [F.asc("partner")], count).drop("position")
     met = fan_out_join(signatures.select("signature").distinct().selectExpr("*", _EACH_BIT), contenders, ["bit"])
     met_once = met.where("shiftright(signature & partner_signature, bit) = 1")
-    order = [F.expr("bit_count(signature & partner_signature)").desc(), F.asc("partner")]
-    return top_per_group(met_once, ["signature"], order, count).select("signature", "partner")
+    overlaps = met_once.selectExpr("signature", "partner", f"{_OVERLAP} AS shared_baskets")
+    return top_per_group(overlaps, ["signature"], [F.desc("shared_baskets"), F.asc("partner")], count).drop("position")

@@ -25,7 +25,7 @@ def frequent_sets(baskets: DataFrame, all_baskets: int, min_support: float) -> D
     """
     given = max(1, baskets.count())
     needed = least_count(min_support, all_baskets)
-    # FP-growth takes a share and rounds the count up, so aim half a basket low.
+    # FP-growth takes a share and asks for the next whole count, so aim half a basket low.
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / given)).fit(baskets)
     return model.freqItemsets.where(F.col("freq") >= needed).selectExpr(
         "sort_array(items) AS items", "freq AS baskets", f"{all_baskets}L AS all_baskets"

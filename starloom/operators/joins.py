@@ -1,8 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-The right side is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise a
-sample finds the hot keys; their rows are scattered over many slices, and their partners on the other side are
-copied to every slice. The sample only decides where rows meet, never which rows come out.
+A side is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise a sample finds
+the hot keys. Each gets as many *slices* as its share of the rows needs: its rows are dealt over these slices, and
+their partners on the other side are copied to every one. The sample decides where rows meet, never which come out.
 
 Spark's adaptive skew handling is not enough on its own. It gives up when one side is an aggregate or the
 result is grouped by the join key, and it cannot split the inner side of an outer join.
@@ -12,20 +12,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.scratch import materialize
+
 _SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 10
-# Any further key has under 1/256 of the rows.
-_MAX_HOT_KEYS = 256
-_SLICES_PER_PARTITION = 2
+_MIN_SAMPLED_ROWS_PER_SLICE = 10
+_SLICES_PER_PARTITION = 4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether the planner's size estimate, taken ``times`` over, is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) * times <= threshold
+
+
+def materialize_if_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store a join's input unless it is known to be small.
+
+    The planner overestimates filters and joins, so a stored result may turn out to fit a broadcast after all.
+    If it does not, it can be sampled for hot keys without being computed twice.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, purpose)
 
 
 def lookup_join(
@@ -34,43 +43,77 @@ def lookup_join(
     """Join to a table with one or a few rows per key; ``how`` is left, inner, left_semi or left_anti.
 
     Hot keys are looked for in ``probe``, by default ``rows``. Pass the table that ``rows`` came from when
-    ``rows`` is a stream or is costly to compute twice.
+    ``rows`` is costly to compute twice. Select only the needed columns of ``rows`` first: dealing reads them all.
     """
+    keys = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _sliced_join(rows, lookup, keys, how, hot_keys(rows if probe is None else probe, keys), [])
+        return rows.join(F.broadcast(lookup), keys, how)
+    hot = hot_keys(rows if probe is None else probe, keys)
+    if hot is None:
+        return rows.join(lookup, keys, how)
+    dealt, copied = _dealt(rows, keys, hot, "_slice"), _copied(lookup, keys, hot, "_slice")
+    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
 def fan_out_join(
     parents: DataFrame, children: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
     """Like :func:`lookup_join`, where a key may be hot on either side; ``how`` is inner or left."""
+    keys = list(keys)
     if fits_broadcast(children):
-        return parents.join(F.broadcast(children), list(keys), how)
-    children = children.dropna(subset=list(keys))
-    hot_parents = hot_keys(parents if probe is None else probe, keys)
-    hot_children = [key for key in hot_keys(children, keys) if key not in hot_parents]
-    return _sliced_join(parents, children, keys, how, hot_parents, hot_children)
-
-
-def within_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+        return parents.join(F.broadcast(children), keys, how)
+    children = children.dropna(subset=keys)
+    hot = hot_keys(children, keys)
+    if hot is None:
+        return lookup_join(parents, children, keys, how, probe)
+
+    dealt = _dealt(children, keys, hot, "_child_slice").withColumn("_matched", F.lit(True))
+    copied = _with_slice_count(_copied(parents, keys, hot, "_child_slice"), keys, hot)
+    joined = lookup_join(copied.withColumnRenamed("_slices", "_child_slices"), dealt, [*keys, "_child_slice"], how)
+    # The parent of a hot key has a child in some slice, so its copies in the others must not come out padded.
+    return joined.where("_matched OR _child_slices = 1").drop("_child_slice", "_child_slices", "_matched")
+
+
+def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key is not in ``history``. For a small batch a long history is not shuffled."""
+    known, wanted = history.select(*keys), batch.select(*keys)
+    if fits_broadcast(known):
+        return batch.join(F.broadcast(known), list(keys), "left_anti")
+    if fits_broadcast(wanted):
+        known = known.join(F.broadcast(wanted), list(keys), "left_semi")
+    return lookup_join(batch, known.distinct(), keys, "left_anti")
+
+
+def within_range_of(history: DataFrame, batch: DataFrame, column: str, per: Sequence[str] = ()) -> DataFrame:
     """The rows of ``history`` that could match ``batch`` on ``column``, judged by its least and greatest value.
 
+    ``per`` names non-null columns with a handful of values, such as the company, that each get their own range.
     The filter reaches the scan, so a batch of recent ids skips most files of a long history.
     """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return history.where(F.col(column).between(lowest, highest))
+    in_any_range = F.lit(False)
+    for *group, lowest, highest in batch.groupBy(*per).agg(F.min(column), F.max(column)).collect():
+        in_range = F.col(column).between(lowest, highest)
+        for name, value in zip(per, group):
+            in_range &= F.col(name) == value
+        in_any_range |= in_range
+    return history.where(in_any_range)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """The keys, null included, that would each fill more than half a shuffle partition, judged by a sample."""
-    sample = rows.select(F.struct(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    heaviest = sample.rollup("key").agg(F.count("*").alias("rows")).orderBy(F.desc("rows")).take(_MAX_HOT_KEYS + 1)
-    if not heaviest:
-        return []
-    # The rollup's grand total has the highest count and is the only row without a key struct.
-    least = max(_MIN_SAMPLED_ROWS, heaviest[0].rows / _slice_count(rows.sparkSession))
-    return [row.key for row in heaviest if row.key is not None and row.rows >= least]
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Each ``_key``, null included, that overfills a slice, with the ``_slices`` it needs; None if there is none.
+
+    A slice is a fixed share of a shuffle partition, so the number of partitions bounds the number of such keys.
+    """
+    if fits_broadcast(rows, times=10):
+        # Too little to be worth a sample: adaptive execution would put all slices in one task anyway.
+        return None
+    spark = rows.sparkSession
+    counts = rows.select(F.struct(*keys).alias("_key")).sample(_SAMPLE_FRACTION, seed=0).groupBy("_key").count()
+    sampled = counts.agg(F.sum("count")).scalar()
+    per_slice = F.greatest(sampled / _slice_count(spark), F.lit(_MIN_SAMPLED_ROWS_PER_SLICE))
+    hot = counts.select("_key", F.ceil(F.col("count") / per_slice).cast("int").alias("_slices")).where("_slices > 1")
+    found = hot.toArrow()
+    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def _slice_count(spark: SparkSession) -> int:
@@ -78,35 +121,19 @@ def _slice_count(spark: SparkSession) -> int:
     return _SLICES_PER_PARTITION * partitions
 
 
-def _sliced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_left: list[Row], hot_right: list[Row]
-) -> DataFrame:
-    if not hot_left and not hot_right:
-        return left.join(right, list(keys), how)
-    left = _with_slice(left, keys, scattered=hot_left, copied=hot_right)
-    right = _with_slice(right, keys, scattered=hot_right, copied=hot_left)
-    if how == "left" and hot_right:
-        # A copied row has a partner in some slice, so its copies in the other slices must not come out padded.
-        joined = left.join(right.withColumn("_matched", F.lit(True)), [*keys, "_slice"], how)
-        return joined.where(F.col("_matched") | ~has_key(left, keys, hot_right)).drop("_slice", "_matched")
-    return left.join(right, [*keys, "_slice"], how).drop("_slice")
-
-
-def _with_slice(rows: DataFrame, keys: Sequence[str], scattered: list[Row], copied: list[Row]) -> DataFrame:
-    count = _slice_count(rows.sparkSession)
+def _with_slice_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    marked = rows.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot), "_key", "left")
+    return marked.drop("_key").fillna({"_slices": 1})
+
+
+def _dealt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+    """Each row in one of its key's slices."""
     # The partition number separates identical rows and, unlike a random number, is the same in a retried task.
-    draw = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(count))
-    own = F.when(has_key(rows, keys, scattered), draw).otherwise(0)
-    if not copied:
-        return rows.withColumn("_slice", own)
-    slices = F.when(has_key(rows, keys, copied), F.sequence(F.lit(0), F.lit(count - 1))).otherwise(F.array("_slice"))
-    return rows.withColumn("_slice", own).withColumn("_slice", F.explode(slices))
-
-
-def has_key(rows: DataFrame, keys: Sequence[str], wanted: Sequence[Row]) -> Column:
-    """True where the columns ``keys`` of ``rows`` equal one of a few ``wanted`` keys; null equals null."""
-    if not wanted:
-        return F.lit(False)
-    key_type = rows.select(*keys).schema.simpleString()
-    literals = [F.struct(*map(F.lit, key)).cast(key_type) for key in wanted]
-    return F.struct(*keys).cast(key_type).isin(literals)
+    draw = F.hash(F.spark_partition_id(), *rows.columns)
+    return _with_slice_count(rows, keys, hot).withColumn(name, F.pmod(draw, "_slices")).drop("_slices")
+
+
+def _copied(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+    """Each row in all of its key's slices."""
+    every_slice = F.expr("explode(sequence(0, _slices - 1))")
+    return _with_slice_count(rows, keys, hot).withColumn(name, every_slice).drop("_slices")

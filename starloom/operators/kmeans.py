@@ -129,8 +129,9 @@ def _farthest_point(points: DataFrame, clustering: Clustering) -> Point:
 
 def _grid_summary(points: DataFrame, bounds: Mapping[str, Bounds]) -> tuple[np.ndarray, np.ndarray]:
     """The scaled mean and the number of the points in each occupied grid cell, in a fixed order."""
-    cell = [f"sign({name})" for name in bounds] + [f"floor(log2(abs({name})) * {_CELLS_PER_DOUBLING})" for name in bounds]
-    groups = points.groupBy(*map(F.expr, cell)).agg(*_count_and_sums(bounds)).collect()
+    signs = [F.sign(name) for name in bounds]
+    magnitudes = [F.floor(F.log2(F.abs(name)) * _CELLS_PER_DOUBLING) for name in bounds]
+    groups = points.groupBy(*signs, *magnitudes).agg(*_count_and_sums(bounds)).collect()
     cells = sorted((_mean(group, bounds), group.members) for group in groups)
     return np.array([mean for mean, _ in cells]), np.array([members for _, members in cells], dtype=float)
 

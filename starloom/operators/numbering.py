@@ -37,12 +37,6 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return ranges.withColumn(name, F.expr(f"{first_of_range} + _place")).drop("_range", "_place")
 
 
-def next_key(rows: DataFrame, key: str) -> int:
-    """The key that follows the highest one in ``rows``; 1 if there are no rows."""
-    highest = rows.agg(F.max(key)).first()[0]
-    return 1 if highest is None else highest + 1
-
-
 def place_in(values: Sequence[str], column: str) -> Column:
     """A sort key that orders ``column`` as ``values`` lists it."""
     return F.array_position(F.lit(list(values)), F.col(column))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,20 +14,25 @@ def ascending(*columns: str) -> list[Column]:
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, position: str = "position"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    count: int,
+    position: str = "position",
+    ranking: Callable[[], Column] = F.row_number,
 ) -> DataFrame:
-    """Each group's first ``count`` rows, numbered from 1 in the column ``position``.
+    """The rows in each group's first ``count`` places, which ``ranking`` numbers from 1 in the column ``position``.
 
     For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark applies the limit before the
-    shuffle too, so a group of any size sends at most ``count`` rows from each task.
+    shuffle too, so a group of any size sends only its leading rows from each task.
     """
-    numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    numbered = rows.withColumn(position, ranking().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(position) <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One whole row per key: the first in ``order``."""
-    return top_per_group(rows, keys, order, 1, "_position").drop("_position")
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], with_ties: bool = False) -> DataFrame:
+    """One whole row per key, the first in ``order``, or all that tie for the first place."""
+    return top_per_group(rows, keys, order, 1, "_position", F.rank if with_ties else F.row_number).drop("_position")
 
 
 def least_with_count(rows: DataFrame, key: str, columns: Sequence[str], count: Column) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Marking rows whose text values could not be typed, so that a job can set them aside and go on."""
+"""Marking rows whose values cannot be loaded, so that a job can set them aside and go on."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,15 +24,32 @@ class Check(NamedTuple):
         missing = is_missing(text)
         failed = F.isnull(self.typed) if self.required else F.isnull(self.typed) & ~missing
         reason = F.when(missing, "missing").otherwise("unreadable")
-        details = F.struct(F.lit(self.raw).alias("bad_column"), reason.alias("reason"), text.alias("bad_value"))
-        return F.when(failed, details)
+        return F.when(failed, _fault(self.raw, reason, text))
+
+
+def _fault(column: str, reason: Column, value: Column) -> Column:
+    return F.struct(F.lit(column).alias("bad_column"), reason.alias("reason"), value.alias("bad_value"))
+
+
+def _as_json_if_faulty(columns: Sequence[str]) -> Column:
+    return F.when(F.isnotnull("fault"), F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
 
 
 def validate(rows: DataFrame, checks: Sequence[Check], original: Sequence[str]) -> DataFrame:
     """Add ``fault``, from the first failing check, and ``original``, the named columns of a faulty row as JSON."""
     marked = rows.withColumn("fault", F.coalesce(*(check.fault() for check in checks)))
-    as_json = F.to_json(F.struct(*original), {"ignoreNullFields": "false"})
-    return marked.withColumn("original", F.when(F.isnotnull("fault"), as_json))
+    return marked.withColumn("original", _as_json_if_faulty(original))
+
+
+def limit_lengths(validated: DataFrame, limits: Mapping[str, int]) -> DataFrame:
+    """Also mark the rows in which a text is ``too_long``: longer than its limit, in UTF-16 code units."""
+    too_long = [
+        F.when(F.length(F.encode(name, "UTF-16BE")) / 2 > limit, _fault(name, F.lit("too_long"), F.col(name)))
+        for name, limit in limits.items()
+    ]
+    values = validated.drop("fault", "original").columns
+    marked = validated.withColumn("fault", F.coalesce("fault", *too_long))
+    return marked.withColumn("original", F.coalesce("original", _as_json_if_faulty(values)))
 
 
 def faultless(rows: DataFrame) -> DataFrame:

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import map_together
 from starloom.functions.sampling import RandomShare
 from starloom.operators.itemsets import frequent_sets, least_count
-from starloom.operators.joins import lookup_join
+from starloom.operators.joins import lookup_join, materialize_if_large
 from starloom.operators.numbering import number_rows
-from starloom.schemas import LONG, TEXT, declare
-from starloom.session import map_concurrently
-from starloom.sources.inputs import literal_table
 from starloom.sources.scratch import materialize
 
 BY_ORDER_ID = ("order_id",)
 BY_COMPANY_AND_ORDER = ("source", "order_id")
+_WHOLE_MARKET = "all"
 
 
 class Mining(NamedTuple):
@@ -44,37 +43,38 @@ class Baskets:
         key: Sequence[str] = BY_ORDER_ID,
         item: Column | str = "product_name",
     ) -> None:
-        self._facts = facts
+        self._facts = facts.where("product_sk IS NOT NULL")
         self._items = products.select("product_sk", item).toDF("product_sk", "item")
         self.key = list(key)
 
-    def _lines(self, items: DataFrame, *columns: Column | str) -> DataFrame:
-        return lookup_join(self._facts.select(*self.key, "product_sk", *columns), items, ["product_sk"], "inner")
-
     def contents(self) -> DataFrame:
         """Every basket with all its ``items``."""
-        return _collected(self._lines(self._items), self.key)
+        return _collected(self._lines_with(self._items), self.key)
 
     def years(self) -> DataFrame:
         """Every basket with the ``order_year`` of its earliest line."""
-        lines = self._lines(self._items.select("product_sk"), "order_year")
-        return lines.groupBy(*self.key).agg(F.min("order_year").alias("order_year"))
+        return self._known_lines("order_year").groupBy(*self.key).agg(F.min("order_year").alias("order_year"))
 
     def indicator_cells(self) -> DataFrame:
         """The true cells of the basket-by-item matrix. ``column_no`` numbers the items that occur, from 0."""
-        sold = self._items.dropna().join(self._facts.select("product_sk").distinct(), "product_sk")
+        sold = self._sold.where("item IS NOT NULL").select("product_sk", "item")
         columns = number_rows(sold.select("item").distinct(), ["item"], "column_no", start=0)
-        numbered = materialize(lookup_join(self._items, columns, ["item"], "inner"), "item-columns")
-        return self._lines(numbered).select(*self.key, "column_no", "item").distinct()
+        numbered = materialize(lookup_join(sold, columns, ["item"], "inner"), "item-columns")
+        return self._lines_with(numbered).select(*self.key, "column_no", "item").distinct()
 
     def sample(self, size: int, seed: int = 0) -> Baskets:
         """A repeatable random sample of about ``size`` whole baskets, or all of them if there are no more."""
-        lines = self._lines(self._items.select("product_sk"))
-        estimate = lines.agg(F.approx_count_distinct(F.xxhash64(*self.key))).first()[0]
-        if estimate <= size:
-            return self
-        chosen = RandomShare(size / estimate, seed).holds(*self.key)
-        return Baskets(self._facts.where(chosen), self._items, self.key, "item")
+        orders = self._facts.agg(F.approx_count_distinct(F.xxhash64(*self.key))).first()[0]
+        drawn = size
+        while drawn < orders:
+            chosen = self._facts.where(RandomShare(drawn / orders, seed).holds(*self.key))
+            lines = materialize(chosen.select(*dict.fromkeys(["source", *self.key, "product_sk"])), "sampled-lines")
+            sample = Baskets(lines, self._items, self.key, "item")
+            if sample._known_lines().distinct().count() >= 0.8 * size:
+                return sample
+            # Many of the orders have no known product, so they are no baskets.
+            drawn *= 3
+        return self
 
     def mine(self, min_support: float, per_company: bool = False) -> Mining:
         """Find the sets of items that lie in at least ``min_support`` of the baskets of their ``market``.
@@ -83,32 +83,39 @@ class Baskets:
         in too few baskets, and is dropped before baskets are formed. At most (mean lines per basket) / min_support
         items remain, which bounds even the largest order's basket.
         """
-        spark = self._facts.sparkSession
-        market = (F.col("source") if per_company else F.lit("all")).alias("market")
-        baskets = self._lines(self._items.select("product_sk"), market).drop("product_sk").distinct()
-        sizes = dict(baskets.groupBy("market").count().collect()) or {"all": 0}
-
-        limits = [(name, least_count(min_support, size)) for name, size in sizes.items()]
-        common_items = (
-            self._facts.groupBy(market, "product_sk")
-            .count()
-            .join(self._items.dropna(), "product_sk")
-            .groupBy("market", "item")
-            .agg(F.sum("count").alias("lines"))
-            .join(literal_table(spark, limits, declare(market=TEXT, needed=LONG)), "market")
-            .where("lines >= needed")
-        )
-        common_products = lookup_join(self._items, common_items.select("item"), ["item"], "left_semi")
-        lines = self._lines(materialize(common_products, "common-products"), market)
+        market = (F.col("source") if per_company else F.lit(_WHOLE_MARKET)).alias("market")
+        sizes = dict(self._known_lines(market).distinct().groupBy("market").count().collect()) or {_WHOLE_MARKET: 0}
+        needed = F.map_from_arrays(F.lit(list(sizes)), F.lit([least_count(min_support, n) for n in sizes.values()]))
+
+        named = self._sold.where("item IS NOT NULL")
+        item_lines = named.groupBy(market, "item").agg(F.sum("lines").alias("lines"))
+        common_items = item_lines.where(item_lines.lines >= needed[item_lines.market]).select("item")
+        common_products = lookup_join(named.select("product_sk", "item"), common_items, ["item"], "left_semi")
+        lines = self._lines_with(materialize_if_large(common_products, "common-products"), market)
         trimmed = materialize(_collected(lines, ["market", *self.key]), "baskets")
 
         def mine_market(name: str) -> DataFrame:
             found = frequent_sets(trimmed.where(trimmed.market == name), sizes[name], min_support)
             return found.withColumn("market", F.lit(name))
 
-        itemsets = reduce(DataFrame.union, map_concurrently(spark, mine_market, sizes))
+        itemsets = reduce(DataFrame.union, map_together(trimmed.sparkSession, mine_market, sizes).values())
         return Mining(materialize(itemsets, "itemsets"), trimmed.drop("market"))
 
+    @cached_property
+    def _sold(self) -> DataFrame:
+        """Each company's number of ``lines`` per product key, with the ``item`` of a key that ``is_known``."""
+        counted = self._facts.groupBy("source", "product_sk").agg(F.count("*").alias("lines"))
+        known = self._items.withColumn("is_known", F.lit(True))
+        return materialize(counted.join(known, "product_sk", "left"), "sold-products")
+
+    def _known_lines(self, *columns: Column | str) -> DataFrame:
+        """The lines that belong to a basket. Ruling out the few unknown keys spares shuffling all lines by product."""
+        unknown = materialize_if_large(self._sold.where("is_known IS NULL").select("product_sk"), "unknown-products")
+        return self._lines_with(unknown, *columns, how="left_anti").drop("product_sk")
+
+    def _lines_with(self, products: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
+        return lookup_join(self._facts.select(*self.key, "product_sk", *columns), products, ["product_sk"], how)
+
 
 def _collected(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     return lines.groupBy(*key).agg(F.sort_array(F.collect_set("item")).alias("items"))

@@ -8,7 +8,11 @@ from starloom.functions.text import parse_time, parse_whole_number
 from starloom.operators.joins import fan_out_join
 from starloom.operators.validation import Check, validate
 
-_CHECKS = (Check("order_date", "order_time", required=True), Check("ship_date", "ship_time"), Check("quantity", "units"))
+_CHECKS = (
+    Check("order_date", "order_time", required=True),
+    Check("ship_date", "ship_time"),
+    Check("quantity", "units"),
+)
 
 
 def typed_orders(headers: DataFrame, items: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from starloom import schemas
 from starloom.operators.joins import lookup_join
-from starloom.operators.numbering import next_key, number_rows, place_in
+from starloom.operators.numbering import number_rows, place_in
 from starloom.operators.ranking import ascending, first_per_key
 from starloom.sources.stored_table import StoredTable
 
@@ -42,23 +42,17 @@ class Dimension:
     def one_per_key(self, rows: DataFrame) -> DataFrame:
         """Of the rows that share a natural key, the least by its attributes, so input order never matters."""
         columns = rows.select(*self.natural_key, *self.attributes)
-        if not self.attributes:
-            return columns.distinct()
         return first_per_key(columns, self.natural_key, ascending(*self.attributes))
 
     def with_keys(self, rows: DataFrame, start: int = 1) -> DataFrame:
         """Give rows with distinct natural keys consecutive surrogate keys from ``start``."""
         return number_rows(rows, [place_in(self.source_order, self.source), self.id], self.surrogate_key, start)
 
-    def unseen(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
-        """The incoming rows whose natural key is not stored, keyed on from the highest stored key."""
-        known = stored.select(*self.natural_key).distinct()
-        return self.with_keys(incoming.join(known, self.natural_key, "left_anti"), next_key(stored, self.surrogate_key))
-
-    def insert_new(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Append one row per natural key that is not stored yet, and return those. Stored rows never change."""
-        incoming = self.one_per_key(rows)
-        return table.append(self.unseen(incoming, table.read()) if table.exists() else self.with_keys(incoming))
+    def keyed_if_unseen(self, incoming: DataFrame, table: StoredTable) -> DataFrame:
+        """Of rows with distinct natural keys, those that ``table`` lacks, keyed on from its highest key."""
+        if table.exists():
+            incoming = incoming.join(table.read().select(*self.natural_key).distinct(), self.natural_key, "left_anti")
+        return self.with_keys(incoming, table.next_key())
 
     def key_lookup(self, stored: DataFrame) -> DataFrame:
         """The surrogate key of each ``source`` and id; the lowest where a natural key is stored twice."""

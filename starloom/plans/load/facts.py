@@ -1,12 +1,12 @@
-"""Appending order lines to the fact table."""
+"""Turning order lines into rows of the fact table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup_join, within_range_of
-from starloom.operators.numbering import next_key
+from starloom.functions.periods import order_year
+from starloom.operators.joins import absent_from, within_range_of
 from starloom.plans.load.dimensions import DIMENSIONS, with_dimension_keys
 from starloom.sources.warehouse import Warehouse
 
@@ -19,21 +19,16 @@ def unseen_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """
     # Two structs are equal even where the value inside is null.
     product = F.struct("product_productid").alias("_product")
-    known = within_range_of(stored, incoming, "order_id").select("source", "order_id", product).distinct()
-    return lookup_join(incoming.select("*", product), known, known.columns, "left_anti").select(*incoming.columns)
+    nearby = within_range_of(stored, incoming, "order_id", per=["source"])
+    unseen = absent_from(incoming.select("*", product), nearby.select("*", product), ["source", "order_id", "_product"])
+    return unseen.select(*incoming.columns)
 
 
-def insert_new_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Append the unseen lines, with the keys of the dimensions stored so far, and return them as stored.
+def as_facts(warehouse: Warehouse, lines: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """Give lines the keys of the dimensions stored so far and keys of their own, ready to be appended once.
 
     Their own keys are unique and above all stored ones, but have gaps: closing those would cost a sort.
     """
-    table = warehouse.order_details
-    new, first_key = lines, 1
-    if table.exists():
-        stored = table.read()
-        new, first_key = unseen_lines(lines, stored), next_key(stored, "order_details_sk")
     dimensions = {name: warehouse.tables[name].read() for name in DIMENSIONS if warehouse.tables[name].exists()}
-    keyed = with_dimension_keys(new, dimensions, probe=lines)
-    own_columns = {"order_details_sk": F.monotonically_increasing_id() + first_key, "order_year": F.year("order_date")}
-    return table.append(keyed.withColumns(own_columns))
+    own_key = F.monotonically_increasing_id() + warehouse.order_details.next_key()
+    return with_dimension_keys(lines, dimensions, probe).select("*", own_key.alias("order_details_sk"), order_year())

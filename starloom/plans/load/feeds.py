@@ -1,21 +1,24 @@
-"""Which extracts feed which table."""
+"""Which extracts feed which table, and where the rows go that cannot be loaded."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.operators.copies import spell_out_copies, subtract_copies
 from starloom.operators.validation import accepted, rejected
 from starloom.plans.load.customers import customer_candidates
-from starloom.plans.load.dimensions import EMPLOYEES, PRODUCTS
+from starloom.plans.load.dimensions import CUSTOMERS, EMPLOYEES, PRODUCTS
 from starloom.plans.load.employees import employee_candidates
-from starloom.plans.load.orders import database_order_candidates, file_order_candidates
+from starloom.plans.load.orders import order_candidates
 from starloom.plans.load.products import product_candidates
-from starloom.sources.inputs import read_inputs
+from starloom.sources import files
+from starloom.sources.inputs import input_path, read_inputs
 from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import StoredTable
 
@@ -23,14 +26,18 @@ from starloom.sources.stored_table import StoredTable
 class Feed(NamedTuple):
     """The extracts ``inputs``, which ``conform`` turns into candidates for ``table``.
 
-    ``traced_by`` names the candidate columns that hold a rejected row's company and id. A feed that never
-    rejects a row has none.
+    ``source`` and ``source_id`` name the candidate columns by which a row can be traced back to its company.
     """
 
     table: str
     inputs: tuple[str, ...]
     conform: Callable[..., DataFrame]
-    traced_by: tuple[str, str] | None = None
+    source: str
+    source_id: str
+
+    def fingerprint(self, spark: SparkSession, data_dir: str) -> str:
+        """A name for the present state of these extracts, which changes when any of their files does."""
+        return files.fingerprint(spark, *(input_path(data_dir, name) for name in self.inputs))
 
     def candidates(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The validated candidates of the extracts in ``data_dir``."""
@@ -40,49 +47,42 @@ class Feed(NamedTuple):
         """The candidates that can be loaded."""
         return accepted(self.candidates(spark, data_dir))
 
-    def stage(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The candidates, computed once for a load that reads them several times."""
+    def stored_candidates(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The candidates, computed once for a job that reads them several times."""
         return materialize(self.candidates(spark, data_dir), f"{self.table}-candidates")
 
     def rejects(self, candidates: DataFrame) -> DataFrame:
-        """The rows of the reject table for these candidates, one for each copy."""
-        source, source_id = self.traced_by
-        traced = {"table_name": F.lit(self.table), "source": F.col(source), "source_id": F.col(source_id)}
-        repeated = rejected(candidates).withColumns(traced).selectExpr("*", "explode(sequence(1, copies))")
-        return repeated.select(*schemas.REJECTS.names)
-
-    def quarantine(self, table: StoredTable, candidates: DataFrame) -> None:
-        """Store the rejects that no earlier run has stored."""
-        if self.traced_by is None:
-            return
-        rejects = self.rejects(candidates)
-        if table.exists():
-            rejects = rejects.exceptAll(table.read().where(F.col("table_name") == self.table))
-        table.append(rejects)
-
-
-def _order_candidates(
-    headers: DataFrame, lines: DataFrame, ac_headers: DataFrame, ac_items: DataFrame, catalogue: DataFrame
-) -> DataFrame:
-    return database_order_candidates(headers, lines).unionByName(file_order_candidates(ac_headers, ac_items, catalogue))
-
-
-PRODUCT_FEED = Feed(
-    table="product",
-    inputs=("src_product", "aw_inventory", "src_lookup"),
-    conform=product_candidates,
-    traced_by=(PRODUCTS.source, PRODUCTS.id),
-)
-CUSTOMER_FEED = Feed(table="customer", inputs=("src_customer", "aw_entity"), conform=customer_candidates)
+        """The faulty candidates in the shape of the reject table, with their ``copies``.
+
+        A customer id that is no number is found only among the ``original`` values.
+        """
+        traced = {
+            "table_name": F.lit(self.table),
+            "source": F.col(self.source),
+            "source_id": F.col(self.source_id).try_cast("bigint"),
+        }
+        return rejected(candidates).withColumns(traced).select(*schemas.REJECTS.names, "copies")
+
+
+PRODUCT_FEED = Feed("product", ("src_product", "aw_inventory", "src_lookup"), product_candidates, *PRODUCTS.natural_key)
+CUSTOMER_FEED = Feed("customer", ("src_customer", "aw_entity"), customer_candidates, *CUSTOMERS.natural_key)
 EMPLOYEE_FEED = Feed(
-    table="employee",
-    inputs=("src_employee", "aw_entity", "src_lookup"),
-    conform=employee_candidates,
-    traced_by=(EMPLOYEES.source, EMPLOYEES.id),
+    "employee", ("src_employee", "aw_entity", "src_lookup"), employee_candidates, *EMPLOYEES.natural_key
 )
 ORDER_FEED = Feed(
-    table="order_details",
-    inputs=("src_order", "src_order_line", "ac_sales_order", "ac_sales_order_item", "src_product"),
-    conform=_order_candidates,
-    traced_by=("source", "order_id"),
+    "order_details",
+    ("src_order", "src_order_line", "ac_sales_order", "ac_sales_order_item", "src_product"),
+    order_candidates,
+    "source",
+    "order_id",
 )
+FEEDS = (PRODUCT_FEED, CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED)
+
+
+def quarantine(table: StoredTable, candidates: Mapping[Feed, DataFrame]) -> None:
+    """Append the faulty candidates to the reject table, except as far as an earlier run has stored them."""
+    rejects = reduce(DataFrame.union, (feed.rejects(rows) for feed, rows in candidates.items()))
+    if table.exists():
+        stored = table.read().where(F.col("table_name").isin([feed.table for feed in candidates]))
+        rejects = subtract_copies(rejects, stored)
+    table.append(spell_out_copies(rejects))

@@ -6,25 +6,22 @@ a second run over the same extracts adds nothing and changes no key.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom import schemas
-from starloom.operators.numbering import next_key
+from starloom.concurrency import map_together
 from starloom.plans.load.customers import contact_rows
 from starloom.plans.load.dimensions import DIMENSIONS, with_dimension_keys
 from starloom.plans.load.employees import numbered_employees
-from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED, PRODUCT_FEED, Feed
-from starloom.plans.load.stages import STAGES, account, load_stages, run_stages
-from starloom.session import map_concurrently
-from starloom.sources.inputs import read_inputs
-from starloom.sources.scratch import scratch_scope
+from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, Feed, quarantine
+from starloom.plans.load.stages import STAGES, account, load_stages
+from starloom.schemas import INT, LONG, ORDER_LINE, TEXT, declare
+from starloom.sources.inputs import literal_table, read_inputs
+from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import publish
 from starloom.sources.warehouse import Warehouse
 
-_KEYED_LINE = ["order_details_sk", *schemas.ORDER_LINE.names]
+_KEYED_LINE = ("order_details_sk", *ORDER_LINE.names)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,8 +30,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     The account of the latest run is also kept in the warehouse, as the table ``last_load``.
     """
     warehouse = Warehouse(spark, output_dir)
-    with scratch_scope(spark):
-        return publish(account(run_stages(warehouse, data_dir)), warehouse.folder, "last_load")
+    return publish(account(spark, load_stages(warehouse, data_dir, *STAGES)), warehouse.folder, "last_load")
 
 
 def load_warehouse_restart(
@@ -44,24 +40,15 @@ def load_warehouse_restart(
 
     Run 1 stops after ``stop_after`` commits. Each run opens the warehouse afresh and knows only what is stored.
     """
-    folder = Warehouse(spark, output_dir).folder
-    every_stage = list(STAGES)
+    warehouse = Warehouse(spark, output_dir)
     counts = []
-    for run_no, stages in enumerate([every_stage[:stop_after], every_stage, every_stage], start=1):
-        warehouse = Warehouse(spark, folder)
-        before = {name: table.read() for name, table in warehouse.tables.items()}
-        load_stages(warehouse, data_dir, *stages)
-        for name, table in warehouse.tables.items():
-            signed = table.read().selectExpr("1 AS sign").union(before[name].selectExpr("-1"))
-            counts.append(
-                signed.select(
-                    F.lit(run_no).alias("run_no"),
-                    F.lit(name).alias("table_name"),
-                    F.expr("coalesce(sum(sign), 0) AS inserted"),
-                    F.expr("count_if(sign > 0) AS total_rows"),
-                )
-            )
-    return reduce(DataFrame.union, counts)
+    before = warehouse.row_counts()
+    for run_no, stages in enumerate([list(STAGES)[:stop_after], STAGES, STAGES], start=1):
+        load_stages(Warehouse(spark, warehouse.folder), data_dir, *stages)
+        after = warehouse.row_counts()
+        counts += [(run_no, name, rows - before[name], rows) for name, rows in after.items()]
+        before = after
+    return literal_table(spark, counts, declare(run_no=INT, table_name=TEXT, inserted=LONG, total_rows=LONG))
 
 
 def load_product_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,40 +92,48 @@ def load_rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
     The stored table also keeps all the row's original values, as JSON in the column ``original``.
     """
     rejects = Warehouse(spark, output_dir).rejects
-    feeds = (PRODUCT_FEED, EMPLOYEE_FEED, ORDER_FEED)
-    found = reduce(DataFrame.union, (feed.rejects(feed.candidates(spark, data_dir)) for feed in feeds))
-    rejects.append(found.exceptAll(rejects.read()) if rejects.exists() else found)
+    validated_feeds = [PRODUCT_FEED, EMPLOYEE_FEED, ORDER_FEED]
+    quarantine(rejects, map_together(spark, lambda feed: feed.candidates(spark, data_dir), validated_feeds))
     return rejects.read().drop("original")
 
 
 def load_new_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add unseen products to an existing warehouse under fresh keys; ``is_new`` marks them in the whole table."""
+    """Add unseen products to an existing warehouse under fresh keys; ``is_new`` marks them in the whole table.
+
+    A warehouse without products first takes over the ``dw_product`` export in ``data_dir``.
+    """
     warehouse = Warehouse(spark, output_dir)
-    warehouse.adopt_products(data_dir)
-    first_new_key = next_key(warehouse.product.read(), "product_sk")
+    warehouse.adopt(data_dir, "product")
+    first_new_key = warehouse.product.next_key()
     load_stages(warehouse, data_dir, "product")
     return warehouse.product.read().withColumn("is_new", F.col("product_sk") >= first_new_key)
 
 
 def load_new_order_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the lines that an existing warehouse lacks, late ones included, and return just those."""
+    """Add the lines that an existing warehouse lacks, late ones included, and return just those.
+
+    A warehouse without products or facts first takes over their ``dw_`` exports in ``data_dir``.
+    """
     warehouse = Warehouse(spark, output_dir)
-    warehouse.adopt_products(data_dir)
-    warehouse.adopt_facts(data_dir)
-    return load_stages(warehouse, data_dir, "order_details").select(*_KEYED_LINE, "product_sk")
+    warehouse.adopt(data_dir, "product", "order_details")
+    (outcome,) = load_stages(warehouse, data_dir, "order_details")
+    return outcome.inserted.select(*_KEYED_LINE, "product_sk")
 
 
 def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the product, customer and employee keys that a first load gives each order line, without loading."""
+    ids = ["source", "order_id", *(dimension.id for dimension in DIMENSIONS.values())]
 
-    def keyed(feed: Feed) -> tuple[str, DataFrame]:
+    def identified(feed: Feed) -> DataFrame:
+        rows = feed.accepted(spark, data_dir)
+        if feed is ORDER_FEED:
+            return materialize(rows.select(*ids), "line-ids")
         dimension = DIMENSIONS[feed.table]
-        return feed.table, dimension.with_keys(feed.accepted(spark, data_dir).select(*dimension.natural_key).distinct())
+        return dimension.with_keys(rows.select(*dimension.natural_key).distinct())
 
-    tables = dict(map_concurrently(spark, keyed, [PRODUCT_FEED, CUSTOMER_FEED, EMPLOYEE_FEED]))
-    ids = ["source", "order_id", *(dimension.id for dimension in DIMENSIONS.values())]
-    keys = [dimension.surrogate_key for dimension in DIMENSIONS.values()]
-    return with_dimension_keys(ORDER_FEED.accepted(spark, data_dir).select(*ids), tables).select(*ids, *keys)
+    tables = {feed.table: rows for feed, rows in map_together(spark, identified, FEEDS).items()}
+    keyed = with_dimension_keys(tables.pop(ORDER_FEED.table), tables)
+    return keyed.select(*ids, *(dimension.surrogate_key for dimension in DIMENSIONS.values()))
 
 
 def customer_contact_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,10 @@ def file_order_candidates(headers: DataFrame, items: DataFrame, catalogue: DataF
         "sales_rep AS employee_employeeid",
     )
     return _as_candidates(validate(named, _TEXT_CHECKS, original))
+
+
+def order_candidates(
+    headers: DataFrame, lines: DataFrame, ac_headers: DataFrame, ac_items: DataFrame, catalogue: DataFrame
+) -> DataFrame:
+    """One candidate per order line of any company."""
+    return database_order_candidates(headers, lines).unionByName(file_order_candidates(ac_headers, ac_items, catalogue))

@@ -1,105 +1,154 @@
 """The load as a series of stages, each committed on its own.
 
 Every stage inserts only what is not stored yet. A load that stopped is therefore finished by running it again,
-with nothing to go on but the extracts and the warehouse.
+with nothing to go on but the extracts and the warehouse. A commit also names the extract files it came from, so a
+stage that has already loaded those very files is not computed again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import map_together, run_together
 from starloom.functions.measures import total
-from starloom.operators.validation import accepted, faultless
-from starloom.plans.load.dates import EMPLOYEE_DATES, ORDER_DATES, insert_new_dates, one_row_per_date
+from starloom.operators.validation import accepted
+from starloom.plans.load.dates import EMPLOYEE_DATES, ORDER_DATES, calendar_rows, unseen_dates
 from starloom.plans.load.dimensions import DIMENSIONS
-from starloom.plans.load.facts import insert_new_lines
-from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED, PRODUCT_FEED, Feed
-from starloom.session import map_concurrently
+from starloom.plans.load.facts import as_facts, unseen_lines
+from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED, PRODUCT_FEED, Feed, quarantine
+from starloom.schemas import LONG, TEXT, declare
+from starloom.sources.inputs import literal_table
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.warehouse import Warehouse
 
 
+class Tally(NamedTuple):
+    """The number of rows that a stage offered to its table, and how many of those were faulty."""
+
+    candidates: int
+    rejected: int
+
+
 class Outcome(NamedTuple):
-    """What one stage offered to ``table``, and what of it went in."""
+    """What one stage offered to ``table``, and the rows that went in."""
 
     table: str
-    candidates: DataFrame
+    tally: Tally
     inserted: DataFrame
 
 
-class Stage(NamedTuple):
-    """One commit: ``load`` brings the candidates of ``feed`` into a warehouse."""
+@dataclass(frozen=True)
+class Stage(ABC):
+    """One commit, which brings candidates of ``feed`` into ``table``."""
 
+    table: str
     feed: Feed
-    load: Callable[[Warehouse, DataFrame], Outcome]
 
+    def tally(self, candidates: DataFrame) -> Tally:
+        """Count what the feed's candidates offer to the table."""
+        return Tally(*candidates.agg(total("copies"), total(F.expr("if(fault.reason IS NULL, 0, copies)"))).first())
+
+    @abstractmethod
+    def new_rows(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """The rows to append to the table, given the feed's accepted candidates."""
 
-def _dimension_stage(feed: Feed) -> Stage:
-    def load(warehouse: Warehouse, candidates: DataFrame) -> Outcome:
-        feed.quarantine(warehouse.rejects, candidates)
-        inserted = DIMENSIONS[feed.table].insert_new(warehouse.tables[feed.table], accepted(candidates))
-        return Outcome(feed.table, candidates, inserted)
 
-    return Stage(feed, load)
+class DimensionStage(Stage):
+    """Adds one keyed row for each unseen company and id. It depends on no other stage."""
 
+    def new_rows(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        dimension = DIMENSIONS[self.table]
+        return dimension.keyed_if_unseen(dimension.one_per_key(rows), warehouse.tables[self.table])
 
-def _date_stage(feed: Feed, date_columns: tuple[str, ...]) -> Stage:
-    def load(warehouse: Warehouse, candidates: DataFrame) -> Outcome:
-        offered = one_row_per_date(accepted(candidates), date_columns)
-        return Outcome("date_table", faultless(offered), insert_new_dates(warehouse.date_table, offered))
 
-    return Stage(feed, load)
+@dataclass(frozen=True)
+class DateStage(Stage):
+    """Adds the unseen dates in some ``columns``. Every date of an accepted candidate counts as a candidate."""
 
+    columns: tuple[str, ...]
 
-def _load_facts(warehouse: Warehouse, candidates: DataFrame) -> Outcome:
-    ORDER_FEED.quarantine(warehouse.rejects, candidates)
-    return Outcome(ORDER_FEED.table, candidates, insert_new_lines(warehouse, accepted(candidates)))
+    def tally(self, candidates: DataFrame) -> Tally:
+        dates = sum(F.isnotnull(column).cast("int") for column in self.columns)
+        return Tally(accepted(candidates).agg(total(dates * F.col("copies"))).first()[0], rejected=0)
+
+    def new_rows(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        return unseen_dates(calendar_rows(rows, self.columns), warehouse.date_table.read())
+
+
+class FactStage(Stage):
+    """Adds the unseen order lines, with the keys of the dimensions stored so far."""
+
+    def new_rows(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        table = warehouse.order_details
+        return as_facts(warehouse, unseen_lines(rows, table.read()) if table.exists() else rows, probe=rows)
 
 
 # In commit order: whatever a row points at is stored before the row itself.
-STAGES = {
-    "product": _dimension_stage(PRODUCT_FEED),
-    "customer": _dimension_stage(CUSTOMER_FEED),
-    "employee_dates": _date_stage(EMPLOYEE_FEED, EMPLOYEE_DATES),
-    "employee": _dimension_stage(EMPLOYEE_FEED),
-    "order_dates": _date_stage(ORDER_FEED, ORDER_DATES),
-    "order_details": Stage(ORDER_FEED, _load_facts),
+STAGES: Mapping[str, Stage] = {
+    "product": DimensionStage("product", PRODUCT_FEED),
+    "customer": DimensionStage("customer", CUSTOMER_FEED),
+    "employee_dates": DateStage("date_table", EMPLOYEE_FEED, EMPLOYEE_DATES),
+    "employee": DimensionStage("employee", EMPLOYEE_FEED),
+    "order_dates": DateStage("date_table", ORDER_FEED, ORDER_DATES),
+    "order_details": FactStage("order_details", ORDER_FEED),
 }
 
 
-def run_stages(warehouse: Warehouse, data_dir: str, names: Sequence[str] = tuple(STAGES)) -> list[Outcome]:
-    """Conform the extracts that the named stages need, side by side, then commit the stages in the order given."""
-    spark = warehouse.spark
+def load_stages(warehouse: Warehouse, data_dir: str, *names: str) -> list[Outcome]:
+    """Bring the extracts in ``data_dir`` through the named :data:`STAGES`, in the order given."""
     stages = [STAGES[name] for name in names]
-    feeds = list(dict.fromkeys(stage.feed for stage in stages))
-    staged = dict(zip(feeds, map_concurrently(spark, lambda feed: feed.stage(spark, data_dir), feeds)))
-    return [stage.load(warehouse, staged[stage.feed]) for stage in stages]
+    batches = {stage: stage.feed.fingerprint(warehouse.spark, data_dir) for stage in stages}
+    pending = {stage: batch for stage, batch in batches.items() if not warehouse.tables[stage.table].has_batch(batch)}
+    with scratch_scope(warehouse.spark):
+        inserted = _commit_in_turn(warehouse, data_dir, pending) if pending else {}
 
+    def outcome(stage: Stage) -> Outcome:
+        table = warehouse.tables[stage.table]
+        rows = inserted[stage] if stage in inserted else literal_table(warehouse.spark, [], table.schema)
+        return Outcome(stage.table, Tally(*table.note_of(batches[stage])), rows)
 
-def load_stages(warehouse: Warehouse, data_dir: str, *stages: str) -> DataFrame:
-    """Run some stages of the load, free their scratch space, and return the rows the last one inserted."""
-    with scratch_scope(warehouse.spark):
-        return run_stages(warehouse, data_dir, stages)[-1].inserted
+    return [outcome(stage) for stage in stages]
+
+
+def _commit_in_turn(warehouse: Warehouse, data_dir: str, batches: Mapping[Stage, str]) -> dict[Stage, DataFrame]:
+    """Do side by side whatever depends on no commit, then commit the stages. Returns what each inserted."""
+    spark = warehouse.spark
+    feeds = [stage.feed for stage in batches]
+    candidates = map_together(spark, lambda feed: feed.stored_candidates(spark, data_dir), feeds)
 
+    def new_rows(stage: Stage) -> DataFrame:
+        return stage.new_rows(warehouse, accepted(candidates[stage.feed]))
 
-def account(outcomes: Sequence[Outcome]) -> DataFrame:
+    ready, tallies, _ = run_together(
+        spark,
+        lambda: map_together(spark, new_rows, [stage for stage in batches if isinstance(stage, DimensionStage)]),
+        lambda: map_together(spark, lambda stage: stage.tally(candidates[stage.feed]), batches),
+        lambda: quarantine(warehouse.rejects, candidates),
+    )
+    inserted = {}
+    for stage, batch in batches.items():
+        rows = ready[stage] if stage in ready else new_rows(stage)
+        inserted[stage] = warehouse.tables[stage.table].append(rows, batch, note=tallies[stage])
+    return inserted
+
+
+def account(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     """Per table, how its candidates divide into inserted, skipped (their key was taken) and rejected rows."""
-    tallies = []
-    for table, candidates, inserted in outcomes:
-        offered = candidates.selectExpr("copies AS offered", "if(fault IS NULL, 0, copies) AS refused", "0 AS added")
-        rows = offered.union(inserted.selectExpr("0", "0", "1"))
-        tallies.append(
-            rows.select(
-                F.lit(table).alias("table_name"), *(total(column).alias(column) for column in offered.columns)
-            )
-        )
+    offered = literal_table(
+        spark,
+        [(outcome.table, *outcome.tally, 0) for outcome in outcomes],
+        declare(table_name=TEXT, offered=LONG, refused=LONG, added=LONG),
+    )
+    added = [outcome.inserted.select(*map(F.lit, (outcome.table, 0, 0, 1))) for outcome in outcomes]
     return (
-        reduce(DataFrame.union, tallies)
+        reduce(DataFrame.union, added, offered)
         .groupBy("table_name")
         .agg(
             F.expr("sum(offered) AS candidates"),

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup_join
 from starloom.plans.load.dimensions import Dimension
+from starloom.sources.stored_table import StoredTable
 
 
-def upserted(dimension: Dimension, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def upserted(dimension: Dimension, table: StoredTable, incoming: DataFrame) -> DataFrame:
     """The dimension after a merge with ``incoming``, which has one row per natural key, and each row's ``action``.
 
     A stored row keeps its key and takes the incoming values: it is ``updated`` or ``unchanged``. Without an
@@ -18,7 +19,7 @@ def upserted(dimension: Dimension, stored: DataFrame, incoming: DataFrame) -> Da
     values = F.struct(*dimension.attributes)
     keys = [dimension.surrogate_key, *dimension.natural_key]
     compared = lookup_join(
-        stored.select(*keys, values.alias("old")),
+        table.read().select(*keys, values.alias("old")),
         incoming.select(*dimension.natural_key, values.alias("new")),
         dimension.natural_key,
     )
@@ -27,5 +28,5 @@ def upserted(dimension: Dimension, stored: DataFrame, incoming: DataFrame) -> Da
         "coalesce(new, old) AS current",
         "CASE WHEN new IS NULL THEN 'kept' WHEN new = old THEN 'unchanged' ELSE 'updated' END AS action",
     )
-    inserted = dimension.unseen(incoming, stored).withColumn("action", F.lit("inserted"))
+    inserted = dimension.keyed_if_unseen(incoming, table).withColumn("action", F.lit("inserted"))
     return current.select(*keys, "current.*", "action").unionByName(inserted)

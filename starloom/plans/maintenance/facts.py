@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.text import parse_date
-from starloom.operators.joins import lookup_join
+from starloom.operators.joins import lookup_join, within_range_of
 from starloom.plans.load.dimensions import DIMENSIONS, PRODUCTS
 from starloom.sources.stored_table import StoredTable
 
@@ -18,16 +18,15 @@ def shipping_date_changes(facts: DataFrame, headers: DataFrame, ac_items: DataFr
     AW and NW ship whole orders. AC ships each product of an order, and its latest readable date counts.
     A missing or unreadable date never erases a stored one.
     """
+    orders = headers.where("source <> 'AC'")
+    items = ac_items.selectExpr("'AC' AS source", "id AS order_id", "prod_id AS shipment", "ship_date")
     # One join serves both: where whole orders ship, every line has the same stand-in for its product.
-    per_order = headers.where("source <> 'AC'").selectExpr(
-        "source", "order_id", "0L AS shipment", "date(ship_date) AS shipping_date"
+    per_order = orders.selectExpr("source", "order_id", "0L AS shipment", "date(ship_date) AS shipping_date")
+    per_product = items.groupBy("source", "order_id", "shipment").agg(
+        F.max(parse_date("ship_date")).alias("shipping_date")
     )
-    per_product = (
-        ac_items.selectExpr("'AC' AS source", "id AS order_id", "prod_id AS shipment", "ship_date")
-        .groupBy("source", "order_id", "shipment")
-        .agg(F.max(parse_date("ship_date")).alias("shipping_date"))
-    )
-    stored = facts.selectExpr(
+    extracted = orders.select("source", "order_id").union(items.select("source", "order_id"))
+    stored = within_range_of(facts, extracted, "order_id", per=["source"]).selectExpr(
         "order_details_sk",
         "order_year",
         "source",

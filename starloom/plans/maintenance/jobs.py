@@ -8,35 +8,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom import schemas
+from starloom.concurrency import run_together
 from starloom.operators.validation import accepted
 from starloom.plans.load.dimensions import PRODUCTS
-from starloom.plans.load.facts import unseen_lines
-from starloom.plans.load.feeds import ORDER_FEED, PRODUCT_FEED
+from starloom.plans.load.feeds import ORDER_FEED, PRODUCT_FEED, quarantine
 from starloom.plans.maintenance.dimensions import upserted
 from starloom.plans.maintenance.facts import product_key_repairs, shipping_date_changes, update_column, without_copies
 from starloom.plans.maintenance.monthly_sales import MonthlySales
-from starloom.sources.inputs import read_inputs
+from starloom.schemas import ORDER_DETAILS, TEXT, declare
+from starloom.sources.inputs import literal_table, read_inputs
 from starloom.sources.scratch import materialize, output_folder, scratch_scope
 from starloom.sources.stored_table import publish
-from starloom.sources.warehouse import Warehouse, read_facts, read_products
+from starloom.sources.warehouse import Warehouse, read_facts
 
 
 def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update changed products under their old keys and insert new ones; ``action`` tells what each row got."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.adopt_products(data_dir)
-    candidates = PRODUCT_FEED.stage(spark, data_dir)
-    PRODUCT_FEED.quarantine(warehouse.rejects, candidates)
+    candidates, _ = run_together(
+        spark, lambda: PRODUCT_FEED.stored_candidates(spark, data_dir), lambda: warehouse.adopt(data_dir, "product")
+    )
     incoming = PRODUCTS.one_per_key(accepted(candidates))
-    merged = materialize(upserted(PRODUCTS, warehouse.product.read(), incoming), "merged-products")
-    return warehouse.product.replace(merged).join(merged.select("product_sk", "action"), "product_sk")
+    merged, _ = run_together(
+        spark,
+        lambda: materialize(upserted(PRODUCTS, warehouse.product, incoming), "merged-products"),
+        lambda: quarantine(warehouse.rejects, {PRODUCT_FEED: candidates}),
+    )
+    warehouse.product.replace(merged)
+    return merged
 
 
 def merge_shipping_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring later shipping dates into facts that were loaded before they shipped, and list the changed rows."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.adopt_facts(data_dir)
+    warehouse.adopt(data_dir, "order_details")
     extracts = read_inputs(spark, data_dir, "src_order", "ac_sales_order_item")
     changes = materialize(shipping_date_changes(warehouse.order_details.read(), *extracts), "shipping-dates")
     update_column(warehouse.order_details, changes, "shipping_date")
@@ -46,8 +51,7 @@ def merge_shipping_dates(spark: SparkSession, data_dir: str, output_dir: str | N
 def repair_product_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill in the product key on facts that were loaded before their product, and list the rows that needed it."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.adopt_products(data_dir)
-    warehouse.adopt_facts(data_dir)
+    warehouse.adopt(data_dir, "product", "order_details")
     repairs = materialize(product_key_repairs(warehouse.order_details.read(), warehouse.product.read()), "repairs")
     update_column(warehouse.order_details, repairs.where("product_sk IS DISTINCT FROM old_product_sk"), "product_sk")
     return repairs.selectExpr(
@@ -61,18 +65,36 @@ def remove_reloaded_lines(spark: SparkSession, data_dir: str, output_dir: str |
     Two separate but equal lines cannot be told from a copy, so the result is a table of its own,
     ``distinct_order_details``, and the fact table stays as it is.
     """
-    kept = without_copies(read_facts(spark, data_dir)).select(*schemas.ORDER_DETAILS.names, "removed_copies")
+    kept = without_copies(read_facts(spark, data_dir)).select(*ORDER_DETAILS.names, "removed_copies")
     stored = publish(kept, output_dir, "distinct_order_details")
     return stored.select("order_details_sk", "source", "order_id", "product_productid", "removed_copies")
 
 
-def refresh_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fold the extracted lines that the facts lack into the stored monthly summary, building it first if need be."""
-    summary = MonthlySales(spark, f"{output_folder(spark, output_dir)}/monthly_sales")
-    facts = read_facts(spark, data_dir)
-    if not summary.table.exists():
-        summary.build(facts)
+def refresh_monthly_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fold newly extracted order lines, late ones included, into the stored summary ``monthly_sales``.
+
+    The first run builds the summary from the facts in ``warehouse_dir``, by default those in ``data_dir``.
+    """
+    summary = MonthlySales(spark, output_folder(spark, output_dir))
+    facts = read_facts(spark, warehouse_dir or data_dir)
+    summary.build(facts)
     with scratch_scope(spark):
-        lines = ORDER_FEED.accepted(spark, data_dir).drop("shipping_date", "customer_id", "employee_employeeid")
-        summary.add(unseen_lines(materialize(lines, "extracted-lines"), facts))
-    return summary.table.read()
+        summary.add(ORDER_FEED.accepted(spark, data_dir), facts)
+    return summary.read()
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str, max_writes: int = 32) -> DataFrame:
+    """Rewrite the tables of the warehouse in ``data_dir`` that many loads or stream batches have fragmented.
+
+    Nothing is deleted. The result lists the folders that are no longer part of any table and can be purged.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    superseded = []
+    for name, table in {**warehouse.tables, "rejects": warehouse.rejects}.items():
+        if table.write_count() > max_writes:
+            table.replace(table.read())
+        if table.exists():
+            superseded += [(name, folder) for folder in table.superseded_folders()]
+    return literal_table(spark, superseded, declare(table_name=TEXT, superseded_folder=TEXT))

@@ -1,4 +1,4 @@
-"""A stored summary of sales per company and month that is kept current without rereading the facts."""
+"""A stored summary of sales per company and month that is kept current without summing the facts again."""
 
 from __future__ import annotations
 
@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import sales_totals
-from starloom.schemas import DATE, LONG, MONEY_SUM, TEXT, declare
+from starloom.plans.load.facts import unseen_lines
+from starloom.schemas import DATE, INT, LONG, MONEY, MONEY_SUM, TEXT, declare, extend
 from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import StoredTable
+from starloom.sources.summary_table import SummaryTable
 
-_SCHEMA = declare(source=TEXT, order_month=DATE, line_count=LONG, quantity=LONG, revenue=MONEY_SUM, added_lines=LONG)
-_KEY = ("source", "order_month")
+_MONTH = ("source", "order_month")
+_SUMMARY = declare(source=TEXT, order_month=DATE, line_count=LONG, quantity=LONG, revenue=MONEY_SUM, added_lines=LONG)
+_LINE = declare(
+    source=TEXT, order_id=LONG, product_productid=LONG, order_date=DATE, product_quantity=INT, product_listprice=MONEY
+)
 
 
 def _by_month(lines: DataFrame) -> GroupedData:
@@ -19,26 +24,43 @@ def _by_month(lines: DataFrame) -> GroupedData:
 
 
 class MonthlySales:
-    """The summary at ``path``, one folder per month. ``added_lines`` counts the lines folded in since it was built."""
+    """The table ``monthly_sales`` in ``folder``.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, _SCHEMA, partition_by="order_month")
+    It covers the facts it was built from, up to the key ``last_fact``, and the lines added since, which are kept
+    in ``monthly_sales_additions``. A line is therefore counted once, however extracts overlap and whether or not
+    they are loaded into the fact table in between.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._summary = SummaryTable(spark, f"{folder}/monthly_sales", extend(_SUMMARY, last_fact=LONG), _MONTH)
+        self._additions = StoredTable(
+            spark, f"{folder}/monthly_sales_additions", extend(_LINE, addition_no=LONG), surrogate_key="addition_no"
+        )
+
+    def read(self) -> DataFrame:
+        """One row per company and month. ``added_lines`` counts the lines folded in since the summary was built."""
+        return self._summary.read().select(*_SUMMARY.names)
 
     def build(self, facts: DataFrame) -> None:
-        """Summarize all facts from scratch."""
-        self.table.replace(_by_month(facts).agg(*sales_totals()).withColumn("added_lines", F.lit(0)))
-
-    def add(self, lines: DataFrame) -> None:
-        """Fold new lines into their own months, however old those are, and rewrite no other month.
-
-        A batch is known by a checksum of its lines, so adding the same lines a second time does nothing.
-        """
-        checksum = F.expr("sum(CAST(xxhash64(source, order_id, product_productid) AS DECIMAL(20))) AS checksum")
-        delta = materialize(_by_month(lines).agg(*sales_totals(), checksum), "monthly-delta")
-        months, batch = delta.selectExpr("collect_set(order_month)", "string(sum(checksum))").first()
-        if not months or self.table.has_batch(batch):
-            return
-        additions = delta.drop("checksum").withColumn("added_lines", F.col("line_count"))
-        touched = self.table.read().where(F.col("order_month").isin(months))
-        sums = [F.sum(name).alias(name) for name in _SCHEMA.names if name not in _KEY]
-        self.table.replace_partitions(touched.unionByName(additions).groupBy(*_KEY).agg(*sums), batch)
+        """Write the initial summary, unless there is one."""
+        bookkeeping = [F.lit(0).alias("added_lines"), F.max("order_details_sk").alias("last_fact")]
+        if not self._summary.exists():
+            self._summary.merge(_by_month(facts).agg(*sales_totals(), *bookkeeping), "initial facts")
+
+    def add(self, extracted: DataFrame, facts: DataFrame) -> None:
+        """Fold the ``extracted`` lines that are not covered yet into their own months, and write no other month."""
+        # The previous run may have stopped between its two commits.
+        self._fold_last_addition()
+        last_fact = self._summary.read().agg(F.max("last_fact")).first()[0]
+        summed_facts = facts.where(facts.order_details_sk <= F.lit(last_fact))
+        covered = summed_facts.select(*_LINE.names).union(self._additions.read().select(*_LINE.names))
+        new = unseen_lines(materialize(extracted.select(*_LINE.names), "extracted-lines"), covered)
+        self._additions.append(new.withColumn("addition_no", F.lit(self._additions.next_key())))
+        self._fold_last_addition()
+
+    def _fold_last_addition(self) -> None:
+        number = self._additions.next_key() - 1
+        if number > 0:
+            lines = self._additions.read().where(F.col("addition_no") == number)
+            added = _by_month(lines).agg(*sales_totals(), F.count("*").alias("added_lines"))
+            self._summary.merge(added.withColumn("last_fact", F.lit(None)), f"addition {number}")

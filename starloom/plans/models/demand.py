@@ -11,17 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import revenue, total
+from starloom.functions.measures import revenue
 from starloom.functions.sampling import REGRESSION_HOLDOUT
-from starloom.operators.least_squares import LinearModel, fit_linear
+from starloom.operators.least_squares import LinearModel, fit_linear, prediction_errors
 from starloom.operators.scaling import Bounds
 from starloom.schemas import DOUBLE, TEXT, declare
 from starloom.sources.inputs import literal_table
 from starloom.sources.scratch import materialize
+from starloom.sources.stored_table import StoredTable
 
 OBSERVED = ("product_sk", "order_month", "quantity", "total_price", "employee_sk", "customer_sk")
 FEATURES = ("product_sk", "order_month", "employee_sk", "customer_sk", "total_price")
-MODEL_SCHEMA = declare(term=TEXT, coefficient=DOUBLE, feature_min=DOUBLE, feature_max=DOUBLE)
+_MODEL = declare(term=TEXT, coefficient=DOUBLE, feature_min=DOUBLE, feature_max=DOUBLE)
 _INTERCEPT = "intercept"
 
 
@@ -30,7 +31,8 @@ def observations(facts: DataFrame) -> DataFrame:
 
     ``employee_sk`` and ``customer_sk`` are the sums of those keys, as decimals because they outgrow a bigint.
     """
-    complete = facts.dropna(subset=["product_quantity", "product_listprice", "product_sk", "employee_sk", "customer_sk"])
+    required = ["product_quantity", "product_listprice", "product_sk", "employee_sk", "customer_sk"]
+    complete = facts.dropna(subset=required)
     return complete.groupBy("product_sk", F.month("order_date").alias("order_month")).agg(
         F.sum("product_quantity").alias("quantity"),
         revenue().alias("total_price"),
@@ -45,6 +47,11 @@ def scored_with_holdout(observed: DataFrame, features: Sequence[str] = FEATURES)
     return split.withColumn("predicted_quantity", model.predict())
 
 
+def holdout_errors(scored: DataFrame) -> DataFrame:
+    """One row with the ``mse`` and ``r2`` of the held-out rows of :func:`scored_with_holdout`."""
+    return prediction_errors(scored.where("is_test"), "quantity", "predicted_quantity")
+
+
 def first_products(scored: DataFrame, count: int) -> DataFrame:
     """The rows of the ``count`` lowest product keys, with their ``product_rank``."""
     # A product has at most twelve months, so these products lie within the first rows in key order.
@@ -53,20 +60,26 @@ def first_products(scored: DataFrame, count: int) -> DataFrame:
     return ranked.where(ranked.product_rank <= count)
 
 
-def model_table(spark: SparkSession, model: LinearModel) -> DataFrame:
-    """The model as one row per term, each feature with its scaling bounds."""
-    terms = [(name, weight, *model.bounds[name]) for name, weight in model.coefficients.items()]
-    return literal_table(spark, [*terms, (_INTERCEPT, model.intercept, None, None)], MODEL_SCHEMA)
+class SavedDemandModel:
+    """The table ``demand_model`` in ``folder``: one row per term of the model, each feature with its scaling bounds."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = StoredTable(spark, f"{folder}/demand_model", _MODEL)
 
-def model_from(table: DataFrame) -> LinearModel:
-    """The model that :func:`model_table` gave."""
-    terms = {row.term: row for row in table.collect()}
-    return LinearModel(
-        intercept=terms.pop(_INTERCEPT).coefficient,
-        coefficients={name: row.coefficient for name, row in terms.items()},
-        bounds={name: Bounds(row.feature_min, row.feature_max) for name, row in terms.items()},
-    )
+    def save(self, model: LinearModel) -> None:
+        """Store ``model`` in place of any earlier one."""
+        terms = [(name, weight, *model.bounds[name]) for name, weight in model.coefficients.items()]
+        intercept = (_INTERCEPT, model.intercept, None, None)
+        self.table.replace(literal_table(self.table.spark, [*terms, intercept], _MODEL))
+
+    def load(self) -> LinearModel:
+        """The stored model."""
+        terms = {row.term: row for row in self.table.read().collect()}
+        return LinearModel(
+            intercept=terms.pop(_INTERCEPT).coefficient,
+            coefficients={name: row.coefficient for name, row in terms.items()},
+            bounds={name: Bounds(row.feature_min, row.feature_max) for name, row in terms.items()},
+        )
 
 
 def backtest(facts: DataFrame, lags: Sequence[int] = (1, 12), test_months: int = 12) -> DataFrame:
@@ -78,19 +91,24 @@ def backtest(facts: DataFrame, lags: Sequence[int] = (1, 12), test_months: int =
     """
     month = F.expr("year(order_date) * 12 + month(order_date) - 1").alias("month")
     sold = facts.dropna(subset=["product_sk", "product_quantity"]).groupBy("product_sk", month)
-    # Each month's quantity is sent to that month and to the months it is a feature of; no calendar is filled in.
-    sent = sold.agg(F.sum("product_quantity").alias("units")).withColumn("lag", F.explode(F.lit([0, *lags])))
+    monthly = sold.agg(F.sum("product_quantity").alias("units"))
+    # One row per product, with a map from month to units. The calendar bounds its size.
+    histories = monthly.groupBy("product_sk").agg(F.expr("map_from_entries(collect_list((month, units))) AS units"))
+    histories = materialize(histories, "sales-histories").withColumn("months", F.map_keys("units"))
+    first, last = histories.selectExpr("min(array_min(months))", "max(array_max(months))").fillna(0).first()
+
     features = {f"lag_{lag}": lag for lag in lags}
-    months = sent.groupBy("product_sk", F.expr("month + lag").alias("month")).agg(
-        *(total(F.when(sent.lag == lag, sent.units)).alias(name) for name, lag in {"quantity": 0, **features}.items()),
-        F.expr("min(lag) = 0 AS has_sales"),
-        F.expr("max(lag) > 0 AS has_history"),
+    later_months = F.concat(*(F.expr(f"transform(months, month -> month + {lag})") for lag in lags))
+    examples = (
+        histories.withColumn("month", F.explode(F.array_distinct(later_months)))
+        .where(F.col("month").between(first + max(lags), last))
+        .selectExpr(
+            "product_sk",
+            "month",
+            *(f"coalesce(units[month - {lag}], 0) AS {name}" for name, lag in {"quantity": 0, **features}.items()),
+        )
     )
-    months = materialize(months, "demand-lags")
-    first, last = months.where("has_sales").selectExpr("coalesce(min(month), 0)", "coalesce(max(month), 0)").first()
-
-    examples = months.where(months.has_history & months.month.between(first + max(lags), last))
-    is_test = months.month > last - test_months
+    is_test = examples.month > last - test_months
     model = fit_linear(examples.where(~is_test), list(features), "quantity")
     return examples.where(is_test).select(
         "product_sk",

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import map_together, run_together
 from starloom.functions.categories import CODED_CATEGORIES
 from starloom.functions.sampling import CLASSIFIER_HOLDOUT, REGRESSION_HOLDOUT
-from starloom.operators.least_squares import correlations, fit_linear, fit_quality_per_group, prediction_errors
+from starloom.operators.least_squares import correlations, fit_linear, fit_quality_per_group
 from starloom.plans.models import demand, seasons, segments
 from starloom.plans.models.segments import SEGMENT_COUNT, SavedSegments
 from starloom.plans.reports.customers import BY_CUSTOMER_ID, FEATURES, customer_features
@@ -18,9 +19,6 @@ from starloom.sources.scratch import materialize, output_folder
 from starloom.sources.stored_table import publish
 from starloom.sources.warehouse import read_facts, read_star
 
-_SCALED_SEGMENTS = "customer_segments"
-_UNSCALED_SEGMENTS = "customer_segments_unscaled"
-
 
 def _customers(spark: SparkSession, data_dir: str, key: Sequence[str] = BY_CUSTOMER_ID) -> DataFrame:
     return materialize(customer_features(read_facts(spark, data_dir), key), "customer-features")
@@ -30,6 +28,10 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.observations(read_facts(spark, data_dir))
 
 
+def _stored_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_observations(spark, data_dir), "monthly-demand")
+
+
 def customer_clusters(
     spark: SparkSession,
     data_dir: str,
@@ -40,7 +42,7 @@ def customer_clusters(
     """Segment the customers on unscaled features, where spending outweighs frequency, and save the clusters."""
     customers = _customers(spark, data_dir, key)
     clustering = segments.fit_segments(customers, [k], scaled=False)[k]
-    SavedSegments(spark, f"{output_folder(spark, output_dir)}/{_UNSCALED_SEGMENTS}").save(clustering)
+    SavedSegments(spark, output_folder(spark, output_dir), scaled=False).save(clustering)
     return segments.in_segments(customers, clustering).drop("scaled_orders", "scaled_amount")
 
 
@@ -54,12 +56,24 @@ def customer_clusters_scaled(
     """Segment the customers with frequency and spending both scaled to 0-1, and save the clusters."""
     customers = _customers(spark, data_dir, key)
     clustering = segments.fit_segments(customers, [k])[k]
-    SavedSegments(spark, f"{output_folder(spark, output_dir)}/{_SCALED_SEGMENTS}").save(clustering)
+    SavedSegments(spark, output_folder(spark, output_dir)).save(clustering)
     return segments.in_segments(customers, clustering).drop(*FEATURES)
 
 
+def cluster_centers(spark: SparkSession, data_dir: str, k: int = SEGMENT_COUNT) -> DataFrame:
+    """Give the centre and size of every customer segment, with and without scaling, to compare the two."""
+    customers = _customers(spark, data_dir)
+
+    def centres(scaled: bool) -> DataFrame:
+        clusters = segments.cluster_table(spark, segments.fit_segments(customers, [k], scaled))
+        return clusters.select(F.lit(scaled).alias("is_scaled"), "*").drop("k")
+
+    unscaled, scaled = map_together(spark, centres, [False, True]).values()
+    return unscaled.union(scaled)
+
+
 def customer_cluster_sweep(spark: SparkSession, data_dir: str, lowest_k: int = 2, highest_k: int = 10) -> DataFrame:
-    """Cluster the customers for a range of k, to judge how many segments there are.
+    """Cluster the customers for a range of k, to choose the number of segments.
 
     A k beyond the number of distinct customers' features is left out.
     """
@@ -70,7 +84,7 @@ def customer_cluster_sweep(spark: SparkSession, data_dir: str, lowest_k: int = 2
 def assign_customers_to_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place the customers of the order extract in the saved segments, which are fitted only if none are saved."""
     folder = output_folder(spark, output_dir)
-    saved = SavedSegments(spark, f"{folder}/{_SCALED_SEGMENTS}")
+    saved = SavedSegments(spark, folder)
     if not saved.table.exists():
         customer_clusters_scaled(spark, data_dir, folder)
     customers = segments.extract_features(*read_inputs(spark, data_dir, "src_order", "src_order_line"))
@@ -104,9 +118,12 @@ def season_category_classifier(
     """
     folder = output_folder(spark, output_dir)
     trial = seasons.HoldoutTrial(*read_star(spark, data_dir), categories)
-    publish(trial.tree.to_table(spark), folder, "trial_tree")
-    publish(trial.predictions(), folder, "trial_predictions")
-    publish(trial.confusion_matrix(), folder, "trial_confusion_matrix")
+    tables = {
+        "trial_tree": trial.tree.to_table(spark),
+        "trial_predictions": trial.predictions(),
+        "trial_confusion_matrix": trial.confusion_matrix(),
+    }
+    map_together(spark, lambda name: publish(tables[name], folder, name), tables)
     return trial.summary
 
 
@@ -157,10 +174,13 @@ def demand_regression(
 
     Also writes ``demand_correlations``.
     """
-    observed = materialize(_observations(spark, data_dir), "monthly-demand")
-    publish(correlations(observed, demand.OBSERVED, "quantity"), output_dir, "demand_correlations")
-    scored = demand.scored_with_holdout(observed, features)
-    errors = prediction_errors(scored.where("is_test"), "quantity", "predicted_quantity").first()
+    observed = _stored_observations(spark, data_dir)
+    scored, _ = run_together(
+        spark,
+        lambda: demand.scored_with_holdout(observed, features),
+        lambda: publish(correlations(observed, demand.OBSERVED, "quantity"), output_dir, "demand_correlations"),
+    )
+    errors = demand.holdout_errors(scored).first()
     return scored.select(
         "product_sk",
         "order_month",
@@ -172,11 +192,16 @@ def demand_regression(
     )
 
 
+def regression_metrics(spark: SparkSession, data_dir: str, features: Sequence[str] = demand.FEATURES) -> DataFrame:
+    """Give just the demand regression's error on its held-out rows, to compare choices of ``features``."""
+    return demand.holdout_errors(demand.scored_with_holdout(_stored_observations(spark, data_dir), features))
+
+
 def demand_actual_vs_predicted(
     spark: SparkSession, data_dir: str, count: int = 5, features: Sequence[str] = demand.FEATURES
 ) -> DataFrame:
     """Give actual and predicted monthly demand for the lowest product keys, from the model of all products."""
-    scored = demand.scored_with_holdout(materialize(_observations(spark, data_dir), "monthly-demand"), features)
+    scored = demand.scored_with_holdout(_stored_observations(spark, data_dir), features)
     series = demand.first_products(scored, count)
     return series.select("product_sk", "order_month", "product_rank", "quantity", "predicted_quantity")
 
@@ -185,8 +210,19 @@ def demand_model_coefficients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, features: Sequence[str] = demand.FEATURES
 ) -> DataFrame:
     """Fit monthly demand on all observations and save the model, with its scaling bounds, as ``demand_model``."""
-    model = fit_linear(_observations(spark, data_dir), features, "quantity")
-    return publish(demand.model_table(spark, model), output_dir, "demand_model")
+    saved = demand.SavedDemandModel(spark, output_folder(spark, output_dir))
+    saved.save(fit_linear(_observations(spark, data_dir), features, "quantity"))
+    return saved.table.read()
+
+
+def demand_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score every product and month with the saved demand model, which is fitted only if none is saved."""
+    folder = output_folder(spark, output_dir)
+    saved = demand.SavedDemandModel(spark, folder)
+    if not saved.table.exists():
+        demand_model_coefficients(spark, data_dir, folder)
+    predicted = saved.load().predict().alias("predicted_quantity")
+    return _observations(spark, data_dir).select("product_sk", "order_month", "quantity", predicted)
 
 
 def demand_regression_by_category(

@@ -30,7 +30,8 @@ def sold_categories(facts: DataFrame, products: DataFrame, categories: Sequence[
     lines = facts.groupBy("product_productid").agg(F.count("*").alias("lines"))
     named = products.where("product_category IS NOT NULL")
     listings = named.groupBy("product_productid", unified_category(named.product_category).alias("category")).count()
-    pairs = listings.join(lines, "product_productid").groupBy("category").agg(F.expr("sum(lines * count) AS pair_count"))
+    sold = listings.join(lines, "product_productid")
+    pairs = sold.groupBy("category").agg(F.expr("sum(lines * count) AS pair_count"))
     return pairs.select("category", category_code(pairs.category, categories).alias("category_code"), "pair_count")
 
 

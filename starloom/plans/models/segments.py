@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import revenue
-from starloom.operators.joins import lookup_join
 from starloom.operators.kmeans import Cluster, Clustering, fit_kmeans
 from starloom.operators.scaling import UNSCALED, Bounds, feature_bounds
 from starloom.plans.reports.breakdowns import with_category
@@ -54,10 +53,14 @@ def cluster_table(spark: SparkSession, clusterings: dict[int, Clustering]) -> Da
 
 
 class SavedSegments:
-    """A clustering stored as one row per cluster. The scaling bounds are on every row, so both are saved at once."""
+    """The table ``customer_segments`` (or ``customer_segments_unscaled``) in ``folder``, with one row per cluster.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, _MODEL)
+    The scaling bounds are on every row, so that centres and bounds are saved in one commit.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, scaled: bool = True) -> None:
+        name = "customer_segments" if scaled else "customer_segments_unscaled"
+        self.table = StoredTable(spark, f"{folder}/{name}", _MODEL)
 
     def save(self, segments: Clustering) -> None:
         """Store ``segments`` in place of any earlier ones."""

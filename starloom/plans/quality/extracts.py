@@ -1,14 +1,13 @@
-"""What the load will make of the order extracts, found by counting instead of joining row to row."""
+"""What the load will make of the extracts, counted before anything is written."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
 from starloom.operators.joins import lookup_join
+from starloom.plans.load.feeds import Feed
 from starloom.schemas import COMPANIES, TEXT, declare
 from starloom.sources.inputs import literal_table
 
@@ -64,13 +63,27 @@ def line_reconciliation(
     )
 
 
-def missing_ids(kind: str, mentions: list[DataFrame], known: DataFrame) -> DataFrame:
-    """The ids that ``mentions`` use and ``known`` lacks, with their number of uses.
+def missing_ids(kind: str, used: DataFrame, ac_used: DataFrame, known: DataFrame) -> DataFrame:
+    """The ids of one ``kind`` that orders use and ``known`` lacks, with their number of uses.
 
-    Every frame has two columns: a company tag and an id.
+    ``used`` and ``known`` have ``source`` and ``<kind>_id``. ``ac_used`` has one column, with AC's ids.
     """
-    used = reduce(DataFrame.union, mentions).toDF("source", "id").where("id IS NOT NULL").groupBy("source", "id")
-    unknown = used.count().join(known.toDF("source", "id").distinct(), ["source", "id"], "left_anti")
-    return unknown.withColumn("kind", F.lit(kind)).selectExpr(
-        "kind", "source", "string(id) AS missing_id", "count AS reference_count"
+    key = ["source", f"{kind}_id"]
+    uses = used.select(*key).union(ac_used.select(F.lit("AC"), "*")).dropna().groupBy(*key).count()
+    return uses.join(known.select(*key).distinct(), key, "left_anti").select(
+        F.lit(kind).alias("kind"),
+        "source",
+        F.col(f"{kind}_id").cast("string").alias("missing_id"),
+        F.col("count").alias("reference_count"),
+    )
+
+
+def candidate_counts(feed: Feed, candidates: DataFrame) -> DataFrame:
+    """A feed's candidates per company and fault. ``bad_column`` and ``reason`` are null for the acceptable ones."""
+    groups = candidates.groupBy(
+        F.lit(feed.table).alias("table_name"),
+        F.col(feed.source).alias("source"),
+        F.col("fault.bad_column").alias("bad_column"),
+        F.col("fault.reason").alias("reason"),
     )
+    return groups.agg(F.sum("copies").alias("candidates"))

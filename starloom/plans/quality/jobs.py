@@ -6,12 +6,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.load.feeds import ORDER_FEED
-from starloom.plans.quality.extracts import line_reconciliation, missing_ids
+from starloom.concurrency import map_together
+from starloom.plans.load.feeds import FEEDS, ORDER_FEED
+from starloom.plans.quality.extracts import candidate_counts, line_reconciliation, missing_ids
 from starloom.plans.quality.warehouse import constraint_failures, constraint_summary, shared_ids
 from starloom.sources.inputs import read_inputs
 from starloom.sources.stored_table import publish
-from starloom.sources.warehouse import read_facts, read_products
+from starloom.sources.warehouse import read_facts, read_star
+
+
+def preview_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what each company's extracts offer to each table, and why rows would be rejected, without loading."""
+    counts = map_together(spark, lambda feed: candidate_counts(feed, feed.candidates(spark, data_dir)), FEEDS)
+    return reduce(DataFrame.union, counts.values())
 
 
 def reconcile_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,28 +30,20 @@ def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products, customers and employees that orders name but the extracts lack."""
     headers, lines, ac_headers, ac_items, products = read_inputs(spark, data_dir, *ORDER_FEED.inputs)
     customers, employees = read_inputs(spark, data_dir, "src_customer", "src_employee")
-    missing = [
-        missing_ids(
-            kind, [mentions.select("source", column), ac.selectExpr("'AC'", ac_column)], known.select("source", column)
-        )
-        for kind, known, column, mentions, ac, ac_column in [
-            ("product", products, "product_id", lines, ac_items, "prod_id"),
-            ("customer", customers, "customer_id", headers, ac_headers, "cust_id"),
-            ("employee", employees, "employee_id", headers, ac_headers, "sales_rep"),
-        ]
-    ]
-    return reduce(DataFrame.union, missing)
+    return (
+        missing_ids("product", lines, ac_items.select("prod_id"), known=products)
+        .union(missing_ids("customer", headers, ac_headers.select("cust_id"), known=customers))
+        .union(missing_ids("employee", headers, ac_headers.select("sales_rep"), known=employees))
+    )
 
 
 def ids_shared_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order, product and customer ids that several companies use, which reports by id alone mix up."""
-    facts = read_facts(spark, data_dir)
-    ids = {"order": "order_id", "product": "product_productid", "customer": "customer_id"}
-    return reduce(DataFrame.union, (shared_ids(facts, kind, column) for kind, column in ids.items()))
+    return shared_ids(read_facts(spark, data_dir))
 
 
 def check_warehouse_constraints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the key and date faults in the warehouse, and store each failing row in ``constraint_failures``."""
-    facts, products = read_facts(spark, data_dir), read_products(spark, data_dir)
+    facts, products = read_star(spark, data_dir)
     failures = publish(constraint_failures(facts, products), output_dir, "constraint_failures")
     return constraint_summary(facts, products, failures)

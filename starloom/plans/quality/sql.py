@@ -1,5 +1,16 @@
 """The quality checks' results in DuckDB SQL."""
 
+from starloom.plans.load.sql import WITH_LOAD
+
+CANDIDATE_COUNTS = f"""{WITH_LOAD}
+SELECT table_name, source, fault.bad_column, fault.reason, count(*) AS candidates
+FROM (SELECT 'order_details' AS table_name, source, fault FROM order_candidates
+      UNION ALL SELECT 'product', product_source, fault FROM product_candidates
+      UNION ALL SELECT 'customer', source, NULL FROM customer_candidates
+      UNION ALL SELECT 'employee', employee_source, fault FROM employee_candidates)
+GROUP BY ALL
+"""
+
 LINE_RECONCILIATION = """
 WITH matches AS (
     SELECT source, (SELECT count(*) FROM src_order h WHERE h.source = l.source AND h.order_id = l.order_id) AS headers,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ FACT_CHECKS = {
 }
 PRODUCT_CHECKS = {"repeated_product": "product_sk > lowest_sk"}
 
+ID_COLUMNS = {"order": "order_id", "product": "product_productid", "customer": "customer_id"}
+
 
 def _failures(rows: DataFrame, key: str, checks: dict[str, str]) -> DataFrame:
     failed = F.explode(F.array(*(F.when(F.expr(condition), name) for name, condition in checks.items())))
@@ -27,12 +31,14 @@ def _failures(rows: DataFrame, key: str, checks: dict[str, str]) -> DataFrame:
 
 def constraint_failures(facts: DataFrame, products: DataFrame) -> DataFrame:
     """One row per failed check and row: ``check_name`` and ``row_key``, the row's own surrogate key."""
+    lines = facts.drop("order_id", "product_quantity", "product_listprice")
     meanings = products.selectExpr("product_sk", "product_source AS key_source", "product_productid AS key_id")
+    of_facts = _failures(lookup_join(lines, meanings, ["product_sk"]), "order_details_sk", FACT_CHECKS)
+
     keys = products.selectExpr("product_sk", "product_source AS source", "product_productid")
     lowest = PRODUCTS.key_lookup(products).withColumnRenamed("product_sk", "lowest_sk")
-    return _failures(lookup_join(facts, meanings, ["product_sk"]), "order_details_sk", FACT_CHECKS).union(
-        _failures(lookup_join(keys, lowest, ["source", "product_productid"]), "product_sk", PRODUCT_CHECKS)
-    )
+    of_products = _failures(lookup_join(keys, lowest, ["source", "product_productid"]), "product_sk", PRODUCT_CHECKS)
+    return of_facts.union(of_products)
 
 
 def constraint_summary(facts: DataFrame, products: DataFrame, failures: DataFrame) -> DataFrame:
@@ -47,13 +53,20 @@ def constraint_summary(facts: DataFrame, products: DataFrame, failures: DataFram
     return counted.selectExpr("check_name", "checked_rows", "coalesce(count, 0) AS failed_rows")
 
 
-def shared_ids(facts: DataFrame, kind: str, column: str) -> DataFrame:
-    """The values of the id ``column`` that more than one company uses, with those companies and their lines."""
-    per_company = facts.where(F.isnotnull(column)).groupBy(column, "source").count()
-    per_id = per_company.groupBy(column).agg(F.collect_list("source").alias("tags"), F.sum("count").alias("lines"))
-    return per_id.where("size(tags) > 1").select(
-        F.lit(kind).alias("kind"),
-        F.col(column).cast("string").alias("shared_id"),
-        F.array_join(F.sort_array("tags"), ",").alias("sources"),
-        F.col("lines").alias("line_count"),
-    )
+def shared_ids(facts: DataFrame) -> DataFrame:
+    """The ids of each ``kind`` that more than one company uses, with those companies and their number of lines."""
+    companies = sorted(tag for (tag,) in facts.select("source").distinct().collect())
+    # A count per company keeps the aggregate's rows fixed in width, which is much faster than collecting sets.
+    users = F.array_compact(F.array(*(F.when(F.count_if(facts.source == tag) > 0, tag) for tag in companies)))
+
+    def of_kind(kind: str) -> DataFrame:
+        by_id = facts.groupBy(F.col(ID_COLUMNS[kind]).alias("id"))
+        per_id = by_id.agg(users.alias("users"), F.count("*").alias("lines"))
+        return per_id.where("id IS NOT NULL AND size(users) > 1").select(
+            F.lit(kind).alias("kind"),
+            F.col("id").cast("string").alias("shared_id"),
+            F.array_join("users", ",").alias("sources"),
+            F.col("lines").alias("line_count"),
+        )
+
+    return reduce(DataFrame.union, map(of_kind, ID_COLUMNS))

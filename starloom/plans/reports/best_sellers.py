@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
-from starloom.functions.periods import report_period
 from starloom.operators.joins import lookup_join
 from starloom.operators.ranking import ascending, first_per_key, top_per_group
 from starloom.sources.scratch import materialize
@@ -24,76 +23,96 @@ BY_PRODUCT_ID = ("product_productid",)
 SORT_ORDERS = {"quantity": "total_quantity", "winst": "total_winst", "none": "position"}
 
 
-def product_totals(facts: DataFrame, total_by: Sequence[str] = BY_PRODUCT_ID) -> DataFrame:
-    """The ``total_quantity`` of every product id."""
-    named = facts.where("product_productid IS NOT NULL")
-    return named.groupBy(*total_by).agg(total("product_quantity").alias("total_quantity"))
+def _product_totals(rows: DataFrame, total_by: Sequence[str]) -> DataFrame:
+    with_product = rows.where("product_productid IS NOT NULL")
+    return with_product.groupBy(*total_by).agg(total("product_quantity").alias("total_quantity"))
 
 
-def _with_product_and_total(rows: DataFrame, products: DataFrame, totals: DataFrame) -> DataFrame:
+def _with_total_and_name(rows: DataFrame, totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The totals are joined on, because a window over the product id would put a best seller's rows in one task."""
     with_total = lookup_join(rows, totals, totals.drop("total_quantity").columns)
     labels = products.select("product_sk", "product_name", "product_category")
     return lookup_join(with_total, labels, ["product_sk"], probe=rows)
 
 
-def sales_lines(facts: DataFrame, products: DataFrame, totals: DataFrame) -> DataFrame:
-    """Every order line with its product's name and category, ``total_quantity`` and ``total_winst``.
-
-    The totals are joined on, because a window over the product id would put a best seller's lines in one task.
-    """
-    lines = facts.select(
-        "order_details_sk", "source", "order_id", "order_year", "product_productid", "product_sk", "product_listprice"
-    )
-    described = _with_product_and_total(lines, products, totals)
-    return described.selectExpr("*", "total_quantity * product_listprice AS total_winst")
+def _by_total(*tie_breakers: str) -> list[Column]:
+    return [F.desc_nulls_last("total_quantity"), *ascending(*tie_breakers)]
 
 
-def _best_names(rows: DataFrame, period: Column, count: int, tie_breakers: Sequence[str]) -> DataFrame:
-    """Each period's first ``count`` product names, each by its row with the highest total."""
-    highest = F.desc_nulls_last("total_quantity")
-    per_name = first_per_key(
-        rows.withColumn("period", period), ["period", "product_name"], [highest, *ascending(*tie_breakers)]
+def sales_lines(facts: DataFrame, products: DataFrame, total_by: Sequence[str] = BY_PRODUCT_ID) -> DataFrame:
+    """Every order line with its product's name and category, ``total_quantity`` and ``total_winst``."""
+    totals = materialize(_product_totals(facts, total_by), "product-totals")
+    columns = ["order_details_sk", "order_id", "order_year", "product_sk", "product_listprice", *total_by]
+    return _with_total_and_name(facts.select(*dict.fromkeys(columns)), totals, products).selectExpr(
+        "order_details_sk",
+        "order_id",
+        "product_name",
+        "product_category",
+        "total_quantity",
+        "total_quantity * product_listprice AS total_winst",
+        "order_year",
     )
-    return top_per_group(per_name, ["period"], [highest, *ascending("product_name")], count)
 
 
 def best_selling_names(quantities: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """The all-time ranking of names alone, from the summed ``product_quantity`` of each product id and key."""
-    described = _with_product_and_total(quantities, products, product_totals(quantities))
-    best = _best_names(described, report_period(yearly=False), count, tie_breakers=[])
-    return best.select("position", "product_name", "total_quantity")
+    described = _with_total_and_name(quantities, _product_totals(quantities, BY_PRODUCT_ID), products)
+    per_name = described.groupBy("product_name").agg(F.max("total_quantity").alias("total_quantity"))
+    return top_per_group(per_name, [], _by_total("product_name"), count)
 
 
 class SalesSnapshot:
-    """The facts summed per product and year in a single scan, from which any number of reports is drawn."""
+    """The facts summed per product, and per year if ``yearly``, from which any number of reports is drawn.
+
+    ``summary`` has each product's ``line_count``, ``product_quantity`` and lowest ``order_id``, with its
+    ``total_quantity``, name and category.
+    """
 
-    def __init__(self, facts: DataFrame, products: DataFrame, total_by: Sequence[str] = BY_PRODUCT_ID) -> None:
+    def __init__(
+        self, facts: DataFrame, products: DataFrame, total_by: Sequence[str] = BY_PRODUCT_ID, yearly: bool = True
+    ) -> None:
         self._facts = facts
-        self._products = products
-        summary = facts.groupBy(*dict.fromkeys([*total_by, "product_sk", "order_year"])).agg(
+        self._grain = list(dict.fromkeys([*total_by, "product_sk", *(["order_year"] if yearly else [])]))
+        sums = facts.groupBy(*self._grain).agg(
             F.count("*").alias("line_count"),
             F.sum("product_quantity").alias("product_quantity"),
             F.min("order_id").alias("order_id"),
         )
-        summary = materialize(summary, "product-years")
-        self._totals = product_totals(summary, total_by)
-        self.product_years = _with_product_and_total(summary, products, self._totals)
+        self._sums = materialize(sums, "product-sums")
+        self.summary = _with_total_and_name(self._sums, _product_totals(self._sums, total_by), products)
+
+    def years(self) -> DataFrame:
+        """The years that have orders."""
+        return self._sums.select("order_year").distinct()
 
     def best_sellers(self, period: Column, count: int = 10) -> DataFrame:
         """The leading line of each period's ``count`` best-selling names, with ``period`` and ``position``.
 
         A name's leading line has its highest total and, of those, the lowest order id, product key and price.
-        The summary tells in which orders these lines are, at most ``count`` per period. Only those orders are
-        then read from the facts, which spares sorting all lines.
+        The summary settles all but the price, so it tells in which orders these lines are: at most ``count`` per
+        period. Only those orders are then read from the facts, which spares sorting all lines.
         """
-        leaders = _best_names(self.product_years, period, count, ["order_id", "product_sk"])
-        orders = [order_id for (order_id,) in leaders.select("order_id").collect()]
-        lines = sales_lines(self._facts.where(F.col("order_id").isin(orders)), self._products, self._totals)
-        return _best_names(lines, period, count, ["order_id", "product_sk", "product_listprice", "order_details_sk"])
+        in_periods = self.summary.withColumn("period", period)
+        per_name = first_per_key(
+            in_periods, ["period", "product_name"], _by_total("order_id", "product_sk"), with_ties=True
+        )
+        leaders = top_per_group(per_name, ["period"], _by_total("product_name"), count, ranking=F.dense_rank)
+        # Two structs are equal even where a value inside is null.
+        line = F.struct(*self._grain, "order_id").alias("_line")
+        leaders = materialize(
+            leaders.select(line, "period", "position", "product_name", "product_category", "total_quantity"), "leaders"
+        )
+        orders = leaders.agg(F.collect_set("_line.order_id")).first()[0]
+        lines = self._facts.where(F.col("order_id").isin(orders)).select(
+            line, "order_details_sk", "order_id", "order_year", "product_listprice"
+        )
+        cheapest_first = ascending("product_listprice", "order_details_sk")
+        best = first_per_key(lookup_join(lines, leaders, ["_line"], "inner"), ["period", "position"], cheapest_first)
+        return best.selectExpr("*", "total_quantity * product_listprice AS total_winst").drop("_line")
 
     def year_series(self) -> DataFrame:
         """Per product name and year: its lines, their stacked totals, and the units really sold in that year."""
-        return self.product_years.groupBy("product_name", "order_year").agg(
+        return self.summary.groupBy("product_name", "order_year").agg(
             F.sum("line_count").alias("line_count"),
             total(F.expr("line_count * total_quantity")).alias("stacked_quantity"),
             total("product_quantity").alias("year_quantity"),

@@ -72,7 +72,8 @@ def best_sellers_per_company_and_year(facts: DataFrame, products: DataFrame, cou
     sold = facts.where("product_productid IS NOT NULL").groupBy(*product, "order_year").agg(*sales_totals())
     best = top_per_group(sold, ["source", "order_year"], [F.desc("quantity"), F.asc("product_productid")], count)
     names = products.selectExpr("product_source AS source", "product_productid", "product_sk", "product_name")
-    return best.join(first_per_key(names, product, [F.asc("product_sk")]), product, "left").select(
+    first_names = first_per_key(names, product, [F.asc("product_sk")])
+    return best.join(first_names, product, "left").select(
         "source", "order_year", "position", "product_productid", "product_name", "quantity", "revenue"
     )
 
@@ -104,15 +105,14 @@ def sales_by_country(lines: DataFrame, products: DataFrame, customers: DataFrame
     The dimensions must have one row per natural key. A customer has one city, so both distinct counts come
     from rolling up step by step: per customer, then per city, then per group.
     """
-    star = lines.withColumn("order_year", order_year())
-    for lookup in (
-        products.selectExpr("product_source AS source", "product_productid", "product_category"),
-        employees.selectExpr("employee_source AS source", "employee_employeeid", "employee_country"),
-        customers.selectExpr("customer_source AS source", "customer_id", "customer_city", "true AS is_known"),
-    ):
-        star = lookup_join(star, lookup, lookup.columns[:2], probe=lines)
-    group = ["order_year", "employee_country", "product_category"]
+    categories = products.selectExpr("product_source AS source", "product_productid", "product_category")
+    countries = employees.selectExpr("employee_source AS source", "employee_employeeid", "employee_country")
+    cities = customers.selectExpr("customer_source AS source", "customer_id", "customer_city", "true AS is_known")
+    described = lookup_join(lines.select("*", order_year()), categories, ["source", "product_productid"])
+    described = lookup_join(described, countries, ["source", "employee_employeeid"], probe=lines)
+
+    group, customer = ["order_year", "employee_country", "product_category"], ["source", "customer_id"]
     sums = _sums("line_count", "revenue")
-    per_customer = star.groupBy(*group, "customer_city", "is_known", "source", "customer_id").agg(*sales_totals())
+    per_customer = described.groupBy(*group, *customer).agg(*sales_totals()).join(cities, customer, "left")
     per_city = per_customer.groupBy(*group, "customer_city").agg(*sums, F.count("is_known").alias("customer_count"))
     return per_city.groupBy(*group).agg(*sums, *_sums("customer_count"), F.count("customer_city").alias("city_count"))

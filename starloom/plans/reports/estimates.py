@@ -1,20 +1,26 @@
-"""Quick answers from mergeable sketches, which shuffle a few kilobytes per task instead of the rows."""
+"""Quick answers from mergeable sketches, which shuffle a fixed amount per task instead of the rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.periods import report_period
-from starloom.operators.joins import has_key
 from starloom.plans.reports.breakdowns import with_category
 
 # 2**14 hashes per sketch: exact below that many customers, a standard error of 0.8% above.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many.
 _QUANTILE_ACCURACY = 10_000
+_SKETCHES_PER_MERGE = 1000
+
+
+def _merge_group() -> Column:
+    """A further grouping column for the first merge of sketches, so that no task merges those of all others."""
+    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("_merge_group")
 
 
 def customers_per_category(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -29,7 +35,7 @@ def customers_per_category(facts: DataFrame, products: DataFrame) -> DataFrame:
     yearly = (
         with_category(lines, products)
         .where("product_category IS NOT NULL")
-        .groupBy("product_category", "order_year")
+        .groupBy("product_category", "order_year", _merge_group())
         .agg(F.count("*").alias("lines"), F.theta_sketch_agg("customer", _SKETCH_BITS).alias("sketch"))
     )
     estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS))
@@ -41,19 +47,29 @@ def customers_per_category(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def dominant_products(facts: DataFrame, share: float = 0.01) -> DataFrame:
-    """The products that are on at least ``share`` of the lines.
+    """Every product that is on at least ``share`` of the lines, and none that is on less than 0.6 times that.
 
-    A Misra-Gries summary of ``2 / share`` counters is sure to hold them all. A second scan counts just those
-    suspects, and all other products as one.
+    One scan fills a frequent-items sketch per company. Its counts are off by at most 3.5 lines in as many as it
+    has counters, and it gets enough counters to keep that within a fifth of ``share``.
     """
-    product = ["source", "product_productid"]
-    lines = facts.where("product_productid IS NOT NULL").select(*product)
-    suspects = lines.select(F.struct(*product).alias("product")).freqItems(["product"], share / 2).first()[0]
-    counted = lines.groupBy(F.when(has_key(lines, product, suspects), F.struct(*product)).alias("product")).count()
+    error = share / 5
+    sketches = (
+        facts.where("product_productid IS NOT NULL")
+        .groupBy("source", _merge_group())
+        .agg(
+            F.count("*").alias("lines"),
+            F.expr(f"approx_top_k_accumulate(product_productid, {math.ceil(3.5 / error)}) AS sketch"),
+        )
+    )
+    per_company = sketches.groupBy("source").agg(
+        F.sum("lines").alias("lines"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {math.ceil(2 / share)}) AS leaders"),
+    )
     return (
-        counted.selectExpr("product.*", "count AS line_estimate", "sum(count) OVER () AS total_lines")
-        .where("product_productid IS NOT NULL")
-        .where(F.expr("line_estimate / total_lines") >= share)
+        per_company.selectExpr("collect_list((source, leaders)) AS companies", "sum(lines) AS total_lines")
+        .selectExpr("inline(companies)", "total_lines")
+        .selectExpr("source", "inline(leaders) AS (product_productid, line_estimate)", "total_lines")
+        .where(F.expr("line_estimate / total_lines") >= share - error)
     )
 
 

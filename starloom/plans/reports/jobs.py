@@ -6,21 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.concurrency import map_together, run_together
 from starloom.functions.periods import report_period
 from starloom.plans.load.dimensions import DIMENSIONS
 from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED, PRODUCT_FEED, Feed
 from starloom.plans.load.stages import load_stages
 from starloom.plans.reports import breakdowns, estimates
-from starloom.plans.reports.best_sellers import (
-    BY_PRODUCT_ID,
-    SalesSnapshot,
-    in_every_sort_order,
-    product_totals,
-    sales_lines,
-)
+from starloom.plans.reports.best_sellers import BY_PRODUCT_ID, SalesSnapshot, in_every_sort_order, sales_lines
 from starloom.plans.reports.categories import category_lines, largest_categories
 from starloom.plans.reports.customers import BY_CUSTOMER_ID, FEATURES, customer_features, ranked_by_spending
-from starloom.session import map_concurrently
+from starloom.plans.reports.dashboard import dashboard_views
 from starloom.sources.scratch import materialize, output_folder, scratch_scope
 from starloom.sources.stored_table import publish
 from starloom.sources.warehouse import Warehouse, read_facts, read_star
@@ -29,6 +24,10 @@ _LINE = ("product_name", "product_category", "order_id", "total_quantity", "tota
 _SLICE = ("position", "product_category", "line_count", "share")
 
 
+def _in_year(rows: DataFrame, year: int | None) -> DataFrame:
+    return rows if year is None else rows.where(rows.order_year == year)
+
+
 def sales_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 10) -> DataFrame:
     """Publish the top products and top categories, for all time and each year, from one snapshot.
 
@@ -37,44 +36,25 @@ def sales_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir)
     with scratch_scope(spark):
         snapshot = SalesSnapshot(*read_star(spark, data_dir))
-        products = snapshot.best_sellers(report_period(), count).selectExpr(
-            "'products' AS view_name",
-            "period",
-            "position",
-            "product_name AS label",
-            "total_quantity AS measure",
-            "total_winst",
+        views, _ = run_together(
+            spark,
+            lambda: publish(dashboard_views(snapshot, count), folder, "dashboard_views", partition_by="period"),
+            lambda: publish(snapshot.years(), folder, "dashboard_years"),
         )
-        categories = largest_categories(snapshot.product_years, report_period(), count).selectExpr(
-            "'categories' AS view_name", "period", "position", "product_category AS label", "line_count AS measure"
-        )
-        views = products.unionByName(categories, allowMissingColumns=True)
-        published = publish(views, folder, "dashboard_views", partition_by="period")
-        publish(snapshot.product_years.select("order_year").distinct(), folder, "dashboard_years")
-    return published
+    return views
 
 
 def report_sales_lines(spark: SparkSession, data_dir: str, total_by: Sequence[str] = BY_PRODUCT_ID) -> DataFrame:
     """List every order line with its product, its year and the product's all-time quantity."""
-    facts, products = read_star(spark, data_dir)
-    totals = materialize(product_totals(facts, total_by), "product-totals")
-    return sales_lines(facts, products, totals).select(
-        "order_details_sk",
-        "order_id",
-        "product_name",
-        "product_category",
-        "total_quantity",
-        "total_winst",
-        "order_year",
-    )
+    return sales_lines(*read_star(spark, data_dir), total_by)
 
 
 def top_products(
     spark: SparkSession, data_dir: str, count: int = 10, total_by: Sequence[str] = BY_PRODUCT_ID
 ) -> DataFrame:
     """Rank the best-selling product names of all time."""
-    best = SalesSnapshot(*read_star(spark, data_dir), total_by).best_sellers(report_period(yearly=False), count)
-    return best.select("position", *_LINE, "order_year")
+    snapshot = SalesSnapshot(*read_star(spark, data_dir), total_by, yearly=False)
+    return snapshot.best_sellers(report_period(yearly=False), count).select("position", *_LINE, "order_year")
 
 
 def top_products_sorted(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -84,11 +64,18 @@ def top_products_sorted(spark: SparkSession, data_dir: str, count: int = 10) ->
 
 
 def top_products_by_year(
-    spark: SparkSession, data_dir: str, count: int = 10, total_by: Sequence[str] = BY_PRODUCT_ID
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 10,
+    year: int | None = None,
+    total_by: Sequence[str] = BY_PRODUCT_ID,
 ) -> DataFrame:
-    """Rank the best sellers among each year's lines, by all-time quantity unless ``total_by`` has ``order_year``."""
+    """Rank the best sellers among the lines of each year, or of one ``year``.
+
+    They are still ranked by their all-time quantity, unless ``total_by`` includes ``order_year``.
+    """
     best = SalesSnapshot(*read_star(spark, data_dir), total_by).best_sellers(report_period(all_time=False), count)
-    return best.select("order_year", "position", *_LINE)
+    return _in_year(best, year).select("order_year", "position", *_LINE)
 
 
 def top_categories(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -97,9 +84,10 @@ def top_categories(spark: SparkSession, data_dir: str, count: int = 10) -> DataF
     return largest_categories(counts, report_period(yearly=False), count).select(*_SLICE)
 
 
-def top_categories_by_year(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Rank each year's categories with the most order lines, with their slices of that year's pie."""
-    counts = category_lines(*read_star(spark, data_dir), "order_year")
+def top_categories_by_year(spark: SparkSession, data_dir: str, count: int = 10, year: int | None = None) -> DataFrame:
+    """Rank the categories with the most order lines in each year, or in one ``year``, with their slices of its pie."""
+    facts, products = read_star(spark, data_dir)
+    counts = category_lines(_in_year(facts, year), products, "order_year")
     largest = largest_categories(counts, report_period(all_time=False), count)
     return largest.selectExpr("int(period) AS order_year", *_SLICE)
 
@@ -156,8 +144,8 @@ def star_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
             return materialize(DIMENSIONS[feed.table].one_per_key(rows), feed.table)
         return materialize(rows.drop("order_id", "shipping_date", "copies"), feed.table)
 
-    tables = map_concurrently(spark, conformed, [ORDER_FEED, PRODUCT_FEED, CUSTOMER_FEED, EMPLOYEE_FEED])
-    return breakdowns.sales_by_country(*tables)
+    tables = map_together(spark, conformed, [ORDER_FEED, PRODUCT_FEED, CUSTOMER_FEED, EMPLOYEE_FEED])
+    return breakdowns.sales_by_country(*tables.values())
 
 
 def approx_customers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

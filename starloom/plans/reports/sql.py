@@ -62,7 +62,9 @@ SELECT order_year, position, product_name, product_category, order_id, total_qua
 FROM best_sellers WHERE period <> 'all'
 """
 
-TOP_CATEGORIES = f"{WITH_RANKINGS} SELECT position, product_category, line_count, share FROM slices WHERE period = 'all'"
+TOP_CATEGORIES = f"""{WITH_RANKINGS}
+SELECT position, product_category, line_count, share FROM slices WHERE period = 'all'
+"""
 
 TOP_CATEGORIES_BY_YEAR = f"""{WITH_RANKINGS}
 SELECT try_cast(period AS INTEGER) AS order_year, position, product_category, line_count, share
@@ -156,8 +158,7 @@ SELECT product_category, period, count(*) AS line_count, count(DISTINCT (source,
 FROM period_lines WHERE product_category IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL
 """
 
-HOT_PRODUCTS = """
-SELECT source, product_productid, count(*) AS line_estimate, (sum(count(*)) OVER ())::BIGINT AS total_lines
-FROM dw_order_details WHERE product_productid IS NOT NULL
-GROUP BY source, product_productid QUALIFY line_estimate * 100 >= total_lines
+EXACT_LINES_PER_PRODUCT = """
+SELECT source, product_productid, count(*) AS line_count, (sum(count(*)) OVER ())::BIGINT AS total_lines
+FROM dw_order_details WHERE product_productid IS NOT NULL GROUP BY source, product_productid
 """

@@ -96,8 +96,8 @@ REJECTS = declare(
     table_name=TEXT, source=TEXT, source_id=LONG, bad_column=TEXT, reason=TEXT, bad_value=TEXT, original=TEXT
 )
 
-# The tables of a data folder: the raw extracts, and under dw_ a plain export of an existing warehouse.
-INPUTS = {
+# The raw extracts. Source tables of one kind are stacked under a source or kind tag.
+EXTRACTS = {
     "src_lookup": declare(code=TEXT, source=TEXT, kind=TEXT, label=TEXT, parent_code=TEXT),
     "src_product": declare(
         product_id=LONG,
@@ -151,6 +151,8 @@ INPUTS = {
     "src_order_line": declare(order_id=LONG, source=TEXT, product_id=LONG, quantity=INT, unit_price=MONEY),
     "ac_sales_order": declare(id=LONG, cust_id=TEXT, sales_rep=LONG, order_date=TEXT),
     "ac_sales_order_item": declare(id=LONG, prod_id=LONG, quantity=TEXT, ship_date=TEXT),
-    "dw_product": PRODUCT,
-    "dw_order_details": ORDER_DETAILS,
 }
+# A plain export of an existing warehouse.
+WAREHOUSE_EXPORT = {"dw_product": PRODUCT, "dw_order_details": ORDER_DETAILS}
+# The tables that a data folder may hold.
+INPUTS = EXTRACTS | WAREHOUSE_EXPORT

@@ -2,37 +2,21 @@
 
 from __future__ import annotations
 
-import contextvars
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 _SETTINGS = {
     "spark.ui.enabled": "false",
     # Where a dimension's partitions turn out this small, hash them instead of sorting the facts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more than the default of 100 classes, which would then be compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
-_MAX_CONCURRENT_ACTIONS = 4
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and ``spark.checkpoint.dir`` come from ``settings`` or the cluster."""
     return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        pending = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        ]
-        return [future.result() for future in pending]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,6 +28,20 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path) if entry.isDirectory())
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and modification times of all files at or below ``paths``."""
+    described = sorted(file for path in paths for file in _files_below(*locate(spark, path)))
+    return hashlib.sha256(repr(described).encode()).hexdigest()
+
+
+def _files_below(file_system: JavaObject, path: JavaObject) -> Iterator[tuple[str, int, int]]:
+    for entry in file_system.listStatus(path):
+        if entry.isDirectory():
+            yield from _files_below(file_system, entry.getPath())
+        else:
+            yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, hadoop_path = locate(spark, path)

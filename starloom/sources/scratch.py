@@ -11,17 +11,23 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources import files
+from starloom.sources.parquet_files import write_parquet
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_tables_made_in_scope")
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is a local one, whose executors are threads of this machine's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
     return context.getCheckpointDir()
@@ -37,15 +43,15 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
     return requested or new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, and return that table, in ``spark`` or the rows' own session.
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, and return that table.
 
     Unlike a cache it survives the loss of executors, and the planner knows its true size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path, mode="errorifexists")
     _made_in_scope.get([]).append(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

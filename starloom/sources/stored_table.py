@@ -15,47 +15,71 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom import schemas
 from starloom.sources import files
 from starloom.sources.inputs import literal_table
+from starloom.sources.parquet_files import write_parquet
 from starloom.sources.scratch import output_folder
 
 _REMEMBERED_BATCHES = 1000
 
 
-class _Commit(NamedTuple):
+@dataclass(frozen=True)
+class _Commit:
     number: int = 0
-    folders: Sequence[str] = ()
-    batches: Sequence[int | str] = ()
+    schema: dict[str, Any] | None = None
+    folders: list[str] = field(default_factory=list)
+    batches: dict[str, Any] = field(default_factory=dict)
+    highest_key: int | None = None
 
 
 class StoredTable:
     """A table at ``path``, optionally with one folder per value of the column ``partition_by``.
 
-    Every change may name the ``batch`` it belongs to. The name is committed together with the rows, so after a
-    restart :meth:`has_batch` tells reliably whether the batch must be applied again.
+    Every change may name the ``batch`` of input it comes from. The name is committed together with the rows, so
+    after a restart :meth:`has_batch` tells reliably whether the batch must be applied again. The highest value of
+    the column ``surrogate_key`` is committed too, so that new keys can be given without reading the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        surrogate_key: str | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.surrogate_key = surrogate_key
         self._last_seen = _Commit()
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
         return self._latest().number > 0
 
-    def has_batch(self, batch: int | str) -> bool:
+    def has_batch(self, batch: str) -> bool:
         """Whether ``batch`` is among the last thousand that were committed."""
         return batch in self._latest().batches
 
+    def note_of(self, batch: str) -> Any:
+        """The ``note`` with which a committed batch was appended."""
+        return self._latest().batches[batch]
+
+    def next_key(self) -> int:
+        """The surrogate key that follows the highest one ever stored; 1 if there was none."""
+        highest = self._latest().highest_key
+        return 1 if highest is None else highest + 1
+
     def write_count(self) -> int:
         """The number of separate writes that make up the table. :meth:`replace` brings it back to one."""
         return len(self._live_writes())
@@ -64,27 +88,22 @@ class StoredTable:
         """The committed rows; none if the table does not exist."""
         return self._read(self._latest().folders)
 
-    def append(self, rows: DataFrame, batch: int | str | None = None) -> DataFrame:
-        """Add ``rows``, and return them as stored."""
+    def append(self, rows: DataFrame, batch: str | None = None, note: Any = None) -> DataFrame:
+        """Add ``rows``, and return them as stored. ``note`` is any JSON value to keep with the batch's name."""
         base = self._latest()
-        written = self._write(rows)
-        self._commit(base, [*base.folders, *written], batch)
-        return self._read(written)
+        return self._commit(base, base.folders, self._write(rows), batch, note)
 
-    def replace(self, rows: DataFrame, batch: int | str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        base = self._latest()
-        written = self._write(rows)
-        self._commit(base, written, batch)
-        return self._read(written)
+        return self._commit(self._latest(), [], self._write(rows), batch)
 
-    def replace_partitions(self, rows: DataFrame, batch: int | str | None = None) -> None:
-        """Replace the partitions that occur in ``rows``. The files of all others stay as they are."""
+    def replace_partitions(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Like :meth:`replace`, for the partitions that occur in ``rows``. The files of all others stay as they are."""
         base = self._latest()
         written = self._write(rows)
         replaced = {_partition_of(folder) for folder in written}
         kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
-        self._commit(base, kept + written, batch)
+        return self._commit(base, kept, written, batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can be purged while no job uses the table."""
@@ -96,9 +115,12 @@ class StoredTable:
         return {folder.partition("/")[0] for folder in self._latest().folders}
 
     def _write(self, rows: DataFrame) -> list[str]:
+        missing = set(self.schema.names) - set(rows.columns)
+        if missing:
+            raise ValueError(f"Rows for {self.path} lack the columns {sorted(missing)}.")
         folder = f"write_id={uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        rows.to(self.schema).write.parquet(path, mode="errorifexists", partitionBy=self.partition_by)
+        write_parquet(rows.to(self.schema), path, self.partition_by)
         if self.partition_by is None:
             return [folder]
         return [f"{folder}/{partition}" for partition in files.list_folders(self.spark, path)]
@@ -110,30 +132,55 @@ class StoredTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.option("basePath", self.path).parquet(*paths).to(self.schema)
 
-    def _commit_file(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:08d}.json"
-
     def _latest(self) -> _Commit:
-        number = self._last_seen.number
-        while files.exists(self.spark, self._commit_file(number + 1)):
-            number += 1
-        if number > self._last_seen.number:
-            self._last_seen = _Commit(**json.loads(files.read_text(self.spark, self._commit_file(number))))
+        self._last_seen = _latest_commit(self.spark, self.path, self._last_seen)
         return self._last_seen
 
-    def _commit(self, base: _Commit, folders: list[str], batch: int | str | None) -> None:
-        batches = base.batches if batch is None else [*base.batches, batch][-_REMEMBERED_BATCHES:]
-        commit = _Commit(base.number + 1, folders, batches)
-        files.create_text(self.spark, self._commit_file(commit.number), json.dumps(commit._asdict()))
+    def _commit(
+        self, base: _Commit, kept: list[str], written: list[str], batch: str | None, note: Any = None
+    ) -> DataFrame:
+        stored = self._read(written)
+        highest_key = base.highest_key
+        if self.surrogate_key is not None:
+            highest_key = stored.agg(F.greatest(F.max(self.surrogate_key), F.lit(highest_key))).first()[0]
+        batches = base.batches if batch is None else dict([*base.batches.items(), (batch, note)][-_REMEMBERED_BATCHES:])
+        commit = _Commit(base.number + 1, self.schema.jsonValue(), kept + written, batches, highest_key)
+        files.create_text(self.spark, _commit_file(self.path, commit.number), json.dumps(asdict(commit)))
         self._last_seen = commit
+        return stored
 
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _commit_file(path: str, number: int) -> str:
+    return f"{path}/_commits/{number:08d}.json"
+
+
+def _latest_commit(spark: SparkSession, path: str, known: _Commit) -> _Commit:
+    """The last commit, found from a ``known`` one in doubling steps, since a stream leaves very many."""
+    number, step = known.number, 1
+    while step:
+        if files.exists(spark, _commit_file(path, number + step)):
+            number, step = number + step, step * 2
+        else:
+            step //= 2
+    if number == known.number:
+        return known
+    return _Commit(**json.loads(files.read_text(spark, _commit_file(path, number))))
+
+
 def publish(rows: DataFrame, output_dir: str | None, name: str, partition_by: str | None = None) -> DataFrame:
     """Store a job's result as the table ``name``, in place of any earlier one, and return it as stored."""
     spark = rows.sparkSession
     path = f"{output_folder(spark, output_dir)}/{name}"
     return StoredTable(spark, path, rows.schema.toNullable(), partition_by).replace(rows)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has stored, with the schema it was written in."""
+    commit = _latest_commit(spark, path, _Commit())
+    if commit.schema is None:
+        raise FileNotFoundError(f"There is no stored table in {path}.")
+    return StoredTable(spark, path, StructType.fromJson(commit.schema)).read()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starloom import schemas
+from starloom.concurrency import map_together
 from starloom.functions.periods import order_year
 from starloom.sources.inputs import read_input
 from starloom.sources.scratch import output_folder
@@ -22,12 +24,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = output_folder(spark, folder)
-        self.product = StoredTable(spark, f"{self.folder}/product", schemas.PRODUCT)
-        self.customer = StoredTable(spark, f"{self.folder}/customer", schemas.CUSTOMER)
-        self.employee = StoredTable(spark, f"{self.folder}/employee", schemas.EMPLOYEE)
-        self.date_table = StoredTable(spark, f"{self.folder}/date_table", schemas.DATE_TABLE)
-        self.order_details = StoredTable(spark, f"{self.folder}/order_details", FACTS, partition_by="order_year")
-        self.rejects = StoredTable(spark, f"{self.folder}/rejects", schemas.REJECTS, partition_by="table_name")
+        self.product = self._table("product", schemas.PRODUCT, surrogate_key="product_sk")
+        self.customer = self._table("customer", schemas.CUSTOMER, surrogate_key="customer_sk")
+        self.employee = self._table("employee", schemas.EMPLOYEE, surrogate_key="employee_sk")
+        self.date_table = self._table("date_table", schemas.DATE_TABLE)
+        self.order_details = self._table(
+            "order_details", FACTS, surrogate_key="order_details_sk", partition_by="order_year"
+        )
+        self.rejects = self._table("rejects", schemas.REJECTS, partition_by="table_name")
         self.tables = {
             "product": self.product,
             "customer": self.customer,
@@ -36,15 +40,18 @@ class Warehouse:
             "order_details": self.order_details,
         }
 
-    def adopt_products(self, data_dir: str) -> None:
-        """Start the product table as a copy of the one in ``data_dir``, unless it exists."""
-        if not self.product.exists():
-            self.product.append(read_products(self.spark, data_dir))
+    def _table(self, name: str, schema: StructType, **layout: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, **layout)
 
-    def adopt_facts(self, data_dir: str) -> None:
-        """Start the fact table as a copy of the one in ``data_dir``, unless it exists."""
-        if not self.order_details.exists():
-            self.order_details.append(read_facts(self.spark, data_dir))
+    def row_counts(self) -> dict[str, int]:
+        """The number of rows in each of the five tables; 0 for one that does not exist."""
+        return map_together(self.spark, lambda name: self.tables[name].read().count(), self.tables)
+
+    def adopt(self, data_dir: str, *names: str) -> None:
+        """Start ``product``, ``order_details`` or both as copies of those in ``data_dir``, unless they exist."""
+        readers = {"product": read_products, "order_details": read_facts}
+        absent = [name for name in names if not self.tables[name].exists()]
+        map_together(self.spark, lambda name: self.tables[name].append(readers[name](self.spark, data_dir)), absent)
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:

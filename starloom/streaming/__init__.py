@@ -1,5 +1,8 @@
 """Jobs that keep tables current as Parquet files arrive, with Structured Streaming.
 
-None of them uses a watermark: a row counts however late it comes. Their progress is kept beside their tables, so
-running a job again with the same ``output_dir`` goes on where it stopped, without losing or repeating a row.
+A row counts however late it comes, so there is no watermark by which state could expire. What a stream must
+remember is therefore kept in stored tables, which can grow with the data, and not in the executors' memory.
+
+Each change to those tables is committed under the name of its batch, and a stream's progress is kept beside them.
+Running a job again with the same ``output_dir`` goes on where it stopped, without losing or repeating a row.
 """

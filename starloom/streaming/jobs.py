@@ -4,51 +4,66 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from starloom import schemas
 from starloom.functions.measures import revenue
 from starloom.functions.periods import order_year, season
 from starloom.operators.decision_tree import DecisionTree
-from starloom.operators.joins import lookup_join
+from starloom.operators.joins import absent_from, within_range_of
+from starloom.operators.numbering import number_rows
 from starloom.operators.validation import accepted
-from starloom.plans.load.dates import ORDER_DATES, insert_new_dates, one_row_per_date
-from starloom.plans.load.dimensions import CUSTOMERS, Dimension
+from starloom.plans.load.dates import ORDER_DATES, calendar_rows, unseen_dates
+from starloom.plans.load.facts import as_facts
 from starloom.plans.load.feeds import ORDER_FEED
 from starloom.plans.load.orders import file_order_candidates
 from starloom.plans.models.jobs import category_tree_nodes
 from starloom.plans.models.seasons import saved_tree
 from starloom.plans.reports.best_sellers import best_selling_names
-from starloom.schemas import INT, LONG, TEXT, declare
-from starloom.sources.inputs import read_input, read_inputs
+from starloom.plans.reports.categories import category_lines
+from starloom.schemas import DATE, INT, LONG, MONEY_SUM, ORDER_LINE, TEXT, declare
+from starloom.sources.inputs import read_inputs
+from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import StoredTable
+from starloom.sources.summary_table import SummaryTable
 from starloom.sources.warehouse import Warehouse, read_products
-from starloom.streaming.keyed_table import KeyedTable
 from starloom.streaming.order_matching import OrderMatcher, as_one_stream
 from starloom.streaming.runner import Pace, StreamJob
 
-_CUSTOMER_KEYS = Dimension(
-    declare(source=TEXT, customer_id=TEXT, customer_sk=LONG), "customer_sk", "source", "customer_id", CUSTOMERS.source_order
-)
+_CUSTOMER = ["source", "customer_id"]
+_PRODUCT = ["product_productid", "product_sk"]
+_YEAR_AND_CATEGORY = ["order_year", "product_category"]
+
+_CUSTOMER_KEYS = declare(source=TEXT, customer_id=TEXT, customer_sk=LONG)
+_CUSTOMER_ARRIVALS = declare(source=TEXT, customer_id=TEXT, arrivals=LONG)
+_CUSTOMER_FEATURES = declare(source=TEXT, customer_id=TEXT, order_days=ArrayType(DATE), totalpurchaseamount=MONEY_SUM)
+_PRODUCT_QUANTITIES = declare(product_productid=LONG, product_sk=LONG, product_quantity=LONG)
 _BEST_SELLERS = declare(position=INT, product_name=TEXT, total_quantity=LONG)
+_CATEGORY_COUNTS = declare(order_year=INT, product_category=TEXT, line_count=LONG)
 
 
 def stream_load_order_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Load AC's order items into ``streamed_order_lines`` as they arrive, and bad ones into ``streamed_rejects``."""
+    """Load AC's order items into the fact table of the warehouse in ``output_dir`` as they arrive.
+
+    Bad items go to its reject table. Every arriving item counts as new, so it must not be in a batch load's
+    extracts before it has been streamed.
+    """
     job = StreamJob(spark, "order_items", data_dir, output_dir, pace)
-    lines = StoredTable(spark, f"{job.folder}/streamed_order_lines", schemas.ORDER_LINE)
-    rejects = StoredTable(spark, f"{job.folder}/streamed_rejects", schemas.REJECTS)
+    warehouse = Warehouse(spark, job.folder)
 
-    def load(items: DataFrame, batch: int) -> None:
+    def load(items: DataFrame, batch: str) -> None:
+        if warehouse.order_details.has_batch(batch):
+            return
         headers, catalogue = read_inputs(spark, data_dir, "ac_sales_order", "src_product")
-        candidates = file_order_candidates(headers, items, catalogue)
-        for table, rows in ((rejects, ORDER_FEED.rejects(candidates)), (lines, accepted(candidates))):
-            if not table.has_batch(batch):
-                table.append(rows, batch)
+        candidates = file_order_candidates(within_range_of(headers, items, "id"), items, catalogue)
+        candidates = materialize(candidates, "item-candidates")
+        if not warehouse.rejects.has_batch(batch):
+            warehouse.rejects.append(ORDER_FEED.rejects(candidates), batch)
+        warehouse.order_details.append(as_facts(warehouse, accepted(candidates)), batch)
 
     job.for_each_batch(job.read("ac_sales_order_item"), load)
-    return lines.read()
+    return warehouse.order_details.read().select(*ORDER_LINE.names)
 
 
 def stream_match_orders_and_lines(
@@ -66,17 +81,18 @@ def stream_customer_keys(
 ) -> DataFrame:
     """Give each customer a key in ``customer_keys`` on first arrival, and count the arrivals skipped after it."""
     job = StreamJob(spark, "customer_keys", data_dir, output_dir, pace)
-    customer = _CUSTOMER_KEYS.natural_key
-    arrivals = job.read("src_customer").groupBy(*customer).agg(F.expr("count(*) - 1 AS skipped_rows"))
-    keys = StoredTable(spark, f"{job.folder}/customer_keys", _CUSTOMER_KEYS.schema)
-    skipped = KeyedTable(spark, f"{job.folder}/customer_arrivals", arrivals.schema, customer)
+    keys = StoredTable(spark, f"{job.folder}/customer_keys", _CUSTOMER_KEYS, surrogate_key="customer_sk")
+    arrivals = SummaryTable(spark, f"{job.folder}/customer_arrivals", _CUSTOMER_ARRIVALS, _CUSTOMER)
 
-    def register(changed: DataFrame, batch: int) -> None:
-        _CUSTOMER_KEYS.insert_new(keys, changed)
-        skipped.merge(changed, batch)
+    def register(customers: DataFrame, batch: str) -> None:
+        counted = customers.groupBy(*_CUSTOMER).agg(F.count("*").alias("arrivals"))
+        unseen = absent_from(counted.select(*_CUSTOMER), keys.read(), _CUSTOMER)
+        keys.append(number_rows(unseen, _CUSTOMER, "customer_sk", keys.next_key()))
+        arrivals.merge(counted, batch)
 
-    job.for_each_batch(arrivals, register, mode="update")
-    return keys.read().join(skipped.read(), customer)
+    job.for_each_batch(job.read("src_customer").select(*_CUSTOMER), register)
+    registered = keys.read().join(arrivals.read(), _CUSTOMER)
+    return registered.selectExpr(*_CUSTOMER_KEYS.names, "arrivals - 1 AS skipped_rows")
 
 
 def stream_date_dimension(
@@ -85,8 +101,11 @@ def stream_date_dimension(
     """Extend ``date_table`` with each order or shipping date the first time it appears in arriving facts."""
     job = StreamJob(spark, "dates", data_dir, output_dir, pace)
     table = Warehouse(spark, job.folder).date_table
-    dates = one_row_per_date(job.read("dw_order_details"), ORDER_DATES).groupBy("date_date").count()
-    job.for_each_batch(dates, lambda offered, _: insert_new_dates(table, offered), mode="update")
+
+    def extend(facts: DataFrame, batch: str) -> None:
+        table.append(unseen_dates(calendar_rows(facts, ORDER_DATES), table.read()), batch)
+
+    job.for_each_batch(job.read("dw_order_details").select(*ORDER_DATES), extend)
     return table.read()
 
 
@@ -98,16 +117,14 @@ def stream_top_products(
     All products' quantities are kept, not only the leaders', since returns can make a leader fall back.
     """
     job = StreamJob(spark, "best_sellers", data_dir, output_dir, pace)
-    product = ["product_productid", "product_sk"]
-    sold = job.read("dw_order_details").groupBy(*product).agg(F.sum("product_quantity").alias("product_quantity"))
-    quantities = KeyedTable(spark, f"{job.folder}/product_quantities", sold.schema, product)
+    quantities = SummaryTable(spark, f"{job.folder}/product_quantities", _PRODUCT_QUANTITIES, _PRODUCT)
     best_sellers = StoredTable(spark, f"{job.folder}/best_sellers", _BEST_SELLERS)
 
-    def rank(changed: DataFrame, batch: int) -> None:
-        quantities.merge(changed, batch)
+    def rank(facts: DataFrame, batch: str) -> None:
+        quantities.merge(facts.groupBy(*_PRODUCT).agg(F.sum("product_quantity").alias("product_quantity")), batch)
         best_sellers.replace(best_selling_names(quantities.read(), read_products(spark, data_dir), count))
 
-    job.for_each_batch(sold, rank, mode="update")
+    job.for_each_batch(job.read("dw_order_details").select(*_PRODUCT, "product_quantity"), rank)
     return best_sellers.read()
 
 
@@ -116,15 +133,15 @@ def stream_category_counts(
 ) -> DataFrame:
     """Keep the order lines per year and category in ``category_counts`` current as facts arrive."""
     job = StreamJob(spark, "category_counts", data_dir, output_dir, pace)
-    lines = job.read("dw_order_details").select("product_sk", order_year())
-    categories = read_products(spark, data_dir).select("product_sk", "product_category").dropna()
-    arrived_so_far = read_input(spark, data_dir, "dw_order_details")
-    key = ["order_year", "product_category"]
-    categorized = lookup_join(lines, categories, ["product_sk"], "inner", probe=arrived_so_far)
-    counts = categorized.groupBy(*key).agg(F.count("*").alias("line_count"))
-    table = KeyedTable(spark, f"{job.folder}/category_counts", counts.schema, key)
-    job.for_each_batch(counts, table.merge, mode="update")
-    return table.read()
+    # The table is small, so every merge rewrites it whole.
+    counts = SummaryTable(spark, f"{job.folder}/category_counts", _CATEGORY_COUNTS, _YEAR_AND_CATEGORY, max_parts=1)
+
+    def count_lines(facts: DataFrame, batch: str) -> None:
+        per_product = category_lines(facts, read_products(spark, data_dir), "order_year").dropna()
+        counts.merge(per_product.groupBy(*_YEAR_AND_CATEGORY).agg(F.sum("line_count").alias("line_count")), batch)
+
+    job.for_each_batch(job.read("dw_order_details").select("product_sk", order_year()), count_lines)
+    return counts.read()
 
 
 def stream_customer_features(
@@ -132,19 +149,20 @@ def stream_customer_features(
 ) -> DataFrame:
     """Keep each company's customers' order days and spending in ``customer_features`` current as facts arrive.
 
-    A customer's state is one sum and its set of days, which the calendar bounds however many lines it has.
+    A customer's row has one sum and its set of days, which the calendar bounds however many lines it has.
     """
     job = StreamJob(spark, "customer_features", data_dir, output_dir, pace)
-    key = ["source", "customer_id"]
-    features = (
-        job.read("dw_order_details")
-        .where("customer_id IS NOT NULL")
-        .groupBy(*key)
-        .agg(F.expr("bigint(size(collect_set(order_date))) AS amountoforders"), revenue().alias("totalpurchaseamount"))
-    )
-    table = KeyedTable(spark, f"{job.folder}/customer_features", features.schema, key)
-    job.for_each_batch(features, table.merge, mode="update")
-    return table.read()
+    features = SummaryTable(spark, f"{job.folder}/customer_features", _CUSTOMER_FEATURES, _CUSTOMER)
+
+    def update(facts: DataFrame, batch: str) -> None:
+        changed = facts.groupBy(*_CUSTOMER).agg(
+            F.collect_set("order_date").alias("order_days"), revenue().alias("totalpurchaseamount")
+        )
+        features.merge(changed, batch)
+
+    purchases = job.read("dw_order_details").where("customer_id IS NOT NULL")
+    job.for_each_batch(purchases.select(*_CUSTOMER, "order_date", "product_quantity", "product_listprice"), update)
+    return features.read().selectExpr(*_CUSTOMER, "bigint(size(order_days)) AS amountoforders", "totalpurchaseamount")
 
 
 def stream_predict_categories(

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup_join, within_range_of
+from starloom.operators.joins import absent_from, lookup_join, within_range_of
 from starloom.schemas import DATE, INT, LONG, MONEY, TEXT, declare
+from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import StoredTable
 
 _ORDER = {"source": TEXT, "order_id": LONG}
@@ -34,17 +35,25 @@ class OrderMatcher:
         self.waiting = StoredTable(spark, f"{folder}/waiting_lines", declare(**_ORDER, **_LINE))
         self.matched = StoredTable(spark, f"{folder}/matched_lines", declare(**_ORDER, **_LINE, **_HEADER))
 
-    def apply(self, arrivals: DataFrame, batch: int) -> None:
+    def apply(self, arrivals: DataFrame, batch: str) -> None:
         """Take in one batch of :func:`as_one_stream`.
 
-        The waiting lines are committed last, so a batch that stopped midway finds them as they were.
+        Each table is committed after those that are computed from it, so a batch that stopped midway can be
+        finished from the tables as they are.
         """
-        if self.waiting.has_batch(batch):
+        if self.headers.has_batch(batch):
             return
-        if not self.headers.has_batch(batch):
-            self.headers.append(arrivals.where("is_header"), batch)
-        lines = self.waiting.read().union(arrivals.where("NOT is_header").select(*_ORDER, *_LINE))
-        headers = within_range_of(self.headers.read(), lines, "order_id")
+        arrivals = materialize(arrivals, "arrivals")
+        new_headers = arrivals.where("is_header").select(*_ORDER, *_HEADER)
+        lines = arrivals.where("NOT is_header").select(*_ORDER, *_LINE)
+        headers = new_headers
+        if self.headers.exists():
+            # A waiting line has no stored header, so only the new lines decide which of those are read.
+            headers = headers.union(within_range_of(self.headers.read(), lines, "order_id", per=["source"]))
+            lines = lines.union(self.waiting.read())
+
         if not self.matched.has_batch(batch):
             self.matched.append(lookup_join(lines, headers, list(_ORDER), "inner"), batch)
-        self.waiting.replace(lookup_join(lines, headers.select(*_ORDER), list(_ORDER), "left_anti"), batch)
+        if not self.waiting.has_batch(batch):
+            self.waiting.replace(absent_from(lines, headers, list(_ORDER)), batch)
+        self.headers.append(new_headers, batch)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom import schemas
 from starloom.sources.inputs import input_path
-from starloom.sources.scratch import materialize, output_folder, scratch_scope
+from starloom.sources.scratch import output_folder, scratch_scope
 
 
 class Pace(NamedTuple):
@@ -30,33 +30,35 @@ class StreamJob:
     def __init__(self, spark: SparkSession, name: str, data_dir: str, output_dir: str | None, pace: Pace) -> None:
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
+        self._name = name
         self._data_dir = data_dir
-        self._progress = f"{self.folder}/_progress/{name}"
         self._pace = pace
 
-    def read(self, name: str) -> DataFrame:
-        """The table ``name`` as a stream, with its declared schema."""
-        reader = self.spark.readStream.schema(schemas.INPUTS[name])
+    def read(self, table: str) -> DataFrame:
+        """A table as a stream, with its declared schema."""
+        reader = self.spark.readStream.schema(schemas.INPUTS[table])
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
         # By default Spark skips a file that was written a week before the newest one, however recently it arrived.
         reader = reader.option("maxFileAge", "36500d")
         # A stream's path must be a folder or a pattern; this pattern also matches a table that is one file.
-        return reader.parquet(input_path(self._data_dir, f"{{{name}}}"))
+        return reader.parquet(input_path(self._data_dir, f"{{{table}}}"))
 
-    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append") -> None:
-        """Call ``apply`` with each batch and its number. After a restart the last batch may be given again."""
+    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
+        """Call ``apply`` with the rows and the name of each batch. After a restart the last batch may come again.
 
-        def apply_stored(batch: DataFrame, number: int) -> None:
-            # Stored first, so that the stream and its state run exactly once, however often the batch is read.
+        Spark cannot prune the columns of a batch, so select the needed ones from the stream.
+        """
+
+        def apply_in_scope(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
-                apply(materialize(batch, "batch", self.spark), number)
+                apply(batch, f"{self._name} {number}")
 
-        self._run(rows.writeStream.outputMode(mode).foreachBatch(apply_stored))
+        self._run(rows.writeStream.foreachBatch(apply_in_scope))
 
-    def append_to(self, rows: DataFrame, name: str) -> DataFrame:
-        """Append a stream to the table ``name`` through Spark's exactly-once file sink, and return the table."""
-        path = f"{self.folder}/{name}"
+    def append_to(self, rows: DataFrame, table: str) -> DataFrame:
+        """Append a stream to a plain Parquet folder through Spark's exactly-once file sink, and return its rows."""
+        path = f"{self.folder}/{table}"
         self._run(rows.writeStream.format("parquet").option("path", path))
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -65,7 +67,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self._pace.poll_seconds} seconds")
-        query = writer.option("checkpointLocation", self._progress).start()
+        query = writer.option("checkpointLocation", f"{self.folder}/_progress/{self._name}").start()
         try:
             query.awaitTermination()
         finally:

@@ -185,10 +185,17 @@ def awkward_tables(seed):
         ),
         "src_order": unique(headers, "source", "order_id"),
         "src_order_line": draw(
-            130, order_id=range(1, 45), source=["AW", "NW"], product_id=[*ids, 99], quantity=QUANTITIES, unit_price=PRICES
+            130,
+            order_id=range(1, 45),
+            source=["AW", "NW"],
+            product_id=[*ids, 99],
+            quantity=QUANTITIES,
+            unit_price=PRICES,
         ),
         "ac_sales_order": draw(40, id=range(1, 40), cust_id=customers, sales_rep=optional_ids, order_date=clock_dates),
-        "ac_sales_order_item": draw(110, id=range(1, 45), prod_id=optional_ids, quantity=numbers, ship_date=clock_dates),
+        "ac_sales_order_item": draw(
+            110, id=range(1, 45), prod_id=optional_ids, quantity=numbers, ship_date=clock_dates
+        ),
         "dw_product": keyed(products, "product_sk"),
         "dw_order_details": keyed(facts, "order_details_sk"),
     }
