@@ -8,7 +8,7 @@ import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from types import NoneType, UnionType
-from typing import Any, get_args, get_origin
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,9 @@ from starloom.plans.quality import jobs as quality
 from starloom.plans.reports import jobs as reports
 from starloom.session import build_session
 from starloom.sources.database import Database
+from starloom.sources.parquet_files import write_parquet
 from starloom.sources.scratch import scratch_scope
+from starloom.sources.stored_table import read_table
 from starloom.streaming import jobs as streams
 from starloom.streaming.runner import Pace
 
@@ -31,25 +33,27 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+JOBS["read_table"] = read_table
 
 
 def _database_file(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
-    flag = f"--{name.replace('_', '-')}"
+def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    flag, kind, default = f"--{option.name.replace('_', '-')}", option.annotation, option.default
     if get_origin(kind) is UnionType:
         (kind,) = set(get_args(kind)) - {NoneType}
     if kind is Pace:
         parser.add_argument("--files-per-batch", type=int, help="divide a backlog into batches of this many files")
         parser.add_argument("--poll-seconds", type=float, help="keep running, and look for new files this often")
     elif kind is Database:
-        parser.add_argument(flag, type=_database_file, metavar="FILE", help="JSON with url, properties, connections")
+        description = "a JSON file with url and, optionally, properties and connections"
+        parser.add_argument(flag, type=_database_file, required=default is option.empty, help=description)
     elif get_origin(kind) is Sequence:
         parser.add_argument(flag, type=get_args(kind)[0], nargs="+", default=default, help="default: %(default)s")
     else:
-        parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+        parser.add_argument(flag, type=kind, default=default, help=None if default is None else "default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -60,10 +64,10 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="the folder of extracts, or the warehouse, that the job reads")
+        command.add_argument("data_dir", help="the folder that the job works on: extracts, a warehouse or a table")
         _, _, *options = inspect.signature(job, eval_str=True).parameters.values()
         for option in options:
-            _add_option(command, option.name, option.annotation, option.default)
+            _add_option(command, option)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise print this many rows")
     return parser
@@ -72,13 +76,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, save or print its result, and free its scratch space."""
     options = vars(build_parser().parse_args(arguments))
-    name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    name, data_dir, save, show = (options.pop(key) for key in ("job", "data_dir", "save", "show"))
     if "poll_seconds" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
     spark = spark or build_session(f"starloom {name}")
     with scratch_scope(spark):
-        result = JOBS[name](spark, **options)
+        result = JOBS[name](spark, data_dir, **options)
         if save:
-            result.write.parquet(save, mode="errorifexists")
+            write_parquet(result, save)
         else:
             result.show(show, truncate=40)

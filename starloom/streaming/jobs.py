@@ -86,8 +86,9 @@ def stream_customer_keys(
 
     def register(customers: DataFrame, batch: str) -> None:
         counted = customers.groupBy(*_CUSTOMER).agg(F.count("*").alias("arrivals"))
-        unseen = absent_from(counted.select(*_CUSTOMER), keys.read(), _CUSTOMER)
-        keys.append(number_rows(unseen, _CUSTOMER, "customer_sk", keys.next_key()))
+        if not keys.has_batch(batch):
+            unseen = absent_from(counted.select(*_CUSTOMER), keys.read(), _CUSTOMER)
+            keys.append(number_rows(unseen, _CUSTOMER, "customer_sk", keys.next_key()), batch)
         arrivals.merge(counted, batch)
 
     job.for_each_batch(job.read("src_customer").select(*_CUSTOMER), register)
@@ -103,7 +104,8 @@ def stream_date_dimension(
     table = Warehouse(spark, job.folder).date_table
 
     def extend(facts: DataFrame, batch: str) -> None:
-        table.append(unseen_dates(calendar_rows(facts, ORDER_DATES), table.read()), batch)
+        if not table.has_batch(batch):
+            table.append(unseen_dates(calendar_rows(facts, ORDER_DATES), table.read()), batch)
 
     job.for_each_batch(job.read("dw_order_details").select(*ORDER_DATES), extend)
     return table.read()

@@ -4,7 +4,7 @@ import pytest
 
 from starloom.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import NO_BROADCASTS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +49,13 @@ def make_data(tmp_path_factory):
     return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), **tables)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan joins as for tables that are too large to broadcast."""
+    with settings(spark, NO_BROADCASTS):
+        yield
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

@@ -1,8 +1,12 @@
 """Helpers for writing small tables and comparing results."""
 
+import io
+import itertools
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom import schemas
+from starloom.sources import files
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def write_part(folder, name, rows, part=0):
@@ -28,6 +35,29 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def order_lines(*lines):
+    """Fact rows, numbered in the order given. What a line leaves out is that of one unit of product 1, at 10."""
+    usual = {
+        "source": "AW",
+        "product_productid": 1,
+        "product_sk": 1,
+        "product_quantity": 1,
+        "product_listprice": 10,
+        "order_date": date(2020, 1, 15),
+        "customer_id": "1",
+        "customer_sk": 1,
+        "employee_employeeid": 1,
+        "employee_sk": 1,
+    }
+    return [{**usual, "order_details_sk": key, "order_id": key, **line} for key, line in enumerate(lines, start=1)]
+
+
+def stored_products(*products):
+    """Product rows whose key and id count from 1, unless a product has its own."""
+    usual = {"product_source": "AW", "product_standardcost": 0, "product_quantity": 0}
+    return [{**usual, "product_sk": key, "product_productid": key, **row} for key, row in enumerate(products, start=1)]
+
+
 def run_sql(statement, data_dir):
     """DuckDB's answer over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -69,6 +99,31 @@ def assert_matches_sql(result, statement, data_dir):
     assert_same_rows(actual, expected)
 
 
+def plan_of(rows):
+    """The physical plan of a DataFrame, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class SimulatedStop(Exception):
+    pass
+
+
+@contextmanager
+def stop_after_commits(count):
+    """Within the block, let ``count`` commits through and fail all later ones, after their files were written."""
+    create_text, attempts = files.create_text, itertools.count()
+
+    def create_or_stop(*arguments):
+        if next(attempts) >= count:
+            raise SimulatedStop
+        create_text(*arguments)
+
+    with mock.patch.object(files, "create_text", create_or_stop):
+        yield
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
