@@ -20,10 +20,10 @@ from starloom.plans.models import jobs as models
 from starloom.plans.quality import jobs as quality
 from starloom.plans.reports import jobs as reports
 from starloom.session import build_session
+from starloom.sources.catalog import read_table
 from starloom.sources.database import Database
 from starloom.sources.parquet_files import write_parquet
 from starloom.sources.scratch import scratch_scope
-from starloom.sources.stored_table import read_table
 from starloom.streaming import jobs as streams
 from starloom.streaming.runner import Pace
 

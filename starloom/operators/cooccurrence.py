@@ -1,14 +1,12 @@
 """For every item, the items that share the most baskets with it: exact, and without pairing up a huge basket.
 
-Baskets are handled by size:
+The items of an *ordinary* basket, which has at most ``block_size`` lines, are paired directly. In the *long*
+baskets, items are paired only by *class*: all items that lie in exactly the same long baskets are interchangeable
+there, so one huge basket is a single class, whatever its size. Where a basket still has many classes, they are cut
+into blocks of ordinary size, and the pairs of blocks are spread over the cluster.
 
-* An *ordinary* basket has at most ``block_size`` lines. Its pairs are listed and counted.
-* The 63 largest of the others are *wide* and give no pairs. Instead each item gets a *signature* with a bit for
-  every wide basket that holds it, so the wide baskets that two items share are the common bits of their signatures.
-* Any further long basket is cut into blocks of ordinary size, and its pairs of blocks are spread over the cluster.
-
-A top partner of an item then either was counted in a pair with it, or is among the few items that overlap its
-signature best.
+Two items share their ordinary baskets plus the long baskets of their classes. A top partner that shares no ordinary
+basket must be one of the lowest items of its class, so no other needs to be considered.
 """
 
 from __future__ import annotations
@@ -18,50 +16,102 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import fan_out_join, lookup_join
+from starloom.operators.joins import lookup_join, stored_for_join
 from starloom.operators.ranking import top_per_group
-from starloom.schemas import INT, extend
-from starloom.sources.inputs import literal_table
 from starloom.sources.scratch import materialize
 
-_SIGNATURE_BITS = 63
-_OVERLAP = "bit_count(signature & partner_signature)"
-_EACH_BIT = f"explode(filter(sequence(0, {_SIGNATURE_BITS - 1}), bit -> getbit(signature, bit) = 1)) AS bit"
-
 
 def top_partners(lines: DataFrame, basket: Sequence[str], count: int, block_size: int = 256) -> DataFrame:
     """Each ``item``'s first ``count`` partners, by shared baskets and then by the lowest partner.
 
-    ``lines`` has the ``basket`` columns and a non-null ``item``; repeats don't matter. The result has ``item``,
-    ``position``, ``partner``, ``shared_baskets``, ``confidence`` and ``lift``.
+    ``lines`` has the ``basket`` columns and an ``item``, none of them null; repeats don't matter. The result has
+    ``item``, ``position``, ``partner``, ``shared_baskets``, ``confidence`` and ``lift``.
     """
     basket = list(basket)
     lines = lines.select(*basket, "item")
     long_baskets = materialize(lines.groupBy(*basket).count().where(F.col("count") > block_size), "long-baskets")
     ordinary = lookup_join(lines, long_baskets, basket, "left_anti").groupBy(*basket)
     ordinary = materialize(ordinary.agg(F.collect_set("item").alias("items")).select("items"), "baskets")
-    blocks = ordinary.selectExpr("items", "items AS partners")
+    pairs = _count_pairs(ordinary.selectExpr("items", "items AS partners"))
     occurrences = ordinary.selectExpr("explode(items) AS item")
 
     long_basket_count = long_baskets.count()
     if long_basket_count:
         members = materialize(lookup_join(lines, long_baskets, basket, "left_semi").distinct(), "long-basket-items")
-        members = _with_size_and_bit(members, basket)
-        pairs = _count_pairs(blocks.union(_block_pairs(members.where("bit IS NULL"), basket, block_size)))
-        best = _best_with_wide_baskets(pairs, members.where("bit IS NOT NULL"), count, probe=occurrences)
+        best = _LongBaskets(members, basket, block_size).best_partners(pairs, count, probe=occurrences)
         occurrences = occurrences.union(members.select("item"))
     else:
-        best = _best(_count_pairs(blocks), count)
+        best = _best(_both_ways(pairs), count)
     return _with_confidence_and_lift(best, occurrences, ordinary.count() + long_basket_count)
 
 
+class _LongBaskets:
+    """The class of each item in a long basket, and the number of long baskets that any two classes share."""
+
+    def __init__(self, members: DataFrame, basket: list[str], block_size: int) -> None:
+        # An item may lie in any number of long baskets, so its set of them is known by a 128-bit hash.
+        basket_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *basket)) for seed in (1, 2)))
+        classes = members.groupBy("item").agg(basket_set.alias("class"), F.count("*").alias("baskets"))
+        classes = materialize(classes, "item-classes")
+        self._classes = classes.drop("baskets")
+
+        present = lookup_join(members, self._classes, ["item"], "inner").selectExpr(*basket, "class AS item")
+        between = _count_pairs(_pairs_of_blocks(materialize(present.distinct(), "basket-classes"), basket, block_size))
+        within = classes.select("class", "class", "baskets").distinct()
+        overlaps = _both_ways(between).union(within).toDF("class", "partner_class", "overlap")
+        self._overlaps = materialize(overlaps, "class-overlaps")
+
+    def best_partners(self, ordinary_pairs: DataFrame, count: int, probe: DataFrame) -> DataFrame:
+        """Each item's first ``count`` partners over both kinds of basket. ``probe`` shows which items are hot."""
+        pairs = lookup_join(ordinary_pairs, self._classes, ["item"], probe=probe)
+        partner_classes = self._classes.toDF("partner", "partner_class")
+        pairs = lookup_join(pairs, partner_classes, ["partner"], probe=probe.toDF("partner"))
+        pairs = lookup_join(stored_for_join(pairs, self._overlaps), self._overlaps, ["class", "partner_class"])
+        pairs = pairs.selectExpr("item", "partner", "shared_baskets + coalesce(overlap, 0) AS shared_baskets")
+        contenders = _best(_both_ways(pairs), count).drop("position").union(self._leading_pairs(count))
+        return _best(contenders.groupBy("item", "partner").agg(F.max("shared_baskets").alias("shared_baskets")), count)
+
+    def _leading_pairs(self, count: int) -> DataFrame:
+        """Pairs that include each item's first ``count`` partners by long baskets alone."""
+        # One more than needed, since an item may be among the best partners of its own class.
+        lowest = top_per_group(self._classes, ["class"], [F.asc("item")], count + 1)
+        partners = lowest.selectExpr("class AS partner_class", "item AS partner")
+        offered = lookup_join(self._overlaps, partners, ["partner_class"], "inner")
+        best = top_per_group(offered, ["class"], [F.desc("overlap"), F.asc("partner")], count + 1)
+        paired = lookup_join(self._classes, materialize(best, "best-overlaps"), ["class"], "inner")
+        return paired.where("item <> partner").selectExpr("item", "partner", "overlap AS shared_baskets")
+
+
+def _pairs_of_blocks(members: DataFrame, basket: list[str], block_size: int) -> DataFrame:
+    """Rows of two arrays, ``items`` and ``partners``, that together hold each basket's pairs once."""
+    cuts = members.groupBy(*basket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks = (
+        lookup_join(members, cuts, basket)
+        .groupBy(*basket, "blocks", F.expr("pmod(xxhash64(item), blocks)").alias("block"))
+        .agg(F.collect_list("item").alias("items"))
+    )
+    dealt = blocks.selectExpr(*basket, "block", "explode(sequence(0, blocks - 1)) AS other", "items")
+    met = dealt.join(dealt.toDF(*basket, "other", "block", "partners"), [*basket, "block", "other"])
+    return met.select("items", "partners")
+
+
+def _count_pairs(blocks: DataFrame) -> DataFrame:
+    """The ``shared_baskets`` of every ``item`` with each higher ``partner``."""
+    pairs = blocks.selectExpr("explode(items) AS item", "partners").selectExpr("item", "explode(partners) AS partner")
+    return pairs.where("item < partner").groupBy("item", "partner").agg(F.count("*").alias("shared_baskets"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("inline(array((item, partner), (partner AS item, item AS partner)))", "shared_baskets")
+
+
 def _best(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["item"], [F.desc("shared_baskets"), F.asc("partner")], count)
 
 
 def _with_confidence_and_lift(best: DataFrame, occurrences: DataFrame, all_baskets: int) -> DataFrame:
     popularity = materialize(occurrences.groupBy("item").agg(F.count("*").alias("item_baskets")), "item-baskets")
-    rated = materialize(best.join(popularity, "item"), "top-partners")
+    rated = stored_for_join(best.join(popularity, "item"), popularity)
     return lookup_join(rated, popularity.toDF("partner", "partner_baskets"), ["partner"]).selectExpr(
         "item",
         "position",
@@ -70,64 +120,3 @@ def _with_confidence_and_lift(best: DataFrame, occurrences: DataFrame, all_baske
         "shared_baskets / item_baskets AS confidence",
         f"shared_baskets / item_baskets / (partner_baskets / {all_baskets}) AS lift",
     )
-
-
-def _with_size_and_bit(members: DataFrame, basket: list[str]) -> DataFrame:
-    """Add each basket's number of items as ``size``, and for a wide one its ``bit``, from 0 for the largest."""
-    sizes = materialize(members.groupBy(*basket).agg(F.count("*").alias("size")), "long-basket-sizes")
-    widest = sizes.orderBy(F.desc("size")).select(*basket)
-    bits = [(*key, bit) for bit, key in enumerate(widest.take(_SIGNATURE_BITS))]
-    bits = literal_table(members.sparkSession, bits, extend(widest.schema, bit=INT))
-    return lookup_join(members, sizes, basket).join(F.broadcast(bits), basket, "left")
-
-
-def _block_pairs(members: DataFrame, basket: list[str], block_size: int) -> DataFrame:
-    """Rows of two arrays, ``items`` and ``partners``, that together hold each basket's pairs once."""
-    blocks = (
-        members.selectExpr("*", f"ceil(size / {block_size}) AS blocks")
-        .groupBy(*basket, "blocks", F.expr("pmod(xxhash64(item), blocks)").alias("block"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    dealt = blocks.selectExpr(*basket, "block", "explode(sequence(0, blocks - 1)) AS other", "items")
-    met = dealt.join(dealt.toDF(*basket, "other", "block", "partners"), [*basket, "block", "other"])
-    return met.select("items", "partners")
-
-
-def _count_pairs(blocks: DataFrame) -> DataFrame:
-    """The ``shared_baskets`` of every pair, in both directions; only one direction is shuffled."""
-    pairs = blocks.selectExpr("explode(items) AS low", "partners").selectExpr("low", "explode(partners) AS high")
-    counted = pairs.where("low < high").groupBy("low", "high").agg(F.count("*").alias("shared_baskets"))
-    both_ways = "inline(array((low AS item, high AS partner), (high AS item, low AS partner)))"
-    return counted.selectExpr(both_ways, "shared_baskets")
-
-
-def _best_with_wide_baskets(pairs: DataFrame, wide_members: DataFrame, count: int, probe: DataFrame) -> DataFrame:
-    """The best of the counted pairs, wide baskets added, and of the partners found through wide baskets alone."""
-    signatures = wide_members.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, bit)) AS signature"))
-    signatures = materialize(signatures, "signatures")
-    partner_signatures = signatures.toDF("partner", "partner_signature")
-    signed = lookup_join(pairs, signatures, ["item"], probe=probe)
-    signed = lookup_join(signed, partner_signatures, ["partner"], probe=probe.toDF("partner"))
-    counted = signed.selectExpr("item", "partner", f"shared_baskets + coalesce({_OVERLAP}, 0) AS shared_baskets")
-
-    # One more than needed, since an item is among those that overlap its own signature best.
-    leaders = materialize(_best_overlaps(signatures, count + 1), "best-overlaps")
-    overlapping = lookup_join(signatures, leaders, ["signature"], "inner").where("item <> partner")
-    both = _best(counted, count).select(*counted.columns).union(overlapping.select(*counted.columns))
-    return _best(both.groupBy("item", "partner").agg(F.max("shared_baskets").alias("shared_baskets")), count)
-
-
-def _best_overlaps(signatures: DataFrame, count: int) -> DataFrame:
-    """For each distinct ``signature``, the ``count`` items with the most bits in common, the lowest on ties.
-
-    Bits are numbered from the largest basket down, and a signature meets an item in the smallest basket they
-    share. Items that lie in the same larger baskets do at least equally well from there on, so only the lowest
-    ``count`` of them can win. The largest basket is thus represented by ``count`` items, whatever its size.
-    """
-    held = signatures.selectExpr("item AS partner", "signature AS partner_signature", _EACH_BIT)
-    held = held.selectExpr("*", "partner_signature & (shiftleft(1L, bit) - 1) AS larger_baskets")
-    contenders = top_per_group(held, ["bit", "larger_baskets"], [F.asc("partner")], count).drop("position")
-    met = fan_out_join(signatures.select("signature").distinct().selectExpr("*", _EACH_BIT), contenders, ["bit"])
-    met_once = met.where("shiftright(signature & partner_signature, bit) = 1")
-    overlaps = met_once.selectExpr("signature", "partner", f"{_OVERLAP} AS shared_baskets")
-    return top_per_group(overlaps, ["signature"], [F.desc("shared_baskets"), F.asc("partner")], count).drop("position")

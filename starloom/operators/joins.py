@@ -28,13 +28,17 @@ def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) * times <= threshold
 
 
-def materialize_if_large(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store a join's input unless it is known to be small.
+def materialize_if_large(lookup: DataFrame, purpose: str) -> DataFrame:
+    """Store a lookup unless it is known to be small.
 
-    The planner overestimates filters and joins, so a stored result may turn out to fit a broadcast after all.
-    If it does not, it can be sampled for hot keys without being computed twice.
+    The planner overestimates filters and joins, so the stored result may turn out to fit a broadcast after all.
     """
-    return rows if fits_broadcast(rows) else materialize(rows, purpose)
+    return lookup if fits_broadcast(lookup) else materialize(lookup, purpose)
+
+
+def stored_for_join(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Store costly ``rows`` if a join to ``lookup`` would sample them, and thus compute them twice."""
+    return rows if fits_broadcast(lookup) else materialize(rows, "join-input")
 
 
 def lookup_join(

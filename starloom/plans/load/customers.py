@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import fan_out_join, lookup_join
+from starloom.operators.joins import fan_out_join, lookup_join, stored_for_join
 from starloom.operators.ranking import least_with_count
 from starloom.operators.validation import faultless
 
@@ -41,9 +41,9 @@ def contact_rows(customers: DataFrame, entities: DataFrame) -> DataFrame:
         "customer_id", "company_name", "coalesce(person_id, sales_person_id) AS contact_id"
     )
     phones = _phones(entities).withColumn("phone_owner", F.col("contact_id"))
-    with_phone = fan_out_join(with_store, phones, ["contact_id"], "left")
+    with_phone = fan_out_join(stored_for_join(with_store, phones), phones, ["contact_id"], "left")
     addresses = _addresses(entities).withColumnRenamed("contact_id", "phone_owner")
-    with_address = fan_out_join(with_phone, addresses, ["phone_owner"], "left")
+    with_address = fan_out_join(stored_for_join(with_phone, addresses), addresses, ["phone_owner"], "left")
     return with_address.select("customer_id", "company_name", "contact_id", "phone", *_ADDRESS)
 
 

@@ -81,6 +81,8 @@ FEEDS = (PRODUCT_FEED, CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED)
 
 def quarantine(table: StoredTable, candidates: Mapping[Feed, DataFrame]) -> None:
     """Append the faulty candidates to the reject table, except as far as an earlier run has stored them."""
+    if not candidates:
+        return
     rejects = reduce(DataFrame.union, (feed.rejects(rows) for feed, rows in candidates.items()))
     if table.exists():
         stored = table.read().where(F.col("table_name").isin([feed.table for feed in candidates]))

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import map_together, run_together
 from starloom.functions.measures import total
-from starloom.operators.validation import accepted
-from starloom.plans.load.dates import EMPLOYEE_DATES, ORDER_DATES, calendar_rows, unseen_dates
+from starloom.operators.validation import accepted, faultless
+from starloom.plans.load.dates import EMPLOYEE_DATES, ORDER_DATES, one_row_per_date, unseen_dates
 from starloom.plans.load.dimensions import DIMENSIONS
 from starloom.plans.load.facts import as_facts, unseen_lines
 from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED, PRODUCT_FEED, Feed, quarantine
 from starloom.schemas import LONG, TEXT, declare
 from starloom.sources.inputs import literal_table
-from starloom.sources.scratch import scratch_scope
+from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.warehouse import Warehouse
 
 
@@ -35,6 +35,11 @@ class Tally(NamedTuple):
     candidates: int
     rejected: int
 
+    @classmethod
+    def of(cls, candidates: DataFrame) -> Tally:
+        """Count candidates with all their copies."""
+        return cls(*candidates.agg(total("copies"), total(F.expr("if(fault.reason IS NULL, 0, copies)"))).first())
+
 
 class Outcome(NamedTuple):
     """What one stage offered to ``table``, and the rows that went in."""
@@ -51,21 +56,25 @@ class Stage(ABC):
     table: str
     feed: Feed
 
-    def tally(self, candidates: DataFrame) -> Tally:
-        """Count what the feed's candidates offer to the table."""
-        return Tally(*candidates.agg(total("copies"), total(F.expr("if(fault.reason IS NULL, 0, copies)"))).first())
+    @abstractmethod
+    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> tuple[DataFrame, Tally]:
+        """Do the work that depends on no other stage."""
 
     @abstractmethod
-    def new_rows(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """The rows to append to the table, given the feed's accepted candidates."""
+    def new_rows(self, warehouse: Warehouse, prepared: DataFrame) -> DataFrame:
+        """The rows to append to the table, once the earlier stages are committed."""
 
 
 class DimensionStage(Stage):
-    """Adds one keyed row for each unseen company and id. It depends on no other stage."""
+    """Adds one keyed row for each unseen company and id."""
 
-    def new_rows(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> tuple[DataFrame, Tally]:
         dimension = DIMENSIONS[self.table]
-        return dimension.keyed_if_unseen(dimension.one_per_key(rows), warehouse.tables[self.table])
+        keyed = dimension.keyed_if_unseen(dimension.one_per_key(accepted(candidates)), warehouse.tables[self.table])
+        return keyed, Tally.of(candidates)
+
+    def new_rows(self, warehouse: Warehouse, prepared: DataFrame) -> DataFrame:
+        return prepared
 
 
 @dataclass(frozen=True)
@@ -74,20 +83,24 @@ class DateStage(Stage):
 
     columns: tuple[str, ...]
 
-    def tally(self, candidates: DataFrame) -> Tally:
-        dates = sum(F.isnotnull(column).cast("int") for column in self.columns)
-        return Tally(accepted(candidates).agg(total(dates * F.col("copies"))).first()[0], rejected=0)
+    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> tuple[DataFrame, Tally]:
+        dates = one_row_per_date(accepted(candidates), self.columns).groupBy("date_date")
+        offered = materialize(dates.agg(F.sum("copies").alias("copies")), "dates")
+        return offered, Tally.of(faultless(offered))
 
-    def new_rows(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        return unseen_dates(calendar_rows(rows, self.columns), warehouse.date_table.read())
+    def new_rows(self, warehouse: Warehouse, prepared: DataFrame) -> DataFrame:
+        return unseen_dates(prepared, warehouse.date_table.read())
 
 
 class FactStage(Stage):
     """Adds the unseen order lines, with the keys of the dimensions stored so far."""
 
-    def new_rows(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> tuple[DataFrame, Tally]:
+        return accepted(candidates).drop("copies"), Tally.of(candidates)
+
+    def new_rows(self, warehouse: Warehouse, prepared: DataFrame) -> DataFrame:
         table = warehouse.order_details
-        return as_facts(warehouse, unseen_lines(rows, table.read()) if table.exists() else rows, probe=rows)
+        return as_facts(warehouse, unseen_lines(prepared, table.read()) if table.exists() else prepared, probe=prepared)
 
 
 # In commit order: whatever a row points at is stored before the row itself.
@@ -107,7 +120,7 @@ def load_stages(warehouse: Warehouse, data_dir: str, *names: str) -> list[Outcom
     batches = {stage: stage.feed.fingerprint(warehouse.spark, data_dir) for stage in stages}
     pending = {stage: batch for stage, batch in batches.items() if not warehouse.tables[stage.table].has_batch(batch)}
     with scratch_scope(warehouse.spark):
-        inserted = _commit_in_turn(warehouse, data_dir, pending) if pending else {}
+        inserted = _commit_in_turn(warehouse, data_dir, pending)
 
     def outcome(stage: Stage) -> Outcome:
         table = warehouse.tables[stage.table]
@@ -120,22 +133,21 @@ def load_stages(warehouse: Warehouse, data_dir: str, *names: str) -> list[Outcom
 def _commit_in_turn(warehouse: Warehouse, data_dir: str, batches: Mapping[Stage, str]) -> dict[Stage, DataFrame]:
     """Do side by side whatever depends on no commit, then commit the stages. Returns what each inserted."""
     spark = warehouse.spark
-    feeds = [stage.feed for stage in batches]
-    candidates = map_together(spark, lambda feed: feed.stored_candidates(spark, data_dir), feeds)
+    # A feed that only supplies dates in this run is read once, and its rejects are left to its own table's stage.
+    loaded = {stage.feed for stage in batches if stage.table == stage.feed.table}
 
-    def new_rows(stage: Stage) -> DataFrame:
-        return stage.new_rows(warehouse, accepted(candidates[stage.feed]))
+    def conform(feed: Feed) -> DataFrame:
+        return feed.stored_candidates(spark, data_dir) if feed in loaded else feed.candidates(spark, data_dir)
 
-    ready, tallies, _ = run_together(
+    candidates = map_together(spark, conform, [stage.feed for stage in batches])
+    prepared, _ = run_together(
         spark,
-        lambda: map_together(spark, new_rows, [stage for stage in batches if isinstance(stage, DimensionStage)]),
-        lambda: map_together(spark, lambda stage: stage.tally(candidates[stage.feed]), batches),
-        lambda: quarantine(warehouse.rejects, candidates),
+        lambda: map_together(spark, lambda stage: stage.prepare(warehouse, candidates[stage.feed]), batches),
+        lambda: quarantine(warehouse.rejects, {feed: rows for feed, rows in candidates.items() if feed in loaded}),
     )
     inserted = {}
-    for stage, batch in batches.items():
-        rows = ready[stage] if stage in ready else new_rows(stage)
-        inserted[stage] = warehouse.tables[stage.table].append(rows, batch, note=tallies[stage])
+    for stage, (rows, tally) in prepared.items():
+        inserted[stage] = warehouse.tables[stage.table].append(stage.new_rows(warehouse, rows), batches[stage], tally)
     return inserted
 
 

@@ -16,6 +16,7 @@ from starloom.plans.maintenance.dimensions import upserted
 from starloom.plans.maintenance.facts import product_key_repairs, shipping_date_changes, update_column, without_copies
 from starloom.plans.maintenance.monthly_sales import MonthlySales
 from starloom.schemas import ORDER_DETAILS, TEXT, declare
+from starloom.sources.catalog import tables_in
 from starloom.sources.inputs import literal_table, read_inputs
 from starloom.sources.scratch import materialize, output_folder, scratch_scope
 from starloom.sources.stored_table import publish
@@ -85,16 +86,13 @@ def refresh_monthly_sales(
     return summary.read()
 
 
-def compact_warehouse(spark: SparkSession, data_dir: str, max_writes: int = 32) -> DataFrame:
-    """Rewrite the tables of the warehouse in ``data_dir`` that many loads or stream batches have fragmented.
+def compact_tables(spark: SparkSession, data_dir: str, max_small_folders: int = 16) -> DataFrame:
+    """Merge the small files that many loads or stream batches have left in the tables stored in ``data_dir``.
 
     Nothing is deleted. The result lists the folders that are no longer part of any table and can be purged.
     """
-    warehouse = Warehouse(spark, data_dir)
     superseded = []
-    for name, table in {**warehouse.tables, "rejects": warehouse.rejects}.items():
-        if table.write_count() > max_writes:
-            table.replace(table.read())
-        if table.exists():
-            superseded += [(name, folder) for folder in table.superseded_folders()]
+    for name, table in tables_in(spark, data_dir).items():
+        table.compact(max_small_folders)
+        superseded += [(name, folder) for folder in table.superseded_folders()]
     return literal_table(spark, superseded, declare(table_name=TEXT, superseded_folder=TEXT))

@@ -28,6 +28,12 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path) if entry.isDirectory())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes at or below ``path``."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and modification times of all files at or below ``paths``."""
     described = sorted(file for path in paths for file in _files_below(*locate(spark, path)))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -29,12 +30,14 @@ from starloom.sources.parquet_files import write_parquet
 from starloom.sources.scratch import output_folder
 
 _REMEMBERED_BATCHES = 1000
+_SMALL_FOLDER_BYTES = 2**30
 
 
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
-    schema: dict[str, Any] | None = None
+    schema: dict[str, Any] = field(default_factory=dict)
+    layout: dict[str, Any] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     batches: dict[str, Any] = field(default_factory=dict)
     highest_key: int | None = None
@@ -63,6 +66,11 @@ class StoredTable:
         self.surrogate_key = surrogate_key
         self._last_seen = _Commit()
 
+    @property
+    def layout(self) -> dict[str, Any]:
+        """The arguments, besides path and schema, with which the table can be opened again."""
+        return {"partition_by": self.partition_by, "surrogate_key": self.surrogate_key}
+
     def exists(self) -> bool:
         """Whether anything was ever committed."""
         return self._latest().number > 0
@@ -80,10 +88,6 @@ class StoredTable:
         highest = self._latest().highest_key
         return 1 if highest is None else highest + 1
 
-    def write_count(self) -> int:
-        """The number of separate writes that make up the table. :meth:`replace` brings it back to one."""
-        return len(self._live_writes())
-
     def read(self) -> DataFrame:
         """The committed rows; none if the table does not exist."""
         return self._read(self._latest().folders)
@@ -105,25 +109,34 @@ class StoredTable:
         kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
         return self._commit(base, kept, written, batch)
 
+    def compact(self, max_small_folders: int) -> None:
+        """Rewrite the small folders of each partition that has too many as one. Large ones stay as they are."""
+        base = self._latest()
+        small = [name for name in base.folders if files.size(self.spark, f"{self.path}/{name}") < _SMALL_FOLDER_BYTES]
+        per_partition = Counter(map(_partition_of, small))
+        merged = {name for name in small if per_partition[_partition_of(name)] > max_small_folders}
+        if merged:
+            kept = [name for name in base.folders if name not in merged]
+            self._commit(base, kept, self._write(self._read(sorted(merged))), batch=None)
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can be purged while no job uses the table."""
-        live = self._live_writes()
-        names = files.list_folders(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith("write_id=") and name not in live]
-
-    def _live_writes(self) -> set[str]:
-        return {folder.partition("/")[0] for folder in self._latest().folders}
+        names = [name for name in files.list_folders(self.spark, self.path) if name.startswith("write_id=")]
+        stored = {folder for name in names for folder in self._folders_of_write(name)}
+        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self._latest().folders))]
 
     def _write(self, rows: DataFrame) -> list[str]:
         missing = set(self.schema.names) - set(rows.columns)
         if missing:
             raise ValueError(f"Rows for {self.path} lack the columns {sorted(missing)}.")
-        folder = f"write_id={uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        write_parquet(rows.to(self.schema), path, self.partition_by)
+        name = f"write_id={uuid.uuid4().hex}"
+        write_parquet(rows.to(self.schema), f"{self.path}/{name}", self.partition_by)
+        return self._folders_of_write(name)
+
+    def _folders_of_write(self, name: str) -> list[str]:
         if self.partition_by is None:
-            return [folder]
-        return [f"{folder}/{partition}" for partition in files.list_folders(self.spark, path)]
+            return [name]
+        return [f"{name}/{partition}" for partition in files.list_folders(self.spark, f"{self.path}/{name}")]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -144,7 +157,7 @@ class StoredTable:
         if self.surrogate_key is not None:
             highest_key = stored.agg(F.greatest(F.max(self.surrogate_key), F.lit(highest_key))).first()[0]
         batches = base.batches if batch is None else dict([*base.batches.items(), (batch, note)][-_REMEMBERED_BATCHES:])
-        commit = _Commit(base.number + 1, self.schema.jsonValue(), kept + written, batches, highest_key)
+        commit = _Commit(base.number + 1, self.schema.jsonValue(), self.layout, kept + written, batches, highest_key)
         files.create_text(self.spark, _commit_file(self.path, commit.number), json.dumps(asdict(commit)))
         self._last_seen = commit
         return stored
@@ -171,16 +184,14 @@ def _latest_commit(spark: SparkSession, path: str, known: _Commit) -> _Commit:
     return _Commit(**json.loads(files.read_text(spark, _commit_file(path, number))))
 
 
+def stored_definition(spark: SparkSession, path: str) -> tuple[StructType, dict[str, Any]] | None:
+    """The schema and :attr:`StoredTable.layout` of the table at ``path``; None if there is none."""
+    commit = _latest_commit(spark, path, _Commit())
+    return (StructType.fromJson(commit.schema), commit.layout) if commit.number else None
+
+
 def publish(rows: DataFrame, output_dir: str | None, name: str, partition_by: str | None = None) -> DataFrame:
     """Store a job's result as the table ``name``, in place of any earlier one, and return it as stored."""
     spark = rows.sparkSession
     path = f"{output_folder(spark, output_dir)}/{name}"
     return StoredTable(spark, path, rows.schema.toNullable(), partition_by).replace(rows)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job has stored, with the schema it was written in."""
-    commit = _latest_commit(spark, path, _Commit())
-    if commit.schema is None:
-        raise FileNotFoundError(f"There is no stored table in {path}.")
-    return StoredTable(spark, path, StructType.fromJson(commit.schema)).read()

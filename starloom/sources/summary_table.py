@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from starloom.sources.stored_table import StoredTable
 
 
-class SummaryTable:
-    """A stored table of aggregates per ``key``. In a merge, numbers add up and arrays unite as sets.
+class SummaryTable(StoredTable):
+    """A stored table with one row of aggregates per ``key``. In a merge, numbers add up and arrays unite as sets.
 
     A merge writes only the keys that its batch changed, and a read combines the parts of each key. After
     ``max_parts`` merges the table is rewritten as one part, so reading does not slow down over time.
@@ -21,31 +22,30 @@ class SummaryTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], max_parts: int = 16
     ) -> None:
-        self._parts = StoredTable(spark, path, schema)
-        self._key = list(key)
-        self._max_parts = max_parts
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+        self.max_parts = max_parts
 
-    def exists(self) -> bool:
-        """Whether any batch was merged."""
-        return self._parts.exists()
+    @property
+    def layout(self) -> dict[str, Any]:
+        return {"key": self.key, "max_parts": self.max_parts}
 
     def merge(self, aggregates: DataFrame, batch: str) -> None:
         """Merge in the aggregates of one batch, one row per key. A batch that is already merged is skipped."""
-        if self._parts.has_batch(batch):
+        if self.has_batch(batch):
             return
-        if self._parts.write_count() < self._max_parts:
-            self._parts.append(aggregates, batch)
+        if len(self._latest().folders) < self.max_parts:
+            self.append(aggregates, batch)
         else:
-            self._parts.replace(self._combined(self._parts.read().unionByName(aggregates)), batch)
+            self.replace(self._combined(self.read().unionByName(aggregates)), batch)
 
-    def read(self) -> DataFrame:
-        """One row per key, over all merged batches."""
-        parts = self._parts.read()
-        return self._combined(parts) if self._parts.write_count() > 1 else parts
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        parts = super()._read(folders)
+        return self._combined(parts) if len(folders) > 1 else parts
 
     def _combined(self, parts: DataFrame) -> DataFrame:
-        values = [_combine(column).alias(column.name) for column in parts.schema if column.name not in self._key]
-        return parts.groupBy(*self._key).agg(*values).select(*parts.columns)
+        values = [_combine(column).alias(column.name) for column in parts.schema if column.name not in self.key]
+        return parts.groupBy(*self.key).agg(*values).select(*parts.columns)
 
 
 def _combine(column: StructField) -> Column:

@@ -12,7 +12,7 @@ from starloom.operators.decision_tree import DecisionTree
 from starloom.operators.joins import absent_from, within_range_of
 from starloom.operators.numbering import number_rows
 from starloom.operators.validation import accepted
-from starloom.plans.load.dates import ORDER_DATES, calendar_rows, unseen_dates
+from starloom.plans.load.dates import ORDER_DATES, one_row_per_date, unseen_dates
 from starloom.plans.load.facts import as_facts
 from starloom.plans.load.feeds import ORDER_FEED
 from starloom.plans.load.orders import file_order_candidates
@@ -105,7 +105,7 @@ def stream_date_dimension(
 
     def extend(facts: DataFrame, batch: str) -> None:
         if not table.has_batch(batch):
-            table.append(unseen_dates(calendar_rows(facts, ORDER_DATES), table.read()), batch)
+            table.append(unseen_dates(one_row_per_date(facts, ORDER_DATES), table.read()), batch)
 
     job.for_each_batch(job.read("dw_order_details").select(*ORDER_DATES), extend)
     return table.read()

@@ -25,7 +25,7 @@ def as_lines(spark, baskets):
     return spark.createDataFrame(lines, "basket long, item long")
 
 
-@pytest.mark.parametrize("long_baskets", [0, 1, 6, 80], ids=["ordinary", "one wide", "overlapping wide", "blocks"])
+@pytest.mark.parametrize("long_baskets", [0, 1, 6, 80])
 def test_partners_equal_those_from_all_pairs(spark, long_baskets):
     rng = random.Random(long_baskets)
     baskets = [rng.choices(range(60), k=rng.randint(1, 5)) for _ in range(70)]

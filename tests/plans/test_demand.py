@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from starloom.plans.models import jobs, sql
-from starloom.sources.stored_table import read_table
+from starloom.sources.catalog import read_table
 from starloom.sources.warehouse import read_facts
 from tests.support import assert_matches_sql, assert_same_rows, order_lines, rows_of, run_sql
 

@@ -8,7 +8,7 @@ import pytest
 
 from starloom.plans.load import jobs
 from starloom.plans.load.stages import STAGES, load_stages
-from starloom.sources.stored_table import read_table
+from starloom.sources.catalog import read_table
 from starloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import (

@@ -5,7 +5,7 @@ import pytest
 from starloom.plans.load.jobs import load_new_order_details
 from starloom.plans.maintenance import jobs
 from starloom.plans.maintenance.facts import without_copies
-from starloom.sources.stored_table import read_table
+from starloom.sources.catalog import read_table
 from starloom.sources.warehouse import Warehouse, read_facts, read_products
 from tests.support import SimulatedStop, assert_same_rows, order_lines, rows_of, stop_after_commits, write_part
 
@@ -96,7 +96,8 @@ def test_compaction_keeps_rows_keys_and_batches_and_lists_what_can_be_purged(spa
     for part in range(3):
         table.append(products.where(products.product_sk % 3 == part), f"part {part}")
     next_key = table.next_key()
-    assert jobs.compact_warehouse(spark, output_dir, max_writes=3).isEmpty()
-    assert rows_of(jobs.compact_warehouse(spark, output_dir, max_writes=2).select("table_name")) == [("product",)] * 3
-    assert (table.write_count(), table.next_key(), table.has_batch("part 0")) == (1, next_key, True)
+    assert jobs.compact_tables(spark, output_dir, max_small_folders=3).isEmpty()
+    purgeable = jobs.compact_tables(spark, output_dir, max_small_folders=2)
+    assert rows_of(purgeable.select("table_name")) == [("product",)] * 3
+    assert table.next_key() == next_key and table.has_batch("part 0")
     assert_same_rows(table.read(), products)

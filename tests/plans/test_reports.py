@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from starloom.plans.reports import estimates, jobs, sql
-from starloom.sources.stored_table import read_table
+from starloom.sources.catalog import read_table
 from starloom.sources.warehouse import Warehouse, read_facts
 from tests.support import assert_same_rows, order_lines, plan_of, rows_of, run_sql, stored_products
 
