@@ -27,13 +27,41 @@ from starloom.sources.scratch import scratch_scope
 from starloom.streaming import jobs as streams
 from starloom.streaming.runner import Pace
 
+# Every public function of a jobs module is a command.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (load, maintenance, quality, exchange, reports, models, baskets, streams)
+    for module in (exchange, load, maintenance, quality, reports, models, baskets, streams)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+} | {"read_table": read_table}
+
+_OPTION_HELP = {
+    "ac_export_dir": "the folder of AC's tables as <name>.csv",
+    "aw": "AW's database",
+    "by_company": "keep equal ids of different companies apart",
+    "categories": "the classes, in the order of their codes",
+    "count": "the number of places in each ranking",
+    "database": "the warehouse database",
+    "export_dir": "a folder of CSV files to read instead of a fresh export",
+    "features": "the columns that the model may use",
+    "highest_k": "the most clusters to try",
+    "k": "the number of clusters",
+    "lags": "how many months before the forecast month each feature lies",
+    "lowest_k": "the fewest clusters to try",
+    "max_small_folders": "how many small folders a partition may keep",
+    "min_observations": "leave out categories with fewer observations",
+    "min_support": "the least share of the orders that must hold a set",
+    "nw": "NW's database",
+    "output_dir": "where the job keeps its tables; without it, a new folder for a trial run",
+    "percentiles": "the percentiles to estimate",
+    "sample_size": "the number of orders to sample",
+    "share": "the share of the lines from which a product counts as dominant",
+    "stop_after": "the number of stages that the first run commits",
+    "test_months": "the number of months to forecast",
+    "warehouse_dir": "the warehouse whose facts are summarized",
+    "year": "report this year only",
+    "yearly_totals": "rank by the year's own quantity",
 }
-JOBS["read_table"] = read_table
 
 
 def _database_file(path: str) -> Database:
@@ -41,19 +69,25 @@ def _database_file(path: str) -> Database:
 
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
-    flag, kind, default = f"--{option.name.replace('_', '-')}", option.annotation, option.default
+    kind, default = option.annotation, option.default
     if get_origin(kind) is UnionType:
         (kind,) = set(get_args(kind)) - {NoneType}
     if kind is Pace:
         parser.add_argument("--files-per-batch", type=int, help="divide a backlog into batches of this many files")
         parser.add_argument("--poll-seconds", type=float, help="keep running, and look for new files this often")
+        return
+
+    flag, purpose = f"--{option.name.replace('_', '-')}", _OPTION_HELP[option.name]
+    with_default = purpose if default is None else f"{purpose} (default: %(default)s)"
+    if kind is bool:
+        parser.add_argument(flag, action="store_true", help=purpose)
     elif kind is Database:
-        description = "a JSON file with url and, optionally, properties and connections"
-        parser.add_argument(flag, type=_database_file, required=default is option.empty, help=description)
+        purpose += ", as a JSON file with url and, optionally, properties and connections"
+        parser.add_argument(flag, type=_database_file, required=default is option.empty, metavar="FILE", help=purpose)
     elif get_origin(kind) is Sequence:
-        parser.add_argument(flag, type=get_args(kind)[0], nargs="+", default=default, help="default: %(default)s")
+        parser.add_argument(flag, type=get_args(kind)[0], nargs="+", default=default, help=with_default)
     else:
-        parser.add_argument(flag, type=kind, default=default, help=None if default is None else "default: %(default)s")
+        parser.add_argument(flag, type=kind, default=default, help=with_default)
 
 
 def build_parser() -> argparse.ArgumentParser:

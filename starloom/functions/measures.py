@@ -14,6 +14,18 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def wide_sum(column: str) -> Column:
+    """The exact sum of a bigint column, as ``decimal(38,0)``, also where it outgrows a bigint.
+
+    Three parts of each value are summed apart, which is much faster than summing decimals. They cannot overflow
+    in groups of up to four trillion rows.
+    """
+    base = 2**21
+    high = F.sum(F.shiftright(column, 42)).cast("decimal(38,0)")
+    middle, low = (F.sum(F.shiftright(column, bits).bitwiseAND(base - 1)) for bits in (21, 0))
+    return (high * base + middle) * base + low
+
+
 def revenue() -> Column:
     """The summed amount of a group of order lines, as ``decimal(38,4)``."""
     return total(F.expr(LINE_AMOUNT))

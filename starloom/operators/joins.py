@@ -6,6 +6,8 @@ their partners on the other side are copied to every one. The sample decides whe
 
 Spark's adaptive skew handling is not enough on its own. It gives up when one side is an aggregate or the
 result is grouped by the join key, and it cannot split the inner side of an outer join.
+
+List an id before a key with few values, such as the company: Spark sorts much faster when the first key differs.
 """
 
 from __future__ import annotations

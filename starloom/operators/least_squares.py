@@ -40,7 +40,8 @@ class LinearModel:
 
 def _covariance(first: str, second: str) -> str:
     """Exactly 0 if either column is constant, where floating-point merging could leave a trace."""
-    return f"if(min({first}) < max({first}) AND min({second}) < max({second}), covar_pop({first}, {second}), 0)"
+    covariance = f"var_pop({first})" if first == second else f"covar_pop({first}, {second})"
+    return f"if(min({first}) < max({first}) AND min({second}) < max({second}), {covariance}, 0)"
 
 
 def correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
@@ -59,9 +60,11 @@ def fit_linear(rows: DataFrame, features: Sequence[str], target: str) -> LinearM
     Among equally good fits it takes the one with the smallest coefficients, so a constant feature gets 0.
     """
     columns = [*features, target]
-    summary = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns)).selectExpr(
-        *(f"array({', '.join(f'{measure}({name})' for name in columns)})" for measure in ("min", "max", "avg")),
-        f"array({', '.join(_covariance(*pair) for pair in combinations_with_replacement(columns, 2))})",
+    summary = rows.select(*(F.col(name).cast("double") for name in columns)).agg(
+        F.array(*map(F.min, columns)),
+        F.array(*map(F.max, columns)),
+        F.array(*(F.sum(name) / F.nullifzero(F.count("*")) for name in columns)),
+        F.array(*(F.expr(_covariance(*pair)) for pair in combinations_with_replacement(columns, 2))),
     )
     lows, highs, (*means, target_mean), upper_triangle = summary.first()
     if target_mean is None:

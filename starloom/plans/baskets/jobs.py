@@ -1,12 +1,11 @@
 """Entry points of the basket analysis. ``data_dir`` is a warehouse folder or holds a warehouse export.
 
-Sets of names are returned as text: the names in code-point order, separated by ``|``.
+Sets of names are returned as text: the names in code-point order, separated by ``|``. ``by_company`` keeps equal
+order ids of different companies apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from starloom.functions.categories import unified_category
 from starloom.operators.cooccurrence import top_partners
 from starloom.operators.itemsets import as_text, rules_from, strongest_first
 from starloom.operators.numbering import number_rows
-from starloom.plans.baskets.orders import BY_COMPANY_AND_ORDER, BY_ORDER_ID, Baskets
+from starloom.plans.baskets.orders import Baskets
 from starloom.plans.baskets.rules import best_fitting_rules, with_sides_as_text, yearly_strength
 from starloom.sources.warehouse import read_facts, read_star
 
@@ -29,28 +28,28 @@ def _support() -> Column:
     return F.expr("baskets / all_baskets")
 
 
-def order_baskets(spark: SparkSession, data_dir: str, key: Sequence[str] = BY_ORDER_ID) -> DataFrame:
+def order_baskets(spark: SparkSession, data_dir: str, by_company: bool = False) -> DataFrame:
     """List the set of product names in every order."""
-    baskets = Baskets(*read_star(spark, data_dir), key).contents()
-    return baskets.select(*key, F.size("items").alias("item_count"), as_text("items").alias("item_names"))
+    baskets = Baskets(*read_star(spark, data_dir), by_company).contents()
+    return baskets.withColumns({"item_count": F.size("items"), "item_names": as_text("items")}).drop("items")
 
 
-def basket_indicator_matrix(spark: SparkSession, data_dir: str, key: Sequence[str] = BY_ORDER_ID) -> DataFrame:
+def basket_indicator_matrix(spark: SparkSession, data_dir: str, by_company: bool = False) -> DataFrame:
     """Give the order-by-product indicator matrix in sparse form, with a column number for every product name."""
-    return Baskets(*read_star(spark, data_dir), key).indicator_cells().withColumnRenamed("item", "product_name")
+    return Baskets(*read_star(spark, data_dir), by_company).indicator_cells().withColumnRenamed("item", "product_name")
 
 
 def frequent_itemsets(
-    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, key: Sequence[str] = BY_ORDER_ID
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, by_company: bool = False
 ) -> DataFrame:
     """Find every set of products that is bought together in at least ``min_support`` of the orders."""
-    itemsets = Baskets(*read_star(spark, data_dir), key).mine(min_support).itemsets
+    itemsets = Baskets(*read_star(spark, data_dir), by_company).mine(min_support).itemsets
     return itemsets.select(*_described_set(), "baskets", _support().alias("support"))
 
 
 def frequent_itemsets_by_source(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Mine each company's orders separately, so that a small company's patterns show too."""
-    itemsets = Baskets(*read_star(spark, data_dir), BY_COMPANY_AND_ORDER).mine(min_support, per_company=True).itemsets
+    itemsets = Baskets(*read_star(spark, data_dir), by_company=True).mine(min_support, per_company=True).itemsets
     return itemsets.select(F.col("market").alias("source"), *_described_set(), "baskets", _support().alias("support"))
 
 
@@ -66,10 +65,10 @@ def approx_frequent_itemsets(
 
 
 def association_rules(
-    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, key: Sequence[str] = BY_ORDER_ID
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, by_company: bool = False
 ) -> DataFrame:
     """Mine all product rules with a lift of at least 1, and rank them by confidence and then lift."""
-    rules = rules_from(Baskets(*read_star(spark, data_dir), key).mine(min_support).itemsets)
+    rules = rules_from(Baskets(*read_star(spark, data_dir), by_company).mine(min_support).itemsets)
     return with_sides_as_text(number_rows(rules, strongest_first(), "position")).select(
         F.col("position").cast("int"),
         "antecedents",
@@ -87,29 +86,30 @@ def association_rules(
 
 def category_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Mine the rules between product categories, where consequents often hold several items."""
-    category = unified_category(F.col("product_category"))
-    rules = rules_from(Baskets(*read_star(spark, data_dir), BY_COMPANY_AND_ORDER, category).mine(min_support).itemsets)
+    baskets = Baskets(*read_star(spark, data_dir), by_company=True, item=unified_category(F.col("product_category")))
+    rules = rules_from(baskets.mine(min_support).itemsets)
     return with_sides_as_text(rules).select("antecedents", "consequents", "support", "confidence", "lift")
 
 
 def basket_suggestions(
-    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, key: Sequence[str] = BY_ORDER_ID
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, by_company: bool = False
 ) -> DataFrame:
     """Suggest for every order the products it most likely lacks, by the strongest rule that fits it."""
-    fitting = best_fitting_rules(Baskets(*read_star(spark, data_dir), key).mine(min_support))
-    return with_sides_as_text(fitting).select(*key, "antecedents", "consequents", "confidence", "lift")
+    baskets = Baskets(*read_star(spark, data_dir), by_company)
+    fitting = best_fitting_rules(baskets.mine(min_support))
+    return with_sides_as_text(fitting).select(*baskets.key, "antecedents", "consequents", "confidence", "lift")
 
 
 def rule_strength_by_year(
-    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, key: Sequence[str] = BY_ORDER_ID
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, by_company: bool = False
 ) -> DataFrame:
     """Measure each all-time product rule within every year, to see which rules last."""
-    baskets = Baskets(*read_star(spark, data_dir), key)
+    baskets = Baskets(*read_star(spark, data_dir), by_company)
     return with_sides_as_text(yearly_strength(baskets.mine(min_support), baskets.years()))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Find for every product, however rare, the products that are most often in the same order."""
     lines = read_facts(spark, data_dir).where("product_sk IS NOT NULL").withColumnRenamed("product_sk", "item")
-    partners = top_partners(lines, BY_COMPANY_AND_ORDER, count)
+    partners = top_partners(lines, ["order_id", "source"], count)
     return partners.withColumnsRenamed({"item": "product_sk", "partner": "partner_sk"})

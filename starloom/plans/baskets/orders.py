@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import map_together
+from starloom.functions.id_sets import id_block, id_set
 from starloom.functions.sampling import RandomShare
 from starloom.operators.itemsets import frequent_sets, least_count
 from starloom.operators.joins import lookup_join, materialize_if_large
 from starloom.operators.numbering import number_rows
+from starloom.schemas import id_key
 from starloom.sources.scratch import materialize
 
-BY_ORDER_ID = ("order_id",)
-BY_COMPANY_AND_ORDER = ("source", "order_id")
 _WHOLE_MARKET = "all"
 
 
@@ -29,23 +29,19 @@ class Mining(NamedTuple):
 
 
 class Baskets:
-    """One basket per ``key`` that has a line with a known product.
+    """One basket per order that has a line with a known product.
 
     An item is the value of ``item`` for a line's product, so two products with one name are one item. A null adds
-    no item, but its basket counts. Equal order ids of different companies are one basket unless ``key`` includes
-    ``source``.
+    no item, but its basket counts. Equal order ids of different companies are one basket unless ``by_company``.
     """
 
     def __init__(
-        self,
-        facts: DataFrame,
-        products: DataFrame,
-        key: Sequence[str] = BY_ORDER_ID,
-        item: Column | str = "product_name",
+        self, facts: DataFrame, products: DataFrame, by_company: bool = False, item: Column | str = "product_name"
     ) -> None:
         self._facts = facts.where("product_sk IS NOT NULL")
         self._items = products.select("product_sk", item).toDF("product_sk", "item")
-        self.key = list(key)
+        self._by_company = by_company
+        self.key = id_key("order_id", by_company)
 
     def contents(self) -> DataFrame:
         """Every basket with all its ``items``."""
@@ -68,8 +64,8 @@ class Baskets:
         drawn = size
         while drawn < orders:
             chosen = self._facts.where(RandomShare(drawn / orders, seed).holds(*self.key))
-            lines = materialize(chosen.select(*dict.fromkeys(["source", *self.key, "product_sk"])), "sampled-lines")
-            sample = Baskets(lines, self._items, self.key, "item")
+            lines = materialize(chosen.select("source", "order_id", "product_sk"), "sampled-lines")
+            sample = Baskets(lines, self._items, self._by_company, "item")
             if sample._known_lines().distinct().count() >= 0.8 * size:
                 return sample
             # Many of the orders have no known product, so they are no baskets.
@@ -84,7 +80,7 @@ class Baskets:
         items remain, which bounds even the largest order's basket.
         """
         market = (F.col("source") if per_company else F.lit(_WHOLE_MARKET)).alias("market")
-        sizes = dict(self._known_lines(market).distinct().groupBy("market").count().collect()) or {_WHOLE_MARKET: 0}
+        sizes = self._count_per(market) or {_WHOLE_MARKET: 0}
         needed = F.map_from_arrays(F.lit(list(sizes)), F.lit([least_count(min_support, n) for n in sizes.values()]))
 
         named = self._sold.where("item IS NOT NULL")
@@ -108,6 +104,11 @@ class Baskets:
         known = self._items.withColumn("is_known", F.lit(True))
         return materialize(counted.join(known, "product_sk", "left"), "sold-products")
 
+    def _count_per(self, market: Column) -> dict[str, int]:
+        lines = self._known_lines(market)
+        blocks = lines.groupBy(id_block("order_id"), *lines.drop("order_id").columns).agg(id_set("order_id"))
+        return dict(blocks.groupBy("market").agg(F.sum(F.bit_count("id_set"))).collect())
+
     def _known_lines(self, *columns: Column | str) -> DataFrame:
         """The lines that belong to a basket. Ruling out the few unknown keys spares shuffling all lines by product."""
         unknown = materialize_if_large(self._sold.where("is_known IS NULL").select("product_sk"), "unknown-products")

@@ -32,7 +32,7 @@ class Dimension:
     @property
     def natural_key(self) -> list[str]:
         """The columns that identify a row in the sources."""
-        return [self.source, self.id]
+        return [self.id, self.source]
 
     @property
     def attributes(self) -> list[str]:
@@ -56,7 +56,7 @@ class Dimension:
 
     def key_lookup(self, stored: DataFrame) -> DataFrame:
         """The surrogate key of each ``source`` and id; the lowest where a natural key is stored twice."""
-        by_natural_key = stored.groupBy(F.col(self.source).alias("source"), self.id)
+        by_natural_key = stored.groupBy(self.id, F.col(self.source).alias("source"))
         return by_natural_key.agg(F.min(self.surrogate_key).alias(self.surrogate_key))
 
 
@@ -76,7 +76,7 @@ def with_dimension_keys(lines: DataFrame, tables: dict[str, DataFrame], probe: D
     for name, dimension in DIMENSIONS.items():
         if name in tables:
             lookup = dimension.key_lookup(tables[name])
-            keyed = lookup_join(keyed, lookup, ["source", dimension.id], probe=lines if probe is None else probe)
+            keyed = lookup_join(keyed, lookup, [dimension.id, "source"], probe=lines if probe is None else probe)
         else:
             keyed = keyed.withColumn(dimension.surrogate_key, F.lit(None).cast("bigint"))
     return keyed

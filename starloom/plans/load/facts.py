@@ -20,7 +20,7 @@ def unseen_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     # Two structs are equal even where the value inside is null.
     product = F.struct("product_productid").alias("_product")
     nearby = within_range_of(stored, incoming, "order_id", per=["source"])
-    unseen = absent_from(incoming.select("*", product), nearby.select("*", product), ["source", "order_id", "_product"])
+    unseen = absent_from(incoming.select("*", product), nearby.select("*", product), ["order_id", "source", "_product"])
     return unseen.select(*incoming.columns)
 
 

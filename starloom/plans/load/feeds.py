@@ -26,14 +26,14 @@ from starloom.sources.stored_table import StoredTable
 class Feed(NamedTuple):
     """The extracts ``inputs``, which ``conform`` turns into candidates for ``table``.
 
-    ``source`` and ``source_id`` name the candidate columns by which a row can be traced back to its company.
+    ``source_id`` and ``source`` name the candidate columns by which a row can be traced back to its company.
     """
 
     table: str
     inputs: tuple[str, ...]
     conform: Callable[..., DataFrame]
-    source: str
     source_id: str
+    source: str
 
     def fingerprint(self, spark: SparkSession, data_dir: str) -> str:
         """A name for the present state of these extracts, which changes when any of their files does."""
@@ -64,17 +64,33 @@ class Feed(NamedTuple):
         return rejected(candidates).withColumns(traced).select(*schemas.REJECTS.names, "copies")
 
 
-PRODUCT_FEED = Feed("product", ("src_product", "aw_inventory", "src_lookup"), product_candidates, *PRODUCTS.natural_key)
-CUSTOMER_FEED = Feed("customer", ("src_customer", "aw_entity"), customer_candidates, *CUSTOMERS.natural_key)
+PRODUCT_FEED = Feed(
+    table="product",
+    inputs=("src_product", "aw_inventory", "src_lookup"),
+    conform=product_candidates,
+    source_id=PRODUCTS.id,
+    source=PRODUCTS.source,
+)
+CUSTOMER_FEED = Feed(
+    table="customer",
+    inputs=("src_customer", "aw_entity"),
+    conform=customer_candidates,
+    source_id=CUSTOMERS.id,
+    source=CUSTOMERS.source,
+)
 EMPLOYEE_FEED = Feed(
-    "employee", ("src_employee", "aw_entity", "src_lookup"), employee_candidates, *EMPLOYEES.natural_key
+    table="employee",
+    inputs=("src_employee", "aw_entity", "src_lookup"),
+    conform=employee_candidates,
+    source_id=EMPLOYEES.id,
+    source=EMPLOYEES.source,
 )
 ORDER_FEED = Feed(
-    "order_details",
-    ("src_order", "src_order_line", "ac_sales_order", "ac_sales_order_item", "src_product"),
-    order_candidates,
-    "source",
-    "order_id",
+    table="order_details",
+    inputs=("src_order", "src_order_line", "ac_sales_order", "ac_sales_order_item", "src_product"),
+    conform=order_candidates,
+    source_id="order_id",
+    source="source",
 )
 FEEDS = (PRODUCT_FEED, CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED)
 

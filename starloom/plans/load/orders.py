@@ -26,7 +26,7 @@ def _as_candidates(validated: DataFrame) -> DataFrame:
 
 def database_order_candidates(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """AW's and NW's lines with their header's values. An order without lines gives one row without a product."""
-    joined = fan_out_join(headers, lines, ["source", "order_id"], "left")
+    joined = fan_out_join(headers, lines, ["order_id", "source"], "left")
     typed = joined.selectExpr(
         "*",
         "product_id AS product_productid",

@@ -22,8 +22,8 @@ def product_candidates(catalogue: DataFrame, inventory: DataFrame, codes: DataFr
     """
     aw_stock = inventory.groupBy(F.lit("AW").alias("source"), "product_id").agg(F.sum("quantity").alias("on_hand"))
     own = catalogue.where(catalogue.source.isin(*COMPANIES))
-    products = lookup_join(own, category_names(codes), ["source", "category_code"])
-    products = lookup_join(products, aw_stock, ["source", "product_id"], probe=own)
+    products = lookup_join(own, category_names(codes), ["category_code", "source"])
+    products = lookup_join(products, aw_stock, ["product_id", "source"], probe=own)
     stock = F.when(F.expr("source = 'AW'"), F.zeroifnull("on_hand")).otherwise(parse_whole_number("stock"))
     typed = products.withColumns({"product_listprice": parse_number("list_price"), "product_quantity": stock})
     return validate(typed, _CHECKS, original=catalogue.columns).selectExpr(

@@ -29,4 +29,5 @@ def upserted(dimension: Dimension, table: StoredTable, incoming: DataFrame) -> D
         "CASE WHEN new IS NULL THEN 'kept' WHEN new = old THEN 'unchanged' ELSE 'updated' END AS action",
     )
     inserted = dimension.keyed_if_unseen(incoming, table).withColumn("action", F.lit("inserted"))
-    return current.select(*keys, "current.*", "action").unionByName(inserted)
+    merged = current.select(*keys, "current.*", "action").unionByName(inserted)
+    return merged.select(*dimension.schema.names, "action")

@@ -22,7 +22,7 @@ def shipping_date_changes(facts: DataFrame, headers: DataFrame, ac_items: DataFr
     items = ac_items.selectExpr("'AC' AS source", "id AS order_id", "prod_id AS shipment", "ship_date")
     # One join serves both: where whole orders ship, every line has the same stand-in for its product.
     per_order = orders.selectExpr("source", "order_id", "0L AS shipment", "date(ship_date) AS shipping_date")
-    per_product = items.groupBy("source", "order_id", "shipment").agg(
+    per_product = items.groupBy("order_id", "source", "shipment").agg(
         F.max(parse_date("ship_date")).alias("shipping_date")
     )
     extracted = orders.select("source", "order_id").union(items.select("source", "order_id"))
@@ -35,7 +35,7 @@ def shipping_date_changes(facts: DataFrame, headers: DataFrame, ac_items: DataFr
         "shipping_date AS old_shipping_date",
     )
     shipped = per_order.unionByName(per_product).where("shipping_date IS NOT NULL")
-    matched = lookup_join(stored, shipped, ["source", "order_id", "shipment"], "inner")
+    matched = lookup_join(stored, shipped, ["order_id", "source", "shipment"], "inner")
     return matched.where("shipping_date IS DISTINCT FROM old_shipping_date").drop("shipment")
 
 
@@ -51,7 +51,7 @@ def product_key_repairs(facts: DataFrame, products: DataFrame) -> DataFrame:
     keyed = named.where("product_sk IS NOT NULL")
     dangling = lookup_join(keyed, products.select("product_sk"), ["product_sk"], "left_anti")
     broken = keyless.unionByName(dangling).withColumnRenamed("product_sk", "old_product_sk")
-    return lookup_join(broken, PRODUCTS.key_lookup(products), ["source", "product_productid"], probe=named)
+    return lookup_join(broken, PRODUCTS.key_lookup(products), ["product_productid", "source"], probe=named)
 
 
 def update_column(facts: StoredTable, changes: DataFrame, column: str) -> None:

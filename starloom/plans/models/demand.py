@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import revenue
+from starloom.functions.measures import revenue, wide_sum
 from starloom.functions.sampling import REGRESSION_HOLDOUT
 from starloom.operators.least_squares import LinearModel, fit_linear, prediction_errors
 from starloom.operators.scaling import Bounds
@@ -36,7 +36,7 @@ def observations(facts: DataFrame) -> DataFrame:
     return complete.groupBy("product_sk", F.month("order_date").alias("order_month")).agg(
         F.sum("product_quantity").alias("quantity"),
         revenue().alias("total_price"),
-        *(F.sum(F.col(key).cast("decimal(28,0)")).alias(key) for key in ("employee_sk", "customer_sk")),
+        *(wide_sum(key).alias(key) for key in ("employee_sk", "customer_sk")),
     )
 
 

@@ -1,4 +1,7 @@
-"""Entry points of the models. ``data_dir`` is a warehouse folder or holds a warehouse export."""
+"""Entry points of the models. ``data_dir`` is a warehouse folder or holds a warehouse export.
+
+``by_company`` keeps equal customer or product ids of different companies apart.
+"""
 
 from __future__ import annotations
 
@@ -11,58 +14,40 @@ from starloom.concurrency import map_together, run_together
 from starloom.functions.categories import CODED_CATEGORIES
 from starloom.functions.sampling import CLASSIFIER_HOLDOUT, REGRESSION_HOLDOUT
 from starloom.operators.least_squares import correlations, fit_linear, fit_quality_per_group
-from starloom.plans.models import demand, seasons, segments
+from starloom.plans.models import demand, segments
+from starloom.plans.models.demand import SavedDemandModel
+from starloom.plans.models.seasons import HoldoutTrial, SavedSeasonTree, SeasonExamples
 from starloom.plans.models.segments import SEGMENT_COUNT, SavedSegments
-from starloom.plans.reports.customers import BY_CUSTOMER_ID, FEATURES, customer_features
+from starloom.plans.reports.customers import FEATURES, customer_features
 from starloom.sources.inputs import read_inputs
 from starloom.sources.scratch import materialize, output_folder
 from starloom.sources.stored_table import publish
 from starloom.sources.warehouse import read_facts, read_star
 
 
-def _customers(spark: SparkSession, data_dir: str, key: Sequence[str] = BY_CUSTOMER_ID) -> DataFrame:
-    return materialize(customer_features(read_facts(spark, data_dir), key), "customer-features")
-
-
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.observations(read_facts(spark, data_dir))
-
-
-def _stored_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(_observations(spark, data_dir), "monthly-demand")
-
-
 def customer_clusters(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    k: int = SEGMENT_COUNT,
-    key: Sequence[str] = BY_CUSTOMER_ID,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = SEGMENT_COUNT, by_company: bool = False
 ) -> DataFrame:
     """Segment the customers on unscaled features, where spending outweighs frequency, and save the clusters."""
-    customers = _customers(spark, data_dir, key)
+    customers = _stored_customers(spark, data_dir, by_company)
     clustering = segments.fit_segments(customers, [k], scaled=False)[k]
     SavedSegments(spark, output_folder(spark, output_dir), scaled=False).save(clustering)
     return segments.in_segments(customers, clustering).drop("scaled_orders", "scaled_amount")
 
 
 def customer_clusters_scaled(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    k: int = SEGMENT_COUNT,
-    key: Sequence[str] = BY_CUSTOMER_ID,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = SEGMENT_COUNT, by_company: bool = False
 ) -> DataFrame:
     """Segment the customers with frequency and spending both scaled to 0-1, and save the clusters."""
-    customers = _customers(spark, data_dir, key)
+    customers = _stored_customers(spark, data_dir, by_company)
     clustering = segments.fit_segments(customers, [k])[k]
     SavedSegments(spark, output_folder(spark, output_dir)).save(clustering)
     return segments.in_segments(customers, clustering).drop(*FEATURES)
 
 
-def cluster_centers(spark: SparkSession, data_dir: str, k: int = SEGMENT_COUNT) -> DataFrame:
+def cluster_centers(spark: SparkSession, data_dir: str, k: int = SEGMENT_COUNT, by_company: bool = False) -> DataFrame:
     """Give the centre and size of every customer segment, with and without scaling, to compare the two."""
-    customers = _customers(spark, data_dir)
+    customers = _stored_customers(spark, data_dir, by_company)
 
     def centres(scaled: bool) -> DataFrame:
         clusters = segments.cluster_table(spark, segments.fit_segments(customers, [k], scaled))
@@ -72,12 +57,14 @@ def cluster_centers(spark: SparkSession, data_dir: str, k: int = SEGMENT_COUNT)
     return unscaled.union(scaled)
 
 
-def customer_cluster_sweep(spark: SparkSession, data_dir: str, lowest_k: int = 2, highest_k: int = 10) -> DataFrame:
+def customer_cluster_sweep(
+    spark: SparkSession, data_dir: str, lowest_k: int = 2, highest_k: int = 10, by_company: bool = False
+) -> DataFrame:
     """Cluster the customers for a range of k, to choose the number of segments.
 
-    A k beyond the number of distinct customers' features is left out.
+    A k beyond the number of customers with distinct features is left out.
     """
-    fitted = segments.fit_segments(_customers(spark, data_dir), range(lowest_k, highest_k + 1))
+    fitted = segments.fit_segments(_stored_customers(spark, data_dir, by_company), range(lowest_k, highest_k + 1))
     return segments.cluster_table(spark, {k: found for k, found in fitted.items() if len(found.clusters) == k})
 
 
@@ -93,23 +80,33 @@ def assign_customers_to_segments(spark: SparkSession, data_dir: str, output_dir:
 
 def segment_category_mix(spark: SparkSession, data_dir: str, k: int = SEGMENT_COUNT) -> DataFrame:
     """Show what each customer segment buys: customers, lines and revenue per segment and category."""
-    customers = _customers(spark, data_dir)
-    return segments.category_mix(*read_star(spark, data_dir), customers, segments.fit_segments(customers, [k])[k])
+    facts, products = read_star(spark, data_dir)
+    customers = materialize(customer_features(facts), "customer-features")
+    return segments.category_mix(facts, products, customers, segments.fit_segments(customers, [k])[k])
 
 
-def category_codes(spark: SparkSession, data_dir: str, categories: Sequence[str] = CODED_CATEGORIES) -> DataFrame:
+def category_codes(
+    spark: SparkSession, data_dir: str, categories: Sequence[str] = CODED_CATEGORIES, by_company: bool = False
+) -> DataFrame:
     """List the categories that sold with their class codes, to find those the classifier cannot label."""
-    sold = materialize(seasons.sold_categories(*read_star(spark, data_dir), categories), "sold-categories")
+    examples = SeasonExamples(*read_star(spark, data_dir), categories, by_company)
+    sold = materialize(examples.sold_categories(), "sold-categories")
     return sold.withColumn("category_count", F.lit(sold.count()).cast("bigint"))
 
 
-def season_examples(spark: SparkSession, data_dir: str, categories: Sequence[str] = CODED_CATEGORIES) -> DataFrame:
+def season_examples(
+    spark: SparkSession, data_dir: str, categories: Sequence[str] = CODED_CATEGORIES, by_company: bool = False
+) -> DataFrame:
     """List the season classifier's weighted examples."""
-    return seasons.examples(*read_star(spark, data_dir), categories)
+    return SeasonExamples(*read_star(spark, data_dir), categories, by_company).rows()
 
 
 def season_category_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, categories: Sequence[str] = CODED_CATEGORIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    categories: Sequence[str] = CODED_CATEGORIES,
+    by_company: bool = False,
 ) -> DataFrame:
     """Learn which category sells in each season with a shallow tree, and test it on held-out examples.
 
@@ -117,7 +114,7 @@ def season_category_classifier(
     training weight and the prediction for each season and category.
     """
     folder = output_folder(spark, output_dir)
-    trial = seasons.HoldoutTrial(*read_star(spark, data_dir), categories)
+    trial = HoldoutTrial(SeasonExamples(*read_star(spark, data_dir), categories, by_company))
     tables = {
         "trial_tree": trial.tree.to_table(spark),
         "trial_predictions": trial.predictions(),
@@ -127,24 +124,31 @@ def season_category_classifier(
     return trial.summary
 
 
-def category_predictions(spark: SparkSession, data_dir: str, categories: Sequence[str] = CODED_CATEGORIES) -> DataFrame:
+def category_predictions(
+    spark: SparkSession, data_dir: str, categories: Sequence[str] = CODED_CATEGORIES, by_company: bool = False
+) -> DataFrame:
     """List the actual and predicted category of each of the season classifier's held-out examples."""
-    return seasons.HoldoutTrial(*read_star(spark, data_dir), categories).predictions()
+    return HoldoutTrial(SeasonExamples(*read_star(spark, data_dir), categories, by_company)).predictions()
 
 
 def category_confusion_matrix(
-    spark: SparkSession, data_dir: str, categories: Sequence[str] = CODED_CATEGORIES
+    spark: SparkSession, data_dir: str, categories: Sequence[str] = CODED_CATEGORIES, by_company: bool = False
 ) -> DataFrame:
     """Count actual against predicted categories on the season classifier's held-out examples."""
-    return seasons.HoldoutTrial(*read_star(spark, data_dir), categories).confusion_matrix()
+    return HoldoutTrial(SeasonExamples(*read_star(spark, data_dir), categories, by_company)).confusion_matrix()
 
 
 def category_tree_nodes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, categories: Sequence[str] = CODED_CATEGORIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    categories: Sequence[str] = CODED_CATEGORIES,
+    by_company: bool = False,
 ) -> DataFrame:
     """Fit the season tree on all examples, save it as ``season_tree``, and return it as a table of nodes."""
-    tree = seasons.fit_on_all(*read_star(spark, data_dir), categories)
-    return seasons.saved_tree(spark, output_folder(spark, output_dir)).replace(tree.to_table(spark))
+    saved = SavedSeasonTree(spark, output_folder(spark, output_dir))
+    saved.save(SeasonExamples(*read_star(spark, data_dir), categories, by_company).fit_tree())
+    return saved.table.read()
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +205,7 @@ def demand_actual_vs_predicted(
     spark: SparkSession, data_dir: str, count: int = 5, features: Sequence[str] = demand.FEATURES
 ) -> DataFrame:
     """Give actual and predicted monthly demand for the lowest product keys, from the model of all products."""
-    scored = demand.scored_with_holdout(_stored_observations(spark, data_dir), features)
-    series = demand.first_products(scored, count)
+    series = demand.first_products(demand.scored_with_holdout(_stored_observations(spark, data_dir), features), count)
     return series.select("product_sk", "order_month", "product_rank", "quantity", "predicted_quantity")
 
 
@@ -210,7 +213,7 @@ def demand_model_coefficients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, features: Sequence[str] = demand.FEATURES
 ) -> DataFrame:
     """Fit monthly demand on all observations and save the model, with its scaling bounds, as ``demand_model``."""
-    saved = demand.SavedDemandModel(spark, output_folder(spark, output_dir))
+    saved = SavedDemandModel(spark, output_folder(spark, output_dir))
     saved.save(fit_linear(_observations(spark, data_dir), features, "quantity"))
     return saved.table.read()
 
@@ -218,7 +221,7 @@ def demand_model_coefficients(
 def demand_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every product and month with the saved demand model, which is fitted only if none is saved."""
     folder = output_folder(spark, output_dir)
-    saved = demand.SavedDemandModel(spark, folder)
+    saved = SavedDemandModel(spark, folder)
     if not saved.table.exists():
         demand_model_coefficients(spark, data_dir, folder)
     predicted = saved.load().predict().alias("predicted_quantity")
@@ -241,3 +244,15 @@ def demand_forecast_backtest(
 ) -> DataFrame:
     """Forecast each product's monthly quantity from earlier months only, for the last months of the warehouse."""
     return demand.backtest(read_facts(spark, data_dir), lags, test_months)
+
+
+def _stored_customers(spark: SparkSession, data_dir: str, by_company: bool) -> DataFrame:
+    return materialize(customer_features(read_facts(spark, data_dir), by_company), "customer-features")
+
+
+def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.observations(read_facts(spark, data_dir))
+
+
+def _stored_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_observations(spark, data_dir), "monthly-demand")

@@ -1,8 +1,4 @@
-"""Which category sells in which season.
-
-A line is paired with every product that has its product id, in any company, so an id that several companies use
-counts once for each of them.
-"""
+"""Which category sells in which season."""
 
 from __future__ import annotations
 
@@ -17,7 +13,7 @@ from starloom.functions.periods import season
 from starloom.functions.sampling import CLASSIFIER_HOLDOUT
 from starloom.operators.decision_tree import NODE_SCHEMA, DecisionTree
 from starloom.operators.joins import fan_out_join
-from starloom.schemas import INT, declare
+from starloom.schemas import INT, declare, id_key
 from starloom.sources.inputs import literal_table
 from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import StoredTable
@@ -25,59 +21,79 @@ from starloom.sources.stored_table import StoredTable
 TREE_DEPTH = 2
 
 
-def sold_categories(facts: DataFrame, products: DataFrame, categories: Sequence[str] = CODED_CATEGORIES) -> DataFrame:
-    """Every category that sold, with its class code, if it has one, and its number of line and product pairs."""
-    lines = facts.groupBy("product_productid").agg(F.count("*").alias("lines"))
-    named = products.where("product_category IS NOT NULL")
-    listings = named.groupBy("product_productid", unified_category(named.product_category).alias("category")).count()
-    sold = listings.join(lines, "product_productid")
-    pairs = sold.groupBy("category").agg(F.expr("sum(lines * count) AS pair_count"))
-    return pairs.select("category", category_code(pairs.category, categories).alias("category_code"), "pair_count")
-
-
-def _sales(facts: DataFrame) -> DataFrame:
-    return facts.where("product_quantity > 0").select(
-        "order_details_sk",
-        "product_productid",
-        season("order_date").alias("season"),
-        F.col("product_quantity").alias("weight"),
-    )
+class SeasonExamples:
+    """The pairs of an order line and a product with its id, classed by the product's place in ``categories``.
+
+    Unless ``by_company``, an id that several companies use pairs a line with each of their products.
+    """
+
+    def __init__(
+        self,
+        facts: DataFrame,
+        products: DataFrame,
+        categories: Sequence[str] = CODED_CATEGORIES,
+        by_company: bool = False,
+    ) -> None:
+        self.codes = list(range(1, len(categories) + 1))
+        self._key = id_key("product_productid", by_company)
+        self._lines = facts.select(
+            "order_details_sk",
+            *self._key,
+            season("order_date").alias("season"),
+            F.col("product_quantity").alias("weight"),
+        )
+        self._products = products.withColumnRenamed("product_source", "source").select(
+            *self._key,
+            F.col("product_sk").alias("matched_product_sk"),
+            unified_category(products.product_category).alias("category"),
+            category_code(products.product_category, categories).alias("category_code"),
+        )
+        self._sales = self._lines.where("weight > 0")
+        self._coded_products = self._products.where("category_code IS NOT NULL").drop("category")
 
+    def sold_categories(self) -> DataFrame:
+        """Every category on any line, with its class code, if it has one, and its number of pairs."""
+        lines = self._lines.groupBy(*self._key).agg(F.count("*").alias("lines"))
+        listings = self._products.where("category IS NOT NULL").groupBy(*self._key, "category", "category_code").count()
+        sold = listings.join(lines, self._key).groupBy("category", "category_code")
+        return sold.agg(F.expr("sum(lines * count) AS pair_count"))
 
-def _coded_products(products: DataFrame, categories: Sequence[str]) -> DataFrame:
-    coded = products.withColumn("category_code", category_code(products.product_category, categories))
-    return coded.where("category_code IS NOT NULL").selectExpr(
-        "product_productid", "product_sk AS matched_product_sk", "category_code"
-    )
+    def rows(self) -> DataFrame:
+        """One example per sale and coded product: ``season``, ``category_code``, and the units sold as ``weight``."""
+        pairs = fan_out_join(self._sales, self._coded_products, self._key)
+        return pairs.select("order_details_sk", "matched_product_sk", "season", "category_code", "weight")
 
+    def fit_tree(self) -> DecisionTree:
+        """The tree of all :meth:`rows`. Both sides are counted before the join, so no example is ever built."""
+        sales = self._sales.groupBy(*self._key, "season")
+        sales = sales.agg(F.count("*").alias("lines"), F.sum("weight").alias("units"))
+        listings = self._coded_products.groupBy(*self._key, "category_code").count()
+        bins = sales.join(listings, self._key).groupBy("season", "category_code")
+        return DecisionTree.fit(bins.agg(F.expr("sum(lines * count)"), F.expr("sum(units * count)")), TREE_DEPTH)
 
-def examples(facts: DataFrame, products: DataFrame, categories: Sequence[str] = CODED_CATEGORIES) -> DataFrame:
-    """One example per sold line and coded product: ``season``, ``category_code``, and the units as ``weight``."""
-    pairs = fan_out_join(_sales(facts), _coded_products(products, categories), ["product_productid"])
-    return pairs.select("order_details_sk", "matched_product_sk", "season", "category_code", "weight")
 
+class SavedSeasonTree:
+    """The table ``season_tree`` in ``folder``, with one row per node."""
 
-def fit_on_all(facts: DataFrame, products: DataFrame, categories: Sequence[str] = CODED_CATEGORIES) -> DecisionTree:
-    """The tree of all :func:`examples`. Both sides are counted before the join, so no example is ever built."""
-    sales = _sales(facts).groupBy("product_productid", "season")
-    sales = sales.agg(F.count("*").alias("lines"), F.sum("weight").alias("units"))
-    listings = _coded_products(products, categories).groupBy("product_productid", "category_code").count()
-    bins = sales.join(listings, "product_productid").groupBy("season", "category_code")
-    return DecisionTree.fit(bins.agg(F.expr("sum(lines * count)"), F.expr("sum(units * count)")), TREE_DEPTH)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = StoredTable(spark, f"{folder}/season_tree", NODE_SCHEMA)
 
+    def save(self, tree: DecisionTree) -> None:
+        """Store ``tree`` in place of any earlier one."""
+        self.table.replace(tree.to_table(self.table.spark))
 
-def saved_tree(spark: SparkSession, folder: str) -> StoredTable:
-    """The table in ``folder`` that keeps the tree for scoring."""
-    return StoredTable(spark, f"{folder}/season_tree", NODE_SCHEMA)
+    def load(self) -> DecisionTree:
+        """The stored tree."""
+        return DecisionTree.from_table(self.table.read())
 
 
 class HoldoutTrial:
-    """A tree fitted on 85% of the examples, and how it does on the others."""
+    """A ``tree`` fitted on 85% of the examples, and a ``summary`` of both parts per season and class."""
 
-    def __init__(self, facts: DataFrame, products: DataFrame, categories: Sequence[str] = CODED_CATEGORIES) -> None:
-        self._codes = range(1, len(categories) + 1)
+    def __init__(self, examples: SeasonExamples) -> None:
+        self._codes = examples.codes
         is_test = CLASSIFIER_HOLDOUT.holds("order_details_sk", "matched_product_sk")
-        self._examples = examples(facts, products, categories).withColumn("is_test", is_test)
+        self._examples = examples.rows().withColumn("is_test", is_test)
         bins = self._examples.groupBy("season", "category_code").agg(
             F.count("*").alias("examples"),
             F.sum("weight").alias("units"),
@@ -96,7 +112,7 @@ class HoldoutTrial:
 
     def confusion_matrix(self) -> DataFrame:
         """The unweighted number of held-out examples in every cell of actual against predicted class."""
-        columns = F.explode(F.lit(list(self._codes))).alias("predicted_code")
+        columns = F.explode(F.lit(self._codes)).alias("predicted_code")
         classes = literal_table(self.summary.sparkSession, [(code,) for code in self._codes], declare(actual_code=INT))
         bins = self.summary.withColumnsRenamed({"category_code": "actual_code", "predicted_code": "answer"})
         return (

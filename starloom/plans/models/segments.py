@@ -83,9 +83,9 @@ class SavedSegments:
 def extract_features(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The features of the customers in an order extract, from its dated orders alone."""
     priced = lines.withColumnsRenamed({"quantity": "product_quantity", "unit_price": "product_listprice"})
-    amounts = priced.groupBy("source", "order_id").agg(revenue().alias("order_amount"))
+    amounts = priced.groupBy("order_id", "source").agg(revenue().alias("order_amount"))
     dated = headers.where("order_date IS NOT NULL").withColumn("order_date", F.col("order_date").cast("date"))
-    return customer_features(dated.join(amounts, ["source", "order_id"], "left"), amount="order_amount")
+    return customer_features(dated.join(amounts, ["order_id", "source"], "left"), amount="order_amount")
 
 
 def category_mix(facts: DataFrame, products: DataFrame, customers: DataFrame, segments: Clustering) -> DataFrame:

@@ -68,8 +68,8 @@ def missing_ids(kind: str, used: DataFrame, ac_used: DataFrame, known: DataFrame
 
     ``used`` and ``known`` have ``source`` and ``<kind>_id``. ``ac_used`` has one column, with AC's ids.
     """
-    key = ["source", f"{kind}_id"]
-    uses = used.select(*key).union(ac_used.select(F.lit("AC"), "*")).dropna().groupBy(*key).count()
+    key = [f"{kind}_id", "source"]
+    uses = used.select(*key).union(ac_used.select("*", F.lit("AC"))).dropna().groupBy(*key).count()
     return uses.join(known.select(*key).distinct(), key, "left_anti").select(
         F.lit(kind).alias("kind"),
         "source",

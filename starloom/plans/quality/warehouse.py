@@ -37,7 +37,7 @@ def constraint_failures(facts: DataFrame, products: DataFrame) -> DataFrame:
 
     keys = products.selectExpr("product_sk", "product_source AS source", "product_productid")
     lowest = PRODUCTS.key_lookup(products).withColumnRenamed("product_sk", "lowest_sk")
-    of_products = _failures(lookup_join(keys, lowest, ["source", "product_productid"]), "product_sk", PRODUCT_CHECKS)
+    of_products = _failures(lookup_join(keys, lowest, ["product_productid", "source"]), "product_sk", PRODUCT_CHECKS)
     return of_facts.union(of_products)
 
 

@@ -1,13 +1,13 @@
 """The best-seller reports.
 
-They rank by ``total_quantity``: the units sold under a line's product id, over all years and all companies.
-``total_winst`` is that total times the line's own price; it is a measure of turnover and uses no cost. To keep
-companies or years apart, add ``source`` or ``order_year`` to ``total_by``.
+They rank by ``total_quantity``: the units sold under a line's product id, over all years and all companies, unless
+:class:`Totals` says otherwise. ``total_winst`` is that total times the line's own price; it is a measure of turnover
+and uses no cost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +15,28 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import total
 from starloom.operators.joins import lookup_join
 from starloom.operators.ranking import ascending, first_per_key, top_per_group
+from starloom.schemas import id_key
 from starloom.sources.scratch import materialize
 
-BY_PRODUCT_ID = ("product_productid",)
-
 # The column that each of the dashboard's sort buttons orders by, ascending.
 SORT_ORDERS = {"quantity": "total_quantity", "winst": "total_winst", "none": "position"}
 
 
-def _product_totals(rows: DataFrame, total_by: Sequence[str]) -> DataFrame:
-    with_product = rows.where("product_productid IS NOT NULL")
-    return with_product.groupBy(*total_by).agg(total("product_quantity").alias("total_quantity"))
+class Totals(NamedTuple):
+    """Which lines with one product id share a ``total_quantity``: by default those of all companies and years."""
+
+    by_company: bool = False
+    by_year: bool = False
+
+    @property
+    def key(self) -> list[str]:
+        """The columns in which these lines agree."""
+        return id_key("product_productid", self.by_company) + (["order_year"] if self.by_year else [])
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The ``total_quantity`` per key."""
+        with_product = rows.where("product_productid IS NOT NULL")
+        return with_product.groupBy(*self.key).agg(total("product_quantity").alias("total_quantity"))
 
 
 def _with_total_and_name(rows: DataFrame, totals: DataFrame, products: DataFrame) -> DataFrame:
@@ -39,11 +50,11 @@ def _by_total(*tie_breakers: str) -> list[Column]:
     return [F.desc_nulls_last("total_quantity"), *ascending(*tie_breakers)]
 
 
-def sales_lines(facts: DataFrame, products: DataFrame, total_by: Sequence[str] = BY_PRODUCT_ID) -> DataFrame:
+def sales_lines(facts: DataFrame, products: DataFrame, totals: Totals = Totals()) -> DataFrame:
     """Every order line with its product's name and category, ``total_quantity`` and ``total_winst``."""
-    totals = materialize(_product_totals(facts, total_by), "product-totals")
-    columns = ["order_details_sk", "order_id", "order_year", "product_sk", "product_listprice", *total_by]
-    return _with_total_and_name(facts.select(*dict.fromkeys(columns)), totals, products).selectExpr(
+    columns = ["order_details_sk", "order_id", "order_year", "product_sk", "product_listprice", *totals.key]
+    lines = facts.select(*dict.fromkeys(columns))
+    return _with_total_and_name(lines, materialize(totals.of(facts), "product-totals"), products).selectExpr(
         "order_details_sk",
         "order_id",
         "product_name",
@@ -56,7 +67,7 @@ def sales_lines(facts: DataFrame, products: DataFrame, total_by: Sequence[str] =
 
 def best_selling_names(quantities: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """The all-time ranking of names alone, from the summed ``product_quantity`` of each product id and key."""
-    described = _with_total_and_name(quantities, _product_totals(quantities, BY_PRODUCT_ID), products)
+    described = _with_total_and_name(quantities, Totals().of(quantities), products)
     per_name = described.groupBy("product_name").agg(F.max("total_quantity").alias("total_quantity"))
     return top_per_group(per_name, [], _by_total("product_name"), count)
 
@@ -68,18 +79,16 @@ class SalesSnapshot:
     ``total_quantity``, name and category.
     """
 
-    def __init__(
-        self, facts: DataFrame, products: DataFrame, total_by: Sequence[str] = BY_PRODUCT_ID, yearly: bool = True
-    ) -> None:
+    def __init__(self, facts: DataFrame, products: DataFrame, totals: Totals = Totals(), yearly: bool = True) -> None:
         self._facts = facts
-        self._grain = list(dict.fromkeys([*total_by, "product_sk", *(["order_year"] if yearly else [])]))
+        self._grain = list(dict.fromkeys([*totals.key, "product_sk", *(["order_year"] if yearly else [])]))
         sums = facts.groupBy(*self._grain).agg(
             F.count("*").alias("line_count"),
             F.sum("product_quantity").alias("product_quantity"),
             F.min("order_id").alias("order_id"),
         )
         self._sums = materialize(sums, "product-sums")
-        self.summary = _with_total_and_name(self._sums, _product_totals(self._sums, total_by), products)
+        self.summary = _with_total_and_name(self._sums, totals.of(self._sums), products)
 
     def years(self) -> DataFrame:
         """The years that have orders."""
@@ -94,7 +103,7 @@ class SalesSnapshot:
         """
         in_periods = self.summary.withColumn("period", period)
         per_name = first_per_key(
-            in_periods, ["period", "product_name"], _by_total("order_id", "product_sk"), with_ties=True
+            in_periods, ["product_name", "period"], _by_total("order_id", "product_sk"), with_ties=True
         )
         leaders = top_per_group(per_name, ["period"], _by_total("product_name"), count, ranking=F.dense_rank)
         # Two structs are equal even where a value inside is null.

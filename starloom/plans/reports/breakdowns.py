@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import revenue, sales_totals
+from starloom.functions.id_sets import id_block, id_set
+from starloom.functions.measures import sales_totals
 from starloom.functions.periods import order_year
 from starloom.operators.joins import lookup_join
 from starloom.operators.ranking import first_per_key, top_per_group
@@ -22,13 +23,19 @@ def _sums(*columns: str) -> list[Column]:
 
 def control_totals(facts: DataFrame) -> DataFrame:
     """Per year, the figures by which a copy of the facts can be verified."""
-    return facts.groupBy("order_year").agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("source", "order_id").alias("order_count"),
-        revenue().alias("revenue"),
+    per_block = facts.groupBy(id_block("order_id"), "source", "order_year").agg(
+        *sales_totals(),
+        id_set("order_id"),
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
     )
+    return per_block.groupBy("order_year").agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum(F.bit_count("id_set")).alias("order_count"),
+        F.sum("revenue").alias("revenue"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
 
 
 def cube(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,39 +43,32 @@ def cube(facts: DataFrame, products: DataFrame) -> DataFrame:
 
     ``total_level`` adds 4 where the company is left out, 2 for the year and 1 for the category.
 
-    The additive measures are summed per product first, so the cube multiplies that small table only. Orders
-    must be counted anew for each level, but they belong to one company, so half of the levels are plain sums.
+    The lines are first summed per block of order ids, so the levels multiply that smaller table only. An order
+    belongs to one company, so the levels without a company are plain sums of the others.
     """
     year, category = "order_year", "product_category"
-    cell = ["total_level", "source", year, category]
-    measures = ["line_count", "quantity", "revenue"]
-
-    per_product = facts.groupBy("source", year, "product_sk").agg(*sales_totals())
-    additive = (
-        per_product.join(products.select("product_sk", category), "product_sk", "left")
-        .cube("source", year, category)
-        .agg(F.grouping_id().cast("int").alias("total_level"), *_sums(*measures))
+    lines = facts.select("source", "order_id", year, "product_sk", "product_quantity", "product_listprice")
+    per_block = (
+        with_category(lines, products)
+        .groupBy(id_block("order_id"), "source", year, category)
+        .agg(*sales_totals(), id_set("order_id"))
     )
-
-    order = ["source", "order_id"]
-    levels = [[*order, year, category], [*order, year], [*order, category], order]
-    per_company = (
-        with_category(facts.select(*order, year, "product_sk"), products)
-        .groupingSets(levels, *order, year, category)
-        .agg(F.grouping_id().cast("int").alias("total_level"))
-        .groupBy(*cell)
-        .agg(F.count("*").alias("order_count"))
+    block = ["id_block", "source"]
+    levels = [[*block, year, category], [*block, year], [*block, category], block]
+    per_level = per_block.groupingSets(levels, *block, year, category).agg(
+        F.grouping_id().cast("int").alias("total_level"),
+        F.bit_count(F.bit_or("id_set")).alias("order_count"),
+        *_sums("line_count", "quantity", "revenue"),
     )
+    cell, measures = ["total_level", "source", year, category], ["line_count", "order_count", "quantity", "revenue"]
+    per_company = per_level.groupBy(*cell).agg(*_sums(*measures))
     own_and_overall = "inline(array((total_level, source), (total_level + 4 AS total_level, NULL AS source)))"
-    orders = per_company.selectExpr(own_and_overall, year, category, "order_count")
-
-    both = additive.unionByName(orders, allowMissingColumns=True)
-    return both.groupBy(*cell).agg(*_sums("line_count", "order_count", "quantity", "revenue"))
+    return per_company.selectExpr(own_and_overall, year, category, *measures).groupBy(*cell).agg(*_sums(*measures))
 
 
 def best_sellers_per_company_and_year(facts: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """Each company's ``count`` products with the most units in each year, named as they were first stored."""
-    product = ["source", "product_productid"]
+    product = ["product_productid", "source"]
     sold = facts.where("product_productid IS NOT NULL").groupBy(*product, "order_year").agg(*sales_totals())
     best = top_per_group(sold, ["source", "order_year"], [F.desc("quantity"), F.asc("product_productid")], count)
     names = products.selectExpr("product_source AS source", "product_productid", "product_sk", "product_name")
@@ -108,10 +108,10 @@ def sales_by_country(lines: DataFrame, products: DataFrame, customers: DataFrame
     categories = products.selectExpr("product_source AS source", "product_productid", "product_category")
     countries = employees.selectExpr("employee_source AS source", "employee_employeeid", "employee_country")
     cities = customers.selectExpr("customer_source AS source", "customer_id", "customer_city", "true AS is_known")
-    described = lookup_join(lines.select("*", order_year()), categories, ["source", "product_productid"])
-    described = lookup_join(described, countries, ["source", "employee_employeeid"], probe=lines)
+    described = lookup_join(lines.select("*", order_year()), categories, ["product_productid", "source"])
+    described = lookup_join(described, countries, ["employee_employeeid", "source"], probe=lines)
 
-    group, customer = ["order_year", "employee_country", "product_category"], ["source", "customer_id"]
+    group, customer = ["order_year", "employee_country", "product_category"], ["customer_id", "source"]
     sums = _sums("line_count", "revenue")
     per_customer = described.groupBy(*group, *customer).agg(*sales_totals()).join(cities, customer, "left")
     per_city = per_customer.groupBy(*group, "customer_city").agg(*sums, F.count("is_known").alias("customer_count"))

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import LINE_AMOUNT, total
 from starloom.operators.numbering import number_rows
+from starloom.schemas import id_key
 
 FEATURES = ("amountoforders", "totalpurchaseamount")
-BY_CUSTOMER_ID = ("customer_id",)
 
 
-def customer_features(lines: DataFrame, key: Sequence[str] = BY_CUSTOMER_ID, amount: str = LINE_AMOUNT) -> DataFrame:
+def customer_features(lines: DataFrame, by_company: bool = False, amount: str = LINE_AMOUNT) -> DataFrame:
     """Per customer, ``amountoforders``, its days with an order, and ``totalpurchaseamount``, its summed ``amount``.
 
-    Equal ids of different companies are one customer unless ``key`` includes ``source``. The first shuffle is by
-    customer and day, which spreads the lines of even the largest customer.
+    Equal ids of different companies are one customer unless ``by_company``. The first shuffle is by customer and
+    day, which spreads the lines of even the largest customer.
     """
+    key = id_key("customer_id", by_company)
     days = lines.where("customer_id IS NOT NULL").groupBy(*key, "order_date").agg(total(F.expr(amount)).alias("spent"))
     return days.groupBy(*key).agg(F.count("*").alias("amountoforders"), F.sum("spent").alias("totalpurchaseamount"))
 
 
-def ranked_by_spending(customers: DataFrame, key: Sequence[str] = BY_CUSTOMER_ID) -> DataFrame:
-    """Add each customer's ``position``, from 1 for the one who spent most."""
-    return number_rows(customers, [F.desc("totalpurchaseamount"), *key], "position")
+def ranked_by_spending(customers: DataFrame) -> DataFrame:
+    """Add each customer's ``position``, from 1 for the one who spent most. Ties go to the lowest id."""
+    return number_rows(customers, [F.desc("totalpurchaseamount"), *customers.drop(*FEATURES).columns], "position")

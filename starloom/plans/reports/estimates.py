@@ -76,7 +76,8 @@ def dominant_products(facts: DataFrame, share: float = 0.01) -> DataFrame:
 def quantiles(customers: DataFrame, features: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
     """For each feature and percentile, a value near that percentile which some customer really has."""
     shares = [percentile / 100 for percentile in percentiles]
-    sketched = customers.agg(
+    # These sketches can only be merged in one step, so their number is limited instead.
+    sketched = customers.coalesce(_SKETCHES_PER_MERGE).agg(
         F.count("*").alias("customer_count"),
         *(F.percentile_approx(F.col(name).cast("double"), shares, _QUANTILE_ACCURACY).alias(name) for name in features),
     )

@@ -1,4 +1,7 @@
-"""Entry points of the reports. ``data_dir`` is a warehouse folder or holds a warehouse export."""
+"""Entry points of the reports. ``data_dir`` is a warehouse folder or holds a warehouse export.
+
+``by_company`` keeps equal product or customer ids of different companies apart.
+"""
 
 from __future__ import annotations
 
@@ -12,9 +15,9 @@ from starloom.plans.load.dimensions import DIMENSIONS
 from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED, PRODUCT_FEED, Feed
 from starloom.plans.load.stages import load_stages
 from starloom.plans.reports import breakdowns, estimates
-from starloom.plans.reports.best_sellers import BY_PRODUCT_ID, SalesSnapshot, in_every_sort_order, sales_lines
+from starloom.plans.reports.best_sellers import SalesSnapshot, Totals, in_every_sort_order, sales_lines
 from starloom.plans.reports.categories import category_lines, largest_categories
-from starloom.plans.reports.customers import BY_CUSTOMER_ID, FEATURES, customer_features, ranked_by_spending
+from starloom.plans.reports.customers import FEATURES, customer_features, ranked_by_spending
 from starloom.plans.reports.dashboard import dashboard_views
 from starloom.sources.scratch import materialize, output_folder, scratch_scope
 from starloom.sources.stored_table import publish
@@ -28,14 +31,16 @@ def _in_year(rows: DataFrame, year: int | None) -> DataFrame:
     return rows if year is None else rows.where(rows.order_year == year)
 
 
-def sales_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 10) -> DataFrame:
+def sales_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 10, by_company: bool = False
+) -> DataFrame:
     """Publish the top products and top categories, for all time and each year, from one snapshot.
 
     Writes ``dashboard_views``, one folder per period, and ``dashboard_years``, the years that can be selected.
     """
     folder = output_folder(spark, output_dir)
     with scratch_scope(spark):
-        snapshot = SalesSnapshot(*read_star(spark, data_dir))
+        snapshot = SalesSnapshot(*read_star(spark, data_dir), Totals(by_company))
         views, _ = run_together(
             spark,
             lambda: publish(dashboard_views(snapshot, count), folder, "dashboard_views", partition_by="period"),
@@ -44,22 +49,20 @@ def sales_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
     return views
 
 
-def report_sales_lines(spark: SparkSession, data_dir: str, total_by: Sequence[str] = BY_PRODUCT_ID) -> DataFrame:
+def report_sales_lines(spark: SparkSession, data_dir: str, by_company: bool = False) -> DataFrame:
     """List every order line with its product, its year and the product's all-time quantity."""
-    return sales_lines(*read_star(spark, data_dir), total_by)
+    return sales_lines(*read_star(spark, data_dir), Totals(by_company))
 
 
-def top_products(
-    spark: SparkSession, data_dir: str, count: int = 10, total_by: Sequence[str] = BY_PRODUCT_ID
-) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, count: int = 10, by_company: bool = False) -> DataFrame:
     """Rank the best-selling product names of all time."""
-    snapshot = SalesSnapshot(*read_star(spark, data_dir), total_by, yearly=False)
+    snapshot = SalesSnapshot(*read_star(spark, data_dir), Totals(by_company), yearly=False)
     return snapshot.best_sellers(report_period(yearly=False), count).select("position", *_LINE, "order_year")
 
 
-def top_products_sorted(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_products_sorted(spark: SparkSession, data_dir: str, count: int = 10, by_company: bool = False) -> DataFrame:
     """Give the same best sellers in each of the dashboard's three sort orders."""
-    resorted = in_every_sort_order(top_products(spark, data_dir, count))
+    resorted = in_every_sort_order(top_products(spark, data_dir, count, by_company))
     return resorted.select("sort_by", "position", "product_name", "total_quantity", "total_winst")
 
 
@@ -68,13 +71,15 @@ def top_products_by_year(
     data_dir: str,
     count: int = 10,
     year: int | None = None,
-    total_by: Sequence[str] = BY_PRODUCT_ID,
+    by_company: bool = False,
+    yearly_totals: bool = False,
 ) -> DataFrame:
     """Rank the best sellers among the lines of each year, or of one ``year``.
 
-    They are still ranked by their all-time quantity, unless ``total_by`` includes ``order_year``.
+    They are still ranked by their all-time quantity, unless ``yearly_totals``.
     """
-    best = SalesSnapshot(*read_star(spark, data_dir), total_by).best_sellers(report_period(all_time=False), count)
+    snapshot = SalesSnapshot(*read_star(spark, data_dir), Totals(by_company, by_year=yearly_totals))
+    best = snapshot.best_sellers(report_period(all_time=False), count)
     return _in_year(best, year).select("order_year", "position", *_LINE)
 
 
@@ -92,9 +97,9 @@ def top_categories_by_year(spark: SparkSession, data_dir: str, count: int = 10,
     return largest.selectExpr("int(period) AS order_year", *_SLICE)
 
 
-def product_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_year_series(spark: SparkSession, data_dir: str, by_company: bool = False) -> DataFrame:
     """Give the stacked chart of products by year, beside the quantity really sold in each year."""
-    return SalesSnapshot(*read_star(spark, data_dir)).year_series()
+    return SalesSnapshot(*read_star(spark, data_dir), Totals(by_company)).year_series()
 
 
 def order_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +128,9 @@ def product_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.profit_per_product(*read_star(spark, data_dir))
 
 
-def customer_ranking(spark: SparkSession, data_dir: str, key: Sequence[str] = BY_CUSTOMER_ID) -> DataFrame:
+def customer_ranking(spark: SparkSession, data_dir: str, by_company: bool = False) -> DataFrame:
     """Rank all customers by their total spending, beside the number of days on which they ordered."""
-    return ranked_by_spending(customer_features(read_facts(spark, data_dir), key), key)
+    return ranked_by_spending(customer_features(read_facts(spark, data_dir), by_company))
 
 
 def load_and_rank_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -159,7 +164,7 @@ def approx_hot_products(spark: SparkSession, data_dir: str, share: float = 0.01)
 
 
 def approx_customer_quantiles(
-    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
+    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99), by_company: bool = False
 ) -> DataFrame:
     """Estimate how purchase frequency and spending are distributed, to see outliers before clustering."""
-    return estimates.quantiles(customer_features(read_facts(spark, data_dir)), FEATURES, percentiles)
+    return estimates.quantiles(customer_features(read_facts(spark, data_dir), by_company), FEATURES, percentiles)

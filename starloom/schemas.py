@@ -39,6 +39,11 @@ def extend(schema: StructType, **columns: DataType) -> StructType:
     return StructType(schema.fields + declare(**columns).fields)
 
 
+def id_key(column: str, by_company: bool) -> list[str]:
+    """The columns by which a report tells things apart: their local id, and if ``by_company`` also their company."""
+    return [column, "source"] if by_company else [column]
+
+
 PRODUCT = declare(
     product_sk=LONG,
     product_source=TEXT,

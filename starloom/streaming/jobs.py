@@ -8,7 +8,6 @@ from pyspark.sql.types import ArrayType
 
 from starloom.functions.measures import revenue
 from starloom.functions.periods import order_year, season
-from starloom.operators.decision_tree import DecisionTree
 from starloom.operators.joins import absent_from, within_range_of
 from starloom.operators.numbering import number_rows
 from starloom.operators.validation import accepted
@@ -17,7 +16,7 @@ from starloom.plans.load.facts import as_facts
 from starloom.plans.load.feeds import ORDER_FEED
 from starloom.plans.load.orders import file_order_candidates
 from starloom.plans.models.jobs import category_tree_nodes
-from starloom.plans.models.seasons import saved_tree
+from starloom.plans.models.seasons import SavedSeasonTree
 from starloom.plans.reports.best_sellers import best_selling_names
 from starloom.plans.reports.categories import category_lines
 from starloom.schemas import DATE, INT, LONG, MONEY_SUM, ORDER_LINE, TEXT, declare
@@ -29,7 +28,7 @@ from starloom.sources.warehouse import Warehouse, read_products
 from starloom.streaming.order_matching import OrderMatcher, as_one_stream
 from starloom.streaming.runner import Pace, StreamJob
 
-_CUSTOMER = ["source", "customer_id"]
+_CUSTOMER = ["customer_id", "source"]
 _PRODUCT = ["product_productid", "product_sk"]
 _YEAR_AND_CATEGORY = ["order_year", "product_category"]
 
@@ -164,7 +163,9 @@ def stream_customer_features(
 
     purchases = job.read("dw_order_details").where("customer_id IS NOT NULL")
     job.for_each_batch(purchases.select(*_CUSTOMER, "order_date", "product_quantity", "product_listprice"), update)
-    return features.read().selectExpr(*_CUSTOMER, "bigint(size(order_days)) AS amountoforders", "totalpurchaseamount")
+    return features.read().selectExpr(
+        "source", "customer_id", "bigint(size(order_days)) AS amountoforders", "totalpurchaseamount"
+    )
 
 
 def stream_predict_categories(
@@ -172,9 +173,9 @@ def stream_predict_categories(
 ) -> DataFrame:
     """Score arriving orders into ``order_predictions`` with the saved season tree, fitting one if none is saved."""
     job = StreamJob(spark, "order_predictions", data_dir, output_dir, pace)
-    saved = saved_tree(spark, job.folder)
-    if not saved.exists():
+    saved = SavedSeasonTree(spark, job.folder)
+    if not saved.table.exists():
         category_tree_nodes(spark, data_dir, job.folder)
-    tree = DecisionTree.from_table(saved.read())
+    tree = saved.load()
     orders = job.read("src_order").select("source", "order_id", season("order_date").alias("season"))
     return job.append_to(orders.withColumn("predicted_code", tree.predict(orders.season)), "order_predictions")

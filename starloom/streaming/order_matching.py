@@ -14,6 +14,7 @@ from starloom.schemas import DATE, INT, LONG, MONEY, TEXT, declare
 from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import StoredTable
 
+_ORDER_KEY = ("order_id", "source")
 _ORDER = {"source": TEXT, "order_id": LONG}
 _LINE = {"product_id": LONG, "quantity": INT, "unit_price": MONEY}
 _HEADER = {"customer_id": TEXT, "employee_id": LONG, "order_date": DATE, "ship_date": DATE}
@@ -53,7 +54,7 @@ class OrderMatcher:
             lines = lines.union(self.waiting.read())
 
         if not self.matched.has_batch(batch):
-            self.matched.append(lookup_join(lines, headers, list(_ORDER), "inner"), batch)
+            self.matched.append(lookup_join(lines, headers, _ORDER_KEY, "inner"), batch)
         if not self.waiting.has_batch(batch):
-            self.waiting.replace(absent_from(lines, headers, list(_ORDER)), batch)
+            self.waiting.replace(absent_from(lines, headers, _ORDER_KEY), batch)
         self.headers.append(new_headers, batch)

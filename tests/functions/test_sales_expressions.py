@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.categories import category_code
-from starloom.functions.measures import sales_totals
+from starloom.functions.id_sets import id_block, id_set
+from starloom.functions.measures import sales_totals, wide_sum
 from starloom.functions.periods import season
 from starloom.functions.sampling import RandomShare
 from tests.support import rows_of
@@ -26,6 +27,19 @@ def test_sums_of_nothing_but_nulls_are_zero(spark):
     assert rows_of(lines.agg(*sales_totals())) == [(1, 0, 0)]
 
 
+def test_a_wide_sum_is_exact_beyond_the_range_of_a_bigint(spark):
+    groups = {1: [2**63 - 1] * 3, 2: [-(2**63), -(2**63), 2**42 + 2**21 + 1], 3: [-1, None], 4: [None]}
+    rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key int, value long")
+    sums = dict(rows.groupBy("key").agg(wide_sum("value")).collect())
+    assert sums == {1: sum(groups[1]), 2: sum(groups[2]), 3: -1, 4: None}
+
+
+def test_id_sets_count_distinct_ids(spark):
+    ids = [*range(-70, 200), *range(100), 2**63 - 1, -(2**63), 10**12]
+    blocks = spark.createDataFrame([(value,) for value in ids], "id long").groupBy(id_block("id")).agg(id_set("id"))
+    assert rows_of(blocks.agg(F.sum(F.bit_count("id_set")), F.count("*"))) == [(len(set(ids)), 9)]
+
+
 def test_random_shares_have_their_size_and_are_independent(spark):
     first, second = RandomShare(0.15, seed=404).holds("id"), RandomShare(0.20, seed=42).holds("id")
     shares = spark.range(200_000).agg(*(F.avg(flag.cast("int")) for flag in (first, second, first & second))).first()

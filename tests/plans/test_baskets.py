@@ -1,7 +1,7 @@
 import pytest
 
 from starloom.plans.baskets import jobs, sql
-from starloom.plans.baskets.orders import BY_COMPANY_AND_ORDER, Baskets
+from starloom.plans.baskets.orders import Baskets
 from tests.support import assert_same_rows, order_lines, rows_of, run_sql, stored_products
 
 
@@ -19,8 +19,8 @@ def test_equal_order_ids_of_two_companies_are_one_basket_unless_asked(spark, mak
         dw_product=stored_products({"product_name": "Bell"}, {"product_name": "Axe"}),
     )
     assert rows_of(jobs.order_baskets(spark, data_dir)) == [(7, 2, "Axe|Bell")]
-    apart = jobs.order_baskets(spark, data_dir, key=BY_COMPANY_AND_ORDER)
-    assert rows_of(apart) == [("AW", 7, 1, "Bell"), ("NW", 7, 1, "Axe")]
+    apart = jobs.order_baskets(spark, data_dir, by_company=True)
+    assert rows_of(apart) == [(7, "AW", 1, "Bell"), (7, "NW", 1, "Axe")]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])

@@ -23,15 +23,23 @@ def two_years(make_data):
 def test_a_year_selects_lines_but_keeps_the_all_time_total_unless_asked(spark, two_years):
     columns = ("order_year", "total_quantity", "total_winst")
     assert rows_of(jobs.top_products_by_year(spark, two_years, year=2021).select(*columns)) == [(2021, 5, 60)]
-    per_year = jobs.top_products_by_year(spark, two_years, total_by=["product_productid", "order_year"])
+    per_year = jobs.top_products_by_year(spark, two_years, yearly_totals=True)
     assert rows_of(per_year.select(*columns)) == [(2020, 2, 20), (2021, 3, 36)]
 
 
 def test_equal_ids_of_two_companies_share_a_total_unless_asked(spark, make_data):
     data_dir = make_data(dw_order_details=order_lines({"product_quantity": 2, "source": "NW"}, {"product_quantity": 3}))
     assert rows_of(jobs.report_sales_lines(spark, data_dir).select("total_quantity")) == [(5,), (5,)]
-    apart = jobs.report_sales_lines(spark, data_dir, total_by=["source", "product_productid"])
+    apart = jobs.report_sales_lines(spark, data_dir, by_company=True)
     assert rows_of(apart.select("total_quantity")) == [(2,), (3,)]
+    assert rows_of(jobs.top_products(spark, data_dir, by_company=True).select("order_id", "total_quantity")) == [(2, 3)]
+
+
+def test_two_orders_on_one_day_count_once_and_companies_can_be_kept_apart(spark, make_data):
+    data_dir = make_data(dw_order_details=order_lines({"product_quantity": 2, "source": "NW"}, {"product_quantity": 3}))
+    assert rows_of(jobs.customer_ranking(spark, data_dir)) == [("1", 1, 50, 1)]
+    apart = jobs.customer_ranking(spark, data_dir, by_company=True)
+    assert rows_of(apart) == [("1", "AW", 1, 30, 1), ("1", "NW", 1, 20, 2)]
 
 
 def test_the_price_decides_between_tied_products_of_one_name_and_order(spark, make_data):

@@ -17,7 +17,7 @@ def test_every_job_has_help(capsys, name):
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, awkward_dir, output_dir):
-    options = ["--count", "2", "--year", "2011", "--total-by", "source", "product_productid", "--save", output_dir]
+    options = ["--count", "2", "--year", "2011", "--by-company", "--save", output_dir]
     cli.main(["top_products_by_year", awkward_dir, *options], spark)
     assert sorted(spark.read.parquet(output_dir).select("order_year", "position").collect()) == [(2011, 1), (2011, 2)]
 
