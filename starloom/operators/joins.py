@@ -14,20 +14,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.scratch import materialize
 
+NULL_SAFE_KEY = "_null_safe_key"
+
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS_PER_SLICE = 10
 _SLICES_PER_PARTITION = 4
 
 
-def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
-    """Whether the planner's size estimate, taken ``times`` over, is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) * times <= threshold
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within the session's broadcast threshold."""
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
 def materialize_if_large(lookup: DataFrame, purpose: str) -> DataFrame:
@@ -52,11 +53,11 @@ def lookup_join(
     ``rows`` is costly to compute twice. Select only the needed columns of ``rows`` first: dealing reads them all.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if _worth_broadcasting(lookup, to=rows):
         return rows.join(F.broadcast(lookup), keys, how)
     hot = hot_keys(rows if probe is None else probe, keys)
     if hot is None:
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup.hint("shuffle_hash") if fits_broadcast(lookup) else lookup, keys, how)
     dealt, copied = _dealt(rows, keys, hot, "_slice"), _copied(lookup, keys, hot, "_slice")
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
@@ -66,7 +67,7 @@ def fan_out_join(
 ) -> DataFrame:
     """Like :func:`lookup_join`, where a key may be hot on either side; ``how`` is inner or left."""
     keys = list(keys)
-    if fits_broadcast(children):
+    if _worth_broadcasting(children, to=parents):
         return parents.join(F.broadcast(children), keys, how)
     children = children.dropna(subset=keys)
     hot = hot_keys(children, keys)
@@ -81,13 +82,27 @@ def fan_out_join(
 
 
 def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``history``. For a small batch a long history is not shuffled."""
-    known, wanted = history.select(*keys), batch.select(*keys)
-    if fits_broadcast(known):
-        return batch.join(F.broadcast(known), list(keys), "left_anti")
-    if fits_broadcast(wanted):
-        known = known.join(F.broadcast(wanted), list(keys), "left_semi")
-    return lookup_join(batch, known.distinct(), keys, "left_anti")
+    """The rows of ``batch`` whose key is not in ``history``, which may hold a key any number of times."""
+    known = history.select(*keys)
+    if not _worth_broadcasting(known, to=batch):
+        known = narrowed_to(known, batch, keys).distinct()
+    return lookup_join(batch, known, keys, "left_anti")
+
+
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of ``table`` that match ``batch``; just those if the batch is small and the table is not.
+
+    A join of the two then scans the large table but does not shuffle it.
+    """
+    wanted = batch.select(*keys)
+    if fits_broadcast(table) or not fits_broadcast(wanted) or _estimated_bytes(table) < 10 * _estimated_bytes(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
+def null_safe_key(*columns: str) -> Column:
+    """The columns as one join key, named :data:`NULL_SAFE_KEY`, in which a null equals a null."""
+    return F.struct(*columns).alias(NULL_SAFE_KEY)
 
 
 def within_range_of(history: DataFrame, batch: DataFrame, column: str, per: Sequence[str] = ()) -> DataFrame:
@@ -110,8 +125,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     A slice is a fixed share of a shuffle partition, so the number of partitions bounds the number of such keys.
     """
-    if fits_broadcast(rows, times=10):
-        # Too little to be worth a sample: adaptive execution would put all slices in one task anyway.
+    if _is_tiny(rows):
         return None
     spark = rows.sparkSession
     counts = rows.select(F.struct(*keys).alias("_key")).sample(_SAMPLE_FRACTION, seed=0).groupBy("_key").count()
@@ -122,6 +136,24 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _is_tiny(rows: DataFrame) -> bool:
+    """Whether the rows are so far below the threshold that sampling or shuffling them cannot pay off."""
+    return 4 * _estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def _worth_broadcasting(side: DataFrame, to: DataFrame) -> bool:
+    """Broadcasting the larger side would leave all the work to the few tasks that read the smaller one."""
+    return _is_tiny(side) or fits_broadcast(side) and _estimated_bytes(side) <= _estimated_bytes(to)
+
+
 def _slice_count(spark: SparkSession) -> int:
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return _SLICES_PER_PARTITION * partitions

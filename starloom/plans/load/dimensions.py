@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom import schemas
-from starloom.operators.joins import lookup_join
+from starloom.operators.joins import lookup_join, narrowed_to
 from starloom.operators.numbering import number_rows, place_in
 from starloom.operators.ranking import ascending, first_per_key
 from starloom.sources.stored_table import StoredTable
@@ -75,8 +75,9 @@ def with_dimension_keys(lines: DataFrame, tables: dict[str, DataFrame], probe: D
     keyed = lines
     for name, dimension in DIMENSIONS.items():
         if name in tables:
-            lookup = dimension.key_lookup(tables[name])
-            keyed = lookup_join(keyed, lookup, [dimension.id, "source"], probe=lines if probe is None else probe)
+            key = [dimension.id, "source"]
+            lookup = narrowed_to(dimension.key_lookup(tables[name]), lines, key)
+            keyed = lookup_join(keyed, lookup, key, probe=lines if probe is None else probe)
         else:
             keyed = keyed.withColumn(dimension.surrogate_key, F.lit(None).cast("bigint"))
     return keyed

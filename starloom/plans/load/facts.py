@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.periods import order_year
-from starloom.operators.joins import absent_from, within_range_of
+from starloom.operators.joins import NULL_SAFE_KEY, absent_from, null_safe_key, within_range_of
 from starloom.plans.load.dimensions import DIMENSIONS, with_dimension_keys
 from starloom.sources.warehouse import Warehouse
 
@@ -17,10 +17,9 @@ def unseen_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     Lines have no number of their own, so equal incoming lines all count. Dates do not decide, so late orders
     are found too.
     """
-    # Two structs are equal even where the value inside is null.
-    product = F.struct("product_productid").alias("_product")
-    nearby = within_range_of(stored, incoming, "order_id", per=["source"])
-    unseen = absent_from(incoming.select("*", product), nearby.select("*", product), ["order_id", "source", "_product"])
+    product = null_safe_key("product_productid")
+    nearby = within_range_of(stored, incoming, "order_id", per=["source"]).select("*", product)
+    unseen = absent_from(incoming.select("*", product), nearby, ["order_id", "source", NULL_SAFE_KEY])
     return unseen.select(*incoming.columns)
 
 

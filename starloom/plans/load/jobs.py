@@ -17,7 +17,7 @@ from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, FEEDS, ORDER
 from starloom.plans.load.stages import STAGES, account, load_stages
 from starloom.schemas import INT, LONG, ORDER_LINE, TEXT, declare
 from starloom.sources.inputs import literal_table, read_inputs
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, output_folder
 from starloom.sources.stored_table import publish
 from starloom.sources.warehouse import Warehouse
 
@@ -40,12 +40,12 @@ def load_warehouse_restart(
 
     Run 1 stops after ``stop_after`` commits. Each run opens the warehouse afresh and knows only what is stored.
     """
-    warehouse = Warehouse(spark, output_dir)
+    folder = output_folder(spark, output_dir)
     counts = []
-    before = warehouse.row_counts()
+    before = Warehouse(spark, folder).row_counts()
     for run_no, stages in enumerate([list(STAGES)[:stop_after], STAGES, STAGES], start=1):
-        load_stages(Warehouse(spark, warehouse.folder), data_dir, *stages)
-        after = warehouse.row_counts()
+        load_stages(Warehouse(spark, folder), data_dir, *stages)
+        after = Warehouse(spark, folder).row_counts()
         counts += [(run_no, name, rows - before[name], rows) for name, rows in after.items()]
         before = after
     return literal_table(spark, counts, declare(run_no=INT, table_name=TEXT, inserted=LONG, total_rows=LONG))

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.text import parse_date
-from starloom.operators.joins import lookup_join, within_range_of
+from starloom.operators.joins import (
+    NULL_SAFE_KEY,
+    fits_broadcast,
+    lookup_join,
+    materialize_if_large,
+    null_safe_key,
+    within_range_of,
+)
 from starloom.plans.load.dimensions import DIMENSIONS, PRODUCTS
 from starloom.sources.stored_table import StoredTable
 
@@ -42,30 +49,40 @@ def shipping_date_changes(facts: DataFrame, headers: DataFrame, ac_items: DataFr
 def product_key_repairs(facts: DataFrame, products: DataFrame) -> DataFrame:
     """The facts that name a product but have no valid key for it, with their ``old_product_sk`` and the right one.
 
-    The right ``product_sk`` is null if the product is still unknown.
+    The right ``product_sk`` is null if the product is still unknown. The few invalid keys are found first, so that
+    only their facts are shuffled.
     """
-    named = facts.where("product_productid IS NOT NULL").select(
-        "order_details_sk", "order_year", "source", "product_productid", "product_sk"
+    named = facts.where("product_productid IS NOT NULL")
+    key = null_safe_key("product_sk")
+    invalid = named.select("product_sk").distinct().join(products, "product_sk", "left_anti").select(key)
+    lines = named.select(
+        key, "order_details_sk", "order_year", "source", "product_productid", named.product_sk.alias("old_product_sk")
     )
-    keyless = named.where("product_sk IS NULL")
-    keyed = named.where("product_sk IS NOT NULL")
-    dangling = lookup_join(keyed, products.select("product_sk"), ["product_sk"], "left_anti")
-    broken = keyless.unionByName(dangling).withColumnRenamed("product_sk", "old_product_sk")
-    return lookup_join(broken, PRODUCTS.key_lookup(products), ["product_productid", "source"], probe=named)
+    broken = lookup_join(lines, materialize_if_large(invalid, "invalid-keys"), [NULL_SAFE_KEY], "left_semi")
+    return lookup_join(broken.drop(NULL_SAFE_KEY), PRODUCTS.key_lookup(products), ["product_productid", "source"])
 
 
 def update_column(facts: StoredTable, changes: DataFrame, column: str) -> None:
-    """Give the facts listed in ``changes`` its value of ``column``, in one commit.
+    """Give the facts listed in ``changes`` its value of ``column`` for their ``old_<column>``, in one commit.
 
-    Only the years that hold a changed row are rewritten.
+    Only the years that hold a changed row are rewritten. If there are too many changes to broadcast, only the rows
+    whose key and value lie within the ranges of the changed ones are shuffled; all others keep their order.
     """
-    years = [year for (year,) in changes.select("order_year").distinct().collect()]
+    years, first_key, last_key, lowest, highest = changes.agg(
+        F.collect_set("order_year"),
+        *(extreme(name) for name in ("order_details_sk", f"old_{column}") for extreme in (F.min, F.max)),
+    ).first()
     if not years:
         return
     # Inside a struct, a change to null can be told from no change.
     new_values = changes.select("order_details_sk", F.struct(column).alias("change"))
-    touched = facts.read().where(F.col("order_year").isin(years)).join(new_values, "order_details_sk", "left")
-    facts.replace_partitions(touched.withColumn(column, F.expr(f"if(change IS NULL, {column}, change.{column})")))
+    in_range = F.isnull(column) | F.col(column).between(lowest, highest).eqNullSafe(True)
+    suspect = F.lit(fits_broadcast(new_values)) | in_range & F.col("order_details_sk").between(first_key, last_key)
+
+    touched = facts.read().where(F.col("order_year").isin(years))
+    matched = touched.where(suspect).join(new_values, "order_details_sk", "left")
+    updated = matched.withColumn(column, F.expr(f"if(change IS NULL, {column}, change.{column})")).drop("change")
+    facts.replace_partitions(updated.unionByName(touched.where(~suspect)))
 
 
 def without_copies(facts: DataFrame) -> DataFrame:

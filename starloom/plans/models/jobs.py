@@ -30,7 +30,7 @@ def customer_clusters(
 ) -> DataFrame:
     """Segment the customers on unscaled features, where spending outweighs frequency, and save the clusters."""
     customers = _stored_customers(spark, data_dir, by_company)
-    clustering = segments.fit_segments(customers, [k], scaled=False)[k]
+    clustering = segments.fit_segments(customers, k, scaled=False)
     SavedSegments(spark, output_folder(spark, output_dir), scaled=False).save(clustering)
     return segments.in_segments(customers, clustering).drop("scaled_orders", "scaled_amount")
 
@@ -40,7 +40,7 @@ def customer_clusters_scaled(
 ) -> DataFrame:
     """Segment the customers with frequency and spending both scaled to 0-1, and save the clusters."""
     customers = _stored_customers(spark, data_dir, by_company)
-    clustering = segments.fit_segments(customers, [k])[k]
+    clustering = segments.fit_segments(customers, k)
     SavedSegments(spark, output_folder(spark, output_dir)).save(clustering)
     return segments.in_segments(customers, clustering).drop(*FEATURES)
 
@@ -50,7 +50,7 @@ def cluster_centers(spark: SparkSession, data_dir: str, k: int = SEGMENT_COUNT,
     customers = _stored_customers(spark, data_dir, by_company)
 
     def centres(scaled: bool) -> DataFrame:
-        clusters = segments.cluster_table(spark, segments.fit_segments(customers, [k], scaled))
+        clusters = segments.cluster_table(spark, segments.fit_for_each_k(customers, [k], scaled))
         return clusters.select(F.lit(scaled).alias("is_scaled"), "*").drop("k")
 
     unscaled, scaled = map_together(spark, centres, [False, True]).values()
@@ -64,16 +64,15 @@ def customer_cluster_sweep(
 
     A k beyond the number of customers with distinct features is left out.
     """
-    fitted = segments.fit_segments(_stored_customers(spark, data_dir, by_company), range(lowest_k, highest_k + 1))
+    fitted = segments.fit_for_each_k(_stored_customers(spark, data_dir, by_company), range(lowest_k, highest_k + 1))
     return segments.cluster_table(spark, {k: found for k, found in fitted.items() if len(found.clusters) == k})
 
 
 def assign_customers_to_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place the customers of the order extract in the saved segments, which are fitted only if none are saved."""
-    folder = output_folder(spark, output_dir)
-    saved = SavedSegments(spark, folder)
+    saved = SavedSegments(spark, output_folder(spark, output_dir))
     if not saved.table.exists():
-        customer_clusters_scaled(spark, data_dir, folder)
+        saved.save(segments.fit_segments(_stored_customers(spark, data_dir, by_company=False)))
     customers = segments.extract_features(*read_inputs(spark, data_dir, "src_order", "src_order_line"))
     return segments.in_segments(customers, saved.load()).drop(*FEATURES)
 
@@ -82,7 +81,7 @@ def segment_category_mix(spark: SparkSession, data_dir: str, k: int = SEGMENT_CO
     """Show what each customer segment buys: customers, lines and revenue per segment and category."""
     facts, products = read_star(spark, data_dir)
     customers = materialize(customer_features(facts), "customer-features")
-    return segments.category_mix(facts, products, customers, segments.fit_segments(customers, [k])[k])
+    return segments.category_mix(facts, products, customers, segments.fit_segments(customers, k))
 
 
 def category_codes(
@@ -220,12 +219,11 @@ def demand_model_coefficients(
 
 def demand_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every product and month with the saved demand model, which is fitted only if none is saved."""
-    folder = output_folder(spark, output_dir)
-    saved = SavedDemandModel(spark, folder)
+    saved = SavedDemandModel(spark, output_folder(spark, output_dir))
+    observed = _observations(spark, data_dir)
     if not saved.table.exists():
-        demand_model_coefficients(spark, data_dir, folder)
-    predicted = saved.load().predict().alias("predicted_quantity")
-    return _observations(spark, data_dir).select("product_sk", "order_month", "quantity", predicted)
+        saved.save(fit_linear(observed, demand.FEATURES, "quantity"))
+    return observed.select("product_sk", "order_month", "quantity", saved.load().predict().alias("predicted_quantity"))
 
 
 def demand_regression_by_category(

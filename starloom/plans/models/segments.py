@@ -24,8 +24,13 @@ _CLUSTER = declare(cluster_no=INT, center_orders=DOUBLE, center_amount=DOUBLE, m
 _MODEL = extend(_CLUSTER, min_orders=DOUBLE, max_orders=DOUBLE, min_amount=DOUBLE, max_amount=DOUBLE)
 
 
-def fit_segments(customers: DataFrame, ks: Iterable[int], scaled: bool = True) -> dict[int, Clustering]:
-    """A clustering of the customers for each k, on features scaled to 0-1 or as they are."""
+def fit_segments(customers: DataFrame, k: int = SEGMENT_COUNT, scaled: bool = True) -> Clustering:
+    """The customers in ``k`` clusters, on features scaled to 0-1 or as they are."""
+    return fit_for_each_k(customers, [k], scaled)[k]
+
+
+def fit_for_each_k(customers: DataFrame, ks: Iterable[int], scaled: bool = True) -> dict[int, Clustering]:
+    """Like :func:`fit_segments` for several k, which share the passes over the customers."""
     bounds = feature_bounds(customers, FEATURES) if scaled else dict.fromkeys(FEATURES, UNSCALED)
     return fit_kmeans(customers, bounds, ks, SEED)
 

@@ -7,21 +7,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup_join
+from starloom.operators.joins import NULL_SAFE_KEY, lookup_join, null_safe_key, stored_for_join
 from starloom.plans.load.dimensions import PRODUCTS
+from starloom.sources.scratch import materialize
 
-# The condition under which a row fails each check. key_source and key_id are what the row's product_sk stands for.
+# The condition under which a row fails each check. key_fault says what is wrong with the row's product_sk.
 FACT_CHECKS = {
     "missing_product_key": "product_productid IS NOT NULL AND product_sk IS NULL",
     "missing_customer_key": "customer_id IS NOT NULL AND customer_sk IS NULL",
     "missing_employee_key": "employee_employeeid IS NOT NULL AND employee_sk IS NULL",
-    "unknown_product_key": "product_sk IS NOT NULL AND key_source IS NULL",
-    "wrong_product_key": "key_source IS NOT NULL AND NOT (key_source = source AND key_id <=> product_productid)",
+    "unknown_product_key": "key_fault = 'unknown'",
+    "wrong_product_key": "key_fault = 'wrong'",
     "shipped_before_ordered": "shipping_date < order_date",
 }
 PRODUCT_CHECKS = {"repeated_product": "product_sk > lowest_sk"}
 
 ID_COLUMNS = {"order": "order_id", "product": "product_productid", "customer": "customer_id"}
+_KEY_USE = ("product_sk", "source", "product_productid")
 
 
 def _failures(rows: DataFrame, key: str, checks: dict[str, str]) -> DataFrame:
@@ -29,11 +31,23 @@ def _failures(rows: DataFrame, key: str, checks: dict[str, str]) -> DataFrame:
     return rows.select(failed.alias("check_name"), F.col(key).alias("row_key")).where("check_name IS NOT NULL")
 
 
-def constraint_failures(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per failed check and row: ``check_name`` and ``row_key``, the row's own surrogate key."""
-    lines = facts.drop("order_id", "product_quantity", "product_listprice")
+def _key_faults(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Each use of a product key that is ``unknown`` or belongs to another product, and so is ``wrong``."""
+    uses = facts.where("product_sk IS NOT NULL").select(*_KEY_USE).distinct()
     meanings = products.selectExpr("product_sk", "product_source AS key_source", "product_productid AS key_id")
-    of_facts = _failures(lookup_join(lines, meanings, ["product_sk"]), "order_details_sk", FACT_CHECKS)
+    compared = lookup_join(stored_for_join(uses, meanings), meanings, ["product_sk"])
+    faulty = compared.where("NOT (key_source <=> source AND key_id <=> product_productid)")
+    return faulty.select(null_safe_key(*_KEY_USE), F.expr("if(key_source IS NULL, 'unknown', 'wrong') AS key_fault"))
+
+
+def constraint_failures(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per failed check and row: ``check_name`` and ``row_key``, the row's own surrogate key.
+
+    Product keys are checked once per distinct use. While few of those are faulty, the facts need no shuffle.
+    """
+    lines = facts.drop("order_id", "product_quantity", "product_listprice").select("*", null_safe_key(*_KEY_USE))
+    faults = materialize(_key_faults(facts, products), "key-faults")
+    of_facts = _failures(lookup_join(lines, faults, [NULL_SAFE_KEY]), "order_details_sk", FACT_CHECKS)
 
     keys = products.selectExpr("product_sk", "product_source AS source", "product_productid")
     lowest = PRODUCTS.key_lookup(products).withColumnRenamed("product_sk", "lowest_sk")

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
-from starloom.operators.joins import lookup_join
+from starloom.operators.joins import NULL_SAFE_KEY, fits_broadcast, lookup_join, null_safe_key
 from starloom.operators.ranking import ascending, first_per_key, top_per_group
 from starloom.schemas import id_key
 from starloom.sources.scratch import materialize
 
 # The column that each of the dashboard's sort buttons orders by, ascending.
 SORT_ORDERS = {"quantity": "total_quantity", "winst": "total_winst", "none": "position"}
+_LABELS = ("product_name", "product_category")
 
 
 class Totals(NamedTuple):
@@ -42,8 +43,7 @@ class Totals(NamedTuple):
 def _with_total_and_name(rows: DataFrame, totals: DataFrame, products: DataFrame) -> DataFrame:
     """The totals are joined on, because a window over the product id would put a best seller's rows in one task."""
     with_total = lookup_join(rows, totals, totals.drop("total_quantity").columns)
-    labels = products.select("product_sk", "product_name", "product_category")
-    return lookup_join(with_total, labels, ["product_sk"], probe=rows)
+    return lookup_join(with_total, products.select("product_sk", *_LABELS), ["product_sk"], probe=rows)
 
 
 def _by_total(*tie_breakers: str) -> list[Column]:
@@ -54,7 +54,12 @@ def sales_lines(facts: DataFrame, products: DataFrame, totals: Totals = Totals()
     """Every order line with its product's name and category, ``total_quantity`` and ``total_winst``."""
     columns = ["order_details_sk", "order_id", "order_year", "product_sk", "product_listprice", *totals.key]
     lines = facts.select(*dict.fromkeys(columns))
-    return _with_total_and_name(lines, materialize(totals.of(facts), "product-totals"), products).selectExpr(
+    if fits_broadcast(products.select("product_sk", *_LABELS)):
+        described = _with_total_and_name(lines, materialize(totals.of(facts), "product-totals"), products)
+    else:
+        # Each of those two joins would shuffle all lines, so they are made on the summary, which is joined once.
+        described = SalesSnapshot(facts, products, totals, yearly=False).describe(lines)
+    return described.selectExpr(
         "order_details_sk",
         "order_id",
         "product_name",
@@ -94,6 +99,12 @@ class SalesSnapshot:
         """The years that have orders."""
         return self._sums.select("order_year").distinct()
 
+    def describe(self, lines: DataFrame) -> DataFrame:
+        """Add ``total_quantity``, name and category to lines of the facts."""
+        key = null_safe_key(*self._grain)
+        descriptions = materialize(self.summary.select(key, "total_quantity", *_LABELS), "product-descriptions")
+        return lookup_join(lines.select("*", key), descriptions, [NULL_SAFE_KEY], "inner").drop(NULL_SAFE_KEY)
+
     def best_sellers(self, period: Column, count: int = 10) -> DataFrame:
         """The leading line of each period's ``count`` best-selling names, with ``period`` and ``position``.
 
@@ -106,18 +117,15 @@ class SalesSnapshot:
             in_periods, ["product_name", "period"], _by_total("order_id", "product_sk"), with_ties=True
         )
         leaders = top_per_group(per_name, ["period"], _by_total("product_name"), count, ranking=F.dense_rank)
-        # Two structs are equal even where a value inside is null.
-        line = F.struct(*self._grain, "order_id").alias("_line")
-        leaders = materialize(
-            leaders.select(line, "period", "position", "product_name", "product_category", "total_quantity"), "leaders"
-        )
-        orders = leaders.agg(F.collect_set("_line.order_id")).first()[0]
-        lines = self._facts.where(F.col("order_id").isin(orders)).select(
-            line, "order_details_sk", "order_id", "order_year", "product_listprice"
-        )
-        cheapest_first = ascending("product_listprice", "order_details_sk")
-        best = first_per_key(lookup_join(lines, leaders, ["_line"], "inner"), ["period", "position"], cheapest_first)
-        return best.selectExpr("*", "total_quantity * product_listprice AS total_winst").drop("_line")
+        key = null_safe_key(*self._grain, "order_id")
+        leaders = materialize(leaders.select(key, "period", "position", "total_quantity", *_LABELS), "leaders")
+
+        orders = leaders.agg(F.collect_set(leaders[NULL_SAFE_KEY].order_id)).first()[0]
+        lines = self._facts.where(F.col("order_id").isin(orders))
+        lines = lines.select(key, "order_details_sk", "order_id", "order_year", "product_listprice")
+        tied = lookup_join(lines, leaders, [NULL_SAFE_KEY], "inner").drop(NULL_SAFE_KEY)
+        best = first_per_key(tied, ["period", "position"], ascending("product_listprice", "order_details_sk"))
+        return best.selectExpr("*", "total_quantity * product_listprice AS total_winst")
 
     def year_series(self) -> DataFrame:
         """Per product name and year: its lines, their stacked totals, and the units really sold in that year."""

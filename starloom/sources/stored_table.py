@@ -6,8 +6,7 @@ a new folder, and the change takes effect when a small commit file lists that fo
     <table>/write_id=<random>/[<partition>=<value>/]part-*.parquet
     <table>/_commits/<number>.json
 
-Files are never changed or removed, so a DataFrame from :meth:`StoredTable.read` is a lasting snapshot. A table
-has one writer at a time.
+Files are never changed or removed, so a DataFrame from :meth:`StoredTable.read` is a lasting snapshot.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ import uuid
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +43,16 @@ class _Commit:
     highest_key: int | None = None
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed a table after this one had first looked at it. Running this job again is safe."""
+
+
 class StoredTable:
     """A table at ``path``, optionally with one folder per value of the column ``partition_by``.
 
+    An instance sees the table as it was at its first use, plus its own changes. If another job commits in between,
+    its next change fails, so no update is lost and no key is given twice.
+
     Every change may name the ``batch`` of input it comes from. The name is committed together with the rows, so
     after a restart :meth:`has_batch` tells reliably whether the batch must be applied again. The highest value of
     the column ``surrogate_key`` is committed too, so that new keys can be given without reading the table.
@@ -73,57 +80,55 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self._latest().number > 0
+        return self._state.number > 0
 
     def has_batch(self, batch: str) -> bool:
         """Whether ``batch`` is among the last thousand that were committed."""
-        return batch in self._latest().batches
+        return batch in self._state.batches
 
     def note_of(self, batch: str) -> Any:
         """The ``note`` with which a committed batch was appended."""
-        return self._latest().batches[batch]
+        return self._state.batches[batch]
 
     def next_key(self) -> int:
         """The surrogate key that follows the highest one ever stored; 1 if there was none."""
-        highest = self._latest().highest_key
+        highest = self._state.highest_key
         return 1 if highest is None else highest + 1
 
     def read(self) -> DataFrame:
         """The committed rows; none if the table does not exist."""
-        return self._read(self._latest().folders)
+        return self._read(self._state.folders)
 
     def append(self, rows: DataFrame, batch: str | None = None, note: Any = None) -> DataFrame:
         """Add ``rows``, and return them as stored. ``note`` is any JSON value to keep with the batch's name."""
-        base = self._latest()
-        return self._commit(base, base.folders, self._write(rows), batch, note)
+        return self._commit(self._state.folders, self._write(rows), batch, note)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._commit(self._latest(), [], self._write(rows), batch)
+        return self._commit([], self._write(rows), batch)
 
     def replace_partitions(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Like :meth:`replace`, for the partitions that occur in ``rows``. The files of all others stay as they are."""
-        base = self._latest()
         written = self._write(rows)
-        replaced = {_partition_of(folder) for folder in written}
-        kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
-        return self._commit(base, kept, written, batch)
+        replaced = set(map(_partition_of, written))
+        kept = [folder for folder in self._state.folders if _partition_of(folder) not in replaced]
+        return self._commit(kept, written, batch)
 
     def compact(self, max_small_folders: int) -> None:
         """Rewrite the small folders of each partition that has too many as one. Large ones stay as they are."""
-        base = self._latest()
-        small = [name for name in base.folders if files.size(self.spark, f"{self.path}/{name}") < _SMALL_FOLDER_BYTES]
+        folders = self._state.folders
+        small = [folder for folder in folders if files.size(self.spark, f"{self.path}/{folder}") < _SMALL_FOLDER_BYTES]
         per_partition = Counter(map(_partition_of, small))
-        merged = {name for name in small if per_partition[_partition_of(name)] > max_small_folders}
+        merged = {folder for folder in small if per_partition[_partition_of(folder)] > max_small_folders}
         if merged:
-            kept = [name for name in base.folders if name not in merged]
-            self._commit(base, kept, self._write(self._read(sorted(merged))), batch=None)
+            kept = [folder for folder in folders if folder not in merged]
+            self._commit(kept, self._write(self._read(sorted(merged))))
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can be purged while no job uses the table."""
         names = [name for name in files.list_folders(self.spark, self.path) if name.startswith("write_id=")]
         stored = {folder for name in names for folder in self._folders_of_write(name)}
-        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self._latest().folders))]
+        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self._state.folders))]
 
     def _write(self, rows: DataFrame) -> list[str]:
         missing = set(self.schema.names) - set(rows.columns)
@@ -145,21 +150,22 @@ class StoredTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.option("basePath", self.path).parquet(*paths).to(self.schema)
 
-    def _latest(self) -> _Commit:
-        self._last_seen = _latest_commit(self.spark, self.path, self._last_seen)
-        return self._last_seen
+    @cached_property
+    def _state(self) -> _Commit:
+        return _latest_commit(self.spark, self.path)
 
-    def _commit(
-        self, base: _Commit, kept: list[str], written: list[str], batch: str | None, note: Any = None
-    ) -> DataFrame:
-        stored = self._read(written)
+    def _commit(self, kept: list[str], written: list[str], batch: str | None = None, note: Any = None) -> DataFrame:
+        base, stored = self._state, self._read(written)
         highest_key = base.highest_key
         if self.surrogate_key is not None:
             highest_key = stored.agg(F.greatest(F.max(self.surrogate_key), F.lit(highest_key))).first()[0]
         batches = base.batches if batch is None else dict([*base.batches.items(), (batch, note)][-_REMEMBERED_BATCHES:])
         commit = _Commit(base.number + 1, self.schema.jsonValue(), self.layout, kept + written, batches, highest_key)
-        files.create_text(self.spark, _commit_file(self.path, commit.number), json.dumps(asdict(commit)))
-        self._last_seen = commit
+        try:
+            files.create_text(self.spark, _commit_file(self.path, commit.number), json.dumps(asdict(commit)))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"Another job has changed {self.path}.") from error
+        self._state = commit
         return stored
 
 
@@ -171,22 +177,20 @@ def _commit_file(path: str, number: int) -> str:
     return f"{path}/_commits/{number:08d}.json"
 
 
-def _latest_commit(spark: SparkSession, path: str, known: _Commit) -> _Commit:
-    """The last commit, found from a ``known`` one in doubling steps, since a stream leaves very many."""
-    number, step = known.number, 1
+def _latest_commit(spark: SparkSession, path: str) -> _Commit:
+    """The last commit, found in doubling steps, since a stream leaves very many."""
+    number, step = 0, 1
     while step:
         if files.exists(spark, _commit_file(path, number + step)):
             number, step = number + step, step * 2
         else:
             step //= 2
-    if number == known.number:
-        return known
-    return _Commit(**json.loads(files.read_text(spark, _commit_file(path, number))))
+    return _Commit(**json.loads(files.read_text(spark, _commit_file(path, number)))) if number else _Commit()
 
 
 def stored_definition(spark: SparkSession, path: str) -> tuple[StructType, dict[str, Any]] | None:
     """The schema and :attr:`StoredTable.layout` of the table at ``path``; None if there is none."""
-    commit = _latest_commit(spark, path, _Commit())
+    commit = _latest_commit(spark, path)
     return (StructType.fromJson(commit.schema), commit.layout) if commit.number else None
 
 

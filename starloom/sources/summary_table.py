@@ -34,7 +34,7 @@ class SummaryTable(StoredTable):
         """Merge in the aggregates of one batch, one row per key. A batch that is already merged is skipped."""
         if self.has_batch(batch):
             return
-        if len(self._latest().folders) < self.max_parts:
+        if len(self._state.folders) < self.max_parts:
             self.append(aggregates, batch)
         else:
             self.replace(self._combined(self.read().unionByName(aggregates)), batch)

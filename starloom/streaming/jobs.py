@@ -15,8 +15,7 @@ from starloom.plans.load.dates import ORDER_DATES, one_row_per_date, unseen_date
 from starloom.plans.load.facts import as_facts
 from starloom.plans.load.feeds import ORDER_FEED
 from starloom.plans.load.orders import file_order_candidates
-from starloom.plans.models.jobs import category_tree_nodes
-from starloom.plans.models.seasons import SavedSeasonTree
+from starloom.plans.models.seasons import SavedSeasonTree, SeasonExamples
 from starloom.plans.reports.best_sellers import best_selling_names
 from starloom.plans.reports.categories import category_lines
 from starloom.schemas import DATE, INT, LONG, MONEY_SUM, ORDER_LINE, TEXT, declare
@@ -24,7 +23,7 @@ from starloom.sources.inputs import read_inputs
 from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import StoredTable
 from starloom.sources.summary_table import SummaryTable
-from starloom.sources.warehouse import Warehouse, read_products
+from starloom.sources.warehouse import Warehouse, read_products, read_star
 from starloom.streaming.order_matching import OrderMatcher, as_one_stream
 from starloom.streaming.runner import Pace, StreamJob
 
@@ -49,9 +48,9 @@ def stream_load_order_items(
     extracts before it has been streamed.
     """
     job = StreamJob(spark, "order_items", data_dir, output_dir, pace)
-    warehouse = Warehouse(spark, job.folder)
 
     def load(items: DataFrame, batch: str) -> None:
+        warehouse = Warehouse(spark, job.folder)
         if warehouse.order_details.has_batch(batch):
             return
         headers, catalogue = read_inputs(spark, data_dir, "ac_sales_order", "src_product")
@@ -62,7 +61,7 @@ def stream_load_order_items(
         warehouse.order_details.append(as_facts(warehouse, accepted(candidates)), batch)
 
     job.for_each_batch(job.read("ac_sales_order_item"), load)
-    return warehouse.order_details.read().select(*ORDER_LINE.names)
+    return Warehouse(spark, job.folder).order_details.read().select(*ORDER_LINE.names)
 
 
 def stream_match_orders_and_lines(
@@ -100,14 +99,14 @@ def stream_date_dimension(
 ) -> DataFrame:
     """Extend ``date_table`` with each order or shipping date the first time it appears in arriving facts."""
     job = StreamJob(spark, "dates", data_dir, output_dir, pace)
-    table = Warehouse(spark, job.folder).date_table
 
     def extend(facts: DataFrame, batch: str) -> None:
+        table = Warehouse(spark, job.folder).date_table
         if not table.has_batch(batch):
             table.append(unseen_dates(one_row_per_date(facts, ORDER_DATES), table.read()), batch)
 
     job.for_each_batch(job.read("dw_order_details").select(*ORDER_DATES), extend)
-    return table.read()
+    return Warehouse(spark, job.folder).date_table.read()
 
 
 def stream_top_products(
@@ -175,7 +174,7 @@ def stream_predict_categories(
     job = StreamJob(spark, "order_predictions", data_dir, output_dir, pace)
     saved = SavedSeasonTree(spark, job.folder)
     if not saved.table.exists():
-        category_tree_nodes(spark, data_dir, job.folder)
+        saved.save(SeasonExamples(*read_star(spark, data_dir)).fit_tree())
     tree = saved.load()
     orders = job.read("src_order").select("source", "order_id", season("order_date").alias("season"))
     return job.append_to(orders.withColumn("predicted_code", tree.predict(orders.season)), "order_predictions")

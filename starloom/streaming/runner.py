@@ -60,7 +60,7 @@ class StreamJob:
         """Append a stream to a plain Parquet folder through Spark's exactly-once file sink, and return its rows."""
         path = f"{self.folder}/{table}"
         self._run(rows.writeStream.format("parquet").option("path", path))
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema.toNullable()).parquet(path)
 
     def _run(self, writer: DataStreamWriter) -> None:
         if self._pace.poll_seconds is None:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import absent_from, fan_out_join, hot_keys, lookup_join, within_range_of
+from starloom.operators.joins import absent_from, fan_out_join, hot_keys, lookup_join, narrowed_to, within_range_of
 from starloom.sources.scratch import materialize
 from tests.support import plan_of, rows_of, settings
 
@@ -77,6 +77,14 @@ def test_absent_rows_keep_their_repeats(spark, threshold):
         assert rows_of(absent_from(batch, history, KEYS)) == rows_of(batch.where("key >= 1000"))
 
 
+def test_a_large_table_is_narrowed_only_to_a_small_batch(spark):
+    table, batch = keyed(spark, 50_000, "id", "label"), keyed(spark, 6, "id DIV 2", "line")
+    assert narrowed_to(table, batch, KEYS) is table
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert rows_of(narrowed_to(table, batch, KEYS)) == [("AW", key, key) for key in range(3)]
+        assert narrowed_to(table, table, KEYS) is table
+
+
 def test_each_company_has_its_own_range_and_the_scan_gets_the_filter(spark):
     history = materialize(spark.range(100).selectExpr("explode(array('AW', 'NW', 'AC')) AS company", "id"), "history")
     batch = spark.createDataFrame([("AW", 10), ("AW", 12), ("NW", 90)], "company string, id long")

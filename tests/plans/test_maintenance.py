@@ -7,7 +7,16 @@ from starloom.plans.maintenance import jobs
 from starloom.plans.maintenance.facts import without_copies
 from starloom.sources.catalog import read_table
 from starloom.sources.warehouse import Warehouse, read_facts, read_products
-from tests.support import SimulatedStop, assert_same_rows, order_lines, rows_of, stop_after_commits, write_part
+from tests.support import (
+    NO_BROADCASTS,
+    SimulatedStop,
+    assert_same_rows,
+    order_lines,
+    rows_of,
+    settings,
+    stop_after_commits,
+    write_part,
+)
 
 
 def add_order(data_dir, order_id, day):
@@ -34,8 +43,10 @@ def test_an_upsert_that_stops_leaves_the_old_table(spark, awkward_dir, output_di
 @pytest.mark.parametrize(
     ("job", "column"), [(jobs.merge_shipping_dates, "shipping_date"), (jobs.repair_product_keys, "product_sk")]
 )
-def test_a_correction_changes_just_the_listed_values_and_only_once(spark, awkward_dir, output_dir, job, column):
-    changes = dict(job(spark, awkward_dir, output_dir).select("order_details_sk", column).collect())
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_a_correction_changes_just_the_listed_values_and_only_once(spark, awkward_dir, output_dir, job, column, joins):
+    with settings(spark, joins):
+        changes = dict(job(spark, awkward_dir, output_dir).select("order_details_sk", column).collect())
     assert changes
     before = [row.asDict() for row in read_facts(spark, awkward_dir).collect()]
     expected = [tuple({**row, column: changes.get(row["order_details_sk"], row[column])}.values()) for row in before]
@@ -49,11 +60,10 @@ def test_only_years_with_a_correction_are_rewritten(spark, make_data, output_dir
         dw_order_details=order_lines({"order_date": date(2019, 5, 1)}, {"order_date": date(2020, 5, 1)}),
         src_order=[{"source": "AW", "order_id": 2, "ship_date": datetime(2020, 5, 9, 8)}],
     )
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.adopt(data_dir, "order_details")
-    before = warehouse.order_details.read().inputFiles()
+    Warehouse(spark, output_dir).adopt(data_dir, "order_details")
+    before = read_facts(spark, output_dir).inputFiles()
     jobs.merge_shipping_dates(spark, data_dir, output_dir)
-    (rewritten,) = set(warehouse.order_details.read().inputFiles()) - set(before)
+    (rewritten,) = set(read_facts(spark, output_dir).inputFiles()) - set(before)
     assert "order_year=2020" in rewritten
 
 
@@ -95,9 +105,10 @@ def test_compaction_keeps_rows_keys_and_batches_and_lists_what_can_be_purged(spa
     products = read_products(spark, awkward_dir)
     for part in range(3):
         table.append(products.where(products.product_sk % 3 == part), f"part {part}")
-    next_key = table.next_key()
     assert jobs.compact_tables(spark, output_dir, max_small_folders=3).isEmpty()
     purgeable = jobs.compact_tables(spark, output_dir, max_small_folders=2)
     assert rows_of(purgeable.select("table_name")) == [("product",)] * 3
-    assert table.next_key() == next_key and table.has_batch("part 0")
-    assert_same_rows(table.read(), products)
+    compacted = Warehouse(spark, output_dir).product
+    assert compacted.next_key() == table.next_key() and compacted.has_batch("part 0")
+    assert not set(compacted.read().inputFiles()) & set(table.read().inputFiles())
+    assert_same_rows(compacted.read(), products)

@@ -115,11 +115,10 @@ def test_streamed_items_get_the_keys_of_the_stored_dimensions(spark, make_data,
 
 def test_a_polling_stream_keeps_taking_in_new_files(spark, make_data, tmp_path, output_dir):
     data_dir = make_data(dw_order_details=order_lines({}))
-    dates = Warehouse(spark, output_dir).date_table
 
     def wait_for(count):
         deadline = time.monotonic() + 120
-        while dates.read().count() < count:
+        while Warehouse(spark, output_dir).date_table.read().count() < count:
             assert time.monotonic() < deadline
             time.sleep(0.2)
 
