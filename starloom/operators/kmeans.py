@@ -11,6 +11,7 @@ depend on nothing but the data and the seed.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -82,13 +83,14 @@ def _nearest(points: DataFrame, bounds: Mapping[str, Bounds], models: Sequence[S
     # Shorter models are padded with centres that are never nearest, so one expression serves them all.
     width = max(1, *map(len, models))
     padded = [[*centres, *[(math.inf,) * len(bounds)] * (width - len(centres))] for centres in models]
+    every_model = F.from_json(F.lit(json.dumps(padded)), "array<array<array<double>>>")
     distances = ", ".join(
         " + ".join(f"pow(_point[{axis}] - _centres[{number}][{axis}], 2)" for axis in range(len(bounds)))
         for number in range(width)
     )
     return (
         points.withColumn("_point", F.array(*(limits.scale(name) for name, limits in bounds.items())))
-        .selectExpr("*", f"posexplode({_array_sql(padded)}) AS (model, _centres)")
+        .select("*", F.posexplode(every_model).alias("model", "_centres"))
         .selectExpr("*", f"array({distances}) AS _distances")
         .selectExpr("*", "int(array_position(_distances, array_min(_distances))) - 1 AS cluster_no")
         .selectExpr("*", "_centres[cluster_no] AS centre", "_distances[cluster_no] AS squared_distance")
@@ -96,10 +98,6 @@ def _nearest(points: DataFrame, bounds: Mapping[str, Bounds], models: Sequence[S
     )
 
 
-def _array_sql(value: float | Sequence) -> str:
-    return f"double('{value!r}')" if isinstance(value, float) else f"array({', '.join(map(_array_sql, value))})"
-
-
 def _count_and_sums(features: Iterable[str]) -> list[Column]:
     return [F.count("*").alias("members"), *(F.sum(name).alias(name) for name in features)]
 

@@ -1,7 +1,7 @@
 """The exchange jobs' results in DuckDB SQL, computed from the tables themselves."""
 
 from starloom.functions.sql import clock_time, missing, number
-from starloom.plans.load.sql import LOAD_ACCOUNT
+from starloom.plans.load.sql import CUSTOMER_DIMENSION, LOAD_ACCOUNT
 
 TYPED_ORDERS = f"""
 SELECT h.id, h.sales_rep, {clock_time("h.order_date")} AS order_time, i.prod_id,
@@ -14,4 +14,9 @@ FROM ac_sales_order h LEFT JOIN ac_sales_order_item i ON i.id = h.id
 
 CUSTOMERS = "SELECT * FROM src_customer"
 
-INSERTED_ROWS = f"SELECT table_name, inserted FROM ({LOAD_ACCOUNT})"
+# A SQL database ignores trailing spaces when it compares customer ids.
+INSERTED_ROWS = f"""
+SELECT table_name, inserted FROM ({LOAD_ACCOUNT}) WHERE table_name <> 'customer'
+UNION ALL
+SELECT 'customer', count(DISTINCT (customer_source, rtrim(customer_id, ' '))) FROM ({CUSTOMER_DIMENSION})
+"""

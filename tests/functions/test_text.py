@@ -1,3 +1,6 @@
+import random
+import re
+from contextlib import suppress
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -44,6 +47,36 @@ def test_impossible_and_misshapen_dates_give_null(spark):
     assert set(evaluate(spark, text.parse_date("value", text.ALL_DATE_FORMS), BAD_DATES)) == {None}
 
 
+def damaged_copies(values, count):
+    """Values with up to three characters changed, added or removed; all made up for the test."""
+    rng = random.Random(0)
+    for value in rng.choices(values, k=count):
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(value) + 1)
+            value = value[:place] + rng.choice(["", *"0011223369 -.:+ePMJ\n"]) + value[place + rng.randint(0, 1) :]
+        yield value
+
+
+def read_in_python(value):
+    shapes = {
+        r"[0-9]{1,2}-[A-Za-z]{3}-[1-9][0-9]{3} [0-9]{1,2}:[0-5][0-9]:[0-5][0-9] [AaPp][Mm]": "%d-%b-%Y %I:%M:%S %p",
+        r"[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}": "%Y-%m-%d",
+        r"[1-9][0-9]{3}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]": "%Y-%m-%d %H:%M:%S",
+    }
+    for shape, pattern in shapes.items():
+        if re.fullmatch(shape, value.strip(" ")):
+            with suppress(ValueError):
+                return datetime.strptime(value.strip(" "), pattern)
+    return None
+
+
+def test_randomly_damaged_dates_are_read_as_python_reads_them(spark):
+    values = list(damaged_copies(GOOD_CLOCK_DATES + GOOD_ISO_DATES, 30_000))
+    expected = list(map(read_in_python, values))
+    assert len(set(expected)) > 500
+    assert evaluate(spark, text.parse_time("value", text.ALL_DATE_FORMS), values) == expected
+
+
 def test_only_spaces_count_as_missing(spark):
     assert evaluate(spark, text.is_missing("value"), [None, "", "  ", "\t", " x"]) == [True, True, True, False, False]
 
