@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from types import NoneType, UnionType
@@ -93,6 +94,7 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="starloom", description="Run a job of the Starloom sales warehouse.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
@@ -110,10 +112,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, save or print its result, and free its scratch space."""
     options = vars(build_parser().parse_args(arguments))
-    name, data_dir, save, show = (options.pop(key) for key in ("job", "data_dir", "save", "show"))
+    name, data_dir, settings, save, show = (options.pop(key) for key in ("job", "data_dir", "conf", "save", "show"))
     if "poll_seconds" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
-    spark = spark or build_session(f"starloom {name}")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
+    spark = spark or build_session(f"starloom {name}", dict(setting.split("=", 1) for setting in settings))
     with scratch_scope(spark):
         result = JOBS[name](spark, data_dir, **options)
         if save:

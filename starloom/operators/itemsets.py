@@ -14,6 +14,8 @@ from starloom.operators.joins import fan_out_join
 
 def least_count(min_support: float, all_baskets: int) -> int:
     """The fewest baskets that reach ``min_support``. In floating point, 2% of 350 would be more than 7."""
+    if not 0 < min_support <= 1:
+        raise ValueError(f"min_support is a share of the baskets, above 0 and at most 1, not {min_support}.")
     return max(1, math.ceil(Fraction(str(min_support)) * all_baskets))
 
 

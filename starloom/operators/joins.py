@@ -151,7 +151,7 @@ def _is_tiny(rows: DataFrame) -> bool:
 
 def _worth_broadcasting(side: DataFrame, to: DataFrame) -> bool:
     """Broadcasting the larger side would leave all the work to the few tasks that read the smaller one."""
-    return _is_tiny(side) or fits_broadcast(side) and _estimated_bytes(side) <= _estimated_bytes(to)
+    return _is_tiny(side) or (fits_broadcast(side) and _estimated_bytes(side) <= _estimated_bytes(to))
 
 
 def _slice_count(spark: SparkSession) -> int:

@@ -49,7 +49,7 @@ def frequent_itemsets(
 
 def frequent_itemsets_by_source(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Mine each company's orders separately, so that a small company's patterns show too."""
-    itemsets = Baskets(*read_star(spark, data_dir), by_company=True).mine(min_support, per_company=True).itemsets
+    itemsets = Baskets(*read_star(spark, data_dir), by_company=True).mine(min_support, separate_markets=True).itemsets
     return itemsets.select(F.col("market").alias("source"), *_described_set(), "baskets", _support().alias("support"))
 
 

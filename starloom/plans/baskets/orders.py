@@ -72,14 +72,14 @@ class Baskets:
             drawn *= 3
         return self
 
-    def mine(self, min_support: float, per_company: bool = False) -> Mining:
+    def mine(self, min_support: float, separate_markets: bool = False) -> Mining:
         """Find the sets of items that lie in at least ``min_support`` of the baskets of their ``market``.
 
-        All baskets are one market, or with ``per_company`` each company is its own. An item on too few lines is
+        All baskets are one market, or with ``separate_markets`` each company is its own. An item on too few lines is
         in too few baskets, and is dropped before baskets are formed. At most (mean lines per basket) / min_support
         items remain, which bounds even the largest order's basket.
         """
-        market = (F.col("source") if per_company else F.lit(_WHOLE_MARKET)).alias("market")
+        market = (F.col("source") if separate_markets else F.lit(_WHOLE_MARKET)).alias("market")
         sizes = self._count_per(market) or {_WHOLE_MARKET: 0}
         needed = F.map_from_arrays(F.lit(list(sizes)), F.lit([least_count(min_support, n) for n in sizes.values()]))
 
@@ -105,6 +105,7 @@ class Baskets:
         return materialize(counted.join(known, "product_sk", "left"), "sold-products")
 
     def _count_per(self, market: Column) -> dict[str, int]:
+        """The number of baskets in each market."""
         lines = self._known_lines(market)
         blocks = lines.groupBy(id_block("order_id"), *lines.drop("order_id").columns).agg(id_set("order_id"))
         return dict(blocks.groupBy("market").agg(F.sum(F.bit_count("id_set"))).collect())

@@ -7,6 +7,7 @@ stage that has already loaded those very files is not computed again.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from starloom.sources.inputs import literal_table
 from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 class Tally(NamedTuple):
     """The number of rows that a stage offered to its table, and how many of those were faulty."""
@@ -119,6 +122,7 @@ def load_stages(warehouse: Warehouse, data_dir: str, *names: str) -> list[Outcom
     stages = [STAGES[name] for name in names]
     batches = {stage: stage.feed.fingerprint(warehouse.spark, data_dir) for stage in stages}
     pending = {stage: batch for stage, batch in batches.items() if not warehouse.tables[stage.table].has_batch(batch)}
+    _log.info("%d of %d stages have yet to load the files in %s.", len(pending), len(stages), data_dir)
     with scratch_scope(warehouse.spark):
         inserted = _commit_in_turn(warehouse, data_dir, pending)
 
@@ -148,6 +152,7 @@ def _commit_in_turn(warehouse: Warehouse, data_dir: str, batches: Mapping[Stage,
     inserted = {}
     for stage, (rows, tally) in prepared.items():
         inserted[stage] = warehouse.tables[stage.table].append(stage.new_rows(warehouse, rows), batches[stage], tally)
+        _log.info("Committed %s: %d candidates, %d rejected.", stage.table, *tally)
     return inserted
 
 

@@ -68,19 +68,21 @@ def update_column(facts: StoredTable, changes: DataFrame, column: str) -> None:
     Only the years that hold a changed row are rewritten. If there are too many changes to broadcast, only the rows
     whose key and value lie within the ranges of the changed ones are shuffled; all others keep their order.
     """
+    key, old = "order_details_sk", f"old_{column}"
     years, first_key, last_key, lowest, highest = changes.agg(
-        F.collect_set("order_year"),
-        *(extreme(name) for name in ("order_details_sk", f"old_{column}") for extreme in (F.min, F.max)),
+        F.collect_set("order_year"), F.min(key), F.max(key), F.min(old), F.max(old)
     ).first()
     if not years:
         return
     # Inside a struct, a change to null can be told from no change.
-    new_values = changes.select("order_details_sk", F.struct(column).alias("change"))
-    in_range = F.isnull(column) | F.col(column).between(lowest, highest).eqNullSafe(True)
-    suspect = F.lit(fits_broadcast(new_values)) | in_range & F.col("order_details_sk").between(first_key, last_key)
+    new_values = changes.select(key, F.struct(column).alias("change"))
+    suspect = F.lit(True)
+    if not fits_broadcast(new_values):
+        has_old_value = F.coalesce(F.col(column).between(lowest, highest), F.isnull(column))
+        suspect = has_old_value & F.col(key).between(first_key, last_key)
 
     touched = facts.read().where(F.col("order_year").isin(years))
-    matched = touched.where(suspect).join(new_values, "order_details_sk", "left")
+    matched = touched.where(suspect).join(new_values, key, "left")
     updated = matched.withColumn(column, F.expr(f"if(change IS NULL, {column}, change.{column})")).drop("change")
     facts.replace_partitions(updated.unionByName(touched.where(~suspect)))
 

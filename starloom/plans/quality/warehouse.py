@@ -70,7 +70,7 @@ def constraint_summary(facts: DataFrame, products: DataFrame, failures: DataFram
 def shared_ids(facts: DataFrame) -> DataFrame:
     """The ids of each ``kind`` that more than one company uses, with those companies and their number of lines."""
     companies = sorted(tag for (tag,) in facts.select("source").distinct().collect())
-    # A count per company keeps the aggregate's rows fixed in width, which is much faster than collecting sets.
+    # There are a handful of companies. A count for each keeps the aggregate's rows fixed in width, and thus fast.
     users = F.array_compact(F.array(*(F.when(F.count_if(facts.source == tag) > 0, tag) for tag in companies)))
 
     def of_kind(kind: str) -> DataFrame:

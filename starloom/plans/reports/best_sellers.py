@@ -74,7 +74,8 @@ def best_selling_names(quantities: DataFrame, products: DataFrame, count: int =
     """The all-time ranking of names alone, from the summed ``product_quantity`` of each product id and key."""
     described = _with_total_and_name(quantities, Totals().of(quantities), products)
     per_name = described.groupBy("product_name").agg(F.max("total_quantity").alias("total_quantity"))
-    return top_per_group(per_name, [], _by_total("product_name"), count)
+    order = _by_total("product_name")
+    return top_per_group(per_name.orderBy(*order).limit(count), [], order, count)
 
 
 class SalesSnapshot:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from starloom import schemas
 from starloom.sources.inputs import input_path
 from starloom.sources.scratch import output_folder, scratch_scope
 
+_log = logging.getLogger(__name__)
+
 
 class Pace(NamedTuple):
     """How a stream is consumed.
@@ -53,6 +56,7 @@ class StreamJob:
         def apply_in_scope(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
                 apply(batch, f"{self._name} {number}")
+            _log.info("Stream %s has applied batch %d.", self._name, number)
 
         self._run(rows.writeStream.foreachBatch(apply_in_scope))
 

@@ -29,6 +29,12 @@ def test_exactly_the_minimum_support_is_enough(baskets, needed):
     assert least_count(0.02, baskets) == needed
 
 
+@pytest.mark.parametrize("min_support", [0, 2])
+def test_the_minimum_support_must_be_a_share(min_support):
+    with pytest.raises(ValueError, match="share"):
+        least_count(min_support, 100)
+
+
 def test_sets_and_rules_equal_those_from_all_subsets(spark):
     rng = random.Random(5)
     baskets = [rng.sample("abcdefg", rng.randint(0, 6)) for _ in range(100)]
