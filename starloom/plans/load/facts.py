@@ -26,8 +26,10 @@ def unseen_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 def as_facts(warehouse: Warehouse, lines: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Give lines the keys of the dimensions stored so far and keys of their own, ready to be appended once.
 
-    Their own keys are unique and above all stored ones, but have gaps: closing those would cost a sort.
+    Their own keys are unique and above all stored ones, but have gaps: closing those would cost a shuffle. Each
+    task's lines are put in order of their order id, so that readers can skip by it and combine an order's lines early.
     """
     dimensions = {name: warehouse.tables[name].read() for name in DIMENSIONS if warehouse.tables[name].exists()}
+    keyed = with_dimension_keys(lines, dimensions, probe).select("*", order_year())
     own_key = F.monotonically_increasing_id() + warehouse.order_details.next_key()
-    return with_dimension_keys(lines, dimensions, probe).select("*", own_key.alias("order_details_sk"), order_year())
+    return keyed.sortWithinPartitions("order_year", "order_id").withColumn("order_details_sk", own_key)

@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
-from starloom.operators.joins import NULL_SAFE_KEY, fits_broadcast, lookup_join, null_safe_key
+from starloom.operators.joins import NULL_SAFE_KEY, fits_broadcast, lookup_join, narrowed_to, null_safe_key
 from starloom.operators.ranking import ascending, first_per_key, top_per_group
+from starloom.plans.reports.breakdowns import with_category
 from starloom.schemas import id_key
 from starloom.sources.scratch import materialize
 
 # The column that each of the dashboard's sort buttons orders by, ascending.
 SORT_ORDERS = {"quantity": "total_quantity", "winst": "total_winst", "none": "position"}
 _LABELS = ("product_name", "product_category")
+_SHORTLISTED_PER_PLACE = 100
 
 
 class Totals(NamedTuple):
@@ -57,7 +59,7 @@ def sales_lines(facts: DataFrame, products: DataFrame, totals: Totals = Totals()
     if fits_broadcast(products.select("product_sk", *_LABELS)):
         described = _with_total_and_name(lines, materialize(totals.of(facts), "product-totals"), products)
     else:
-        # Each of those two joins would shuffle all lines, so they are made on the summary, which is joined once.
+        # Each of those two joins would shuffle all lines, so they are made on the sums, which are joined once.
         described = SalesSnapshot(facts, products, totals, yearly=False).describe(lines)
     return described.selectExpr(
         "order_details_sk",
@@ -79,14 +81,11 @@ def best_selling_names(quantities: DataFrame, products: DataFrame, count: int =
 
 
 class SalesSnapshot:
-    """The facts summed per product, and per year if ``yearly``, from which any number of reports is drawn.
-
-    ``summary`` has each product's ``line_count``, ``product_quantity`` and lowest ``order_id``, with its
-    ``total_quantity``, name and category.
-    """
+    """The facts summed per product, and per year if ``yearly``, in one scan from which many reports are drawn."""
 
     def __init__(self, facts: DataFrame, products: DataFrame, totals: Totals = Totals(), yearly: bool = True) -> None:
         self._facts = facts
+        self._products = products
         self._grain = list(dict.fromkeys([*totals.key, "product_sk", *(["order_year"] if yearly else [])]))
         sums = facts.groupBy(*self._grain).agg(
             F.count("*").alias("line_count"),
@@ -94,48 +93,78 @@ class SalesSnapshot:
             F.min("order_id").alias("order_id"),
         )
         self._sums = materialize(sums, "product-sums")
-        self.summary = _with_total_and_name(self._sums, totals.of(self._sums), products)
+        self._total_key, self._totals = totals.key, totals.of(self._sums)
 
     def years(self) -> DataFrame:
         """The years that have orders."""
         return self._sums.select("order_year").distinct()
 
+    def category_lines(self) -> DataFrame:
+        """The ``line_count`` of each product and year, with the product's category."""
+        return with_category(self._sums.select("product_sk", "order_year", "line_count"), self._products)
+
     def describe(self, lines: DataFrame) -> DataFrame:
         """Add ``total_quantity``, name and category to lines of the facts."""
         key = null_safe_key(*self._grain)
-        descriptions = materialize(self.summary.select(key, "total_quantity", *_LABELS), "product-descriptions")
+        descriptions = materialize(self._all_products().select(key, "total_quantity", *_LABELS), "descriptions")
         return lookup_join(lines.select("*", key), descriptions, [NULL_SAFE_KEY], "inner").drop(NULL_SAFE_KEY)
 
     def best_sellers(self, period: Column, count: int = 10) -> DataFrame:
         """The leading line of each period's ``count`` best-selling names, with ``period`` and ``position``.
 
         A name's leading line has its highest total and, of those, the lowest order id, product key and price.
-        The summary settles all but the price, so it tells in which orders these lines are: at most ``count`` per
+        The sums settle all but the price, so they tell in which orders these lines are: at most ``count`` per
         period. Only those orders are then read from the facts, which spares sorting all lines.
         """
-        in_periods = self.summary.withColumn("period", period)
-        per_name = first_per_key(
-            in_periods, ["product_name", "period"], _by_total("order_id", "product_sk"), with_ties=True
-        )
-        leaders = top_per_group(per_name, ["period"], _by_total("product_name"), count, ranking=F.dense_rank)
+        leaders = self._leaders(period, count)
+        orders = leaders.agg(F.collect_set("order_id")).first()[0]
         key = null_safe_key(*self._grain, "order_id")
-        leaders = materialize(leaders.select(key, "period", "position", "total_quantity", *_LABELS), "leaders")
-
-        orders = leaders.agg(F.collect_set(leaders[NULL_SAFE_KEY].order_id)).first()[0]
         lines = self._facts.where(F.col("order_id").isin(orders))
-        lines = lines.select(key, "order_details_sk", "order_id", "order_year", "product_listprice")
-        tied = lookup_join(lines, leaders, [NULL_SAFE_KEY], "inner").drop(NULL_SAFE_KEY)
+        tied = lookup_join(
+            lines.select(key, "order_details_sk", "order_id", "order_year", "product_listprice"),
+            leaders.select(key, "period", "position", "total_quantity", *_LABELS),
+            [NULL_SAFE_KEY],
+            "inner",
+        )
         best = first_per_key(tied, ["period", "position"], ascending("product_listprice", "order_details_sk"))
-        return best.selectExpr("*", "total_quantity * product_listprice AS total_winst")
+        return best.selectExpr("*", "total_quantity * product_listprice AS total_winst").drop(NULL_SAFE_KEY)
 
     def year_series(self) -> DataFrame:
         """Per product name and year: its lines, their stacked totals, and the units really sold in that year."""
-        return self.summary.groupBy("product_name", "order_year").agg(
+        return self._all_products().groupBy("product_name", "order_year").agg(
             F.sum("line_count").alias("line_count"),
             total(F.expr("line_count * total_quantity")).alias("stacked_quantity"),
             total("product_quantity").alias("year_quantity"),
         )
 
+    def _leaders(self, period: Column, count: int) -> DataFrame:
+        """The leading sums. In a large catalogue a shortlist is tried first; if it fills every place, it is right."""
+        if not fits_broadcast(self._sums):
+            leaders = _leading_rows(self._highest_products(_SHORTLISTED_PER_PLACE * count), period, count)
+            filled_periods = leaders.where(leaders.position == count).select("period").distinct()
+            if filled_periods.count() == self._sums.select(period).distinct().count():
+                return leaders
+        return _leading_rows(self._all_products(), period, count)
+
+    def _all_products(self) -> DataFrame:
+        return _with_total_and_name(self._sums, self._totals, self._products)
+
+    def _highest_products(self, limit: int) -> DataFrame:
+        """Like :meth:`_all_products`, for fewer than ``limit`` totals that are higher than all the others."""
+        highest = materialize(self._totals.orderBy(F.desc("total_quantity")).limit(limit), "highest-totals")
+        # The lowest of these may tie with totals that were left out.
+        highest = highest.where(highest.total_quantity > highest.agg(F.min("total_quantity")).first()[0])
+        sums = materialize(lookup_join(self._sums, highest, self._total_key, "left_semi"), "highest-sums")
+        return _with_total_and_name(sums, highest, narrowed_to(self._products, sums, ["product_sk"]))
+
+
+def _leading_rows(sums: DataFrame, period: Column, count: int) -> DataFrame:
+    """For each period's first ``count`` names, the rows with the name's highest total and lowest order and key."""
+    order = _by_total("order_id", "product_sk")
+    per_name = first_per_key(sums.withColumn("period", period), ["product_name", "period"], order, with_ties=True)
+    leaders = top_per_group(per_name, ["period"], _by_total("product_name"), count, ranking=F.dense_rank)
+    return materialize(leaders, "leaders")
+
 
 def in_every_sort_order(best_sellers: DataFrame) -> DataFrame:
     """One period's best sellers once per ``sort_by`` in :data:`SORT_ORDERS`, renumbered. Ties keep their order."""

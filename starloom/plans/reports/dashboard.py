@@ -19,7 +19,7 @@ def dashboard_views(snapshot: SalesSnapshot, count: int = 10) -> DataFrame:
         "total_quantity AS measure",
         "total_winst",
     )
-    categories = largest_categories(snapshot.summary, report_period(), count).selectExpr(
+    categories = largest_categories(snapshot.category_lines(), report_period(), count).selectExpr(
         "'categories' AS view_name", "period", "position", "product_category AS label", "line_count AS measure"
     )
     return products.unionByName(categories, allowMissingColumns=True)

@@ -5,7 +5,7 @@ import pytest
 from starloom.plans.reports import estimates, jobs, sql
 from starloom.sources.catalog import read_table
 from starloom.sources.warehouse import Warehouse, read_facts
-from tests.support import assert_same_rows, order_lines, plan_of, rows_of, run_sql, stored_products
+from tests.support import assert_matches_sql, assert_same_rows, order_lines, plan_of, rows_of, run_sql, stored_products
 
 on_all_tables = pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 
@@ -50,6 +50,25 @@ def test_the_price_decides_between_tied_products_of_one_name_and_order(spark, ma
     assert rows_of(best.select("position", "product_name", "total_winst")) == [(1, None, 4)]
 
 
+def test_the_shortlist_of_a_large_catalogue_gives_the_same_dashboard(spark, sample_dir, no_broadcasts):
+    assert_matches_sql(jobs.sales_dashboard(spark, sample_dir), sql.DASHBOARD_VIEWS, sample_dir)
+
+
+def test_a_winner_outside_the_shortlist_is_found(spark, make_data, no_broadcasts):
+    def sales(keys, **line):
+        return [{"product_productid": key, "product_sk": key, **line} for key in keys]
+
+    products = stored_products(*({"product_name": str(999 - number)} for number in range(300)))
+    all_tied = make_data(dw_order_details=order_lines(*sales(range(1, 301))), dw_product=products)
+    assert rows_of(jobs.top_products(spark, all_tied, count=1).select("product_name")) == [("700",)]
+
+    lines = sales([1], product_quantity=9) + sales(range(2, 300), product_quantity=5)
+    quiet_year = sales([300], order_date=date(2021, 1, 1))
+    data_dir = make_data(dw_order_details=order_lines(*lines, *quiet_year), dw_product=products)
+    best = jobs.top_products_by_year(spark, data_dir, count=1)
+    assert rows_of(best.select("order_year", "product_name")) == [(2020, "999"), (2021, "700")]
+
+
 def test_categories_are_ranked_by_lines_not_units(spark, make_data):
     data_dir = make_data(
         dw_order_details=order_lines({"product_quantity": 100}, {"product_sk": 2}, {"product_sk": 2}),
