@@ -108,7 +108,9 @@ def sales_by_country(lines: DataFrame, products: DataFrame, customers: DataFrame
     categories = products.selectExpr("product_source AS source", "product_productid", "product_category")
     countries = employees.selectExpr("employee_source AS source", "employee_employeeid", "employee_country")
     cities = customers.selectExpr("customer_source AS source", "customer_id", "customer_city", "true AS is_known")
-    described = lookup_join(lines.select("*", order_year()), categories, ["product_productid", "source"])
+    ids = ["source", "product_productid", "customer_id", "employee_employeeid"]
+    lines = lines.select(*ids, order_year(), "product_quantity", "product_listprice")
+    described = lookup_join(lines, categories, ["product_productid", "source"])
     described = lookup_join(described, countries, ["employee_employeeid", "source"], probe=lines)
 
     group, customer = ["order_year", "employee_country", "product_category"], ["customer_id", "source"]

@@ -141,7 +141,11 @@ def load_and_rank_products(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def star_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the sales in the raw extracts by year, seller's country and product category."""
+    """Total the sales by year, seller's country and product category, in a warehouse or straight from extracts."""
+    warehouse = Warehouse(spark, data_dir)
+    feeds = [ORDER_FEED, PRODUCT_FEED, CUSTOMER_FEED, EMPLOYEE_FEED]
+    if warehouse.order_details.exists():
+        return breakdowns.sales_by_country(*(warehouse.tables[feed.table].read() for feed in feeds))
 
     def conformed(feed: Feed) -> DataFrame:
         rows = feed.accepted(spark, data_dir)
@@ -149,8 +153,7 @@ def star_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
             return materialize(DIMENSIONS[feed.table].one_per_key(rows), feed.table)
         return materialize(rows.drop("order_id", "shipping_date", "copies"), feed.table)
 
-    tables = map_together(spark, conformed, [ORDER_FEED, PRODUCT_FEED, CUSTOMER_FEED, EMPLOYEE_FEED])
-    return breakdowns.sales_by_country(*tables.values())
+    return breakdowns.sales_by_country(*map_together(spark, conformed, feeds).values())
 
 
 def approx_customers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

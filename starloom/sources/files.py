@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -51,21 +52,28 @@ def _files_below(file_system: JavaObject, path: JavaObject) -> Iterator[tuple[st
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, hadoop_path = locate(spark, path)
-    stream = file_system.open(hadoop_path)
-    try:
+    with closing(file_system.open(hadoop_path)) as stream:
         return stream.readAllBytes().decode()
-    finally:
-        stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
+@contextmanager
+def drafting(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path to write a file or folder to, which becomes ``path`` only if the block succeeds.
+
+    Nothing that exists is ever replaced; that raises ``FileExistsError``.
+    """
     file_system, target = locate(spark, path)
-    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
+    if file_system.exists(target):
+        raise FileExistsError(path)
+    suffix = f".{uuid.uuid4().hex}.draft"
+    yield path + suffix
+    if file_system.exists(target) or not file_system.rename(target.suffix(suffix), target):
         raise FileExistsError(path)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small, new UTF-8 file that appears whole or not at all."""
+    with drafting(spark, path) as draft:
+        file_system, hadoop_path = locate(spark, draft)
+        with closing(file_system.create(hadoop_path, False)) as stream:
+            stream.write(text.encode())

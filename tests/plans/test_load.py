@@ -8,6 +8,7 @@ import pytest
 
 from starloom.plans.load import jobs
 from starloom.plans.load.stages import STAGES, load_stages
+from starloom.plans.reports.jobs import star_sales_by_country
 from starloom.sources.catalog import read_table
 from starloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -52,6 +53,10 @@ def test_stored_facts_carry_the_three_keys(spark, awkward_dir, loaded_dir):
     assert_same_rows(Warehouse(spark, loaded_dir).order_details.read().select(*expected.columns), expected)
 
 
+def test_the_stored_star_schema_gives_the_same_report_as_the_extracts(spark, awkward_dir, loaded_dir):
+    assert_same_rows(star_sales_by_country(spark, loaded_dir), star_sales_by_country(spark, awkward_dir))
+
+
 @pytest.mark.parametrize("commits", range(1, 7))
 def test_a_load_that_stops_at_any_commit_is_finished_by_the_next(spark, awkward_dir, loaded_dir, output_dir, commits):
     with stop_after_commits(commits), pytest.raises(SimulatedStop):
