@@ -8,35 +8,35 @@ from starloom.functions.id_sets import id_block, id_set
 from starloom.functions.measures import sales_totals, wide_sum
 from starloom.functions.periods import season
 from starloom.functions.sampling import RandomShare
-from tests.support import rows_of
+from tests.support import rows_of, table_of
 
 
 def test_seasons_start_in_december_and_a_missing_date_is_autumn(spark):
-    dates = spark.createDataFrame([(date(2021, month, 1),) for month in range(1, 13)] + [(None,)], "day date")
+    dates = table_of(spark, [(date(2021, month, 1),) for month in range(1, 13)] + [(None,)], "day date")
     assert [code for (code,) in dates.select(season("day")).collect()] == [1, 1, 2, 2, 2, 3, 3, 3, 4, 4, 4, 1, 4]
 
 
 def test_categories_are_coded_by_their_exact_text(spark):
     expected = {"Clothes": 1, "Clothing": 1, "Components": 12, "clothes": None, "Bikes ": None, "": None, None: None}
-    categories = spark.createDataFrame([(name,) for name in expected], "name string")
+    categories = table_of(spark, [(name,) for name in expected], "name string")
     assert dict(categories.select("name", category_code(categories.name)).collect()) == expected
 
 
 def test_sums_of_nothing_but_nulls_are_zero(spark):
-    lines = spark.createDataFrame([(None, None)], "product_quantity int, product_listprice decimal(19,4)")
+    lines = table_of(spark, [(None, None)], "product_quantity int, product_listprice decimal(19,4)")
     assert rows_of(lines.agg(*sales_totals())) == [(1, 0, 0)]
 
 
 def test_a_wide_sum_is_exact_beyond_the_range_of_a_bigint(spark):
     groups = {1: [2**63 - 1] * 3, 2: [-(2**63), -(2**63), 2**42 + 2**21 + 1], 3: [-1, None], 4: [None]}
-    rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key int, value long")
+    rows = table_of(spark, [(key, value) for key in groups for value in groups[key]], "key int, value long")
     sums = dict(rows.groupBy("key").agg(wide_sum("value")).collect())
     assert sums == {1: sum(groups[1]), 2: sum(groups[2]), 3: -1, 4: None}
 
 
 def test_id_sets_count_distinct_ids(spark):
     ids = [*range(-70, 200), *range(100), 2**63 - 1, -(2**63), 10**12]
-    blocks = spark.createDataFrame([(value,) for value in ids], "id long").groupBy(id_block("id")).agg(id_set("id"))
+    blocks = table_of(spark, [(value,) for value in ids], "id long").groupBy(id_block("id")).agg(id_set("id"))
     assert rows_of(blocks.agg(F.sum(F.bit_count("id_set")), F.count("*"))) == [(len(set(ids)), 9)]
 
 

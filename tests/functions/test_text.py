@@ -8,11 +8,11 @@ import pytest
 
 from starloom.functions import text
 from tests.awkward import BAD_DATES, BAD_NUMBERS, GOOD_CLOCK_DATES, GOOD_ISO_DATES, GOOD_NUMBERS
-from tests.support import settings
+from tests.support import settings, table_of
 
 
 def evaluate(spark, expression, values, data_type="string"):
-    rows = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+    rows = table_of(spark, [(value,) for value in values], f"value {data_type}")
     return rows.select(expression).toArrow().column(0).to_pylist()
 
 

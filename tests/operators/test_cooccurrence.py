@@ -5,7 +5,7 @@ from itertools import permutations
 import pytest
 
 from starloom.operators.cooccurrence import top_partners
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table_of
 
 
 def by_listing_all_pairs(baskets, count):
@@ -22,7 +22,7 @@ def by_listing_all_pairs(baskets, count):
 
 def as_lines(spark, baskets):
     lines = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    return spark.createDataFrame(lines, "basket long, item long")
+    return table_of(spark, lines, "basket long, item long")
 
 
 @pytest.mark.parametrize("long_baskets", [0, 1, 6, 80])

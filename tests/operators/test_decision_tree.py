@@ -5,10 +5,11 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from starloom.operators.decision_tree import DecisionTree
+from tests.support import table_of
 
 
 def histogram(spark, *bins):
-    return spark.createDataFrame(bins, "value int, code int, examples long, weight long")
+    return table_of(spark, bins, "value int, code int, examples long, weight long")
 
 
 def thresholds(tree):

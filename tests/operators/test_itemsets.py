@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from starloom.operators.itemsets import containing, frequent_sets, least_count, rules_from
+from tests.support import table_of
 
 
 def subsets(items):
@@ -13,7 +14,7 @@ def subsets(items):
 
 
 def as_frame(spark, baskets, column="items"):
-    return spark.createDataFrame([(sorted(basket),) for basket in baskets], f"{column} array<string>")
+    return table_of(spark, [(sorted(basket),) for basket in baskets], f"{column} array<string>")
 
 
 def mined(spark, baskets, min_support):

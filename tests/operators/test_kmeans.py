@@ -5,13 +5,13 @@ import pytest
 
 from starloom.operators.kmeans import fit_kmeans
 from starloom.operators.scaling import UNSCALED, Bounds, feature_bounds
-from tests.support import rows_of
+from tests.support import rows_of, table_of
 
 AS_THEY_ARE = {"x": UNSCALED, "y": UNSCALED}
 
 
 def as_frame(spark, points):
-    return spark.createDataFrame([(int(x), int(y)) for x, y in points], "x long, y long")
+    return table_of(spark, [(int(x), int(y)) for x, y in points], "x long, y long")
 
 
 def fitted(points, k):

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from starloom.operators.copies import spell_out_copies, subtract_copies
 from starloom.operators.numbering import number_rows, place_in
 from starloom.operators.ranking import ascending, first_per_key, least_with_count, top_per_group
-from tests.support import assert_same_rows, plan_of, rows_of, settings
+from tests.support import assert_same_rows, plan_of, rows_of, settings, table_of
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -19,7 +19,7 @@ def test_numbers_follow_the_order_without_gaps_across_tasks(spark):
 
 
 def test_numbering_by_a_listed_order(spark):
-    rows = spark.createDataFrame([("AC",), ("AW",), ("NW",)], "source string")
+    rows = table_of(spark, [("AC",), ("AW",), ("NW",)], "source string")
     numbered = number_rows(rows, [place_in(["NW", "AC", "AW"], "source")], "number")
     assert dict(numbered.collect()) == {"NW": 1, "AC": 2, "AW": 3}
 
@@ -32,19 +32,19 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 
 def test_first_row_per_key_puts_nulls_last(spark):
-    rows = spark.createDataFrame([(1, None), (1, "b"), (1, "b"), (1, "c"), (2, None)], "key int, value string")
+    rows = table_of(spark, [(1, None), (1, "b"), (1, "b"), (1, "c"), (2, None)], "key int, value string")
     assert_same_rows(first_per_key(rows, ["key"], ascending("value")), [(1, "b"), (2, None)])
     assert_same_rows(first_per_key(rows, ["key"], ascending("value"), with_ties=True), [(1, "b"), (1, "b"), (2, None)])
 
 
 def test_the_least_combination_comes_from_one_row(spark):
     values = [(1, None, "a"), (1, "b", None), (1, "b", "z"), (1, "c", "a")]
-    rows = spark.createDataFrame(values, "key int, x string, y string")
+    rows = table_of(spark, values, "key int, x string, y string")
     assert rows_of(least_with_count(rows, "key", ["x", "y"], F.count("*").alias("rows"))) == [(1, 4, "b", "z")]
 
 
 def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
-    counted = spark.createDataFrame([("a", 1), ("b", 100), (None, 1001)], "value string, copies long")
+    counted = table_of(spark, [("a", 1), ("b", 100), (None, 1001)], "value string, copies long")
     with settings(spark, SEPARATE_TASKS):
         rows = spell_out_copies(counted, chunk_size=100)
         assert dict(rows.groupBy("value").count().collect()) == {"a": 1, "b": 100, None: 1001}
@@ -52,6 +52,6 @@ def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
 
 
 def test_subtracting_copies_treats_null_as_a_value(spark):
-    counted = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "value string, copies long")
-    stored = spark.createDataFrame([("a",), ("a",), (None,), ("c",)], "value string")
+    counted = table_of(spark, [("a", 1), ("b", 2), (None, 3)], "value string, copies long")
+    stored = table_of(spark, [("a",), ("a",), (None,), ("c",)], "value string")
     assert_same_rows(subtract_copies(counted, stored), [("b", 2), (None, 2)])

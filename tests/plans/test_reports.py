@@ -5,7 +5,16 @@ import pytest
 from starloom.plans.reports import estimates, jobs, sql
 from starloom.sources.catalog import read_table
 from starloom.sources.warehouse import Warehouse, read_facts
-from tests.support import assert_matches_sql, assert_same_rows, order_lines, plan_of, rows_of, run_sql, stored_products
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    order_lines,
+    plan_of,
+    rows_of,
+    run_sql,
+    stored_products,
+    table_of,
+)
 
 on_all_tables = pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 
@@ -107,7 +116,7 @@ def test_customer_estimates_are_within_five_percent(spark, request, tables):
 
 
 def test_repeating_rows_does_not_move_the_estimate_of_many_customers(spark):
-    products = spark.createDataFrame([(1, "Bikes")], "product_sk long, product_category string")
+    products = table_of(spark, [(1, "Bikes")], "product_sk long, product_category string")
     facts = spark.range(200_000, numPartitions=3).selectExpr(
         "'AW' AS source", "string(id) AS customer_id", "1L AS product_sk", "2020 + id % 2 AS order_year"
     )

@@ -6,6 +6,7 @@ import pytest
 
 from starloom.concurrency import map_together
 from starloom.sources import files
+from starloom.sources.database import trial_database
 from starloom.sources.scratch import materialize, scratch_scope, shared_folder
 from starloom.sources.stored_table import publish
 
@@ -18,12 +19,24 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     assert first_file(materialize(spark.range(3), "numbers")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    cluster = mock.Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+def session_without_shared_folder(master):
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    return session
+
+
+def test_only_a_local_session_falls_back_on_a_temporary_folder():
+    local = session_without_shared_folder("local[8]")
+    shared_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_without_shared_folder("yarn"))
+
+
+def test_a_cluster_cannot_use_the_embedded_database():
+    with pytest.raises(RuntimeError, match="embedded"), trial_database(session_without_shared_folder("yarn")):
+        pass
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):

@@ -12,9 +12,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starloom import schemas
 from starloom.sources import files
+from starloom.sources.inputs import literal_table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -35,6 +37,11 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def table_of(spark, rows, columns):
+    """A DataFrame of a few tuples, with ``columns`` as in SQL. Unlike ``createDataFrame`` it starts no workers."""
+    return literal_table(spark, list(rows), StructType.fromDDL(columns))
+
+
 def order_lines(*lines):
     """Fact rows, numbered in the order given. What a line leaves out is that of one unit of product 1, at 10."""
     usual = {
