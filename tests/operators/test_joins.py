@@ -44,6 +44,12 @@ def test_fan_out_equals_a_plain_join_with_hot_keys_on_either_side(spark, no_broa
     assert digest(fan_out_join(parents, children, KEYS, how)) == digest(parents.join(children, KEYS, how))
 
 
+def test_fan_out_adds_no_padded_rows_where_identical_children_leave_slices_empty(spark, no_broadcasts):
+    parents = keyed(spark, 10, "id", "parent")
+    children = keyed(spark, 30_000, "7", "child").withColumn("child", F.lit(1))
+    assert digest(fan_out_join(parents, children, KEYS, "left")) == digest(parents.join(children, KEYS, "left"))
+
+
 def test_fan_out_keeps_every_pair_of_a_key_that_is_hot_on_both_sides(spark, no_broadcasts):
     parents, children = keyed(spark, 3000, "1", "parent"), keyed(spark, 3000, "1", "child")
     assert hot_keys(parents, KEYS) is not None

@@ -63,19 +63,26 @@ def test_the_shortlist_of_a_large_catalogue_gives_the_same_dashboard(spark, samp
     assert_matches_sql(jobs.sales_dashboard(spark, sample_dir), sql.DASHBOARD_VIEWS, sample_dir)
 
 
-def test_a_winner_outside_the_shortlist_is_found(spark, make_data, no_broadcasts):
-    def sales(keys, **line):
-        return [{"product_productid": key, "product_sk": key, **line} for key in keys]
+def sales_of(keys, **line):
+    return [{"product_productid": key, "product_sk": key, **line} for key in keys]
 
-    products = stored_products(*({"product_name": str(999 - number)} for number in range(300)))
-    all_tied = make_data(dw_order_details=order_lines(*sales(range(1, 301))), dw_product=products)
-    assert rows_of(jobs.top_products(spark, all_tied, count=1).select("product_name")) == [("700",)]
 
-    lines = sales([1], product_quantity=9) + sales(range(2, 300), product_quantity=5)
-    quiet_year = sales([300], order_date=date(2021, 1, 1))
-    data_dir = make_data(dw_order_details=order_lines(*lines, *quiet_year), dw_product=products)
+@pytest.mark.parametrize("winner", [1, 2500, 5000])
+def test_the_first_name_wins_among_more_tied_products_than_the_shortlist_holds(spark, make_data, no_broadcasts, winner):
+    keys = range(1, 5001)
+    products = stored_products(*({"product_name": "Axe" if key == winner else "Bell"} for key in keys))
+    data_dir = make_data(dw_order_details=order_lines(*sales_of(keys)), dw_product=products)
+    assert rows_of(jobs.top_products(spark, data_dir, count=1).select("product_name")) == [("Axe",)]
+
+
+def test_a_year_in_which_no_shortlisted_product_sold_still_has_its_ranking(spark, make_data, no_broadcasts):
+    lines = sales_of([1], product_quantity=9) + sales_of(range(2, 300), product_quantity=5)
+    data_dir = make_data(
+        dw_order_details=order_lines(*lines, *sales_of([300], order_date=date(2021, 1, 1))),
+        dw_product=stored_products(*({"product_name": str(key)} for key in range(1, 301))),
+    )
     best = jobs.top_products_by_year(spark, data_dir, count=1)
-    assert rows_of(best.select("order_year", "product_name")) == [(2020, "999"), (2021, "700")]
+    assert rows_of(best.select("order_year", "product_name")) == [(2020, "1"), (2021, "300")]
 
 
 def test_categories_are_ranked_by_lines_not_units(spark, make_data):
