@@ -2,33 +2,23 @@
 
 A value is *missing* if it is null, empty or only spaces. Otherwise its outer spaces are ignored, and it is
 *unreadable* unless it has one of the forms below. Both read as null; no value ever fails a job.
+
+Dates are rewritten as ISO text and cast, which checks the calendar. Spark's pattern parser is slower, and works in
+the session's time zone, where some days and times do not exist.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-class DateForm(NamedTuple):
-    """A way of writing dates. ``shape`` admits the text; ``pattern`` then reads it and checks the calendar."""
-
-    shape: str
-    pattern: str
-
-
 # 28, 28.0, -1.5
-NUMBER_SHAPE = r"-?\d{1,9}(\.\d{1,4})?"
+_NUMBER = r"-?\d{1,9}(\.\d{1,4})?"
 # 05-Mar-2024 12:00:00 AM
-CLOCK_DATE = DateForm(r"(?i)\d\d?-[a-z]{3}-[1-9]\d{3} (0?[1-9]|1[0-2]):\d\d:\d\d [ap]m", "d-MMM-yyyy h:mm:ss a")
-# 2024-03-05
-ISO_DATE = DateForm(r"[1-9]\d{3}-\d\d-\d\d", "yyyy-MM-dd")
-# 2024-03-05 14:30:00
-ISO_TIME = DateForm(r"[1-9]\d{3}-\d\d-\d\d \d\d:\d\d:\d\d", "yyyy-MM-dd HH:mm:ss")
-ALL_DATE_FORMS = (ISO_DATE, ISO_TIME, CLOCK_DATE)
+_CLOCK_DATE = r"(?i)\d\d?-[a-z]{3}-[1-9]\d{3} (0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [ap]m"
+# 2024-03-05, 2024-03-05 14:30:00
+_ISO_DATE = r"[1-9]\d{3}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
+_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
 
 def _has_shape(text: Column, shape: str) -> Column:
@@ -48,33 +38,45 @@ def empty_to_null(text: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """The exact decimal that the text spells."""
     trimmed = F.trim(text)
-    return F.when(_has_shape(trimmed, NUMBER_SHAPE), trimmed).cast("decimal(19,4)")
+    return F.when(_has_shape(trimmed, _NUMBER), trimmed).cast("decimal(19,4)")
 
 
 def parse_whole_number(text: Column | str) -> Column:
     """The number cut toward zero, as an int."""
     trimmed = F.trim(text)
-    return F.when(_has_shape(trimmed, NUMBER_SHAPE), F.substring_index(trimmed, ".", 1)).cast("int")
+    return F.when(_has_shape(trimmed, _NUMBER), F.substring_index(trimmed, ".", 1)).cast("int")
 
 
-def parse_time(text: Column | str, forms: Sequence[DateForm] = (CLOCK_DATE,)) -> Column:
-    """The wall-clock time that the text spells in one of ``forms``, as a timestamp without zone.
+def parse_clock_date(text: Column | str) -> Column:
+    """The day of a text like ``05-Mar-2024 12:00:00 AM``."""
+    trimmed = F.trim(text)
+    return F.when(_has_shape(trimmed, _CLOCK_DATE), _iso_day(trimmed)).try_cast("date")
 
-    Spark's only parser that does not fail works in the session's zone, where some wall-clock times do not
-    exist. Reading the text as UTC and counting from the epoch keeps the zone out of the result.
-    """
+
+def parse_clock_time(text: Column | str) -> Column:
+    """Like :func:`parse_clock_date`, with the time of day, as a timestamp without zone. 12 AM is midnight."""
+    trimmed = F.trim(text)
+    iso = F.concat_ws(" ", _iso_day(trimmed), _iso_time_of_day(trimmed))
+    return F.when(_has_shape(trimmed, _CLOCK_DATE), iso).try_cast("timestamp_ntz")
+
+
+def parse_any_date(text: Column | str) -> Column:
+    """The day of an ISO date, an ISO time or a clock date."""
     trimmed = F.trim(text)
-    in_utc = F.concat(trimmed, F.lit(" Z"))
-    readings = [
-        F.when(_has_shape(trimmed, form.shape), F.try_to_timestamp(in_utc, F.lit(f"{form.pattern} X")))
-        for form in forms
-    ]
-    return F.timestamp_add("SECOND", F.unix_seconds(F.coalesce(*readings)), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    iso_day = F.when(_has_shape(trimmed, _ISO_DATE), F.substring_index(trimmed, " ", 1))
+    return F.coalesce(iso_day.try_cast("date"), parse_clock_date(text))
+
+
+def _iso_day(clock_date: Column) -> Column:
+    day_month_year = F.substring_index(clock_date, " ", 1)
+    month = F.find_in_set(F.upper(F.substring(day_month_year, -8, 3)), F.lit(_MONTHS))
+    return F.concat_ws("-", F.substring(day_month_year, -4, 4), month, F.substring_index(clock_date, "-", 1))
 
 
-def parse_date(text: Column | str, forms: Sequence[DateForm] = (CLOCK_DATE,)) -> Column:
-    """Like :func:`parse_time`, without the time of day."""
-    return parse_time(text, forms).cast("date")
+def _iso_time_of_day(clock_date: Column) -> Column:
+    hour = F.substring_index(F.substring_index(clock_date, ":", 1), " ", -1).try_cast("int")
+    afternoon = F.when(F.upper(clock_date).endswith("PM"), 12).otherwise(0)
+    return F.concat_ws(":", hour % 12 + afternoon, F.substring(clock_date, -8, 5))
 
 
 def day_first(date: str) -> Column:

@@ -105,19 +105,19 @@ def null_safe_key(*columns: str) -> Column:
     return F.struct(*columns).alias(NULL_SAFE_KEY)
 
 
-def within_range_of(history: DataFrame, batch: DataFrame, column: str, per: Sequence[str] = ()) -> DataFrame:
-    """The rows of ``history`` that could match ``batch`` on ``column``, judged by its least and greatest value.
+def in_range_of(rows: DataFrame, column: str, per: Sequence[str] = ()) -> Column:
+    """A condition for another table: its ``column`` lies between the least and the greatest value in ``rows``.
 
     ``per`` names non-null columns with a handful of values, such as the company, that each get their own range.
-    The filter reaches the scan, so a batch of recent ids skips most files of a long history.
+    As a filter it reaches the scan, so a batch of recent ids skips most files of a long history.
     """
     in_any_range = F.lit(False)
-    for *group, lowest, highest in batch.groupBy(*per).agg(F.min(column), F.max(column)).collect():
+    for *group, lowest, highest in rows.groupBy(*per).agg(F.min(column), F.max(column)).collect():
         in_range = F.col(column).between(lowest, highest)
         for name, value in zip(per, group):
             in_range &= F.col(name) == value
         in_any_range |= in_range
-    return history.where(in_any_range)
+    return in_any_range
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

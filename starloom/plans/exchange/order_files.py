@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.text import parse_time, parse_whole_number
+from starloom.functions.text import parse_clock_time, parse_whole_number
 from starloom.operators.joins import fan_out_join
 from starloom.operators.validation import Check, validate
 
@@ -17,7 +17,9 @@ _CHECKS = (
 
 def typed_orders(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Each header with each of its items, or once without any, validated. Times keep their time of day."""
-    typed_headers = headers.withColumn("order_time", parse_time("order_date"))
-    typed_items = items.withColumns({"units": parse_whole_number("quantity"), "ship_time": parse_time("ship_date")})
+    typed_headers = headers.withColumn("order_time", parse_clock_time("order_date"))
+    typed_items = items.withColumns(
+        {"units": parse_whole_number("quantity"), "ship_time": parse_clock_time("ship_date")}
+    )
     joined = fan_out_join(typed_headers, typed_items, ["id"], "left")
     return validate(joined, _CHECKS, original=[*headers.columns, *items.drop("id").columns])

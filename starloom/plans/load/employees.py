@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.text import ALL_DATE_FORMS, day_first, empty_to_null, parse_date
+from starloom.functions.text import day_first, empty_to_null, parse_any_date
 from starloom.operators.joins import fan_out_join, lookup_join
 from starloom.operators.numbering import number_rows, place_in
 from starloom.operators.ranking import ascending, least_with_count
@@ -38,8 +38,8 @@ def _merged_employees(employees: DataFrame, aw_locations: DataFrame, codes: Data
     merged = employees.where("source = 'NW'").unionByName(ac).unionByName(aw, allowMissingColumns=True)
     return merged.withColumns(
         {
-            "employee_hiredate": parse_date("hire_date", ALL_DATE_FORMS),
-            "employee_birthdate": parse_date("birth_date", ALL_DATE_FORMS),
+            "employee_hiredate": parse_any_date("hire_date"),
+            "employee_birthdate": parse_any_date("birth_date"),
         }
     )
 

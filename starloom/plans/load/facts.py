@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.periods import order_year
-from starloom.operators.joins import NULL_SAFE_KEY, absent_from, null_safe_key, within_range_of
+from starloom.operators.joins import NULL_SAFE_KEY, absent_from, in_range_of, null_safe_key
 from starloom.plans.load.dimensions import DIMENSIONS, with_dimension_keys
 from starloom.sources.warehouse import Warehouse
 
@@ -17,10 +17,14 @@ def unseen_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     Lines have no number of their own, so equal incoming lines all count. Dates do not decide, so late orders
     are found too.
     """
+    nearby = stored.where(in_range_of(incoming, "order_id", per=["source"]))
+    # Most new orders have higher ids than all stored ones, and need not be looked up.
+    may_be_stored = in_range_of(nearby, "order_id", per=["source"])
+    surely_new = incoming.where(~may_be_stored.eqNullSafe(True))
     product = null_safe_key("product_productid")
-    nearby = within_range_of(stored, incoming, "order_id", per=["source"]).select("*", product)
-    unseen = absent_from(incoming.select("*", product), nearby, ["order_id", "source", NULL_SAFE_KEY])
-    return unseen.select(*incoming.columns)
+    doubtful = incoming.where(may_be_stored).select("*", product)
+    unseen = absent_from(doubtful, nearby.select("*", product), ["order_id", "source", NULL_SAFE_KEY])
+    return unseen.select(*incoming.columns).union(surely_new)
 
 
 def as_facts(warehouse: Warehouse, lines: DataFrame, probe: DataFrame | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.functions.text import parse_date, parse_number, parse_whole_number
+from starloom.functions.text import parse_clock_date, parse_number, parse_whole_number
 from starloom.operators.joins import fan_out_join
 from starloom.operators.validation import Check, validate
 
@@ -47,9 +47,9 @@ def file_order_candidates(headers: DataFrame, items: DataFrame, catalogue: DataF
     prices = catalogue.where("source = 'AC'").selectExpr("source", "product_id AS prod_id", "list_price")
     original = list(dict.fromkeys([*headers.columns, *items.columns, "list_price"]))
     typed_items = items.withColumns(
-        {"product_quantity": parse_whole_number("quantity"), "shipping_date": parse_date("ship_date")}
+        {"product_quantity": parse_whole_number("quantity"), "shipping_date": parse_clock_date("ship_date")}
     )
-    typed_headers = headers.withColumn("order_day", parse_date("order_date"))
+    typed_headers = headers.withColumn("order_day", parse_clock_date("order_date"))
     typed_prices = prices.withColumn("product_listprice", parse_number("list_price"))
     joined = fan_out_join(fan_out_join(typed_items, typed_headers, ["id"]), typed_prices, ["prod_id"], probe=items)
     named = joined.selectExpr(

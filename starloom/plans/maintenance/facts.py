@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.functions.text import parse_date
+from starloom.functions.text import parse_clock_date
 from starloom.operators.joins import (
     NULL_SAFE_KEY,
     fits_broadcast,
+    in_range_of,
     lookup_join,
     materialize_if_large,
     null_safe_key,
-    within_range_of,
 )
 from starloom.plans.load.dimensions import DIMENSIONS, PRODUCTS
 from starloom.sources.stored_table import StoredTable
@@ -30,10 +30,10 @@ def shipping_date_changes(facts: DataFrame, headers: DataFrame, ac_items: DataFr
     # One join serves both: where whole orders ship, every line has the same stand-in for its product.
     per_order = orders.selectExpr("source", "order_id", "0L AS shipment", "date(ship_date) AS shipping_date")
     per_product = items.groupBy("order_id", "source", "shipment").agg(
-        F.max(parse_date("ship_date")).alias("shipping_date")
+        F.max(parse_clock_date("ship_date")).alias("shipping_date")
     )
     extracted = orders.select("source", "order_id").union(items.select("source", "order_id"))
-    stored = within_range_of(facts, extracted, "order_id", per=["source"]).selectExpr(
+    stored = facts.where(in_range_of(extracted, "order_id", per=["source"])).selectExpr(
         "order_details_sk",
         "order_year",
         "source",

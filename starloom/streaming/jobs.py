@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from starloom.functions.measures import revenue
 from starloom.functions.periods import order_year, season
-from starloom.operators.joins import absent_from, within_range_of
+from starloom.operators.joins import absent_from, in_range_of
 from starloom.operators.numbering import number_rows
 from starloom.operators.validation import accepted
 from starloom.plans.load.dates import ORDER_DATES, one_row_per_date, unseen_dates
@@ -54,7 +54,7 @@ def stream_load_order_items(
         if warehouse.order_details.has_batch(batch):
             return
         headers, catalogue = read_inputs(spark, data_dir, "ac_sales_order", "src_product")
-        candidates = file_order_candidates(within_range_of(headers, items, "id"), items, catalogue)
+        candidates = file_order_candidates(headers.where(in_range_of(items, "id")), items, catalogue)
         candidates = materialize(candidates, "item-candidates")
         if not warehouse.rejects.has_batch(batch):
             warehouse.rejects.append(ORDER_FEED.rejects(candidates), batch)

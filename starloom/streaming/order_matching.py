@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import absent_from, lookup_join, within_range_of
+from starloom.operators.joins import absent_from, in_range_of, lookup_join
 from starloom.schemas import DATE, INT, LONG, MONEY, TEXT, declare
 from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import StoredTable
@@ -50,7 +50,7 @@ class OrderMatcher:
         headers = new_headers
         if self.headers.exists():
             # A waiting line has no stored header, so only the new lines decide which of those are read.
-            headers = headers.union(within_range_of(self.headers.read(), lines, "order_id", per=["source"]))
+            headers = headers.union(self.headers.read().where(in_range_of(lines, "order_id", per=["source"])))
             lines = lines.union(self.waiting.read())
 
         if not self.matched.has_batch(batch):

@@ -34,17 +34,17 @@ def test_other_ways_of_writing_numbers_give_null(spark, parse):
 def test_clock_times_are_the_same_in_every_zone(spark, zone):
     expected = [datetime.strptime(value.strip(), "%d-%b-%Y %I:%M:%S %p") for value in GOOD_CLOCK_DATES]
     with settings(spark, {"spark.sql.session.timeZone": zone}):
-        assert evaluate(spark, text.parse_time("value"), GOOD_CLOCK_DATES) == expected
+        assert evaluate(spark, text.parse_clock_time("value"), GOOD_CLOCK_DATES) == expected
 
 
 def test_iso_dates_are_read_only_where_their_form_is_allowed(spark):
     expected = [datetime.fromisoformat(value.strip()).date() for value in GOOD_ISO_DATES]
-    assert evaluate(spark, text.parse_date("value", text.ALL_DATE_FORMS), GOOD_ISO_DATES) == expected
-    assert set(evaluate(spark, text.parse_date("value"), GOOD_ISO_DATES)) == {None}
+    assert evaluate(spark, text.parse_any_date("value"), GOOD_ISO_DATES) == expected
+    assert set(evaluate(spark, text.parse_clock_date("value"), GOOD_ISO_DATES)) == {None}
 
 
 def test_impossible_and_misshapen_dates_give_null(spark):
-    assert set(evaluate(spark, text.parse_date("value", text.ALL_DATE_FORMS), BAD_DATES)) == {None}
+    assert set(evaluate(spark, text.parse_any_date("value"), BAD_DATES)) == {None}
 
 
 def damaged_copies(values, count):
@@ -74,7 +74,9 @@ def test_randomly_damaged_dates_are_read_as_python_reads_them(spark):
     values = list(damaged_copies(GOOD_CLOCK_DATES + GOOD_ISO_DATES, 30_000))
     expected = list(map(read_in_python, values))
     assert len(set(expected)) > 500
-    assert evaluate(spark, text.parse_time("value", text.ALL_DATE_FORMS), values) == expected
+    assert evaluate(spark, text.parse_any_date("value"), values) == [time and time.date() for time in expected]
+    clock_times = [time if value.strip().upper().endswith("M") else None for value, time in zip(values, expected)]
+    assert evaluate(spark, text.parse_clock_time("value"), values) == clock_times
 
 
 def test_only_spaces_count_as_missing(spark):

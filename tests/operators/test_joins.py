@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import absent_from, fan_out_join, hot_keys, lookup_join, narrowed_to, within_range_of
+from starloom.operators.joins import absent_from, fan_out_join, hot_keys, in_range_of, lookup_join, narrowed_to
 from starloom.sources.scratch import materialize
 from tests.support import plan_of, rows_of, settings, table_of
 
@@ -94,7 +94,7 @@ def test_a_large_table_is_narrowed_only_to_a_small_batch(spark):
 def test_each_company_has_its_own_range_and_the_scan_gets_the_filter(spark):
     history = materialize(spark.range(100).selectExpr("explode(array('AW', 'NW', 'AC')) AS company", "id"), "history")
     batch = table_of(spark, [("AW", 10), ("AW", 12), ("NW", 90)], "company string, id long")
-    nearby = within_range_of(history, batch, "id", per=["company"])
+    nearby = history.where(in_range_of(batch, "id", per=["company"]))
     assert rows_of(nearby) == [("AW", 10), ("AW", 11), ("AW", 12), ("NW", 90)]
     assert "GreaterThanOrEqual(id,90)" in plan_of(nearby)
-    assert within_range_of(history, batch.limit(0), "id").isEmpty()
+    assert history.where(in_range_of(batch.limit(0), "id")).isEmpty()
