@@ -2,19 +2,24 @@
 
 MLlib's ``LinearRegression`` falls back on an iterative solver when features depend on each other, and needs a
 separate fit for every group. Working from the covariances gives one exact answer in both cases.
+
+A few huge rows, such as those of best sellers, make the columns nearly collinear, and covariances then lose digits.
+That barely shows in predictions. Where coefficients or errors are the result, a second pass reads the residuals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup_join
 from starloom.operators.scaling import Bounds
+from starloom.sources.scratch import materialize
 
 # A feature counts as a combination of the others if they leave less than this share of its variance.
 _DEPENDENT_BELOW = 1e-12
@@ -80,6 +85,16 @@ def fit_linear(rows: DataFrame, features: Sequence[str], target: str) -> LinearM
     return LinearModel(intercept, dict(zip(features, weights.tolist())), bounds, is_unique=rank == len(features))
 
 
+def fit_linear_precisely(rows: DataFrame, features: Sequence[str], target: str) -> LinearModel:
+    """Like :func:`fit_linear`, corrected by a second fit to the residuals of the first."""
+    first = fit_linear(rows, features, target)
+    if first.intercept is None:
+        return first
+    correction = fit_linear(rows.withColumn(target, F.col(target) - first.predict()), features, target)
+    coefficients = {name: first.coefficients[name] + correction.coefficients[name] for name in features}
+    return replace(first, intercept=first.intercept + correction.intercept, coefficients=coefficients)
+
+
 def _smallest_solution(covariance: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, int]:
     """The least-norm coefficients of the scaled features, and their rank. The target is the last column."""
     varying = np.flatnonzero(spans)
@@ -97,32 +112,42 @@ def _smallest_solution(covariance: np.ndarray, spans: np.ndarray) -> tuple[np.nd
 
 
 def fit_quality_per_group(rows: DataFrame, group: str, features: Sequence[str], target: str) -> DataFrame:
-    """The ``observations``, ``mse`` and ``r2`` of a separate fit in each group, for any number and size of groups.
+    """The ``observations``, ``mse`` and ``r2`` of a separate fit in each group, for any number and size of groups."""
+    numeric = rows.select(group, *(F.col(name).cast("double") for name in [*features, target]))
+    numeric = materialize(numeric, "observations")
+    weights = materialize(_weights_per_group(numeric, group, [*features, target]), "group-weights")
+    residual = F.col(target) - sum(F.col(name) * F.col(f"weight_{i}") for i, name in enumerate(features))
+    errors = lookup_join(numeric, weights, [group], "inner").groupBy(group)
+    return errors.agg(
+        F.count("*").alias("observations"),
+        F.var_pop(residual).alias("mse"),
+        (1 - F.try_divide(F.var_pop(residual), F.expr(_covariance(target, target)))).alias("r2"),
+    )
 
-    Eliminating one feature after another from a group's covariances leaves, as the target's variance, the mean
-    squared error of the fit. A feature with nothing of its own left is skipped.
+
+def _weights_per_group(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """Each group's ``weight_<i>`` for predicting the last column, by Gaussian elimination on its covariances.
+
+    A feature with no variance of its own left is skipped and gets no weight.
     """
-    columns = [*features, target]
-    last = len(features)
+    target = len(columns) - 1
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    numeric = rows.selectExpr(group, *(f"double({name}) AS {name}" for name in columns))
-    remaining = numeric.groupBy(group).agg(
-        F.count("*").alias("observations"),
+    system = rows.groupBy(group).agg(
         *(F.expr(f"{_covariance(name, name)} AS variance_{i}") for i, name in enumerate(columns)),
         *(F.expr(f"{_covariance(columns[i], columns[j])} AS cov_{i}_{j}") for i, j in pairs),
     )
-    for step in range(last):
+
+    def over_pivot(value: str, step: int) -> Column:
         pivot = f"cov_{step}_{step}"
-        usable = f"{pivot} > {_DEPENDENT_BELOW} * variance_{step}"
-        remaining = remaining.withColumns(
-            {
-                f"cov_{i}_{j}": F.expr(f"cov_{i}_{j} - if({usable}, cov_{step}_{i} * cov_{step}_{j} / {pivot}, 0)")
-                for i, j in pairs
-                if i > step
-            }
-        )
-    mse = f"greatest(cov_{last}_{last}, 0)"
-    return remaining.selectExpr(group, "observations", f"{mse} AS mse", f"1 - try_divide({mse}, variance_{last}) AS r2")
+        return F.expr(f"if({pivot} > {_DEPENDENT_BELOW} * variance_{step}, ({value}) / {pivot}, 0)")
+
+    for step in range(target):
+        explained = {f"cov_{i}_{j}": over_pivot(f"cov_{step}_{i} * cov_{step}_{j}", step) for i, j in pairs if i > step}
+        system = system.withColumns({name: F.col(name) - part for name, part in explained.items()})
+    for step in reversed(range(target)):
+        later = "".join(f" - cov_{step}_{j} * weight_{j}" for j in range(step + 1, target))
+        system = system.withColumn(f"weight_{step}", over_pivot(f"cov_{step}_{target}{later}", step))
+    return system.select(group, *(f"weight_{step}" for step in range(target)))
 
 
 def prediction_errors(rows: DataFrame, actual: str, predicted: str) -> DataFrame:

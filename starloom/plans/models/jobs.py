@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import map_together, run_together
 from starloom.functions.categories import CODED_CATEGORIES
 from starloom.functions.sampling import CLASSIFIER_HOLDOUT, REGRESSION_HOLDOUT
-from starloom.operators.least_squares import correlations, fit_linear, fit_quality_per_group
+from starloom.operators.least_squares import correlations, fit_linear_precisely, fit_quality_per_group
 from starloom.plans.models import demand, segments
 from starloom.plans.models.demand import SavedDemandModel
 from starloom.plans.models.seasons import HoldoutTrial, SavedSeasonTree, SeasonExamples
@@ -213,7 +213,7 @@ def demand_model_coefficients(
 ) -> DataFrame:
     """Fit monthly demand on all observations and save the model, with its scaling bounds, as ``demand_model``."""
     saved = SavedDemandModel(spark, output_folder(spark, output_dir))
-    saved.save(fit_linear(_observations(spark, data_dir), features, "quantity"))
+    saved.save(fit_linear_precisely(_stored_observations(spark, data_dir), features, "quantity"))
     return saved.table.read()
 
 
@@ -222,7 +222,8 @@ def demand_predictions(spark: SparkSession, data_dir: str, output_dir: str | Non
     saved = SavedDemandModel(spark, output_folder(spark, output_dir))
     observed = _observations(spark, data_dir)
     if not saved.table.exists():
-        saved.save(fit_linear(observed, demand.FEATURES, "quantity"))
+        observed = materialize(observed, "monthly-demand")
+        saved.save(fit_linear_precisely(observed, demand.FEATURES, "quantity"))
     return observed.select("product_sk", "order_month", "quantity", saved.load().predict().alias("predicted_quantity"))
 
 

@@ -2,7 +2,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from starloom.operators.least_squares import correlations, fit_linear, fit_quality_per_group, prediction_errors
+from starloom.operators.least_squares import (
+    correlations,
+    fit_linear,
+    fit_linear_precisely,
+    fit_quality_per_group,
+    prediction_errors,
+)
 from tests.support import rows_of
 
 FEATURES = ["a", "b", "c"]
@@ -28,10 +34,11 @@ def numpy_fit(rows):
     ("third_feature", "count", "is_unique"),
     [("free", 60, True), ("constant", 60, False), ("dependent", 60, False), ("free", 3, False), ("free", 1, False)],
 )
-def test_the_fit_equals_numpys(spark, third_feature, count, is_unique):
+@pytest.mark.parametrize("fit", [fit_linear, fit_linear_precisely])
+def test_the_fit_equals_numpys(spark, fit, third_feature, count, is_unique):
     rows = observations(third_feature, count)
     frame = spark.createDataFrame(rows)
-    model = fit_linear(frame, FEATURES, "y")
+    model = fit(frame, FEATURES, "y")
     coefficients, fitted = numpy_fit(rows)
     assert list(model.coefficients.values()) == pytest.approx(coefficients, abs=1e-7)
     assert [value for (value,) in frame.select(model.predict()).collect()] == pytest.approx(list(fitted), abs=1e-7)
@@ -52,6 +59,18 @@ def test_each_group_is_fitted_on_its_own(spark):
         assert quality[kind] == pytest.approx((len(rows), mse, 1 - mse / rows.y.var(ddof=0)))
 
 
+def test_a_few_huge_rows_cost_no_precision(spark):
+    rng = np.random.default_rng(0)
+    lines = np.concatenate([rng.integers(1, 9, 200), [3 * 10**6, 10**6]])
+    rows = pd.DataFrame({name: lines * 3.0 + rng.normal(size=len(lines)) * 5 for name in [*FEATURES, "y"]})
+    frame = spark.createDataFrame(rows.assign(kind="all"))
+    coefficients, fitted = numpy_fit(rows)
+    model = fit_linear_precisely(frame, FEATURES, "y")
+    assert list(model.coefficients.values()) == pytest.approx(coefficients, rel=1e-8)
+    quality = fit_quality_per_group(frame, "kind", FEATURES, "y").first()
+    assert quality.mse == pytest.approx(((rows.y - fitted) ** 2).mean(), rel=1e-8)
+
+
 def test_a_constant_column_has_no_correlation(spark):
     rows = observations("constant")
     found = dict(correlations(spark.createDataFrame(rows), [*FEATURES, "y"], "y").collect())
