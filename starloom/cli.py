@@ -43,7 +43,7 @@ _OPTION_HELP = {
     "categories": "the classes, in the order of their codes",
     "count": "the number of places in each ranking",
     "database": "the warehouse database",
-    "export_dir": "a folder of CSV files to read instead of a fresh export",
+    "export_dir": "the folder to write the CSV files to",
     "features": "the columns that the model may use",
     "highest_k": "the most clusters to try",
     "k": "the number of clusters",
@@ -58,6 +58,7 @@ _OPTION_HELP = {
     "sample_size": "the number of orders to sample",
     "share": "the share of the lines from which a product counts as dominant",
     "stop_after": "the number of stages that the first run commits",
+    "tables": "the tables to export",
     "test_months": "the number of months to forecast",
     "warehouse_dir": "the warehouse whose facts are summarized",
     "year": "report this year only",
@@ -79,16 +80,19 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         return
 
     flag, purpose = f"--{option.name.replace('_', '-')}", _OPTION_HELP[option.name]
-    with_default = purpose if default is None else f"{purpose} (default: %(default)s)"
     if kind is bool:
         parser.add_argument(flag, action="store_true", help=purpose)
-    elif kind is Database:
+        return
+
+    value = {"type": kind}
+    if kind is Database:
+        value = {"type": _database_file, "metavar": "FILE"}
         purpose += ", as a JSON file with url and, optionally, properties and connections"
-        parser.add_argument(flag, type=_database_file, required=default is option.empty, metavar="FILE", help=purpose)
     elif get_origin(kind) is Sequence:
-        parser.add_argument(flag, type=get_args(kind)[0], nargs="+", default=default, help=with_default)
-    else:
-        parser.add_argument(flag, type=kind, default=default, help=with_default)
+        value = {"type": get_args(kind)[0], "nargs": "+"}
+    if default not in (None, option.empty):
+        purpose += " (default: %(default)s)"
+    parser.add_argument(flag, **value, default=default, required=default is option.empty, help=purpose)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -126,7 +126,10 @@ def _farthest_point(points: DataFrame, clustering: Clustering) -> Point:
 
 
 def _grid_summary(points: DataFrame, bounds: Mapping[str, Bounds]) -> tuple[np.ndarray, np.ndarray]:
-    """The scaled mean and the number of the points in each occupied grid cell, in a fixed order."""
+    """The scaled mean and the number of the points in each occupied grid cell, in a fixed order.
+
+    A feature that spans twelve orders of magnitude has some 640 cells, however many points there are.
+    """
     signs = [F.sign(name) for name in bounds]
     magnitudes = [F.floor(F.log2(F.abs(name)) * _CELLS_PER_DOUBLING) for name in bounds]
     groups = points.groupBy(*signs, *magnitudes).agg(*_count_and_sums(bounds)).collect()

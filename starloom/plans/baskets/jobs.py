@@ -17,6 +17,7 @@ from starloom.plans.baskets.orders import Baskets
 from starloom.plans.baskets.rules import best_fitting_rules, with_sides_as_text, yearly_strength
 from starloom.sources.warehouse import read_facts, read_star
 
+# The default share of the orders that must hold a set of products.
 MIN_SUPPORT = 0.02
 
 

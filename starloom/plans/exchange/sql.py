@@ -1,19 +1,7 @@
-"""The exchange jobs' results in DuckDB SQL, computed from the tables themselves."""
+"""The result of a first load into a database, in DuckDB SQL."""
 
-from starloom.functions.sql import clock_time, missing, number
 from starloom.plans.load.sql import CUSTOMER_DIMENSION, LOAD_ACCOUNT
 
-TYPED_ORDERS = f"""
-SELECT h.id, h.sales_rep, {clock_time("h.order_date")} AS order_time, i.prod_id,
-       trunc({number("i.quantity")})::INTEGER AS quantity, {clock_time("i.ship_date")} AS ship_time,
-       order_time IS NOT NULL
-           AND (ship_time IS NOT NULL OR {missing("i.ship_date")})
-           AND ({number("i.quantity")} IS NOT NULL OR {missing("i.quantity")}) AS is_valid
-FROM ac_sales_order h LEFT JOIN ac_sales_order_item i ON i.id = h.id
-"""
-
-CUSTOMERS = "SELECT * FROM src_customer"
-
 # A SQL database ignores trailing spaces when it compares customer ids.
 INSERTED_ROWS = f"""
 SELECT table_name, inserted FROM ({LOAD_ACCOUNT}) WHERE table_name <> 'customer'

@@ -20,6 +20,7 @@ from starloom.sources.inputs import literal_table
 from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import StoredTable
 
+# The columns of an observation, and those from which the default model explains its quantity.
 OBSERVED = ("product_sk", "order_month", "quantity", "total_price", "employee_sk", "customer_sk")
 FEATURES = ("product_sk", "order_month", "employee_sk", "customer_sk", "total_price")
 _MODEL = declare(term=TEXT, coefficient=DOUBLE, feature_min=DOUBLE, feature_max=DOUBLE)

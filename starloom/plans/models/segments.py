@@ -16,6 +16,7 @@ from starloom.schemas import DOUBLE, INT, LONG, declare, extend
 from starloom.sources.inputs import literal_table
 from starloom.sources.stored_table import StoredTable
 
+# The default number of segments, and the seed of their starting centres.
 SEGMENT_COUNT = 7
 SEED = 405
 

@@ -9,6 +9,7 @@ from starloom.functions.measures import LINE_AMOUNT, total
 from starloom.operators.numbering import number_rows
 from starloom.schemas import id_key
 
+# The columns that describe a customer.
 FEATURES = ("amountoforders", "totalpurchaseamount")
 
 
