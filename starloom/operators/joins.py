@@ -28,7 +28,7 @@ _SLICES_PER_PARTITION = 4
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast threshold."""
-    return _estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
 def materialize_if_large(lookup: DataFrame, purpose: str) -> DataFrame:
@@ -95,7 +95,7 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     A join of the two then scans the large table but does not shuffle it.
     """
     wanted = batch.select(*keys)
-    if fits_broadcast(table) or not fits_broadcast(wanted) or _estimated_bytes(table) < 10 * _estimated_bytes(wanted):
+    if fits_broadcast(table) or not fits_broadcast(wanted) or estimated_bytes(table) < 10 * estimated_bytes(wanted):
         return table
     return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
@@ -136,7 +136,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, which errs on the large side after filters and joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -146,12 +147,12 @@ def _broadcast_threshold(spark: SparkSession) -> int:
 
 def _is_tiny(rows: DataFrame) -> bool:
     """Whether the rows are so far below the threshold that sampling or shuffling them cannot pay off."""
-    return 4 * _estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+    return 4 * estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
 def _worth_broadcasting(side: DataFrame, to: DataFrame) -> bool:
     """Broadcasting the larger side would leave all the work to the few tasks that read the smaller one."""
-    return _is_tiny(side) or (fits_broadcast(side) and _estimated_bytes(side) <= _estimated_bytes(to))
+    return _is_tiny(side) or (fits_broadcast(side) and estimated_bytes(side) <= estimated_bytes(to))
 
 
 def _slice_count(spark: SparkSession) -> int:
