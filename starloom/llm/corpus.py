@@ -87,3 +87,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
     finally:
         conf.set(_FREE_SHUFFLES, before)
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose :data:`ROW_KEY` is not in ``unwanted``."""
+    keyed = docs.select(*row_key(), F.struct("*").alias("row"))
+    return keyed.join(unwanted.select(*ROW_KEY), ROW_KEY, "left_anti").select("row.*")
+
+
+def places(count: Column) -> Column:
+    """The array ``0, 1, ..., count - 1``, which is empty unless ``count`` is positive."""
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import read_documents, tokenizer_path
+from starloom.llm.corpus import read_benchmark, read_documents, tokenizer_path
+from starloom.llm.decontamination import find_contamination
+from starloom.llm.jaccard_join import near_duplicate_classes
+from starloom.llm.line_dedup import remove_repeated_lines
 from starloom.llm.packing import pack_documents
+from starloom.llm.quality_rules import judge_quality
+from starloom.llm.shingle_sets import Similarity
 from starloom.llm.suffix_dedup import remove_repeated_passages
 from starloom.llm.token_counts import count_tokens, read_piece_scores
 
@@ -41,3 +46,23 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """The number of tokens of each document under a unigram tokenizer of 32,000 pieces."""
     scores = read_piece_scores(tokenizer_path(COUNTING_VOCABULARY, tokenizer_dir))
     return count_tokens(read_documents(spark, data_dir), scores)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds an item of ``benchmark``, as it is or with other numbers, names or units."""
+    return find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where documents link if their four-word shingles overlap by 85% of their union."""
+    return near_duplicate_classes(read_documents(spark, data_dir), Similarity(shingle_words=4, percent=85))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier line equals, exactly or but for one character."""
+    return remove_repeated_lines(read_documents(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its length, repetition and distance from its language's usual text, and whether it is kept."""
+    return judge_quality(read_documents(spark, data_dir))
