@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import read_benchmark, read_documents, tokenizer_path
+from starloom.llm.corpus import held_out, read_benchmark, read_documents, read_labels, tokenizer_path
 from starloom.llm.decontamination import find_contamination
 from starloom.llm.jaccard_join import near_duplicate_classes
 from starloom.llm.line_dedup import remove_repeated_lines
+from starloom.llm.lm_scoring import score_documents
 from starloom.llm.packing import pack_documents
+from starloom.llm.quality_classifier import score_quality
 from starloom.llm.quality_rules import judge_quality
 from starloom.llm.shingle_sets import Similarity
 from starloom.llm.suffix_dedup import remove_repeated_passages
 from starloom.llm.token_counts import count_tokens, read_piece_scores
+from starloom.llm.toxicity import score_toxicity
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+LANGUAGE_MODEL_FOLDS = 10
+CLASSIFIER_FOLDS = 5
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +71,31 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its length, repetition and distance from its language's usual text, and whether it is kept."""
     return judge_quality(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a context mixer and a unigram model of nine tenths of the corpus."""
+    return score_documents(read_documents(spark, data_dir), held_out(LANGUAGE_MODEL_FOLDS))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of ``labels``, and its language's threshold."""
+    scores = score_toxicity(read_documents(spark, data_dir), _training_labels(spark, data_dir, "toxic"))
+    return scores.select(*_predictions(from_score=0.5), "threshold", "flagged")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, learned from four fifths of ``labels``, and how many of its lines are bad."""
+    scores = score_quality(read_documents(spark, data_dir), _training_labels(spark, data_dir, "quality"))
+    bad_lines = F.filter("line_scores", lambda score: score < 0.5)
+    counts = F.size("line_scores").alias("n_lines"), F.size(bad_lines).alias("n_bad_lines")
+    return scores.select(*_predictions(from_score=0.3), *counts)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_labels(spark, data_dir).where(~held_out(CLASSIFIER_FOLDS)).select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(from_score: float) -> list[Column | str]:
+    predicted = (F.col("score") >= from_score).cast("int").alias("predicted")
+    return ["doc_id", held_out(CLASSIFIER_FOLDS).alias("held_out"), "score", predicted]

@@ -7,3 +7,9 @@ import pytest
 def small_corpus():
     """A data folder with 200 documents."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_corpus():
+    """A data folder with 10,000 documents, enough to measure a classifier on."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
