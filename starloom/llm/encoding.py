@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starloom.llm.text_arrays import Texts, bounds_of, ranges
+from starloom.llm.text_arrays import Spans, Texts, bounds_of, ranges
 
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 1000
+_MARKS = ".,;:!?)*#$%&"
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Encoder:
@@ -26,23 +28,34 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._forget()
+        self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if self._word_end:
+            vocabulary, split = self._tokenizer.get_vocab(), self._tokenizer.pre_tokenizer.pre_tokenize_str
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(self._word_end)]] = True
+            self._splits_off = bytes(mark in _MARKS and len(split(f"a{mark}")) == 2 for mark in map(chr, range(256)))
+            self._forget()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them. Null is the empty text."""
-        if not self._by_word:
+        if not self._word_end:
             each = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in column.to_pylist()]
             return np.fromiter(chain.from_iterable(each), np.uint32), bounds_of(np.array([len(ids) for ids in each]))
 
-        words = Texts.of(column).words()
+        words = self._words_of(Texts.of(column))
         distinct, numbers = words.distinct()
-        entries = self._entries(distinct)
+        entries = self._entries(distinct.cast(pa.string()))
         lengths = np.diff(self._bounds)[entries][numbers]
         return self._ids[ranges(self._bounds[entries][numbers], lengths)], bounds_of(lengths)[words.bounds]
 
+    def _words_of(self, texts: Texts) -> Spans:
+        """The words, cut where the tokenizer itself parts a letter from punctuation, so that more of them recur."""
+        words, marks = texts.words(), np.flatnonzero(texts.marked(self._splits_off))
+        cuts = np.setdiff1d(marks[_IS_ASCII_LETTER[texts.data[marks - 1]]], texts.bounds, assume_unique=True)
+        return Spans(texts, *(np.sort(np.append(edges, cuts), kind="stable") for edges in (words.starts, words.ends)))
+
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
+        self._words = pa.array([], pa.string())
         self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
@@ -53,16 +66,25 @@ class Encoder:
         entries = np.full(len(distinct), -1)
         entries[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = np.flatnonzero(entries < 0)
+        new = new[pc.sort_indices(pc.utf8_is_alpha(distinct.take(new))).to_numpy()]
         entries[new] = len(self._words) + np.arange(len(new))
         self._remember(distinct.take(new))
         return entries
 
     def _remember(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
+        listed, parts = words.to_numpy(zero_copy_only=False).tolist(), [(self._ids, np.diff(self._bounds))]
+        for first in range(0, len(listed), _WORDS_PER_CALL):
+            parts.append(self._encode_words(listed[first : first + _WORDS_PER_CALL]))
+        ids, lengths = map(np.concatenate, zip(*parts))
+        self._words, self._ids, self._bounds = pa.concat_arrays([self._words, words]), ids, bounds_of(lengths)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and how many each has."""
+        # One joined text is encoded fastest. A word of letters has at least one end, so as many ends align them.
+        if all(map(str.isalpha, words)):
+            ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids])
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32), np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
