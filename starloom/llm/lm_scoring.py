@@ -37,9 +37,9 @@ _SCORE_SCHEMA = (
 def score_documents(
     docs: DataFrame, held_out: Column, table_bits: int = 22, frequent_word_bytes: int = 8 * 1024 * 1024
 ) -> DataFrame:
-    """Score each row of ``docs`` with models of the rows for which ``held_out`` is false.
+    """Score each row of ``docs`` with models of the rows for which ``held_out`` is false; A to Z in lower case.
 
-    Columns: ``doc_id``, ``held_out``, ``n_tokens`` (lower-cased words and one end), ``n_known``, ``train_tokens``,
+    Columns: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known``, ``train_tokens``,
     ``base_score`` (log10 probability under the unigram model, adding 0.1 to each count), ``score`` (log10 probability
     of the bytes under the context mixer) and ``bits_per_byte``, in which the end counts as a byte.
 
@@ -130,7 +130,7 @@ def _fit_mixer(texts: DataFrame, table_bits: int) -> tuple[_Counters, Mixer]:
 
 def _tokens(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, for each token of each text the number of its own, and the texts' bounds among these."""
-    words = texts.lowered().words()
+    words = texts.words()
     distinct, numbers = words.distinct()
     numbers = np.insert(numbers, words.bounds[1:], len(distinct))
     return pa.concat_arrays([distinct, _END_WORD]), numbers, words.bounds + np.arange(len(texts) + 1)
@@ -138,7 +138,7 @@ def _tokens(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, _CHUNK_BYTES):
-        distinct, numbers, bounds = _tokens(Texts.of(batch["text"]))
+        distinct, numbers, bounds = _tokens(Texts.of(batch["text"]).lowered())
         in_training = ~batch["held_out"].to_numpy(zero_copy_only=False)[owners(bounds)]
         count, total = (np.bincount(some, minlength=len(distinct)) for some in (numbers[in_training], numbers))
         yield pa.record_batch({"word": distinct, "count": count, "total": total})
@@ -146,7 +146,7 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, _CHUNK_BYTES):
-        grams, numbers = grams_of(Texts.of(batch["text"]))
+        grams, numbers = grams_of(Texts.of(batch["text"]).lowered())
         yield pa.record_batch({"gram": grams, "count": np.bincount(numbers)})
 
 
@@ -163,7 +163,7 @@ def _score_rows(
 ) -> Iterator[pa.RecordBatch]:
     table, frequent_counts = counters.table(), frequent["count"].to_numpy()
     for batch in chunks(batches, _CHUNK_BYTES):
-        texts = Texts.of(batch["text"])
+        texts = Texts.of(batch["text"]).lowered()
         bits = code_lengths(texts, table, mixer)
         distinct, numbers, bounds = _tokens(texts)
         found = pc.index_in(frequent["word"], distinct).fill_null(-1).to_numpy()
