@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _DRAW_BITS = 53
 
 
+def uniform_draw(seed: int, *key: Column | str) -> Column:
+    """A number from 0 up to 1 that depends on nothing but the seed and the key."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 64 - _DRAW_BITS) / 2**_DRAW_BITS
+
+
 class RandomShare(NamedTuple):
     """A seeded, unstratified share of all keys.
 
@@ -22,8 +27,7 @@ class RandomShare(NamedTuple):
 
     def holds(self, *key: Column | str) -> Column:
         """True for the keys in the share; never null."""
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), *key), 64 - _DRAW_BITS)
-        return draw < int(self.share * 2**_DRAW_BITS)
+        return uniform_draw(self.seed, *key) < self.share
 
 
 # The test sets of the two supervised models.

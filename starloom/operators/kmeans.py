@@ -1,16 +1,18 @@
 """K-means on a few features, for several values of k at once, in a few passes over the data.
 
-One pass sums the points into a logarithmic grid, whose size depends on the range of the values and not on their
-number. The best of several k-means++ runs on that grid gives starting centres close to the optimum. Lloyd's
-algorithm then runs over all points until it settles, with every k sharing each pass.
+Starting centres come from k-means|| (Bahmani et al., 2012). Each pass draws candidates from the real points, by
+their squared distance to the earlier ones, until the candidates describe the points much better than k centres can.
+The best of several k-means++ runs on the weighted candidates is then close to the optimum, and Lloyd's algorithm runs
+over all points until it settles, with every k sharing each pass.
 
 MLlib's ``KMeans`` takes dozens of passes for each k, may leave clusters empty, and gives other clusters when the
-same rows are partitioned differently. With integer or decimal features the sums here are exact, so the centres
-depend on nothing but the data and the seed.
+same rows are partitioned differently. Here a point is drawn by its hash, and with integer or decimal features the
+sums are exact, so the centres depend on nothing but the data and the seed.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
@@ -22,15 +24,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from starloom.functions.sampling import uniform_draw
 from starloom.operators.scaling import Bounds
 
 Point = tuple[float, ...]
 
-_CELLS_PER_DOUBLING = 16
+_CANDIDATES_PER_CENTRE = 8
+# The candidates suffice once the spread around them is within this share of the cost of clustering them.
+_CANDIDATE_SPREAD = 0.25
 _SEEDING_RUNS = 10
-_MAX_PASSES = 100
 # Settled once moving the centres would lower the summed squared distance by less than this share.
-_TOLERANCE = 1e-3
+_TOLERANCE = 5e-3
 
 
 class Cluster(NamedTuple):
@@ -54,17 +58,21 @@ class Clustering:
         return _nearest(points, self.bounds, [centres]).drop("model")
 
 
-def fit_kmeans(points: DataFrame, bounds: Mapping[str, Bounds], ks: Iterable[int], seed: int) -> dict[int, Clustering]:
+def fit_kmeans(
+    points: DataFrame, bounds: Mapping[str, Bounds], ks: Iterable[int], seed: int, max_passes: int = 300
+) -> dict[int, Clustering]:
     """Cluster ``points``, which is read several times, on the non-null features named in ``bounds``.
 
-    A clustering has fewer than k clusters only if there are fewer distinct points.
+    A clustering has fewer than k clusters only if there are fewer distinct points. One that has not settled after
+    ``max_passes`` raises ``RuntimeError``.
     """
-    cells, weights = _grid_summary(points, bounds)
     fitted = {k: Clustering(bounds, []) for k in ks}
-    unsettled = {k: _starting_centres(cells, weights, k, seed) for k in fitted if len(cells)}
-    for _ in range(_MAX_PASSES):
+    unsettled = _starting_centres(points, bounds, list(fitted), seed)
+    for passes in itertools.count():
         if not unsettled:
-            break
+            return fitted
+        if passes == max_passes:
+            raise RuntimeError(f"K-means has not settled for k in {sorted(unsettled)} after {passes} passes.")
         measured = zip(unsettled, _measure(points, bounds, list(unsettled.values())))
         unsettled = {}
         for k, (clusters, means) in measured:
@@ -75,7 +83,10 @@ def fit_kmeans(points: DataFrame, bounds: Mapping[str, Bounds], ks: Iterable[int
                 unsettled[k] = sorted([*means, _farthest_point(points, fitted[k])])
             elif gain > _TOLERANCE * cost:
                 unsettled[k] = sorted(means)
-    return fitted
+
+
+def _scaled(bounds: Mapping[str, Bounds]) -> Column:
+    return F.array(*(limits.scale(name) for name, limits in bounds.items()))
 
 
 def _nearest(points: DataFrame, bounds: Mapping[str, Bounds], models: Sequence[Sequence[Point]]) -> DataFrame:
@@ -89,7 +100,7 @@ def _nearest(points: DataFrame, bounds: Mapping[str, Bounds], models: Sequence[S
         for number in range(width)
     )
     return (
-        points.withColumn("_point", F.array(*(limits.scale(name) for name, limits in bounds.items())))
+        points.withColumn("_point", _scaled(bounds))
         .select("*", F.posexplode(every_model).alias("model", "_centres"))
         .selectExpr("*", f"array({distances}) AS _distances")
         .selectExpr("*", "int(array_position(_distances, array_min(_distances))) - 1 AS cluster_no")
@@ -125,23 +136,53 @@ def _farthest_point(points: DataFrame, clustering: Clustering) -> Point:
     return tuple(limits.scale_value(float(farthest[name])) for name, limits in clustering.bounds.items())
 
 
-def _grid_summary(points: DataFrame, bounds: Mapping[str, Bounds]) -> tuple[np.ndarray, np.ndarray]:
-    """The scaled mean and the number of the points in each occupied grid cell, in a fixed order.
-
-    A feature that spans twelve orders of magnitude has some 640 cells, however many points there are.
+def _starting_centres(
+    points: DataFrame, bounds: Mapping[str, Bounds], ks: Sequence[int], seed: int
+) -> dict[int, list[Point]]:
+    """Draw candidates until they are fine enough for every k, and cluster the means of their cells."""
+    distinct = points.groupBy(*bounds).agg(F.count("*").alias("copies"))
+    count = _CANDIDATES_PER_CENTRE * max(ks, default=1)
+    candidates = _draw(distinct, F.col("copies"), bounds, count, seed)
+    while candidates:
+        far_off = F.col("copies") * F.col("squared_distance")
+        candidates += _draw(_with_cell(distinct, bounds, candidates), far_off, bounds, count, seed + len(candidates))
+        totals = *_count_and_sums(bounds), F.sum("squared_distance").alias("spread")
+        groups = sorted(_with_cell(points, bounds, candidates).groupBy("cell").agg(*totals).collect())
+        cells = np.array([_mean(group, bounds) for group in groups])
+        weights = np.array([group.members for group in groups], dtype=float)
+        runs = {k: _best_run(cells, weights, k, seed) for k in ks}
+        if all(sum(group.spread for group in groups) <= _CANDIDATE_SPREAD * cost for cost, _ in runs.values()):
+            return {k: sorted(map(tuple, centres.tolist())) for k, (_, centres) in runs.items()}
+    return {}
+
+
+def _draw(distinct: DataFrame, weight: Column, bounds: Mapping[str, Bounds], count: int, seed: int) -> list[Point]:
+    """Up to ``count`` points, with chances in proportion to ``weight`` (Efraimidis and Spirakis, 2006)."""
+    wait = -F.log1p(-uniform_draw(seed, *bounds)) / weight
+    drawn = distinct.where(weight > 0).orderBy(wait, *bounds).limit(count)
+    return [tuple(point) for (point,) in drawn.select(_scaled(bounds)).collect()]
+
+
+def _with_cell(points: DataFrame, bounds: Mapping[str, Bounds], candidates: Sequence[Point]) -> DataFrame:
+    """Add the number of the nearest candidate as ``cell``, and the ``squared_distance`` to it.
+
+    There are too many candidates to spell out each one, as :func:`_nearest` does for speed.
     """
-    signs = [F.sign(name) for name in bounds]
-    magnitudes = [F.floor(F.log2(F.abs(name)) * _CELLS_PER_DOUBLING) for name in bounds]
-    groups = points.groupBy(*signs, *magnitudes).agg(*_count_and_sums(bounds)).collect()
-    cells = sorted((_mean(group, bounds), group.members) for group in groups)
-    return np.array([mean for mean, _ in cells]), np.array([members for _, members in cells], dtype=float)
+
+    def distance(candidate: Column, number: Column) -> Column:
+        squares = ((F.col("_point")[axis] - candidate[axis]) ** 2 for axis in range(len(bounds)))
+        return F.struct(sum(squares).alias("squared_distance"), number.alias("cell"))
+
+    every_candidate = F.from_json(F.lit(json.dumps(candidates)), "array<array<double>>")
+    # Each generator keeps its expression from being evaluated again wherever it is used.
+    scaled = points.withColumn("_point", F.explode(F.array(_scaled(bounds))))
+    return scaled.select("*", F.inline(F.array(F.array_min(F.transform(every_candidate, distance)))))
 
 
-def _starting_centres(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[Point]:
+def _best_run(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
     random = np.random.default_rng(seed)
-    runs = [_settle_on_grid(cells, weights, _spread_out(cells, weights, k, random)) for _ in range(_SEEDING_RUNS)]
-    _, best = min(runs, key=lambda run: run[0])
-    return sorted(map(tuple, best.tolist()))
+    runs = [_settle_on_cells(cells, weights, _spread_out(cells, weights, k, random)) for _ in range(_SEEDING_RUNS)]
+    return min(runs, key=lambda run: run[0])
 
 
 def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -162,12 +203,12 @@ def _spread_out(cells: np.ndarray, weights: np.ndarray, k: int, random: np.rando
     return cells[chosen]
 
 
-def _settle_on_grid(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _settle_on_cells(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
     cost = math.inf
     while True:
         distances = _squared_distances(cells, centres)
         previous_cost, cost = cost, float(distances.min(axis=0) @ weights)
-        if cost >= previous_cost * (1 - _TOLERANCE / 10):
+        if cost >= previous_cost * (1 - _TOLERANCE / 50):
             return cost, centres
         nearest = distances.argmin(axis=0)
         members = np.bincount(nearest, weights)

@@ -40,12 +40,24 @@ def test_the_result_is_close_to_the_best_of_all_assignments(spark):
     assert cost(fitted(as_frame(spark, points), 3)) <= 1.05 * least
 
 
-def test_clusters_within_one_grid_cell_are_told_apart(spark):
+def test_close_clusters_far_from_the_origin_are_told_apart(spark):
     points = [(10**6 + offset + jitter, 10**6) for offset in (0, 100, 200) for jitter in (0, 1, 2)]
     clusters = fitted(as_frame(spark, points), 3).clusters
     assert [cluster.centre[0] - 10**6 for cluster in clusters] == [1, 101, 201]
 
 
+def test_clusters_at_many_scales_are_all_found(spark):
+    crowd = np.random.default_rng(3).integers(0, 30, (5000, 2))
+    outliers = [(1000**power + offset, 0) for power in (1, 2, 3) for offset in (0, 10_000)]
+    clusters = fitted(as_frame(spark, [*crowd, *outliers]), 7).clusters
+    assert [cluster.members for cluster in clusters] == [5000, 1, 1, 1, 1, 1, 1]
+
+
+def test_a_clustering_that_has_not_settled_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_kmeans(as_frame(spark, [(0, 0), (1, 1)]), AS_THEY_ARE, [2], seed=405, max_passes=0)
+
+
 def test_there_are_no_more_clusters_than_distinct_points(spark):
     clustering = fitted(as_frame(spark, [(0, 0), (0, 0), (5, -5)]), 7)
     assert [(cluster.centre, cluster.members) for cluster in clustering.clusters] == [((0, 0), 2), ((5, -5), 1)]
