@@ -54,15 +54,10 @@ def frequent_itemsets_by_source(spark: SparkSession, data_dir: str, min_support:
     return itemsets.select(F.col("market").alias("source"), *_described_set(), "baskets", _support().alias("support"))
 
 
-def approx_frequent_itemsets(
-    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, sample_size: int = 100_000
-) -> DataFrame:
-    """Estimate the frequent product sets from a random sample of whole orders.
-
-    With the default sample, a support near 2% has a standard error of 0.0005, however large the warehouse is.
-    """
-    itemsets = Baskets(*read_star(spark, data_dir)).sample(sample_size).mine(min_support).itemsets
-    return itemsets.select(*_described_set(), _support().alias("support_estimate"))
+def approx_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Estimate the support of the frequent product sets, from their exact counts and a sketch of the orders."""
+    itemsets = Baskets(*read_star(spark, data_dir)).mine(min_support, estimate=True).itemsets
+    return itemsets.select(*_described_set(), F.least(_support(), F.lit(1.0)).alias("support_estimate"))
 
 
 def association_rules(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import map_together
 from starloom.functions.id_sets import id_block, id_set
-from starloom.functions.sampling import RandomShare
 from starloom.operators.itemsets import frequent_sets, least_count
 from starloom.operators.joins import lookup_join, materialize_if_large
 from starloom.operators.numbering import number_rows
@@ -58,29 +57,18 @@ class Baskets:
         numbered = materialize(lookup_join(sold, columns, ["item"], "inner"), "item-columns")
         return self._lines_with(numbered).select(*self.key, "column_no", "item").distinct()
 
-    def sample(self, size: int, seed: int = 0) -> Baskets:
-        """A repeatable random sample of about ``size`` whole baskets, or all of them if there are no more."""
-        orders = self._facts.agg(F.approx_count_distinct(F.xxhash64(*self.key))).first()[0]
-        drawn = size
-        while drawn < orders:
-            chosen = self._facts.where(RandomShare(drawn / orders, seed).holds(*self.key))
-            lines = materialize(chosen.select("source", "order_id", "product_sk"), "sampled-lines")
-            sample = Baskets(lines, self._items, self._by_company, "item")
-            if sample._known_lines().distinct().count() >= 0.8 * size:
-                return sample
-            # Many of the orders have no known product, so they are no baskets.
-            drawn *= 3
-        return self
-
-    def mine(self, min_support: float, separate_markets: bool = False) -> Mining:
+    def mine(self, min_support: float, separate_markets: bool = False, estimate: bool = False) -> Mining:
         """Find the sets of items that lie in at least ``min_support`` of the baskets of their ``market``.
 
         All baskets are one market, or with ``separate_markets`` each company is its own. An item on too few lines is
         in too few baskets, and is dropped before baskets are formed. At most (mean lines per basket) / min_support
         items remain, which bounds even the largest order's basket.
+
+        Sets are always counted in every basket. With ``estimate``, the number of all baskets comes from a sketch
+        with a standard error under 2%, which spares shuffling the ids of the orders without a frequent item.
         """
         market = (F.col("source") if separate_markets else F.lit(_WHOLE_MARKET)).alias("market")
-        sizes = self._count_per(market) or {_WHOLE_MARKET: 0}
+        sizes = self._count_per(market, estimate) or {_WHOLE_MARKET: 0}
         needed = F.map_from_arrays(F.lit(list(sizes)), F.lit([least_count(min_support, n) for n in sizes.values()]))
 
         named = self._sold.where("item IS NOT NULL")
@@ -104,9 +92,11 @@ class Baskets:
         known = self._items.withColumn("is_known", F.lit(True))
         return materialize(counted.join(known, "product_sk", "left"), "sold-products")
 
-    def _count_per(self, market: Column) -> dict[str, int]:
+    def _count_per(self, market: Column, estimate: bool) -> dict[str, int]:
         """The number of baskets in each market."""
         lines = self._known_lines(market)
+        if estimate:
+            return dict(lines.groupBy("market").agg(F.approx_count_distinct(F.xxhash64(*self.key), 0.02)).collect())
         blocks = lines.groupBy(id_block("order_id"), *lines.drop("order_id").columns).agg(id_set("order_id"))
         return dict(blocks.groupBy("market").agg(F.sum(F.bit_count("id_set"))).collect())
 

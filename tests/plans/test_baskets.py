@@ -1,8 +1,8 @@
 import pytest
 
-from starloom.plans.baskets import jobs, sql
+from starloom.plans.baskets import jobs
 from starloom.plans.baskets.orders import Baskets
-from tests.support import assert_same_rows, order_lines, rows_of, run_sql, stored_products
+from tests.support import order_lines, rows_of, stored_products
 
 
 def products_named_by_key(spark, count):
@@ -24,18 +24,20 @@ def test_equal_order_ids_of_two_companies_are_one_basket_unless_asked(spark, mak
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_the_estimate_is_exact_while_all_orders_fit_the_sample(spark, request, tables):
+def test_the_estimate_finds_the_clearly_frequent_sets_and_no_clearly_rare_one(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = run_sql(sql.FREQUENT_ITEMSETS, data_dir).drop_columns("baskets")
-    assert_same_rows(jobs.approx_frequent_itemsets(spark, data_dir), exact)
+    exact = dict(jobs.frequent_itemsets(spark, data_dir, 0.015).select("itemset", "support").collect())
+    estimated = dict(jobs.approx_frequent_itemsets(spark, data_dir).drop("item_count").collect())
+    assert {itemset for itemset, support in exact.items() if support >= 0.025} <= set(estimated) <= set(exact)
+    assert estimated == pytest.approx({itemset: exact[itemset] for itemset in estimated}, rel=0.06)
 
 
-def test_a_sample_has_enough_whole_baskets_even_if_most_orders_have_no_known_product(spark):
-    products = "CASE WHEN id % 40 = 0 THEN array(1, 2) WHEN id % 4 = 0 THEN array(3) ELSE array(99) END"
+def test_every_basket_of_very_many_counts_in_the_estimate(spark):
+    products = "CASE WHEN id % 40 = 0 THEN array(1, 2) WHEN id % 2 = 0 THEN array(3) ELSE array(99) END"
     facts = spark.range(400_000).selectExpr("'AW' AS source", "id AS order_id", f"explode({products}) AS product_sk")
-    sample = Baskets(facts, products_named_by_key(spark, 4)).sample(5000)
-    assert 4000 <= sample.contents().count() <= 15_000
-    assert supports(sample.mine(0.02)) == pytest.approx({"1": 0.1, "2": 0.1, "1|2": 0.1, "3": 0.9}, abs=0.015)
+    mining = Baskets(facts, products_named_by_key(spark, 4)).mine(0.02, estimate=True)
+    assert sorted(row.baskets for row in mining.itemsets.collect()) == [10_000, 10_000, 10_000, 190_000]
+    assert supports(mining) == pytest.approx({"1": 0.05, "2": 0.05, "1|2": 0.05, "3": 0.95}, rel=0.06)
 
 
 def test_an_order_with_the_whole_catalogue_is_cut_down_before_mining(spark, no_broadcasts):
