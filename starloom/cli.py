@@ -6,9 +6,9 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +28,20 @@ from starloom.sources.scratch import scratch_scope
 from starloom.streaming import jobs as streams
 from starloom.streaming.runner import Pace
 
-# Every public function of a jobs module is a command.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (exchange, load, maintenance, quality, reports, models, baskets, streams)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-} | {"read_table": read_table}
+Job = Callable[..., DataFrame]
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The commands of some jobs modules: each of their public functions."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(exchange, load, maintenance, quality, reports, models, baskets, streams) | {"read_table": read_table}
 
 _OPTION_HELP = {
     "ac_export_dir": "the folder of AC's tables as <name>.csv",
@@ -55,11 +62,11 @@ _OPTION_HELP = {
     "nw": "NW's database",
     "output_dir": "where the job keeps its tables; without it, a new folder for a trial run",
     "percentiles": "the percentiles to estimate",
-    "sample_size": "the number of orders to sample",
     "share": "the share of the lines from which a product counts as dominant",
     "stop_after": "the number of stages that the first run commits",
     "tables": "the tables to export",
     "test_months": "the number of months to forecast",
+    "tokenizer_dir": "the folder of vocabulary files; without it, the one that TOKENIZER_DIR names",
     "warehouse_dir": "the warehouse whose facts are summarized",
     "year": "report this year only",
     "yearly_totals": "rank by the year's own quantity",
@@ -95,12 +102,12 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
     parser.add_argument(flag, **value, default=default, required=default is option.empty, help=purpose)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="starloom", description="Run a job of the Starloom sales warehouse.")
+    parser = argparse.ArgumentParser(prog="starloom", description="Run a Starloom job.")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -113,9 +120,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Job] = JOBS
+) -> None:
     """Run one job, save or print its result, and free its scratch space."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, settings, save, show = (options.pop(key) for key in ("job", "data_dir", "conf", "save", "show"))
     if "poll_seconds" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
@@ -123,7 +132,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("starloom").setLevel(logging.INFO)
     spark = spark or build_session(f"starloom {name}", dict(setting.split("=", 1) for setting in settings))
     with scratch_scope(spark):
-        result = JOBS[name](spark, data_dir, **options)
+        result = jobs[name](spark, data_dir, **options)
         if save:
             write_parquet(result, save)
         else:

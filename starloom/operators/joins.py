@@ -12,7 +12,8 @@ List an id before a key with few values, such as the company: Spark sorts much f
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,27 @@ NULL_SAFE_KEY = "_null_safe_key"
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS_PER_SLICE = 10
 _SLICES_PER_PARTITION = 4
+_MAX_LISTED_VALUES = 200
+# Of a longer list than this, Parquet uses only the least and the greatest value to skip pages.
+_VALUES_PER_LIST = 10
+
+
+class KeySample:
+    """A sample of ``rows`` in which several joins look for their hot keys. It is drawn once, and only if needed."""
+
+    def __init__(self, rows: DataFrame | None) -> None:
+        self._rows = rows
+
+    @cached_property
+    def drawn(self) -> DataFrame | None:
+        if self._rows is None or _is_tiny(self._rows):
+            return None
+        return materialize(self._rows.sample(_SAMPLE_FRACTION, seed=0), "key-sample")
+
+
+# The probe for a side whose keys are known to be unique.
+NO_HOT_KEYS = KeySample(None)
+Probe = DataFrame | KeySample
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -45,7 +67,7 @@ def stored_for_join(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", probe: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", probe: Probe | None = None
 ) -> DataFrame:
     """Join to a table with one or a few rows per key; ``how`` is left, inner, left_semi or left_anti.
 
@@ -63,7 +85,7 @@ def lookup_join(
 
 
 def fan_out_join(
-    parents: DataFrame, children: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+    parents: DataFrame, children: DataFrame, keys: Sequence[str], how: str = "inner", probe: Probe | None = None
 ) -> DataFrame:
     """Like :func:`lookup_join`, where a key may be hot on either side; ``how`` is inner or left."""
     keys = list(keys)
@@ -111,8 +133,13 @@ def in_range_of(rows: DataFrame, column: str, per: Sequence[str] = ()) -> Column
     ``per`` names non-null columns with a handful of values, such as the company, that each get their own range.
     As a filter it reaches the scan, so a batch of recent ids skips most files of a long history.
     """
+    return in_ranges(rows.groupBy(*per).agg(F.min(column), F.max(column)).collect(), column, per)
+
+
+def in_ranges(ranges: Iterable[Sequence], column: str, per: Sequence[str] = ()) -> Column:
+    """Like :func:`in_range_of`, for ranges that are given as the values of ``per``, the least and the greatest."""
     in_any_range = F.lit(False)
-    for *group, lowest, highest in rows.groupBy(*per).agg(F.min(column), F.max(column)).collect():
+    for *group, lowest, highest in ranges:
         in_range = F.col(column).between(lowest, highest)
         for name, value in zip(per, group):
             in_range &= F.col(name) == value
@@ -120,15 +147,34 @@ def in_range_of(rows: DataFrame, column: str, per: Sequence[str] = ()) -> Column
     return in_any_range
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def among_values_of(batch: DataFrame, column: str) -> Column:
+    """A condition for another table that holds at least where its ``column`` has a value, or null, of ``batch``.
+
+    A few values are listed, so that a scan of sorted files reads only their pages. Many are given as their range.
+    """
+    values = [value for (value,) in batch.select(column).distinct().limit(_MAX_LISTED_VALUES + 1).collect()]
+    if len(values) > _MAX_LISTED_VALUES:
+        return in_range_of(batch, column) | F.isnull(column)
+    known = [value for value in values if value is not None]
+    listed = F.isnull(column) if None in values else F.lit(False)
+    for first in range(0, len(known), _VALUES_PER_LIST):
+        listed |= F.col(column).isin(known[first : first + _VALUES_PER_LIST])
+    return listed
+
+
+def hot_keys(rows: Probe, keys: Sequence[str]) -> DataFrame | None:
     """Each ``_key``, null included, that overfills a slice, with the ``_slices`` it needs; None if there is none.
 
     A slice is a fixed share of a shuffle partition, so the number of partitions bounds the number of such keys.
     """
-    if _is_tiny(rows):
+    if isinstance(rows, KeySample):
+        sample = rows.drawn
+    else:
+        sample = None if _is_tiny(rows) else rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+    if sample is None:
         return None
-    spark = rows.sparkSession
-    counts = rows.select(F.struct(*keys).alias("_key")).sample(_SAMPLE_FRACTION, seed=0).groupBy("_key").count()
+    spark = sample.sparkSession
+    counts = sample.groupBy(F.struct(*keys).alias("_key")).count()
     sampled = counts.agg(F.sum("count")).scalar()
     per_slice = F.greatest(sampled / _slice_count(spark), F.lit(_MIN_SAMPLED_ROWS_PER_SLICE))
     hot = counts.select("_key", F.ceil(F.col("count") / per_slice).cast("int").alias("_slices")).where("_slices > 1")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -21,20 +21,23 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     and only the sizes of the ranges are collected to turn these places into global numbers. The ranges are stored
     first, so a lost executor cannot renumber anything. Rows that tie get consecutive numbers.
     """
-    ranges = materialize(
-        # The input partition as a last criterion lets a long run of ties span several ranges.
-        rows.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(*order, "_range")
-        .sortWithinPartitions(*order)
-        .withColumns(
-            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)}
-        ),
-        "numbering",
-    )
-    sizes = dict(ranges.groupBy("_range").count().collect())
+    # The input partition as a last criterion lets a long run of ties span several ranges.
+    ranges = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*order, "_range")
+    ranges = materialize(with_places(ranges.sortWithinPartitions(*order)), "numbering")
+    return number_places(ranges, dict(ranges.groupBy("_range").count().collect()), name, start)
+
+
+def with_places(rows: DataFrame) -> DataFrame:
+    """Add each row's partition as ``_range`` and its ``_place`` there. They are fixed only once the rows are stored."""
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+    return rows.withColumns({"_range": F.spark_partition_id(), "_place": place})
+
+
+def number_places(rows: DataFrame, sizes: Mapping[int, int], name: str, start: int = 1) -> DataFrame:
+    """Turn stored places into the column ``name``, counting from ``start``, given the size of each ``_range``."""
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     first_of_range = f"array({', '.join(f'{first}L' for first in firsts)})[_range]"
-    return ranges.withColumn(name, F.expr(f"{first_of_range} + _place")).drop("_range", "_place")
+    return rows.withColumn(name, F.expr(f"{first_of_range} + _place")).drop("_range", "_place")
 
 
 def place_in(values: Sequence[str], column: str) -> Column:

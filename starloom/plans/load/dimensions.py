@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom import schemas
-from starloom.operators.joins import lookup_join, narrowed_to
+from starloom.operators.joins import KeySample, lookup_join, narrowed_to
 from starloom.operators.numbering import number_rows, place_in
 from starloom.operators.ranking import ascending, first_per_key
 from starloom.sources.stored_table import StoredTable
@@ -72,12 +72,13 @@ def with_dimension_keys(lines: DataFrame, tables: dict[str, DataFrame], probe: D
     ``tables`` holds the dimensions' rows by table name. A key is null where its id or its whole table is unknown;
     no line is lost or repeated. ``probe`` is where to look for hot ids if ``lines`` is costly to compute.
     """
-    keyed = lines
+    ids = ["source", *(dimension.id for dimension in DIMENSIONS.values())]
+    keyed, sample = lines, KeySample((lines if probe is None else probe).select(*ids))
     for name, dimension in DIMENSIONS.items():
         if name in tables:
             key = [dimension.id, "source"]
             lookup = narrowed_to(dimension.key_lookup(tables[name]), lines, key)
-            keyed = lookup_join(keyed, lookup, key, probe=lines if probe is None else probe)
+            keyed = lookup_join(keyed, lookup, key, probe=sample)
         else:
             keyed = keyed.withColumn(dimension.surrogate_key, F.lit(None).cast("bigint"))
     return keyed

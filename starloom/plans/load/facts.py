@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.periods import order_year
-from starloom.operators.joins import NULL_SAFE_KEY, absent_from, in_range_of, null_safe_key
+from starloom.operators.joins import NULL_SAFE_KEY, absent_from, in_range_of, in_ranges, null_safe_key
+from starloom.operators.numbering import number_places
+from starloom.operators.validation import accepted
 from starloom.plans.load.dimensions import DIMENSIONS, with_dimension_keys
+from starloom.sources.stored_table import Batch
 from starloom.sources.warehouse import Warehouse
 
 
-def unseen_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_lines(incoming: DataFrame, stored: DataFrame, in_range: Column | None = None) -> DataFrame:
     """The incoming lines whose company, order and product are not stored; a null product equals a null product.
 
     Lines have no number of their own, so equal incoming lines all count. Dates do not decide, so late orders
-    are found too.
+    are found too. ``in_range`` gives the incoming ranges of order ids, if they are known already.
     """
-    nearby = stored.where(in_range_of(incoming, "order_id", per=["source"]))
+    nearby = stored.where(in_range_of(incoming, "order_id", per=["source"]) if in_range is None else in_range)
     # Most new orders have higher ids than all stored ones, and need not be looked up.
     may_be_stored = in_range_of(nearby, "order_id", per=["source"])
     surely_new = incoming.where(~may_be_stored.eqNullSafe(True))
@@ -27,13 +32,31 @@ def unseen_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return unseen.select(*incoming.columns).union(surely_new)
 
 
-def as_facts(warehouse: Warehouse, lines: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-    """Give lines the keys of the dimensions stored so far and keys of their own, ready to be appended once.
-
-    Their own keys are unique and above all stored ones, but have gaps: closing those would cost a shuffle. Each
-    task's lines are put in order of their order id, so that readers can skip by it and combine an order's lines early.
-    """
-    dimensions = {name: warehouse.tables[name].read() for name in DIMENSIONS if warehouse.tables[name].exists()}
-    keyed = with_dimension_keys(lines, dimensions, probe).select("*", order_year())
-    own_key = F.monotonically_increasing_id() + warehouse.order_details.next_key()
-    return keyed.sortWithinPartitions("order_year", "order_id").withColumn("order_details_sk", own_key)
+class IncomingLines:
+    """Order candidates that were stored with their places. One pass counts and numbers them and finds their ranges."""
+
+    def __init__(self, candidates: DataFrame) -> None:
+        measures = F.count("*"), F.count("fault.reason"), F.min("order_id"), F.max("order_id")
+        sizes: Counter[int] = Counter()
+        ids: dict[str, list[int]] = {}
+        self.rejected = 0
+        for part, source, rows, faulty, *extremes in candidates.groupBy("_range", "source").agg(*measures).collect():
+            sizes[part] += rows
+            self.rejected += faulty
+            ids.setdefault(source, []).extend(extremes)
+        self.count = sizes.total()
+        self._in_range = in_ranges([(name, min(seen), max(seen)) for name, seen in ids.items()], "order_id", ["source"])
+        self._lines = number_places(accepted(candidates).drop("copies"), sizes, "line_no", start=0)
+
+    def append_to(self, warehouse: Warehouse, skip_stored: bool = True, batch: Batch | None = None) -> DataFrame:
+        """Append the accepted lines with the keys of the dimensions stored so far, and return them as stored.
+
+        Every candidate uses up one ``order_details_sk``, so only rejected and skipped ones leave gaps.
+        """
+        table, lines = warehouse.order_details, self._lines
+        if skip_stored and table.exists():
+            lines = unseen_lines(lines, table.read(), self._in_range)
+        dimensions = {name: warehouse.tables[name].read() for name in DIMENSIONS if warehouse.tables[name].exists()}
+        own_key = (F.col("line_no") + table.next_key()).alias("order_details_sk")
+        facts = with_dimension_keys(lines, dimensions, probe=self._lines).select("*", order_year(), own_key)
+        return table.append(facts, batch, highest_key=table.next_key() + self.count - 1)

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.operators.copies import spell_out_copies, subtract_copies
+from starloom.operators.numbering import with_places
 from starloom.operators.validation import accepted, rejected
 from starloom.plans.load.customers import customer_candidates
 from starloom.plans.load.dimensions import CUSTOMERS, EMPLOYEES, PRODUCTS
 from starloom.plans.load.employees import employee_candidates
 from starloom.plans.load.orders import order_candidates
 from starloom.plans.load.products import product_candidates
-from starloom.sources import files
-from starloom.sources.inputs import input_path, read_inputs
+from starloom.sources.inputs import read_inputs
 from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import StoredTable
 
@@ -35,10 +35,6 @@ class Feed(NamedTuple):
     source_id: str
     source: str
 
-    def fingerprint(self, spark: SparkSession, data_dir: str) -> str:
-        """A name for the present state of these extracts, which changes when any of their files does."""
-        return files.fingerprint(spark, *(input_path(data_dir, name) for name in self.inputs))
-
     def candidates(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The validated candidates of the extracts in ``data_dir``."""
         return self.conform(*read_inputs(spark, data_dir, *self.inputs))
@@ -48,8 +44,8 @@ class Feed(NamedTuple):
         return accepted(self.candidates(spark, data_dir))
 
     def stored_candidates(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The candidates, computed once for a job that reads them several times."""
-        return materialize(self.candidates(spark, data_dir), f"{self.table}-candidates")
+        """The candidates with their places, computed once for a job that reads them several times."""
+        return materialize(with_places(self.candidates(spark, data_dir)), f"{self.table}-candidates")
 
     def rejects(self, candidates: DataFrame) -> DataFrame:
         """The faulty candidates in the shape of the reject table, with their ``copies``.

@@ -14,11 +14,11 @@ from starloom.plans.load.customers import contact_rows
 from starloom.plans.load.dimensions import DIMENSIONS, with_dimension_keys
 from starloom.plans.load.employees import numbered_employees
 from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, Feed, quarantine
-from starloom.plans.load.stages import STAGES, account, load_stages
+from starloom.plans.load.stages import STAGES, account, appended_rows, load_stages
 from starloom.schemas import INT, LONG, ORDER_LINE, TEXT, declare
 from starloom.sources.inputs import literal_table, read_inputs
+from starloom.sources.published import publish
 from starloom.sources.scratch import materialize, output_folder
-from starloom.sources.stored_table import publish
 from starloom.sources.warehouse import Warehouse
 
 _KEYED_LINE = ("order_details_sk", *ORDER_LINE.names)
@@ -33,6 +33,16 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish(account(spark, load_stages(warehouse, data_dir, *STAGES)), warehouse.folder, "last_load")
 
 
+def reload_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add what the five tables of an existing warehouse lack, and list the appended rows with their keys.
+
+    A table that the warehouse does not have yet starts as a copy of its ``dw_`` export in ``data_dir``.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.adopt(data_dir, *warehouse.tables)
+    return appended_rows(load_stages(warehouse, data_dir, *STAGES))
+
+
 def load_warehouse_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 3
 ) -> DataFrame:

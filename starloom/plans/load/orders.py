@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.text import parse_clock_date, parse_number, parse_whole_number
-from starloom.operators.joins import fan_out_join
+from starloom.operators.joins import NO_HOT_KEYS, KeySample, fan_out_join
 from starloom.operators.validation import Check, validate
 
 _ORDER_DATE = Check("order_date", "order_day", required=True)
@@ -26,7 +26,7 @@ def _as_candidates(validated: DataFrame) -> DataFrame:
 
 def database_order_candidates(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """AW's and NW's lines with their header's values. An order without lines gives one row without a product."""
-    joined = fan_out_join(headers, lines, ["order_id", "source"], "left")
+    joined = fan_out_join(headers, lines, ["order_id", "source"], "left", probe=NO_HOT_KEYS)
     typed = joined.selectExpr(
         "*",
         "product_id AS product_productid",
@@ -51,7 +51,9 @@ def file_order_candidates(headers: DataFrame, items: DataFrame, catalogue: DataF
     )
     typed_headers = headers.withColumn("order_day", parse_clock_date("order_date"))
     typed_prices = prices.withColumn("product_listprice", parse_number("list_price"))
-    joined = fan_out_join(fan_out_join(typed_items, typed_headers, ["id"]), typed_prices, ["prod_id"], probe=items)
+    sample = KeySample(items.select("id", "prod_id"))
+    with_header = fan_out_join(typed_items, typed_headers, ["id"], probe=sample)
+    joined = fan_out_join(with_header, typed_prices, ["prod_id"], probe=sample)
     named = joined.selectExpr(
         "*",
         "id AS order_id",

@@ -123,6 +123,14 @@ WITH_RELOAD = f"""{WITH_LOAD}, new_products AS (
     SELECT * REPLACE ((SELECT coalesce(max(product_sk), 0) FROM dw_product) + row_number() OVER (ORDER BY product_sk)
                           AS product_sk)
     FROM loaded_products ANTI JOIN dw_product USING (product_source, product_productid)
+), new_customers AS (
+    SELECT * REPLACE ((SELECT coalesce(max(customer_sk), 0) FROM dw_customer) + row_number() OVER (ORDER BY customer_sk)
+                          AS customer_sk)
+    FROM loaded_customers ANTI JOIN dw_customer USING (customer_source, customer_id)
+), new_employees AS (
+    SELECT * REPLACE ((SELECT coalesce(max(employee_sk), 0) FROM dw_employee) + row_number() OVER (ORDER BY employee_sk)
+                          AS employee_sk)
+    FROM loaded_employees ANTI JOIN dw_employee USING (employee_source, employee_employeeid)
 ), new_lines AS (
     SELECT * FROM loaded_lines l
     WHERE NOT EXISTS (SELECT 1 FROM dw_order_details f
@@ -151,6 +159,26 @@ PRODUCTS_AFTER_RELOAD = f"""{WITH_RELOAD}
 SELECT *, false AS is_new FROM dw_product UNION ALL SELECT *, true FROM new_products
 """
 
+APPENDED_ROWS = f"""{WITH_RELOAD}
+SELECT 'product' AS table_name, product_source AS source, product_productid::VARCHAR AS natural_id, product_sk,
+       NULL::BIGINT AS customer_sk, NULL::BIGINT AS employee_sk
+FROM new_products
+UNION ALL SELECT 'customer', customer_source, customer_id, NULL, customer_sk, NULL FROM new_customers
+UNION ALL SELECT 'employee', employee_source, employee_employeeid::VARCHAR, NULL, NULL, employee_sk FROM new_employees
+UNION ALL
+SELECT DISTINCT 'date_table', NULL, date_date::VARCHAR, NULL, NULL, NULL
+FROM date_candidates ANTI JOIN dw_date USING (date_date)
+UNION ALL
+SELECT 'order_details', source, order_id::VARCHAR,
+       (SELECT min(product_sk) FROM (FROM dw_product UNION ALL FROM new_products) p
+        WHERE product_source = l.source AND p.product_productid = l.product_productid),
+       (SELECT min(customer_sk) FROM (FROM dw_customer UNION ALL FROM new_customers) c
+        WHERE customer_source = l.source AND c.customer_id = l.customer_id),
+       (SELECT min(employee_sk) FROM (FROM dw_employee UNION ALL FROM new_employees) e
+        WHERE employee_source = l.source AND e.employee_employeeid = l.employee_employeeid)
+FROM new_lines l
+"""
+
 REJECTED_ROWS = f"""{WITH_LOAD}
 SELECT table_name, source, source_id, fault.bad_column, fault.reason, fault.bad_value
 FROM (SELECT 'order_details' AS table_name, source, order_id AS source_id, fault FROM order_candidates

@@ -1,15 +1,14 @@
 """The load as a series of stages, each committed on its own.
 
 Every stage inserts only what is not stored yet. A load that stopped is therefore finished by running it again,
-with nothing to go on but the extracts and the warehouse. A commit also names the extract files it came from, so a
-stage that has already loaded those very files is not computed again.
+with nothing to go on but the extracts and the warehouse.
 """
 
 from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -22,7 +21,7 @@ from starloom.functions.measures import total
 from starloom.operators.validation import accepted, faultless
 from starloom.plans.load.dates import EMPLOYEE_DATES, ORDER_DATES, one_row_per_date, unseen_dates
 from starloom.plans.load.dimensions import DIMENSIONS
-from starloom.plans.load.facts import as_facts, unseen_lines
+from starloom.plans.load.facts import IncomingLines
 from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED, PRODUCT_FEED, Feed, quarantine
 from starloom.schemas import LONG, TEXT, declare
 from starloom.sources.inputs import literal_table
@@ -52,6 +51,13 @@ class Outcome(NamedTuple):
     inserted: DataFrame
 
 
+class Prepared(NamedTuple):
+    """A stage whose ``commit``, once the earlier stages have made theirs, appends its rows and returns them."""
+
+    tally: Tally
+    commit: Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class Stage(ABC):
     """One commit, which brings candidates of ``feed`` into ``table``."""
@@ -60,24 +66,17 @@ class Stage(ABC):
     feed: Feed
 
     @abstractmethod
-    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> tuple[DataFrame, Tally]:
+    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> Prepared:
         """Do the work that depends on no other stage."""
 
-    @abstractmethod
-    def new_rows(self, warehouse: Warehouse, prepared: DataFrame) -> DataFrame:
-        """The rows to append to the table, once the earlier stages are committed."""
-
 
 class DimensionStage(Stage):
     """Adds one keyed row for each unseen company and id."""
 
-    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> tuple[DataFrame, Tally]:
-        dimension = DIMENSIONS[self.table]
-        keyed = dimension.keyed_if_unseen(dimension.one_per_key(accepted(candidates)), warehouse.tables[self.table])
-        return keyed, Tally.of(candidates)
-
-    def new_rows(self, warehouse: Warehouse, prepared: DataFrame) -> DataFrame:
-        return prepared
+    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> Prepared:
+        dimension, table = DIMENSIONS[self.table], warehouse.tables[self.table]
+        keyed = dimension.keyed_if_unseen(dimension.one_per_key(accepted(candidates)), table)
+        return Prepared(Tally.of(candidates), lambda: table.append(keyed))
 
 
 @dataclass(frozen=True)
@@ -86,24 +85,18 @@ class DateStage(Stage):
 
     columns: tuple[str, ...]
 
-    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> tuple[DataFrame, Tally]:
-        dates = one_row_per_date(accepted(candidates), self.columns).groupBy("date_date")
-        offered = materialize(dates.agg(F.sum("copies").alias("copies")), "dates")
-        return offered, Tally.of(faultless(offered))
-
-    def new_rows(self, warehouse: Warehouse, prepared: DataFrame) -> DataFrame:
-        return unseen_dates(prepared, warehouse.date_table.read())
+    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> Prepared:
+        dates, table = one_row_per_date(accepted(candidates), self.columns), warehouse.date_table
+        offered = materialize(dates.groupBy("date_date").agg(F.sum("copies").alias("copies")), "dates")
+        return Prepared(Tally.of(faultless(offered)), lambda: table.append(unseen_dates(offered, table.read())))
 
 
 class FactStage(Stage):
     """Adds the unseen order lines, with the keys of the dimensions stored so far."""
 
-    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> tuple[DataFrame, Tally]:
-        return accepted(candidates).drop("copies"), Tally.of(candidates)
-
-    def new_rows(self, warehouse: Warehouse, prepared: DataFrame) -> DataFrame:
-        table = warehouse.order_details
-        return as_facts(warehouse, unseen_lines(prepared, table.read()) if table.exists() else prepared, probe=prepared)
+    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> Prepared:
+        lines = IncomingLines(candidates)
+        return Prepared(Tally(lines.count, lines.rejected), lambda: lines.append_to(warehouse))
 
 
 # In commit order: whatever a row points at is stored before the row itself.
@@ -118,42 +111,48 @@ STAGES: Mapping[str, Stage] = {
 
 
 def load_stages(warehouse: Warehouse, data_dir: str, *names: str) -> list[Outcome]:
-    """Bring the extracts in ``data_dir`` through the named :data:`STAGES`, in the order given."""
-    stages = [STAGES[name] for name in names]
-    batches = {stage: stage.feed.fingerprint(warehouse.spark, data_dir) for stage in stages}
-    pending = {stage: batch for stage, batch in batches.items() if not warehouse.tables[stage.table].has_batch(batch)}
-    _log.info("%d of %d stages have yet to load the files in %s.", len(pending), len(stages), data_dir)
-    with scratch_scope(warehouse.spark):
-        inserted = _commit_in_turn(warehouse, data_dir, pending)
+    """Bring the extracts in ``data_dir`` through the named :data:`STAGES`.
 
-    def outcome(stage: Stage) -> Outcome:
-        table = warehouse.tables[stage.table]
-        rows = inserted[stage] if stage in inserted else literal_table(warehouse.spark, [], table.schema)
-        return Outcome(stage.table, Tally(*table.note_of(batches[stage])), rows)
-
-    return [outcome(stage) for stage in stages]
-
-
-def _commit_in_turn(warehouse: Warehouse, data_dir: str, batches: Mapping[Stage, str]) -> dict[Stage, DataFrame]:
-    """Do side by side whatever depends on no commit, then commit the stages. Returns what each inserted."""
-    spark = warehouse.spark
+    Whatever depends on no commit is done side by side, and then the stages commit in the order given.
+    """
+    spark, stages = warehouse.spark, [STAGES[name] for name in names]
     # A feed that only supplies dates in this run is read once, and its rejects are left to its own table's stage.
-    loaded = {stage.feed for stage in batches if stage.table == stage.feed.table}
+    loaded = {stage.feed for stage in stages if stage.table == stage.feed.table}
 
     def conform(feed: Feed) -> DataFrame:
         return feed.stored_candidates(spark, data_dir) if feed in loaded else feed.candidates(spark, data_dir)
 
-    candidates = map_together(spark, conform, [stage.feed for stage in batches])
-    prepared, _ = run_together(
-        spark,
-        lambda: map_together(spark, lambda stage: stage.prepare(warehouse, candidates[stage.feed]), batches),
-        lambda: quarantine(warehouse.rejects, {feed: rows for feed, rows in candidates.items() if feed in loaded}),
-    )
-    inserted = {}
-    for stage, (rows, tally) in prepared.items():
-        inserted[stage] = warehouse.tables[stage.table].append(stage.new_rows(warehouse, rows), batches[stage], tally)
-        _log.info("Committed %s: %d candidates, %d rejected.", stage.table, *tally)
-    return inserted
+    def committed(stage: Stage, prepared: Prepared) -> Outcome:
+        inserted = prepared.commit()
+        _log.info("Committed %s: %d candidates, %d rejected.", stage.table, *prepared.tally)
+        return Outcome(stage.table, prepared.tally, inserted)
+
+    with scratch_scope(spark):
+        candidates = map_together(spark, conform, [stage.feed for stage in stages])
+        ready, _ = run_together(
+            spark,
+            lambda: map_together(spark, lambda stage: stage.prepare(warehouse, candidates[stage.feed]), stages),
+            lambda: quarantine(warehouse.rejects, {feed: rows for feed, rows in candidates.items() if feed in loaded}),
+        )
+        return [committed(stage, prepared) for stage, prepared in ready.items()]
+
+
+def appended_rows(outcomes: Sequence[Outcome]) -> DataFrame:
+    """Each inserted row by its table, company and natural id, with the dimension keys that it has."""
+    identities = {name: (dimension.source, dimension.id) for name, dimension in DIMENSIONS.items()}
+    identities |= {"date_table": ("NULL", "date_date"), "order_details": ("source", "order_id")}
+    keys = [dimension.surrogate_key for dimension in DIMENSIONS.values()]
+
+    def described(table: str, rows: DataFrame) -> DataFrame:
+        source, natural_id = identities[table]
+        return rows.selectExpr(
+            f"'{table}' AS table_name",
+            f"string({source}) AS source",
+            f"string({natural_id}) AS natural_id",
+            *(key if key in rows.columns else f"bigint(NULL) AS {key}" for key in keys),
+        )
+
+    return reduce(DataFrame.union, (described(outcome.table, outcome.inserted) for outcome in outcomes))
 
 
 def account(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:

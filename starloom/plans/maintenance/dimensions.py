@@ -1,13 +1,22 @@
-"""Bringing a stored dimension up to date."""
+"""Bringing a stored dimension up to date, and merging the rows that it holds twice."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup_join
-from starloom.plans.load.dimensions import Dimension
+from starloom.concurrency import map_together
+from starloom.operators.joins import KeySample, lookup_join
+from starloom.plans.load.dimensions import DIMENSIONS, Dimension
+from starloom.plans.maintenance.facts import FACT_ADDRESS, update_facts
+from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import StoredTable
+from starloom.sources.warehouse import Warehouse
+
+_KEYS = [dimension.surrogate_key for dimension in DIMENSIONS.values()]
 
 
 def upserted(dimension: Dimension, table: StoredTable, incoming: DataFrame) -> DataFrame:
@@ -31,3 +40,48 @@ def upserted(dimension: Dimension, table: StoredTable, incoming: DataFrame) -> D
     inserted = dimension.keyed_if_unseen(incoming, table).withColumn("action", F.lit("inserted"))
     merged = current.select(*keys, "current.*", "action").unionByName(inserted)
     return merged.select(*dimension.schema.names, "action")
+
+
+def merge_repeated_rows(warehouse: Warehouse) -> DataFrame:
+    """Keep the lowest key of each company and id in every dimension, and report each removed row.
+
+    The facts are pointed at the kept rows first, so a stop leaves none that points at a removed one.
+    """
+    spark, facts = warehouse.spark, warehouse.order_details
+    repeats = map_together(spark, lambda name: _repeated_rows(DIMENSIONS[name], warehouse.tables[name]), DIMENSIONS)
+    moves = materialize(_moved_facts(facts.read_with_folders(), repeats), "moved-facts")
+    update_facts(facts, moves, _KEYS)
+
+    def remove(name: str) -> DataFrame:
+        key, removed = DIMENSIONS[name].surrogate_key, repeats[name]
+        folders = {folder for (folder,) in removed.select("folder").distinct().collect()}
+        if folders:
+            gone = removed.select(F.col("removed_sk").alias(key))
+            warehouse.tables[name].rewrite(folders, lambda rows: rows.join(gone, key, "left_anti"))
+        moved = moves.groupBy(F.col(f"old_{key}").alias("removed_sk")).agg(F.count("*").alias("moved_facts"))
+        kept = facts.read().groupBy(F.col(key).alias("kept_sk")).agg(F.count("*").alias("kept_facts"))
+        counted = lookup_join(removed, kept, ["kept_sk"]).join(moved, "removed_sk", "left").fillna(0)
+        described = "removed_sk", "kept_sk", "source", "natural_id", "moved_facts", "kept_facts"
+        return counted.select(F.lit(name).alias("table_name"), *described)
+
+    return reduce(DataFrame.union, map_together(spark, remove, DIMENSIONS).values())
+
+
+def _repeated_rows(dimension: Dimension, table: StoredTable) -> DataFrame:
+    """Each row whose company and id also have a lower key, as ``removed_sk`` beside that ``kept_sk``."""
+    key, natural_key = dimension.surrogate_key, dimension.natural_key
+    rows = table.read_with_folders().select(key, *natural_key, "folder")
+    groups = rows.groupBy(*natural_key).agg(F.min(key).alias("kept_sk"), F.count("*").alias("rows"))
+    repeated = lookup_join(rows, groups.where("rows > 1"), natural_key, "inner").where(f"{key} > kept_sk")
+    identity = f"{dimension.source} AS source", f"string({dimension.id}) AS natural_id"
+    return materialize(repeated.selectExpr(f"{key} AS removed_sk", "kept_sk", *identity, "folder"), "repeated-rows")
+
+
+def _moved_facts(facts: DataFrame, repeats: Mapping[str, DataFrame]) -> DataFrame:
+    """The facts that hold a removed key, with the kept keys and beside each its ``old_`` value."""
+    moved, sample = facts.select(*FACT_ADDRESS, *_KEYS), KeySample(facts.select(*_KEYS))
+    for name, removed in repeats.items():
+        key = DIMENSIONS[name].surrogate_key
+        moved = lookup_join(moved, removed.selectExpr(f"removed_sk AS {key}", "kept_sk"), [key], probe=sample)
+        moved = moved.withColumns({f"old_{key}": F.col(key), key: F.coalesce("kept_sk", key)}).drop("kept_sk")
+    return moved.where(" OR ".join(f"{key} != old_{key}" for key in _KEYS))

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.text import parse_clock_date
-from starloom.operators.joins import (
-    NULL_SAFE_KEY,
-    fits_broadcast,
-    in_range_of,
-    lookup_join,
-    materialize_if_large,
-    null_safe_key,
-)
-from starloom.plans.load.dimensions import DIMENSIONS, PRODUCTS
+from starloom.operators.joins import KeySample, fits_broadcast, in_range_of, lookup_join, materialize_if_large
+from starloom.plans.load.dimensions import DIMENSIONS
+from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import StoredTable
 
+# What every list of changes carries, so that its rows can be found again.
+FACT_ADDRESS = ["order_details_sk", "folder"]
+
 
 def shipping_date_changes(facts: DataFrame, headers: DataFrame, ac_items: DataFrame) -> DataFrame:
     """The facts for which the extracts have another ``shipping_date``, beside their ``old_shipping_date``.
@@ -34,8 +33,7 @@ def shipping_date_changes(facts: DataFrame, headers: DataFrame, ac_items: DataFr
     )
     extracted = orders.select("source", "order_id").union(items.select("source", "order_id"))
     stored = facts.where(in_range_of(extracted, "order_id", per=["source"])).selectExpr(
-        "order_details_sk",
-        "order_year",
+        *FACT_ADDRESS,
         "source",
         "order_id",
         "if(source = 'AC', product_productid, 0) AS shipment",
@@ -46,45 +44,56 @@ def shipping_date_changes(facts: DataFrame, headers: DataFrame, ac_items: DataFr
     return matched.where("shipping_date IS DISTINCT FROM old_shipping_date").drop("shipment")
 
 
-def product_key_repairs(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """The facts that name a product but have no valid key for it, with their ``old_product_sk`` and the right one.
+def key_repairs(facts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The facts that have an id for one of the dimension ``tables`` but no valid key, with the keys put right.
 
-    The right ``product_sk`` is null if the product is still unknown. The few invalid keys are found first, so that
-    only their facts are shuffled.
+    A key is null if its id is still unknown. ``<table>_repaired`` marks a key that was found, and ``is_changed`` a
+    row that differs from the stored one. The few stale keys are found first, so that only their facts are shuffled.
     """
-    named = facts.where("product_productid IS NOT NULL")
-    key = null_safe_key("product_sk")
-    invalid = named.select("product_sk").distinct().join(products, "product_sk", "left_anti").select(key)
-    lines = named.select(
-        key, "order_details_sk", "order_year", "source", "product_productid", named.product_sk.alias("old_product_sk")
-    )
-    broken = lookup_join(lines, materialize_if_large(invalid, "invalid-keys"), [NULL_SAFE_KEY], "left_semi")
-    return lookup_join(broken.drop(NULL_SAFE_KEY), PRODUCTS.key_lookup(products), ["product_productid", "source"])
+    dimensions = {name: DIMENSIONS[name] for name in tables}
+    references = [column for dimension in dimensions.values() for column in (dimension.id, dimension.surrogate_key)]
+    marked = facts.select(*FACT_ADDRESS, "source", *references)
+    sample = KeySample(facts.select(*references))
+    for name, dimension in dimensions.items():
+        key = dimension.surrogate_key
+        stale = facts.select(key).dropna().distinct().join(tables[name], key, "left_anti")
+        stale = materialize_if_large(stale.withColumn("is_stale", F.lit(True)), "stale-keys")
+        is_broken = F.isnotnull(dimension.id) & (F.isnull(key) | F.isnotnull("is_stale"))
+        marked = lookup_join(marked, stale, [key], probe=sample).withColumn(f"{name}_broken", is_broken).drop("is_stale")
 
+    broken = materialize(marked.where(" OR ".join(f"{name}_broken" for name in tables)), "broken-keys")
+    repairs = broken.withColumn("is_changed", F.lit(False))
+    for name, dimension in dimensions.items():
+        key, is_broken = dimension.surrogate_key, F.col(f"{name}_broken")
+        lookup = dimension.key_lookup(tables[name]).withColumnRenamed(key, "found")
+        outcome = {
+            "is_changed": F.col("is_changed") | is_broken & ~F.col(key).eqNullSafe(F.col("found")),
+            f"{name}_repaired": is_broken & F.isnotnull("found"),
+            key: F.when(is_broken, F.col("found")).otherwise(F.col(key)),
+        }
+        repairs = lookup_join(repairs, lookup, [dimension.id, "source"], probe=broken).withColumns(outcome).drop("found")
+    return repairs
 
-def update_column(facts: StoredTable, changes: DataFrame, column: str) -> None:
-    """Give the facts listed in ``changes`` its value of ``column`` for their ``old_<column>``, in one commit.
 
-    Only the years that hold a changed row are rewritten. If there are too many changes to broadcast, only the rows
-    whose key and value lie within the ranges of the changed ones are shuffled; all others keep their order.
+def update_facts(facts: StoredTable, changes: DataFrame, columns: Sequence[str]) -> None:
+    """Give the facts listed in ``changes`` its values of ``columns``, in one commit.
+
+    Only the folders that hold a changed row are rewritten: the open or the settled lines of one load and year. If
+    there are too many changes to broadcast, only the rows within the range of the changed keys are shuffled.
     """
-    key, old = "order_details_sk", f"old_{column}"
-    years, first_key, last_key, lowest, highest = changes.agg(
-        F.collect_set("order_year"), F.min(key), F.max(key), F.min(old), F.max(old)
-    ).first()
-    if not years:
-        return
+    key = "order_details_sk"
+    folders, first_key, last_key = changes.agg(F.collect_set("folder"), F.min(key), F.max(key)).first()
     # Inside a struct, a change to null can be told from no change.
-    new_values = changes.select(key, F.struct(column).alias("change"))
-    suspect = F.lit(True)
-    if not fits_broadcast(new_values):
-        has_old_value = F.coalesce(F.col(column).between(lowest, highest), F.isnull(column))
-        suspect = has_old_value & F.col(key).between(first_key, last_key)
-
-    touched = facts.read().where(F.col("order_year").isin(years))
-    matched = touched.where(suspect).join(new_values, key, "left")
-    updated = matched.withColumn(column, F.expr(f"if(change IS NULL, {column}, change.{column})")).drop("change")
-    facts.replace_partitions(updated.unionByName(touched.where(~suspect)))
+    new_values = changes.select(key, F.struct(*columns).alias("change"))
+
+    def updated(rows: DataFrame) -> DataFrame:
+        suspect = F.lit(True) if fits_broadcast(new_values) else F.col(key).between(first_key, last_key)
+        matched = rows.where(suspect).join(new_values, key, "left")
+        values = {column: F.expr(f"if(change IS NULL, {column}, change.{column})") for column in columns}
+        return matched.withColumns(values).drop("change").unionByName(rows.where(~suspect))
+
+    if folders:
+        facts.rewrite(set(folders), updated)
 
 
 def without_copies(facts: DataFrame) -> DataFrame:

@@ -10,56 +10,94 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.concurrency import run_together
 from starloom.operators.validation import accepted
-from starloom.plans.load.dimensions import PRODUCTS
-from starloom.plans.load.feeds import ORDER_FEED, PRODUCT_FEED, quarantine
-from starloom.plans.maintenance.dimensions import upserted
-from starloom.plans.maintenance.facts import product_key_repairs, shipping_date_changes, update_column, without_copies
+from starloom.plans.load.dimensions import DIMENSIONS
+from starloom.plans.load.feeds import CUSTOMER_FEED, ORDER_FEED, PRODUCT_FEED, Feed, quarantine
+from starloom.plans.maintenance.dimensions import merge_repeated_rows, upserted
+from starloom.plans.maintenance.facts import key_repairs, shipping_date_changes, update_facts, without_copies
 from starloom.plans.maintenance.monthly_sales import MonthlySales
 from starloom.schemas import ORDER_DETAILS, TEXT, declare
 from starloom.sources.catalog import tables_in
 from starloom.sources.inputs import literal_table, read_inputs
+from starloom.sources.published import publish
 from starloom.sources.scratch import materialize, output_folder, scratch_scope
-from starloom.sources.stored_table import publish
 from starloom.sources.warehouse import Warehouse, read_facts
 
 
 def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update changed products under their old keys and insert new ones; ``action`` tells what each row got."""
-    warehouse = Warehouse(spark, output_dir)
+    return _upsert(Warehouse(spark, output_dir), data_dir, PRODUCT_FEED)
+
+
+def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Update changed names, addresses and phones under the customers' old keys, and insert new customers."""
+    return _upsert(Warehouse(spark, output_dir), data_dir, CUSTOMER_FEED)
+
+
+def _upsert(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:
+    spark, dimension, table = warehouse.spark, DIMENSIONS[feed.table], warehouse.tables[feed.table]
     candidates, _ = run_together(
-        spark, lambda: PRODUCT_FEED.stored_candidates(spark, data_dir), lambda: warehouse.adopt(data_dir, "product")
+        spark, lambda: feed.stored_candidates(spark, data_dir), lambda: warehouse.adopt(data_dir, feed.table)
     )
-    incoming = PRODUCTS.one_per_key(accepted(candidates))
+    incoming = dimension.one_per_key(accepted(candidates))
     merged, _ = run_together(
         spark,
-        lambda: materialize(upserted(PRODUCTS, warehouse.product, incoming), "merged-products"),
-        lambda: quarantine(warehouse.rejects, {PRODUCT_FEED: candidates}),
+        lambda: materialize(upserted(dimension, table, incoming), f"merged-{feed.table}"),
+        lambda: quarantine(warehouse.rejects, {feed: candidates}),
     )
-    warehouse.product.replace(merged)
+    table.replace(merged)
     return merged
 
 
+def merge_repeated_dimension_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge products, customers and employees that are stored under several keys, and move their facts along.
+
+    The lowest key stays. The result has each removed row, the facts moved from it, and those now on the kept one.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.adopt(data_dir, *DIMENSIONS, "order_details")
+    return merge_repeated_rows(warehouse)
+
+
 def merge_shipping_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring later shipping dates into facts that were loaded before they shipped, and list the changed rows."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.adopt(data_dir, "order_details")
     extracts = read_inputs(spark, data_dir, "src_order", "ac_sales_order_item")
-    changes = materialize(shipping_date_changes(warehouse.order_details.read(), *extracts), "shipping-dates")
-    update_column(warehouse.order_details, changes, "shipping_date")
+    facts = warehouse.order_details
+    changes = materialize(shipping_date_changes(facts.read_with_folders(), *extracts), "shipping-dates")
+    update_facts(facts, changes, ["shipping_date"])
     return changes.select("order_details_sk", "source", "order_id", "old_shipping_date", "shipping_date")
 
 
 def repair_product_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill in the product key on facts that were loaded before their product, and list the rows that needed it."""
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.adopt(data_dir, "product", "order_details")
-    repairs = materialize(product_key_repairs(warehouse.order_details.read(), warehouse.product.read()), "repairs")
-    update_column(warehouse.order_details, repairs.where("product_sk IS DISTINCT FROM old_product_sk"), "product_sk")
-    return repairs.selectExpr(
-        "order_details_sk", "source", "product_productid", "product_sk", "product_sk IS NOT NULL AS is_repaired"
+    return _repair_keys(Warehouse(spark, output_dir), data_dir, "product").selectExpr(
+        "order_details_sk", "source", "product_productid", "product_sk", "product_repaired AS is_repaired"
+    )
+
+
+def repair_customer_and_employee_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill in missing or stale customer and employee keys on the facts, and list the rows that needed either."""
+    return _repair_keys(Warehouse(spark, output_dir), data_dir, "customer", "employee").select(
+        "order_details_sk",
+        "source",
+        "customer_id",
+        "employee_employeeid",
+        "customer_sk",
+        "employee_sk",
+        "customer_repaired",
+        "employee_repaired",
     )
 
 
+def _repair_keys(warehouse: Warehouse, data_dir: str, *names: str) -> DataFrame:
+    warehouse.adopt(data_dir, *names, "order_details")
+    facts, tables = warehouse.order_details, {name: warehouse.tables[name].read() for name in names}
+    repairs = materialize(key_repairs(facts.read_with_folders(), tables), "repairs")
+    update_facts(facts, repairs.where("is_changed"), [DIMENSIONS[name].surrogate_key for name in names])
+    return repairs
+
+
 def remove_reloaded_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the facts without the copies that repeated loads left under new keys.
 

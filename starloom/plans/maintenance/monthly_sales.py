@@ -9,7 +9,7 @@ from starloom.functions.measures import sales_totals
 from starloom.plans.load.facts import unseen_lines
 from starloom.schemas import DATE, INT, LONG, MONEY, MONEY_SUM, TEXT, declare, extend
 from starloom.sources.scratch import materialize
-from starloom.sources.stored_table import StoredTable
+from starloom.sources.stored_table import Batch, StoredTable
 from starloom.sources.summary_table import SummaryTable
 
 _MONTH = ("source", "order_month")
@@ -45,7 +45,7 @@ class MonthlySales:
         """Write the initial summary, unless there is one."""
         bookkeeping = [F.lit(0).alias("added_lines"), F.max("order_details_sk").alias("last_fact")]
         if not self._summary.exists():
-            self._summary.merge(_by_month(facts).agg(*sales_totals(), *bookkeeping), "initial facts")
+            self._summary.merge(_by_month(facts).agg(*sales_totals(), *bookkeeping), Batch("facts", 0))
 
     def add(self, extracted: DataFrame, facts: DataFrame) -> None:
         """Fold the ``extracted`` lines that are not covered yet into their own months, and write no other month."""
@@ -63,4 +63,4 @@ class MonthlySales:
         if number > 0:
             lines = self._additions.read().where(F.col("addition_no") == number)
             added = _by_month(lines).agg(*sales_totals(), F.count("*").alias("added_lines"))
-            self._summary.merge(added.withColumn("last_fact", F.lit(None)), f"addition {number}")
+            self._summary.merge(added.withColumn("last_fact", F.lit(None)), Batch("additions", number))

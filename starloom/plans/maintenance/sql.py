@@ -24,6 +24,57 @@ UNION ALL
 SELECT *, 'inserted' FROM new_products
 """
 
+_CUSTOMER_DIFFERS = " OR ".join(
+    f"incoming.customer_{name} IS DISTINCT FROM stored_row.customer_{name}"
+    for name in ("company_name", "address", "city", "zip", "phone")
+)
+
+CUSTOMERS_AFTER_UPSERT = f"""{WITH_RELOAD}
+SELECT incoming.* REPLACE (stored_row.customer_sk AS customer_sk),
+       CASE WHEN {_CUSTOMER_DIFFERS} THEN 'updated' ELSE 'unchanged' END AS action
+FROM loaded_customers incoming JOIN dw_customer stored_row USING (customer_source, customer_id)
+UNION ALL
+SELECT *, 'kept' FROM dw_customer ANTI JOIN loaded_customers USING (customer_source, customer_id)
+UNION ALL
+SELECT *, 'inserted' FROM new_customers
+"""
+
+MERGED_DIMENSION_ROWS = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS table_name, removed_sk, kept_sk, source, natural_id, moved_facts, kept_facts
+FROM (SELECT {name}_sk AS removed_sk, min({name}_sk) OVER alike AS kept_sk, {name}_source AS source,
+             {natural_id}::VARCHAR AS natural_id, coalesce(facts, 0) AS moved_facts,
+             (sum(coalesce(facts, 0)) OVER alike)::BIGINT AS kept_facts
+      FROM dw_{name} LEFT JOIN (SELECT {name}_sk, count(*) AS facts FROM dw_order_details GROUP BY ALL) USING ({name}_sk)
+      WINDOW alike AS (PARTITION BY {name}_source, {natural_id}))
+WHERE removed_sk > kept_sk
+"""
+    for name, natural_id in [
+        ("product", "product_productid"),
+        ("customer", "customer_id"),
+        ("employee", "employee_employeeid"),
+    ]
+)
+
+CUSTOMER_AND_EMPLOYEE_KEY_REPAIRS = """
+SELECT order_details_sk, source, customer_id, employee_employeeid,
+       if(customer_broken, customer_found, customer_sk) AS customer_sk,
+       if(employee_broken, employee_found, employee_sk) AS employee_sk,
+       customer_broken AND customer_found IS NOT NULL AS customer_repaired,
+       employee_broken AND employee_found IS NOT NULL AS employee_repaired
+FROM (SELECT *,
+             customer_id IS NOT NULL
+                 AND NOT EXISTS (FROM dw_customer c WHERE c.customer_sk = f.customer_sk) AS customer_broken,
+             employee_employeeid IS NOT NULL
+                 AND NOT EXISTS (FROM dw_employee e WHERE e.employee_sk = f.employee_sk) AS employee_broken,
+             (SELECT min(c.customer_sk) FROM dw_customer c
+              WHERE customer_source = f.source AND c.customer_id = f.customer_id) AS customer_found,
+             (SELECT min(e.employee_sk) FROM dw_employee e
+              WHERE employee_source = f.source AND e.employee_employeeid = f.employee_employeeid) AS employee_found
+      FROM dw_order_details f)
+WHERE customer_broken OR employee_broken
+"""
+
 SHIPPING_DATE_CHANGES = f"""
 SELECT * FROM (
     SELECT order_details_sk, source, order_id, f.shipping_date AS old_shipping_date,

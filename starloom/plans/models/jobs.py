@@ -20,8 +20,8 @@ from starloom.plans.models.seasons import HoldoutTrial, SavedSeasonTree, SeasonE
 from starloom.plans.models.segments import SEGMENT_COUNT, SavedSegments
 from starloom.plans.reports.customers import FEATURES, customer_features
 from starloom.sources.inputs import read_inputs
+from starloom.sources.published import publish
 from starloom.sources.scratch import materialize, output_folder
-from starloom.sources.stored_table import publish
 from starloom.sources.warehouse import read_facts, read_star
 
 

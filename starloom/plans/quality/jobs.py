@@ -11,8 +11,8 @@ from starloom.plans.load.feeds import FEEDS, ORDER_FEED
 from starloom.plans.quality.extracts import candidate_counts, line_reconciliation, missing_ids
 from starloom.plans.quality.warehouse import constraint_failures, constraint_summary, shared_ids
 from starloom.sources.inputs import read_inputs
+from starloom.sources.published import publish
 from starloom.sources.scratch import scratch_scope
-from starloom.sources.stored_table import publish
 from starloom.sources.warehouse import read_facts, read_star
 
 

@@ -7,6 +7,7 @@ and uses no cost.
 
 from __future__ import annotations
 
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -72,9 +73,14 @@ def sales_lines(facts: DataFrame, products: DataFrame, totals: Totals = Totals()
     )
 
 
-def best_selling_names(quantities: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
-    """The all-time ranking of names alone, from the summed ``product_quantity`` of each product id and key."""
+def named_totals(quantities: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product id's total with each of its names, from the summed ``product_quantity`` of each id and key."""
     described = _with_total_and_name(quantities, Totals().of(quantities), products)
+    return described.select("product_productid", "product_name", "total_quantity")
+
+
+def best_selling_names(described: DataFrame, count: int = 10) -> DataFrame:
+    """The all-time ranking of names alone, from :func:`named_totals`."""
     per_name = described.groupBy("product_name").agg(F.max("total_quantity").alias("total_quantity"))
     order = _by_total("product_name")
     return top_per_group(per_name.orderBy(*order).limit(count), [], order, count)
@@ -95,6 +101,12 @@ class SalesSnapshot:
         self._sums = materialize(sums, "product-sums")
         self._total_key, self._totals = totals.key, totals.of(self._sums)
 
+    def in_year(self, year: int) -> SalesSnapshot:
+        """The same snapshot with the lines of one year only. The totals stay as they are."""
+        narrowed = copy(self)
+        narrowed._facts, narrowed._sums = (rows.where(rows.order_year == year) for rows in (self._facts, self._sums))
+        return narrowed
+
     def years(self) -> DataFrame:
         """The years that have orders."""
         return self._sums.select("order_year").distinct()
@@ -133,7 +145,7 @@ class SalesSnapshot:
         """Per product name and year: its lines, their stacked totals, and the units really sold in that year."""
         return self._all_products().groupBy("product_name", "order_year").agg(
             F.sum("line_count").alias("line_count"),
-            total(F.expr("line_count * total_quantity")).alias("stacked_quantity"),
+            total(F.expr("CAST(line_count AS DECIMAL(19)) * total_quantity")).alias("stacked_quantity"),
             total("product_quantity").alias("year_quantity"),
         )
 

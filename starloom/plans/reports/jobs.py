@@ -19,9 +19,10 @@ from starloom.plans.reports.best_sellers import SalesSnapshot, Totals, in_every_
 from starloom.plans.reports.categories import category_lines, largest_categories
 from starloom.plans.reports.customers import FEATURES, customer_features, ranked_by_spending
 from starloom.plans.reports.dashboard import dashboard_views
+from starloom.plans.reports.wide_sales import wide_sales
+from starloom.sources.published import publish
 from starloom.sources.scratch import materialize, output_folder, scratch_scope
-from starloom.sources.stored_table import publish
-from starloom.sources.warehouse import Warehouse, read_facts, read_star
+from starloom.sources.warehouse import Warehouse, read_facts, read_snapshot, read_star
 
 _LINE = ("product_name", "product_category", "order_id", "total_quantity", "total_winst")
 _SLICE = ("position", "product_category", "line_count", "share")
@@ -79,8 +80,9 @@ def top_products_by_year(
     They are still ranked by their all-time quantity, unless ``yearly_totals``.
     """
     snapshot = SalesSnapshot(*read_star(spark, data_dir), Totals(by_company, by_year=yearly_totals))
-    best = snapshot.best_sellers(report_period(all_time=False), count)
-    return _in_year(best, year).select("order_year", "position", *_LINE)
+    if year is not None:
+        snapshot = snapshot.in_year(year)
+    return snapshot.best_sellers(report_period(all_time=False), count).select("order_year", "position", *_LINE)
 
 
 def top_categories(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -113,6 +115,13 @@ def publish_facts_by_year(spark: SparkSession, data_dir: str, output_dir: str |
     return breakdowns.control_totals(stored)
 
 
+def publish_wide_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish every fact with its product, customer and employee as ``wide_sales``, one folder per order year."""
+    star = read_snapshot(spark, data_dir, "order_details", "product", "customer", "employee")
+    with scratch_scope(spark):
+        return publish(wide_sales(*star.values()), output_dir, "wide_sales", partition_by="order_year")
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the sales for every combination of company, year and category, for a dashboard with free filters."""
     return breakdowns.cube(*read_star(spark, data_dir))

@@ -79,8 +79,8 @@ SELECT 'categories', period, position, product_category, line_count, NULL FROM s
 """
 
 PRODUCT_YEAR_SERIES = f"""{WITH_RANKINGS}
-SELECT product_name, order_year, count(*) AS line_count, coalesce(sum(total_quantity), 0)::BIGINT AS stacked_quantity,
-       {_QUANTITY} AS year_quantity
+SELECT product_name, order_year, count(*) AS line_count,
+       coalesce(sum(total_quantity), 0)::DECIMAL(38, 0) AS stacked_quantity, {_QUANTITY} AS year_quantity
 FROM lines GROUP BY ALL
 """
 
@@ -162,3 +162,16 @@ EXACT_LINES_PER_PRODUCT = """
 SELECT source, product_productid, count(*) AS line_count, (sum(count(*)) OVER ())::BIGINT AS total_lines
 FROM dw_order_details WHERE product_productid IS NOT NULL GROUP BY source, product_productid
 """
+
+WIDE_SALES = """
+SELECT order_details_sk, source, order_id, order_date, year(order_date)::INTEGER AS order_year, shipping_date,
+       f.product_quantity AS quantity, f.product_listprice AS price,
+       (f.product_quantity * f.product_listprice)::DECIMAL(38, 4) AS revenue,
+       f.product_productid, product_name, product_category, product_subcategory, product_standardcost,
+       f.customer_id, customer_company_name, customer_city, customer_zip,
+       f.employee_employeeid, employee_title, employee_city, employee_country
+FROM dw_order_details f
+LEFT JOIN dw_product USING (product_sk)
+LEFT JOIN dw_customer USING (customer_sk)
+LEFT JOIN dw_employee USING (employee_sk)
+"""

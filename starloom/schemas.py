@@ -158,6 +158,12 @@ EXTRACTS = {
     "ac_sales_order_item": declare(id=LONG, prod_id=LONG, quantity=TEXT, ship_date=TEXT),
 }
 # A plain export of an existing warehouse.
-WAREHOUSE_EXPORT = {"dw_product": PRODUCT, "dw_order_details": ORDER_DETAILS}
+WAREHOUSE_EXPORT = {
+    "dw_product": PRODUCT,
+    "dw_customer": CUSTOMER,
+    "dw_employee": EMPLOYEE,
+    "dw_date": DATE_TABLE,
+    "dw_order_details": ORDER_DETAILS,
+}
 # The tables that a data folder may hold.
 INPUTS = EXTRACTS | WAREHOUSE_EXPORT

@@ -25,8 +25,10 @@ def tables_in(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Give the current rows of any table that a job has stored."""
+    """Give the current rows of any table that a job has stored or published."""
     table = open_table(spark, path)
-    if table is None:
+    if table is not None:
+        return table.read()
+    if not files.exists(spark, path) or any(name.startswith("write_id=") for name in files.list_folders(spark, path)):
         raise FileNotFoundError(f"There is no stored table in {path}.")
-    return table.read()
+    return spark.read.parquet(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -35,20 +34,6 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A digest of the names, sizes and modification times of all files at or below ``paths``."""
-    described = sorted(file for path in paths for file in _files_below(*locate(spark, path)))
-    return hashlib.sha256(repr(described).encode()).hexdigest()
-
-
-def _files_below(file_system: JavaObject, path: JavaObject) -> Iterator[tuple[str, int, int]]:
-    for entry in file_system.listStatus(path):
-        if entry.isDirectory():
-            yield from _files_below(file_system, entry.getPath())
-        else:
-            yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, hadoop_path = locate(spark, path)
@@ -57,23 +42,30 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def drafting(spark: SparkSession, path: str) -> Iterator[str]:
-    """A path to write a file or folder to, which becomes ``path`` only if the block succeeds.
+def superseding(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path to write a folder to, which takes the place of ``path`` only if the block succeeds.
 
-    Nothing that exists is ever replaced; that raises ``FileExistsError``.
+    Readers never find a partial folder or a mix of two. The earlier folder is kept in ``_editions`` beside it,
+    which Parquet readers skip as they do every name with a leading underscore.
     """
-    file_system, target = locate(spark, path)
-    if file_system.exists(target):
-        raise FileExistsError(path)
-    suffix = f".{uuid.uuid4().hex}.draft"
-    yield path + suffix
-    if file_system.exists(target) or not file_system.rename(target.suffix(suffix), target):
-        raise FileExistsError(path)
+    parent, _, name = path.rpartition("/")
+    edition = f"{parent}/_editions/{name}-{uuid.uuid4().hex}"
+    yield f"{edition}.draft"
+    if exists(spark, path):
+        _rename(spark, path, f"{edition}.superseded")
+    _rename(spark, f"{edition}.draft", path)
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small, new UTF-8 file that appears whole or not at all."""
-    with drafting(spark, path) as draft:
-        file_system, hadoop_path = locate(spark, draft)
-        with closing(file_system.create(hadoop_path, False)) as stream:
-            stream.write(text.encode())
+    """Create a small, new UTF-8 file that appears whole or not at all. One that exists raises ``FileExistsError``."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, hadoop_path = locate(spark, draft)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+    _rename(spark, draft, path)
+
+
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, target = locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(locate(spark, path)[1], target):
+        raise FileExistsError(new_path)

@@ -1,15 +1,27 @@
-"""How every Parquet folder is written."""
+"""How every Parquet folder is written, and how results are published for readers outside this library."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from starloom.sources import files
+
 # Enough for dates, companies and categories. Ids and prices outgrow it at once and are stored plainly, which takes
 # half the time that Parquet otherwise spends on building large dictionaries for them.
 _DICTIONARY_BYTES = 16 * 1024
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a new folder; an existing one is an error. With ``partition_by``, that column names subfolders."""
+def write_parquet(rows: DataFrame, path: str, partition_by: str | Sequence[str] | None = None) -> None:
+    """Write a new folder; an existing one is an error. The columns ``partition_by`` name subfolders."""
     writer = rows.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES)
-    writer.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    writer.parquet(path, mode="errorifexists", partitionBy=partition_by or None)
+
+
+def replace_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Make ``rows`` the plain Parquet folder ``path``, and return them as stored. See :func:`files.superseding`."""
+    spark, schema = rows.sparkSession, rows.schema.toNullable()
+    with files.superseding(spark, path) as draft:
+        write_parquet(rows, draft, partition_by)
+    return spark.read.schema(schema).parquet(path).to(schema)

@@ -14,10 +14,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +27,10 @@ from starloom import schemas
 from starloom.sources import files
 from starloom.sources.inputs import literal_table
 from starloom.sources.parquet_files import write_parquet
-from starloom.sources.scratch import output_folder
 
-_REMEMBERED_BATCHES = 1000
 _SMALL_FOLDER_BYTES = 2**30
+# How Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -43,19 +43,31 @@ class _Commit:
     highest_key: int | None = None
 
 
+class Batch(NamedTuple):
+    """The ``number``-th input of a ``stream``. ``lineage`` names the record of progress that gave that number."""
+
+    stream: str
+    number: int
+    lineage: str = ""
+
+
+class LostProgressError(RuntimeError):
+    """A stream has started afresh, although its tables hold batches whose input it would now take in again."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table after this one had first looked at it. Running this job again is safe."""
 
 
 class StoredTable:
-    """A table at ``path``, optionally with one folder per value of the column ``partition_by``.
+    """A table at ``path``, optionally with one folder per value of the columns ``partition_by``.
 
     An instance sees the table as it was at its first use, plus its own changes. If another job commits in between,
     its next change fails, so no update is lost and no key is given twice.
 
-    Every change may name the ``batch`` of input it comes from. The name is committed together with the rows, so
-    after a restart :meth:`has_batch` tells reliably whether the batch must be applied again. The highest value of
-    the column ``surrogate_key`` is committed too, so that new keys can be given without reading the table.
+    Every change may name the ``batch`` of input it comes from. Each stream's last batch is committed together with
+    the rows, so after a restart :meth:`has_batch` tells reliably whether a batch must be applied again. The highest
+    value of the column ``surrogate_key`` is committed too, so that new keys can be given without reading the table.
     """
 
     def __init__(
@@ -63,32 +75,38 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition_by: str | None = None,
+        partition_by: Sequence[str] = (),
         surrogate_key: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_by = partition_by
+        self.partition_by = list(partition_by)
         self.surrogate_key = surrogate_key
-        self._last_seen = _Commit()
 
     @property
     def layout(self) -> dict[str, Any]:
         """The arguments, besides path and schema, with which the table can be opened again."""
         return {"partition_by": self.partition_by, "surrogate_key": self.surrogate_key}
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state.number
+
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self._state.number > 0
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether ``batch`` is among the last thousand that were committed."""
-        return batch in self._state.batches
-
-    def note_of(self, batch: str) -> Any:
-        """The ``note`` with which a committed batch was appended."""
-        return self._state.batches[batch]
+        return self.version > 0
+
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether ``batch`` was committed. If its number comes from another lineage, that cannot be told."""
+        number, lineage = self._state.batches.get(batch.stream, (-1, batch.lineage))
+        if lineage != batch.lineage:
+            raise LostProgressError(
+                f"{self.path} was filled by the stream {batch.stream} under another record of progress. "
+                "Restore the folder _progress that belongs to these tables, or start in a new output folder."
+            )
+        return batch.number <= number
 
     def next_key(self) -> int:
         """The surrogate key that follows the highest one ever stored; 1 if there was none."""
@@ -99,20 +117,28 @@ class StoredTable:
         """The committed rows; none if the table does not exist."""
         return self._read(self._state.folders)
 
-    def append(self, rows: DataFrame, batch: str | None = None, note: Any = None) -> DataFrame:
-        """Add ``rows``, and return them as stored. ``note`` is any JSON value to keep with the batch's name."""
-        return self._commit(self._state.folders, self._write(rows), batch, note)
+    def read_with_folders(self) -> DataFrame:
+        """The committed rows, each with the ``folder`` that :meth:`rewrite` needs to change it."""
+        names = [
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+            for name in ("write_id", *self.partition_by)
+        ]
+        return self._scan(self._state.folders).select(*self.schema.names, F.concat_ws("/", *names).alias("folder"))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, highest_key: int | None = None) -> DataFrame:
+        """Add ``rows``, and return them as stored. Giving a bound on their ``highest_key`` spares reading them."""
+        return self._commit(self._state.folders, self._write(rows), batch, highest_key)
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._commit([], self._write(rows), batch)
 
-    def replace_partitions(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Like :meth:`replace`, for the partitions that occur in ``rows``. The files of all others stay as they are."""
-        written = self._write(rows)
-        replaced = set(map(_partition_of, written))
-        kept = [folder for folder in self._state.folders if _partition_of(folder) not in replaced]
-        return self._commit(kept, written, batch)
+    def rewrite(
+        self, folders: Collection[str], change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+    ) -> DataFrame:
+        """Replace the rows of some folders by what ``change`` makes of them. All other files stay as they are."""
+        kept = [folder for folder in self._state.folders if folder not in folders]
+        return self._commit(kept, self._write(change(self._read(sorted(folders)))), batch)
 
     def compact(self, max_small_folders: int) -> None:
         """Rewrite the small folders of each partition that has too many as one. Large ones stay as they are."""
@@ -121,8 +147,7 @@ class StoredTable:
         per_partition = Counter(map(_partition_of, small))
         merged = {folder for folder in small if per_partition[_partition_of(folder)] > max_small_folders}
         if merged:
-            kept = [folder for folder in folders if folder not in merged]
-            self._commit(kept, self._write(self._read(sorted(merged))))
+            self.rewrite(merged, lambda rows: rows)
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can be purged while no job uses the table."""
@@ -139,27 +164,34 @@ class StoredTable:
         return self._folders_of_write(name)
 
     def _folders_of_write(self, name: str) -> list[str]:
-        if self.partition_by is None:
-            return [name]
-        return [f"{name}/{partition}" for partition in files.list_folders(self.spark, f"{self.path}/{name}")]
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+        folders = [name]
+        for _ in self.partition_by:
+            inside = {folder: files.list_folders(self.spark, f"{self.path}/{folder}") for folder in folders}
+            folders = [f"{folder}/{partition}" for folder in folders for partition in inside[folder]]
+        return folders
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = schemas.extend(self.schema, write_id=schemas.TEXT)
         if not folders:
-            return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(schemas.extend(self.schema, write_id=schemas.TEXT))
+            return literal_table(self.spark, [], schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.path).parquet(*paths).to(self.schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders).to(self.schema)
 
     @cached_property
     def _state(self) -> _Commit:
         return _latest_commit(self.spark, self.path)
 
-    def _commit(self, kept: list[str], written: list[str], batch: str | None = None, note: Any = None) -> DataFrame:
+    def _commit(
+        self, kept: list[str], written: list[str], batch: Batch | None = None, highest_key: int | None = None
+    ) -> DataFrame:
         base, stored = self._state, self._read(written)
-        highest_key = base.highest_key
-        if self.surrogate_key is not None:
-            highest_key = stored.agg(F.greatest(F.max(self.surrogate_key), F.lit(highest_key))).first()[0]
-        batches = base.batches if batch is None else dict([*base.batches.items(), (batch, note)][-_REMEMBERED_BATCHES:])
+        if self.surrogate_key is not None and highest_key is None:
+            highest_key = stored.agg(F.max(self.surrogate_key)).first()[0]
+        highest_key = max((key for key in (base.highest_key, highest_key) if key is not None), default=None)
+        batches = base.batches | ({batch.stream: [batch.number, batch.lineage]} if batch else {})
         commit = _Commit(base.number + 1, self.schema.jsonValue(), self.layout, kept + written, batches, highest_key)
         try:
             files.create_text(self.spark, _commit_file(self.path, commit.number), json.dumps(asdict(commit)))
@@ -192,10 +224,3 @@ def stored_definition(spark: SparkSession, path: str) -> tuple[StructType, dict[
     """The schema and :attr:`StoredTable.layout` of the table at ``path``; None if there is none."""
     commit = _latest_commit(spark, path)
     return (StructType.fromJson(commit.schema), commit.layout) if commit.number else None
-
-
-def publish(rows: DataFrame, output_dir: str | None, name: str, partition_by: str | None = None) -> DataFrame:
-    """Store a job's result as the table ``name``, in place of any earlier one, and return it as stored."""
-    spark = rows.sparkSession
-    path = f"{output_folder(spark, output_dir)}/{name}"
-    return StoredTable(spark, path, rows.schema.toNullable(), partition_by).replace(rows)

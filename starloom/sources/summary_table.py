@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from starloom.sources.stored_table import StoredTable
+from starloom.sources import files
+from starloom.sources.stored_table import Batch, StoredTable
 
 
 class SummaryTable(StoredTable):
     """A stored table with one row of aggregates per ``key``. In a merge, numbers add up and arrays unite as sets.
 
-    A merge writes only the keys that its batch changed, and a read combines the parts of each key. After
-    ``max_parts`` merges the table is rewritten as one part, so reading does not slow down over time.
+    A merge writes only the keys that its batch changed, sorted so that a lookup can skip the rest, and a read combines
+    the parts of each key. At ``max_parts`` the newest parts are folded into one. An older part joins them only when
+    they have reached half its size, so small batches never cause a large table to be rewritten.
     """
 
     def __init__(
@@ -30,14 +32,26 @@ class SummaryTable(StoredTable):
     def layout(self) -> dict[str, Any]:
         return {"key": self.key, "max_parts": self.max_parts}
 
-    def merge(self, aggregates: DataFrame, batch: str) -> None:
+    def merge(self, aggregates: DataFrame, batch: Batch) -> None:
         """Merge in the aggregates of one batch, one row per key. A batch that is already merged is skipped."""
         if self.has_batch(batch):
             return
         if len(self._state.folders) < self.max_parts:
             self.append(aggregates, batch)
         else:
-            self.replace(self._combined(self.read().unionByName(aggregates)), batch)
+            self.rewrite(self._newest_parts(), lambda parts: self._combined(parts.unionByName(aggregates)), batch)
+
+    def _newest_parts(self) -> list[str]:
+        chosen, chosen_bytes = [], 0
+        for folder in reversed(self._state.folders):
+            size = files.size(self.spark, f"{self.path}/{folder}")
+            if chosen and size > 2 * chosen_bytes:
+                break
+            chosen, chosen_bytes = [*chosen, folder], chosen_bytes + size
+        return chosen
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        return super()._write(rows.sortWithinPartitions(*self.key))
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         parts = super()._read(folders)

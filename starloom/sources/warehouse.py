@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from starloom import schemas
 from starloom.concurrency import map_together
@@ -14,6 +18,37 @@ from starloom.sources.stored_table import StoredTable
 
 FACTS = schemas.extend(schemas.ORDER_DETAILS, order_year=schemas.INT)
 
+_EXPORTS = {
+    "product": "dw_product",
+    "customer": "dw_customer",
+    "employee": "dw_employee",
+    "date_table": "dw_date",
+    "order_details": "dw_order_details",
+}
+_IS_OPEN = """shipping_date IS NULL
+    OR product_productid IS NOT NULL AND product_sk IS NULL
+    OR customer_id IS NOT NULL AND customer_sk IS NULL
+    OR employee_employeeid IS NOT NULL AND employee_sk IS NULL"""
+
+
+class FactTable(StoredTable):
+    """The order lines, by year and within each file by order id, so that readers can skip by both.
+
+    Lines that still lack a dimension key or their shipping date are *open* and lie in folders of their own. Filling
+    in those values then rewrites these few lines and not their years.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = schemas.extend(FACTS, is_open=BooleanType())
+        super().__init__(spark, path, schema, ["order_year", "is_open"], "order_details_sk")
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        marked = rows.withColumn("is_open", F.expr(_IS_OPEN))
+        return super()._write(marked.sortWithinPartitions(*self.partition_by, "order_id"))
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return super()._read(folders).drop("is_open")
+
 
 class Warehouse:
     """The five tables of the star schema and the table of rejected rows, in one folder.
@@ -28,10 +63,8 @@ class Warehouse:
         self.customer = self._table("customer", schemas.CUSTOMER, surrogate_key="customer_sk")
         self.employee = self._table("employee", schemas.EMPLOYEE, surrogate_key="employee_sk")
         self.date_table = self._table("date_table", schemas.DATE_TABLE)
-        self.order_details = self._table(
-            "order_details", FACTS, surrogate_key="order_details_sk", partition_by="order_year"
-        )
-        self.rejects = self._table("rejects", schemas.REJECTS, partition_by="table_name")
+        self.order_details = FactTable(spark, f"{self.folder}/order_details")
+        self.rejects = self._table("rejects", schemas.REJECTS, partition_by=["table_name"])
         self.tables = {
             "product": self.product,
             "customer": self.customer,
@@ -40,7 +73,7 @@ class Warehouse:
             "order_details": self.order_details,
         }
 
-    def _table(self, name: str, schema: StructType, **layout: str) -> StoredTable:
+    def _table(self, name: str, schema: StructType, **layout: Any) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, **layout)
 
     def row_counts(self) -> dict[str, int]:
@@ -48,24 +81,42 @@ class Warehouse:
         return map_together(self.spark, lambda name: self.tables[name].read().count(), self.tables)
 
     def adopt(self, data_dir: str, *names: str) -> None:
-        """Start ``product``, ``order_details`` or both as copies of those in ``data_dir``, unless they exist."""
-        readers = {"product": read_products, "order_details": read_facts}
+        """Start the named tables as copies of those in ``data_dir``, unless they exist."""
         absent = [name for name in names if not self.tables[name].exists()]
-        map_together(self.spark, lambda name: self.tables[name].append(readers[name](self.spark, data_dir)), absent)
+        copies = read_snapshot(self.spark, data_dir, *absent)
+        map_together(self.spark, lambda name: self.tables[name].append(copies[name]), absent)
+
+
+def read_snapshot(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """The named tables of a :class:`Warehouse` folder as they all were at one moment, or else their ``dw_`` exports.
+
+    The tables are looked at twice, and again if a job has committed to one of them in between.
+    """
+
+    def opened() -> dict[str, StoredTable]:
+        return {name: Warehouse(spark, data_dir).tables[name] for name in names}
+
+    def exported(name: str) -> DataFrame:
+        rows = read_input(spark, data_dir, _EXPORTS[name])
+        return rows.select("*", order_year()) if name == "order_details" else rows
+
+    while True:
+        tables = opened()
+        if [table.version for table in tables.values()] == [table.version for table in opened().values()]:
+            return {name: table.read() if table.exists() else exported(name) for name, table in tables.items()}
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension of a :class:`Warehouse` folder, or else the ``dw_product`` export in that folder."""
-    table = Warehouse(spark, data_dir).product
-    return table.read() if table.exists() else read_input(spark, data_dir, "dw_product")
+    """The product dimension of a warehouse or its export."""
+    return read_snapshot(spark, data_dir, "product")["product"]
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines, with ``order_year``, of a :class:`Warehouse` folder or else its ``dw_order_details`` export."""
-    table = Warehouse(spark, data_dir).order_details
-    return table.read() if table.exists() else read_input(spark, data_dir, "dw_order_details").select("*", order_year())
+    """The order lines, with ``order_year``, of a warehouse or its export."""
+    return read_snapshot(spark, data_dir, "order_details")["order_details"]
 
 
 def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The facts and the products. Facts are read first, so a load running meanwhile leaves none without its product."""
-    return read_facts(spark, data_dir), read_products(spark, data_dir)
+    """The facts and the products, from one snapshot."""
+    facts, products = read_snapshot(spark, data_dir, "order_details", "product").values()
+    return facts, products

@@ -2,7 +2,9 @@
 
 A row counts however late it comes, so there is no watermark by which state could expire. What a stream must
 remember is therefore kept in stored tables, which can grow with the data, and not in the executors' memory.
+Their files are sorted by key and only added to, so a batch reads the pages of its own keys and writes its own rows.
 
-Each change to those tables is committed under the name of its batch, and a stream's progress is kept beside them.
+Each change to those tables is committed under the number of its batch, and a stream's progress is kept beside them.
 Running a job again with the same ``output_dir`` goes on where it stopped, without losing or repeating a row.
+If the tables are there but their progress is not, the job fails before it changes anything.
 """

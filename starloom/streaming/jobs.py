@@ -8,34 +8,30 @@ from pyspark.sql.types import ArrayType
 
 from starloom.functions.measures import revenue
 from starloom.functions.periods import order_year, season
-from starloom.operators.joins import absent_from, in_range_of
-from starloom.operators.numbering import number_rows
-from starloom.operators.validation import accepted
+from starloom.operators.joins import absent_from, among_values_of
+from starloom.operators.numbering import number_rows, with_places
 from starloom.plans.load.dates import ORDER_DATES, one_row_per_date, unseen_dates
-from starloom.plans.load.facts import as_facts
+from starloom.plans.load.facts import IncomingLines
 from starloom.plans.load.feeds import ORDER_FEED
 from starloom.plans.load.orders import file_order_candidates
 from starloom.plans.models.seasons import SavedSeasonTree, SeasonExamples
-from starloom.plans.reports.best_sellers import best_selling_names
 from starloom.plans.reports.categories import category_lines
 from starloom.schemas import DATE, INT, LONG, MONEY_SUM, ORDER_LINE, TEXT, declare
 from starloom.sources.inputs import read_inputs
 from starloom.sources.scratch import materialize
-from starloom.sources.stored_table import StoredTable
+from starloom.sources.stored_table import Batch, StoredTable
 from starloom.sources.summary_table import SummaryTable
 from starloom.sources.warehouse import Warehouse, read_products, read_star
+from starloom.streaming.leaderboard import PRODUCT, Leaderboard
 from starloom.streaming.order_matching import OrderMatcher, as_one_stream
 from starloom.streaming.runner import Pace, StreamJob
 
 _CUSTOMER = ["customer_id", "source"]
-_PRODUCT = ["product_productid", "product_sk"]
 _YEAR_AND_CATEGORY = ["order_year", "product_category"]
 
 _CUSTOMER_KEYS = declare(source=TEXT, customer_id=TEXT, customer_sk=LONG)
 _CUSTOMER_ARRIVALS = declare(source=TEXT, customer_id=TEXT, arrivals=LONG)
 _CUSTOMER_FEATURES = declare(source=TEXT, customer_id=TEXT, order_days=ArrayType(DATE), totalpurchaseamount=MONEY_SUM)
-_PRODUCT_QUANTITIES = declare(product_productid=LONG, product_sk=LONG, product_quantity=LONG)
-_BEST_SELLERS = declare(position=INT, product_name=TEXT, total_quantity=LONG)
 _CATEGORY_COUNTS = declare(order_year=INT, product_category=TEXT, line_count=LONG)
 
 
@@ -49,16 +45,16 @@ def stream_load_order_items(
     """
     job = StreamJob(spark, "order_items", data_dir, output_dir, pace)
 
-    def load(items: DataFrame, batch: str) -> None:
+    def load(items: DataFrame, batch: Batch) -> None:
         warehouse = Warehouse(spark, job.folder)
         if warehouse.order_details.has_batch(batch):
             return
         headers, catalogue = read_inputs(spark, data_dir, "ac_sales_order", "src_product")
-        candidates = file_order_candidates(headers.where(in_range_of(items, "id")), items, catalogue)
-        candidates = materialize(candidates, "item-candidates")
+        candidates = file_order_candidates(headers.where(among_values_of(items, "id")), items, catalogue)
+        candidates = materialize(with_places(candidates), "item-candidates")
         if not warehouse.rejects.has_batch(batch):
             warehouse.rejects.append(ORDER_FEED.rejects(candidates), batch)
-        warehouse.order_details.append(as_facts(warehouse, accepted(candidates)), batch)
+        IncomingLines(candidates).append_to(warehouse, skip_stored=False, batch=batch)
 
     job.for_each_batch(job.read("ac_sales_order_item"), load)
     return Warehouse(spark, job.folder).order_details.read().select(*ORDER_LINE.names)
@@ -82,10 +78,11 @@ def stream_customer_keys(
     keys = StoredTable(spark, f"{job.folder}/customer_keys", _CUSTOMER_KEYS, surrogate_key="customer_sk")
     arrivals = SummaryTable(spark, f"{job.folder}/customer_arrivals", _CUSTOMER_ARRIVALS, _CUSTOMER)
 
-    def register(customers: DataFrame, batch: str) -> None:
+    def register(customers: DataFrame, batch: Batch) -> None:
         counted = customers.groupBy(*_CUSTOMER).agg(F.count("*").alias("arrivals"))
         if not keys.has_batch(batch):
-            unseen = absent_from(counted.select(*_CUSTOMER), keys.read(), _CUSTOMER)
+            nearby = keys.read().where(among_values_of(customers, "customer_id"))
+            unseen = absent_from(counted.select(*_CUSTOMER), nearby, _CUSTOMER)
             keys.append(number_rows(unseen, _CUSTOMER, "customer_sk", keys.next_key()), batch)
         arrivals.merge(counted, batch)
 
@@ -100,7 +97,7 @@ def stream_date_dimension(
     """Extend ``date_table`` with each order or shipping date the first time it appears in arriving facts."""
     job = StreamJob(spark, "dates", data_dir, output_dir, pace)
 
-    def extend(facts: DataFrame, batch: str) -> None:
+    def extend(facts: DataFrame, batch: Batch) -> None:
         table = Warehouse(spark, job.folder).date_table
         if not table.has_batch(batch):
             table.append(unseen_dates(one_row_per_date(facts, ORDER_DATES), table.read()), batch)
@@ -112,20 +109,12 @@ def stream_date_dimension(
 def stream_top_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), count: int = 10
 ) -> DataFrame:
-    """Keep the best sellers in ``best_sellers`` current as facts arrive.
-
-    All products' quantities are kept, not only the leaders', since returns can make a leader fall back.
-    """
+    """Keep the best sellers in ``best_sellers`` current as facts arrive; returns can make a leader fall back."""
     job = StreamJob(spark, "best_sellers", data_dir, output_dir, pace)
-    quantities = SummaryTable(spark, f"{job.folder}/product_quantities", _PRODUCT_QUANTITIES, _PRODUCT)
-    best_sellers = StoredTable(spark, f"{job.folder}/best_sellers", _BEST_SELLERS)
-
-    def rank(facts: DataFrame, batch: str) -> None:
-        quantities.merge(facts.groupBy(*_PRODUCT).agg(F.sum("product_quantity").alias("product_quantity")), batch)
-        best_sellers.replace(best_selling_names(quantities.read(), read_products(spark, data_dir), count))
-
-    job.for_each_batch(job.read("dw_order_details").select(*_PRODUCT, "product_quantity"), rank)
-    return best_sellers.read()
+    board = Leaderboard(spark, job.folder, count)
+    sales = job.read("dw_order_details").select(*PRODUCT, "product_quantity")
+    job.for_each_batch(sales, lambda facts, batch: board.apply(facts, read_products(spark, data_dir), batch))
+    return board.best_sellers.read()
 
 
 def stream_category_counts(
@@ -136,7 +125,7 @@ def stream_category_counts(
     # The table is small, so every merge rewrites it whole.
     counts = SummaryTable(spark, f"{job.folder}/category_counts", _CATEGORY_COUNTS, _YEAR_AND_CATEGORY, max_parts=1)
 
-    def count_lines(facts: DataFrame, batch: str) -> None:
+    def count_lines(facts: DataFrame, batch: Batch) -> None:
         per_product = category_lines(facts, read_products(spark, data_dir), "order_year").dropna()
         counts.merge(per_product.groupBy(*_YEAR_AND_CATEGORY).agg(F.sum("line_count").alias("line_count")), batch)
 
@@ -154,7 +143,7 @@ def stream_customer_features(
     job = StreamJob(spark, "customer_features", data_dir, output_dir, pace)
     features = SummaryTable(spark, f"{job.folder}/customer_features", _CUSTOMER_FEATURES, _CUSTOMER)
 
-    def update(facts: DataFrame, batch: str) -> None:
+    def update(facts: DataFrame, batch: Batch) -> None:
         changed = facts.groupBy(*_CUSTOMER).agg(
             F.collect_set("order_date").alias("order_days"), revenue().alias("totalpurchaseamount")
         )

@@ -1,7 +1,8 @@
 """Matching order lines with headers that may arrive before or after them, by any distance.
 
 A stream-to-stream join without a watermark would keep every line in its state for ever, and all lines of an order
-in one task. Here a line is kept only until its header has come.
+in one task. Here only the lines that came before their header are kept. Each header arrives once, so it fetches
+its early lines once, and they never have to be removed.
 """
 
 from __future__ import annotations
@@ -9,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import absent_from, in_range_of, lookup_join
+from starloom.operators.joins import absent_from, among_values_of, lookup_join
 from starloom.schemas import DATE, INT, LONG, MONEY, TEXT, declare
 from starloom.sources.scratch import materialize
-from starloom.sources.stored_table import StoredTable
+from starloom.sources.stored_table import Batch, StoredTable
 
 _ORDER_KEY = ("order_id", "source")
 _ORDER = {"source": TEXT, "order_id": LONG}
@@ -29,14 +30,18 @@ def as_one_stream(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 class OrderMatcher:
-    """The tables in ``folder`` that hold the headers seen, the lines still waiting and the matched lines."""
+    """The tables in ``folder`` that hold the headers seen, the lines that came early and the matched lines."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.headers = StoredTable(spark, f"{folder}/order_headers", declare(**_ORDER, **_HEADER))
-        self.waiting = StoredTable(spark, f"{folder}/waiting_lines", declare(**_ORDER, **_LINE))
+        self.early = StoredTable(spark, f"{folder}/early_lines", declare(**_ORDER, **_LINE))
         self.matched = StoredTable(spark, f"{folder}/matched_lines", declare(**_ORDER, **_LINE, **_HEADER))
 
-    def apply(self, arrivals: DataFrame, batch: str) -> None:
+    def waiting(self) -> DataFrame:
+        """The lines whose header has not arrived yet."""
+        return absent_from(self.early.read(), self.headers.read(), _ORDER_KEY)
+
+    def apply(self, arrivals: DataFrame, batch: Batch) -> None:
         """Take in one batch of :func:`as_one_stream`.
 
         Each table is committed after those that are computed from it, so a batch that stopped midway can be
@@ -46,15 +51,15 @@ class OrderMatcher:
             return
         arrivals = materialize(arrivals, "arrivals")
         new_headers = arrivals.where("is_header").select(*_ORDER, *_HEADER)
-        lines = arrivals.where("NOT is_header").select(*_ORDER, *_LINE)
-        headers = new_headers
+        new_lines = arrivals.where("NOT is_header").select(*_ORDER, *_LINE)
+        headers, lines = new_headers, new_lines
         if self.headers.exists():
-            # A waiting line has no stored header, so only the new lines decide which of those are read.
-            headers = headers.union(self.headers.read().where(in_range_of(lines, "order_id", per=["source"])))
-            lines = lines.union(self.waiting.read())
+            headers = headers.union(self.headers.read().where(among_values_of(new_lines, "order_id")))
+            nearby = self.early.read().where(among_values_of(new_headers, "order_id"))
+            lines = lines.unionByName(lookup_join(nearby, new_headers, _ORDER_KEY, "left_semi"))
 
         if not self.matched.has_batch(batch):
             self.matched.append(lookup_join(lines, headers, _ORDER_KEY, "inner"), batch)
-        if not self.waiting.has_batch(batch):
-            self.waiting.replace(absent_from(lines, headers, _ORDER_KEY), batch)
-        self.headers.append(new_headers, batch)
+        if not self.early.has_batch(batch):
+            self.early.append(absent_from(new_lines, headers, _ORDER_KEY).sortWithinPartitions("order_id"), batch)
+        self.headers.append(new_headers.sortWithinPartitions("order_id"), batch)

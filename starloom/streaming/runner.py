@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from typing import NamedTuple
@@ -10,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom import schemas
+from starloom.sources import files
 from starloom.sources.inputs import input_path
 from starloom.sources.scratch import output_folder, scratch_scope
+from starloom.sources.stored_table import Batch, LostProgressError
 
 _log = logging.getLogger(__name__)
 
@@ -36,6 +39,7 @@ class StreamJob:
         self._name = name
         self._data_dir = data_dir
         self._pace = pace
+        self._progress = f"{self.folder}/_progress/{name}"
 
     def read(self, table: str) -> DataFrame:
         """A table as a stream, with its declared schema."""
@@ -47,15 +51,17 @@ class StreamJob:
         # A stream's path must be a folder or a pattern; this pattern also matches a table that is one file.
         return reader.parquet(input_path(self._data_dir, f"{{{table}}}"))
 
-    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
-        """Call ``apply`` with the rows and the name of each batch. After a restart the last batch may come again.
+    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, Batch], None]) -> None:
+        """Call ``apply`` with the rows and the identity of each batch. After a restart the last batch may come again.
 
         Spark cannot prune the columns of a batch, so select the needed ones from the stream.
         """
 
         def apply_in_scope(batch: DataFrame, number: int) -> None:
+            # Spark gives each new record of progress a random id, and counts its batches from 0.
+            lineage = json.loads(files.read_text(self.spark, f"{self._progress}/metadata"))["id"]
             with scratch_scope(self.spark):
-                apply(batch, f"{self._name} {number}")
+                apply(batch, Batch(self._name, number, lineage))
             _log.info("Stream %s has applied batch %d.", self._name, number)
 
         self._run(rows.writeStream.foreachBatch(apply_in_scope))
@@ -63,6 +69,8 @@ class StreamJob:
     def append_to(self, rows: DataFrame, table: str) -> DataFrame:
         """Append a stream to a plain Parquet folder through Spark's exactly-once file sink, and return its rows."""
         path = f"{self.folder}/{table}"
+        if files.exists(self.spark, path) and not files.exists(self.spark, self._progress):
+            raise LostProgressError(f"{path} exists, but {self._progress} does not. Restore it, or use a new folder.")
         self._run(rows.writeStream.format("parquet").option("path", path))
         return self.spark.read.schema(rows.schema.toNullable()).parquet(path)
 
@@ -71,7 +79,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self._pace.poll_seconds} seconds")
-        query = writer.option("checkpointLocation", f"{self.folder}/_progress/{self._name}").start()
+        query = writer.option("checkpointLocation", self._progress).start()
         try:
             query.awaitTermination()
         finally:

@@ -7,6 +7,8 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from starloom.schemas import DATE_TABLE
+
 SOURCES = ["AW", "AW", "NW", "AC"]
 TEXTS = [
     None,
@@ -133,7 +135,7 @@ def awkward_tables(seed):
         order_date=times,
         ship_date=times,
     )
-    return {
+    tables = {
         "src_lookup": unique(lookup, "code", "source", "kind"),
         "src_product": draw(
             70,
@@ -199,3 +201,21 @@ def awkward_tables(seed):
         "dw_product": keyed(products, "product_sk"),
         "dw_order_details": keyed(facts, "order_details_sk"),
     }
+    stored_customers = draw(
+        9, customer_source=SOURCES, customer_id=CUSTOMER_IDS[:4], customer_company_name=TEXTS[:4], customer_city=TEXTS
+    )
+    stored_employees = draw(
+        9,
+        employee_source=SOURCES,
+        employee_employeeid=ids[:4],
+        employee_title=TEXTS[:4],
+        employee_country=TEXTS[:5],
+        employee_hiredate=days,
+        employee_birthdate=days,
+    )
+    calendar = [(day, day.year, day.month, day.day) for day in days[::3]]
+    return tables | {
+        "dw_customer": keyed(stored_customers, "customer_sk"),
+        "dw_employee": keyed(stored_employees, "employee_sk"),
+        "dw_date": [dict(zip(DATE_TABLE.names, row)) for row in calendar],
+    }

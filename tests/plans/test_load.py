@@ -1,6 +1,7 @@
 """All names, addresses and phone numbers here are made up for the tests."""
 
 import json
+import os
 import random
 from datetime import date, datetime
 
@@ -66,10 +67,41 @@ def test_a_load_that_stops_at_any_commit_is_finished_by_the_next(spark, awkward_
     assert contents(spark, output_dir) == contents(spark, loaded_dir)
 
 
-def test_loading_the_same_files_again_commits_nothing(spark, awkward_dir, loaded_dir):
-    with stop_after_commits(0):
-        outcomes = load_stages(Warehouse(spark, loaded_dir), awkward_dir, *STAGES)
+def test_loading_the_same_files_again_changes_nothing(spark, awkward_dir, loaded_dir):
+    before = contents(spark, loaded_dir)
+    outcomes = load_stages(Warehouse(spark, loaded_dir), awkward_dir, *STAGES)
     assert all(outcome.inserted.isEmpty() and outcome.tally.candidates > 0 for outcome in outcomes)
+    assert contents(spark, loaded_dir) == before
+
+
+def test_an_extract_replaced_by_one_of_equal_size_and_time_is_loaded(spark, make_data, output_dir):
+    data_dir = make_data()
+    extract, sizes = f"{data_dir}/src_product.parquet/part-0.parquet", set()
+    for product_id in (1, 2):
+        write_part(data_dir, "src_product", [{"source": "AW", "product_id": product_id}])
+        os.utime(extract, (0, 0))
+        sizes.add(os.path.getsize(extract))
+        products = jobs.load_product_dimension(spark, data_dir, output_dir)
+    assert len(sizes) == 1 and rows_of(products.select("product_productid")) == [(1,), (2,)]
+
+
+def test_fact_keys_follow_on_without_jumps_however_many_tasks_write(spark, make_data, output_dir):
+    data_dir = make_data()
+    for last in (6, 12):
+        for part in range(last - 5, last + 1):
+            write_part(data_dir, "src_order", [{"source": "AW", "order_id": part, "order_date": NOON}], part)
+        facts = jobs.load_order_details(spark, data_dir, output_dir)
+    keys = sorted(key for (key,) in facts.select("order_details_sk").collect())
+    assert keys[:6] == [1, 2, 3, 4, 5, 6] and len(set(keys)) == 12 and keys[-1] <= 18
+
+
+def test_a_reload_that_stops_is_finished_by_the_next_and_a_third_adds_nothing(spark, awkward_dir, tmp_path, output_dir):
+    jobs.reload_warehouse(spark, awkward_dir, str(tmp_path / "uninterrupted"))
+    with stop_after_commits(8), pytest.raises(SimulatedStop):
+        jobs.reload_warehouse(spark, awkward_dir, output_dir)
+    jobs.reload_warehouse(spark, awkward_dir, output_dir)
+    assert jobs.reload_warehouse(spark, awkward_dir, output_dir).isEmpty()
+    assert contents(spark, output_dir) == contents(spark, str(tmp_path / "uninterrupted"))
 
 
 def test_the_same_rows_in_other_files_load_alike_and_only_once(spark, awkward_dir, loaded_dir, tmp_path, output_dir):

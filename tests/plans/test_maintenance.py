@@ -2,10 +2,12 @@ from datetime import date, datetime
 
 import pytest
 
-from starloom.plans.load.jobs import load_new_order_details
+from starloom.plans.load.jobs import load_new_order_details, load_warehouse, resolve_fact_keys
 from starloom.plans.maintenance import jobs
 from starloom.plans.maintenance.facts import without_copies
+from starloom.plans.reports.jobs import load_and_rank_products
 from starloom.sources.catalog import read_table
+from starloom.sources.stored_table import Batch
 from starloom.sources.warehouse import Warehouse, read_facts, read_products
 from tests.support import (
     NO_BROADCASTS,
@@ -15,6 +17,7 @@ from tests.support import (
     rows_of,
     settings,
     stop_after_commits,
+    stored_products,
     write_part,
 )
 
@@ -41,15 +44,21 @@ def test_an_upsert_that_stops_leaves_the_old_table(spark, awkward_dir, output_di
 
 
 @pytest.mark.parametrize(
-    ("job", "column"), [(jobs.merge_shipping_dates, "shipping_date"), (jobs.repair_product_keys, "product_sk")]
+    ("job", "columns"),
+    [
+        (jobs.merge_shipping_dates, ["shipping_date"]),
+        (jobs.repair_product_keys, ["product_sk"]),
+        (jobs.repair_customer_and_employee_keys, ["customer_sk", "employee_sk"]),
+    ],
 )
 @pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
-def test_a_correction_changes_just_the_listed_values_and_only_once(spark, awkward_dir, output_dir, job, column, joins):
+def test_a_correction_changes_just_the_listed_values_and_only_once(spark, awkward_dir, output_dir, job, columns, joins):
     with settings(spark, joins):
-        changes = dict(job(spark, awkward_dir, output_dir).select("order_details_sk", column).collect())
+        listed = job(spark, awkward_dir, output_dir).select("order_details_sk", *columns).collect()
+    changes = {row.order_details_sk: row.asDict() for row in listed}
     assert changes
     before = [row.asDict() for row in read_facts(spark, awkward_dir).collect()]
-    expected = [tuple({**row, column: changes.get(row["order_details_sk"], row[column])}.values()) for row in before]
+    expected = [tuple((row | changes.get(row["order_details_sk"], {})).values()) for row in before]
     assert_same_rows(Warehouse(spark, output_dir).order_details.read(), expected)
     with stop_after_commits(0):
         job(spark, awkward_dir, output_dir)
@@ -67,6 +76,60 @@ def test_only_years_with_a_correction_are_rewritten(spark, make_data, output_dir
     assert "order_year=2020" in rewritten
 
 
+def test_repairing_null_keys_leaves_the_files_of_settled_lines_alone(spark, make_data, output_dir):
+    shipped = {"shipping_date": date(2020, 1, 20)}
+    data_dir = make_data(
+        dw_order_details=order_lines(*[shipped] * 50, {**shipped, "product_sk": None}), dw_product=stored_products({})
+    )
+    Warehouse(spark, output_dir).adopt(data_dir, "order_details")
+    before = set(read_facts(spark, output_dir).inputFiles())
+    jobs.repair_product_keys(spark, data_dir, output_dir)
+    facts = read_facts(spark, output_dir)
+    assert spark.read.parquet(*set(facts.inputFiles()) - before).count() == 1
+    assert rows_of(facts.groupBy("product_sk").count()) == [(1, 51)]
+
+
+def test_facts_loaded_before_their_dimensions_get_the_keys_of_a_full_load(spark, awkward_dir, output_dir):
+    load_and_rank_products(spark, awkward_dir, output_dir)
+    load_warehouse(spark, awkward_dir, output_dir)
+    jobs.repair_customer_and_employee_keys(spark, awkward_dir, output_dir)
+    expected = resolve_fact_keys(spark, awkward_dir)
+    assert_same_rows(read_facts(spark, output_dir).select(*expected.columns), expected)
+
+
+def test_a_customer_stored_twice_is_updated_under_both_keys(spark, make_data):
+    cities = [(3, "A", "Upton"), (7, "A", "upton"), (9, "B", "")]
+    data_dir = make_data(
+        dw_customer=[
+            {"customer_sk": key, "customer_source": "NW", "customer_id": name, "customer_city": city}
+            for key, name, city in cities
+        ],
+        src_customer=[{"source": source, "customer_id": "A", "city": "Upton"} for source in ("NW", "AC")],
+    )
+    customers = jobs.upsert_customers(spark, data_dir).select("customer_sk", "customer_city", "action")
+    assert_same_rows(
+        customers, [(3, "Upton", "unchanged"), (7, "Upton", "updated"), (9, "", "kept"), (10, "Upton", "inserted")]
+    )
+
+
+def test_a_merge_moves_the_facts_before_it_removes_their_rows(spark, make_data, output_dir):
+    same_id = {"product_productid": 1}
+    data_dir = make_data(
+        dw_product=stored_products(same_id, same_id, same_id, {**same_id, "product_source": "NW"}),
+        dw_order_details=order_lines(*({"product_sk": key} for key in (1, 2, 2, 4, 99, None))),
+    )
+    merged = jobs.merge_repeated_dimension_rows(spark, data_dir)
+    assert rows_of(merged) == [("product", 2, 1, "AW", "1", 2, 3), ("product", 3, 1, "AW", "1", 0, 3)]
+
+    with stop_after_commits(5), pytest.raises(SimulatedStop):
+        jobs.merge_repeated_dimension_rows(spark, data_dir, output_dir)
+    assert_same_rows(read_facts(spark, output_dir).select("product_sk"), [(1,), (1,), (1,), (4,), (99,), (None,)])
+    jobs.merge_repeated_dimension_rows(spark, data_dir, output_dir)
+    assert rows_of(read_products(spark, output_dir).select("product_sk")) == [(1,), (4,)]
+    with stop_after_commits(0):
+        assert jobs.merge_repeated_dimension_rows(spark, data_dir, output_dir).isEmpty()
+
+
 def test_the_first_of_equal_lines_is_kept_with_its_own_keys(spark, make_data, output_dir):
     lines = order_lines({"order_id": 1, "customer_sk": None}, {"order_id": 1}, {"order_id": 1, "product_quantity": 2})
     jobs.remove_reloaded_lines(spark, make_data(dw_order_details=lines), output_dir)
@@ -104,11 +167,11 @@ def test_compaction_keeps_rows_keys_and_batches_and_lists_what_can_be_purged(spa
     table = Warehouse(spark, output_dir).product
     products = read_products(spark, awkward_dir)
     for part in range(3):
-        table.append(products.where(products.product_sk % 3 == part), f"part {part}")
+        table.append(products.where(products.product_sk % 3 == part), Batch("parts", part))
     assert jobs.compact_tables(spark, output_dir, max_small_folders=3).isEmpty()
     purgeable = jobs.compact_tables(spark, output_dir, max_small_folders=2)
     assert rows_of(purgeable.select("table_name")) == [("product",)] * 3
     compacted = Warehouse(spark, output_dir).product
-    assert compacted.next_key() == table.next_key() and compacted.has_batch("part 0")
+    assert compacted.next_key() == table.next_key() and compacted.has_batch(Batch("parts", 0))
     assert not set(compacted.read().inputFiles()) & set(table.read().inputFiles())
     assert_same_rows(compacted.read(), products)

@@ -1,5 +1,7 @@
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.plans.reports import estimates, jobs, sql
@@ -111,7 +113,19 @@ def test_the_dashboard_publishes_each_period_and_the_years(spark, two_years, out
 def test_publishing_the_facts_twice_leaves_one_copy(spark, awkward_dir, output_dir):
     for _ in range(2):
         jobs.publish_facts_by_year(spark, awkward_dir, output_dir)
-    assert_same_rows(read_table(spark, f"{output_dir}/facts_by_year"), read_facts(spark, awkward_dir))
+    published = Path(output_dir, "facts_by_year")
+    assert_same_rows(spark.read.parquet(str(published)), read_facts(spark, awkward_dir))
+    folders = sorted(str(path.relative_to(published)) for path in published.rglob("*") if path.is_dir())
+    assert folders == ["order_year=2010", "order_year=2011", "order_year=2012"]
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(jobs.sales_dashboard, "dashboard_views"), (jobs.publish_wide_sales, "wide_sales")]
+)
+def test_any_parquet_reader_finds_each_row_once_after_two_runs(spark, two_years, output_dir, job, name):
+    job(spark, two_years, output_dir)
+    result = job(spark, two_years, output_dir)
+    assert_same_rows(pq.read_table(f"{output_dir}/{name}").select(result.columns), result)
 
 
 @on_all_tables

@@ -5,10 +5,9 @@ from urllib.parse import urlparse
 import pytest
 
 from starloom.concurrency import map_together
-from starloom.sources import files
 from starloom.sources.database import trial_database
+from starloom.sources.published import publish
 from starloom.sources.scratch import materialize, scratch_scope, shared_folder
-from starloom.sources.stored_table import publish
 
 
 def first_file(rows):
@@ -47,13 +46,3 @@ def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):
         assert all(path.exists() for path in own.values())
     assert not any(path.exists() for path in own.values())
     assert earlier.exists() and result.exists()
-
-
-def test_a_fingerprint_changes_with_any_file(spark, tmp_path):
-    part = tmp_path / "day=1" / "part-0"
-    part.parent.mkdir()
-    seen = [files.fingerprint(spark, str(tmp_path))]
-    for content in ("a", "ab"):
-        part.write_text(content)
-        seen += [files.fingerprint(spark, str(tmp_path))] * 2
-    assert len(set(seen)) == 3

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import threading
 import time
 from datetime import date
@@ -78,6 +79,14 @@ def test_shuffled_arrivals_with_stops_and_a_replayed_batch(spark, tmp_path, outp
         assert_matches_sql(Warehouse(spark, output_dir).rejects.read().drop("original"), expected, data_dir)
 
 
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_tables_restored_without_their_progress_stop_the_stream(spark, awkward_dir, tmp_path, output_dir, job):
+    job(spark, awkward_dir, output_dir)
+    restored = shutil.copytree(output_dir, tmp_path / "restored", ignore=shutil.ignore_patterns("_progress"))
+    with stop_after_commits(0), pytest.raises(Exception, match="Restore"):
+        job(spark, awkward_dir, str(restored))
+
+
 def test_a_customers_key_never_changes_and_later_ones_are_higher(spark, make_data, output_dir):
     def customers(*ids):
         return [{"source": "NW", "customer_id": customer_id} for customer_id in ids]

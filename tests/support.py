@@ -3,6 +3,7 @@
 import io
 import itertools
 import math
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
@@ -113,6 +114,19 @@ def plan_of(rows):
     return text.getvalue()
 
 
+@contextmanager
+def counting_rows(spark):
+    """A counter that, after the block, tells how many rows its stages have ``read`` from and ``written`` to files."""
+    context, counts = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        counts.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
 class SimulatedStop(Exception):
     pass
 
