@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import read_benchmark, read_documents, stored, tokenizer_path
+from starloom import cli
+from starloom.llm.corpus import read_benchmark, read_documents, tokenizer_path
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.jaccard_join import drop_near_duplicates
 from starloom.llm.jobs import PACKING_VOCABULARY
@@ -17,6 +18,8 @@ from starloom.llm.line_dedup import remove_repeated_lines
 from starloom.llm.packing import pack_documents
 from starloom.llm.quality_rules import drop_low_quality
 from starloom.llm.shingle_sets import Similarity
+from starloom.sources.published import publish
+from starloom.sources.scratch import output_folder, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,9 +59,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written as Parquet to the stage's folder in ``output_dir``, and read from there by the next.
+    """
+    docs, folder = read_documents(spark, sf_dir), output_folder(spark, output_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark):
+            docs = publish(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
