@@ -75,8 +75,8 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 def common_words(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, list[str]]:
     """For each language that gets a reference, the all-letter words in the most documents, commonest first."""
-    words = docs.where(F.col("lang").isNotNull()).select("lang", F.explode(F.array_distinct(_words())).alias("word"))
-    counts = words.groupBy("lang", "word").count()
+    words = docs.dropna(subset="lang").select("lang", F.explode(F.array_distinct(_between_spaces())).alias("word"))
+    counts = words.where(F.col("word") != "").groupBy("lang", "word").count()
     # Evaluated after the count, the pattern is tried once per distinct word.
     eligible = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count"))
     leading = top_per_group(counts.withColumn("n", eligible), ["lang"], [F.desc("n"), F.asc("word")], _RANK_BANDS[-1])
@@ -103,8 +103,12 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0)
+def _between_spaces() -> Column:
+    """The text cut at every ASCII white space character, which is twice as fast as matching its words."""
+    text = text_or_empty()
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.split(text, " ")
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -131,23 +135,28 @@ def _profiles(docs: DataFrame, common: Mapping[str, Sequence[str]], rules: Quali
     """Each row's base measures and histograms."""
     rows = computed_once(
         docs.select(*row_key(), "doc_id", "lang", text_or_empty()),
-        words=_words(),
+        parts=_between_spaces(),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-        marked=F.regexp_replace("text", _PLAIN_LETTERS_AND_SPACE, ""),
+        # The first, simple pattern leaves little for the slower Unicode one.
+        marked=F.regexp_replace(F.regexp_replace("text", "[a-z ]+", ""), _PLAIN_LETTERS_AND_SPACE, ""),
+    )
+    rows = computed_once(
+        rows,
+        words=F.array_remove("parts", ""),
+        word_chars=F.length("text") - F.size("parts") + 1,
+        n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
     )
     any_common = sorted({word for words in common.values() for word in words})
     rows = computed_once(
         rows,
-        windows=_sorted_windows(F.col("words")),
+        windows=_window_hashes(F.col("words")),
         common=F.filter("words", lambda word: word.isin(any_common)),
-        word_chars=F.length(F.array_join("words", "")),
         classes=F.array(*(F.length(F.regexp_replace("marked", f"[^{members}]+", "")) for members in _MARKED_CLASSES)),
     )
     rows = computed_once(
         rows,
         n_words=F.size("words"),
         n_symbols=F.col("classes")[_MARKED_CLASSES.index(_SYMBOLS)],
-        n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
         n_repeat_words=_repeated_words(F.col("windows")),
         fit=_best_fit(common),
     )
@@ -164,21 +173,26 @@ def _profiles(docs: DataFrame, common: Mapping[str, Sequence[str]], rules: Quali
     return rows.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The 64-bit hash and the place of each three-word window, so sorted that equal windows are neighbours."""
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of each three-word window."""
+    starts = places(F.size(words) - _REPEAT_WORDS + 1)
+    return F.transform(starts, lambda start: F.xxhash64(*(words[start + i] for i in range(_REPEAT_WORDS))))
 
-    def window(place: Column) -> Column:
-        return F.struct(F.xxhash64(*(words[place + i] for i in range(_REPEAT_WORDS))).alias("key"), place.alias("at"))
 
-    return F.sort_array(F.transform(places(F.size(words) - _REPEAT_WORDS + 1), window))
+def _repeated_words(windows: Column) -> Column:
+    """How many words lie in a window that occurs twice. Most texts have none, and need no sorting."""
 
+    def covered_by_twins(ordered: Column) -> Column:
+        def has_twin(window: Column, index: Column) -> Column:
+            return window["key"].isin(F.get(ordered, index - 1)["key"], F.get(ordered, index + 1)["key"])
 
-def _repeated_words(windows: Column) -> Column:
-    def has_twin(window: Column, index: Column) -> Column:
-        return (window["key"] == F.get(windows, index - 1)["key"]) | (window["key"] == F.get(windows, index + 1)["key"])
+        covered = F.transform(F.filter(ordered, has_twin)["at"], lambda at: F.sequence(at, at + _REPEAT_WORDS - 1))
+        return F.size(F.array_distinct(F.flatten(covered)))
 
-    covered = F.transform(F.filter(windows, has_twin)["at"], lambda at: F.sequence(at, at + _REPEAT_WORDS - 1))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    ordered = F.sort_array(F.transform(windows, lambda key, at: F.struct(key.alias("key"), at.alias("at"))))
+    # As the only element of an array, the sorted windows are computed once and then bound to the lambda's name.
+    count = F.transform(F.array(ordered), covered_by_twins)[0]
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
 
 
 def _best_fit(common: Mapping[str, Sequence[str]]) -> Column:
