@@ -93,7 +93,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return read_labels(spark, data_dir).where(~held_out(CLASSIFIER_FOLDS)).select("doc_id", F.col(column).alias("label"))
+    training = read_labels(spark, data_dir).where(~held_out(CLASSIFIER_FOLDS))
+    return training.select("doc_id", F.col(column).alias("label"))
 
 
 def _predictions(from_score: float) -> list[Column | str]:

@@ -23,6 +23,7 @@ DEFAULT_THRESHOLD = 0.5
 
 _CHUNK_BYTES = 256 * 1024
 _THRESHOLD_STEPS = 100
+_SCORE_SCHEMA = "doc_id bigint, lang string, score double"
 
 
 def score_toxicity(
@@ -38,7 +39,7 @@ def score_toxicity(
     """
     model = fit_text_cnn(labelled_sample(docs, labels, bound))
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), "text")
-    scores = stored(texts.mapInArrow(partial(_score_rows, model), "doc_id bigint, lang string, score double"), "toxicity")
+    scores = stored(texts.mapInArrow(partial(_score_rows, model), _SCORE_SCHEMA), "toxicity")
     thresholds = stored(calibrate_thresholds(scores.join(known_labels(labels), "doc_id"), min_toxic), "thresholds")
     judged = lookup_join(scores, thresholds, ["lang"]).fillna({"threshold": DEFAULT_THRESHOLD})
     return judged.select("doc_id", "lang", "score", "threshold", F.expr("score >= threshold AS flagged"))
@@ -50,7 +51,8 @@ def calibrate_thresholds(labelled: DataFrame, min_toxic: int) -> DataFrame:
     Of equally good ones it is the nearest to 0.5, and then the lowest.
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1)).alias("step")
-    histogram = labelled.dropna(subset="lang").groupBy("lang", step).agg(F.expr("count(*) n"), F.expr("sum(label) toxic"))
+    steps = labelled.dropna(subset="lang").groupBy("lang", step)
+    histogram = steps.agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
 
     language = Window.partitionBy("lang")
     downwards = language.orderBy(F.desc("step"))

@@ -39,7 +39,8 @@ def test_copies_and_consistent_rewrites_are_found(spark, block_windows):
     assert len(found) == len(rows)
     flagged = {row.doc_id: (row.n_items, row.item_id, row.coverage, row.reparameterised) for row in found if row[1]}
     copy, rewrite = (1, 1, 1.0, False), (1, 1, 1.0, True)
-    assert flagged == {1: copy, 2: copy, 3: copy, 4: rewrite, 5: rewrite, 10: (1, 2, 1.0, False), 11: (2, 1, 1.0, False)}
+    short, both = (1, 2, 1.0, False), (2, 1, 1.0, False)
+    assert flagged == {1: copy, 2: copy, 3: copy, 4: rewrite, 5: rewrite, 10: short, 11: both}
 
 
 def test_a_part_of_an_item_counts_from_ten_tokens(spark):

@@ -21,7 +21,8 @@ def brute_force(rows, min_chars=20):
         for line in text.split("\n"):
             core = line.strip(" \t\v\f\r")
             size = len(core)
-            alike = [other for n in (size - 1, size, size + 1) if min(n, size) >= min_chars for other in seen.get(n, ())]
+            sizes = [n for n in (size - 1, size, size + 1) if min(n, size) >= min_chars]
+            alike = [other for n in sizes for other in seen.get(n, ())]
             exact = core in seen.get(size, ())
             near = not exact and any(one_edit_apart(core, other) for other in alike)
             if core:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import context_mixing, jobs
-from starloom.llm.context_mixing import END, MAX_ORDER, Mixer, code_lengths, counters_of, grams_of, terms_of, train_mixer
+from starloom.llm.context_mixing import Mixer, code_lengths, counters_of, grams_of, terms_of, train_mixer
 from starloom.llm.lm_scoring import score_documents
 from starloom.llm.text_arrays import Texts
 from tests.llm.support import ascii_lower, documents, odd_rows, prose, table_rows, words_of
@@ -27,8 +27,9 @@ def model():
 
 
 def plain_grams(text):
-    padded = bytes([END] * MAX_ORDER) + text.encode() + bytes([END])
-    return np.array([int.from_bytes(padded[at : at + MAX_ORDER + 1], "little") for at in range(len(padded) - MAX_ORDER)])
+    order, end = context_mixing.MAX_ORDER, bytes([context_mixing.END])
+    padded = end * order + text.encode() + end
+    return np.array([int.from_bytes(padded[at : at + order + 1], "little") for at in range(len(padded) - order)])
 
 
 def unigram_scores(rows, is_held_out):

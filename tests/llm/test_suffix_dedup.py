@@ -56,8 +56,8 @@ def test_a_repeat_needs_the_whole_length_within_one_document(spark):
 
 @pytest.mark.parametrize("length", [8, 13])
 def test_dense_overlapping_repeats(spark, length):
-    draw = random.Random(length)
-    rows = [(number, "".join(draw.choices("aé" if length > 8 else "abc", k=draw.randrange(60)))) for number in range(90)]
+    draw, letters = random.Random(length), "aé" if length > 8 else "abc"
+    rows = [(number, "".join(draw.choices(letters, k=draw.randrange(60)))) for number in range(90)]
     assert_equals_brute_force(spark, rows, length, block_bytes=400)
 
 

@@ -22,7 +22,7 @@ def brute_force(rows, scores):
     def segment(word):
         best = [(0, 0)]
         for end in range(1, len(word) + 1):
-            pieces = ((start, scores.get(word[start:end], fallback if start == end - 1 else None)) for start in range(end))
+            pieces = ((at, scores.get(word[at:end], fallback if at == end - 1 else None)) for at in range(end))
             best.append(min((best[at][0] + round(-1e6 * score), best[at][1] + 1) for at, score in pieces if score))
         return best[-1]
 

@@ -57,8 +57,8 @@ def test_the_sample_is_bounded_and_the_same_for_any_partitioning(spark):
 
 
 def test_each_language_gets_its_best_threshold(spark):
-    rows = [("low", 0.305, 1), ("low", 0.1, 0), ("high", 0.9, 1), ("high", 0.705, 0), ("even", 1.0, 1), ("even", 0.0, 0)]
-    rows = [*rows, (None, 0.2, 1)] * 2 + [("rare", 0.2, 1)]
+    rows = [("low", 0.305, 1), ("low", 0.1, 0), ("high", 0.9, 1), ("high", 0.705, 0)]
+    rows = [*rows, ("even", 1.0, 1), ("even", 0.0, 0), (None, 0.2, 1)] * 2 + [("rare", 0.2, 1)]
     thresholds = calibrate_thresholds(table_of(spark, rows, "lang string, score double, label int"), min_toxic=2)
     assert dict(thresholds.collect()) == {"low": 0.3, "high": 0.71, "even": 0.5}
 
