@@ -59,7 +59,8 @@ def key_repairs(facts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         stale = facts.select(key).dropna().distinct().join(tables[name], key, "left_anti")
         stale = materialize_if_large(stale.withColumn("is_stale", F.lit(True)), "stale-keys")
         is_broken = F.isnotnull(dimension.id) & (F.isnull(key) | F.isnotnull("is_stale"))
-        marked = lookup_join(marked, stale, [key], probe=sample).withColumn(f"{name}_broken", is_broken).drop("is_stale")
+        marked = lookup_join(marked, stale, [key], probe=sample)
+        marked = marked.withColumn(f"{name}_broken", is_broken).drop("is_stale")
 
     broken = materialize(marked.where(" OR ".join(f"{name}_broken" for name in tables)), "broken-keys")
     repairs = broken.withColumn("is_changed", F.lit(False))
@@ -71,7 +72,8 @@ def key_repairs(facts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
             f"{name}_repaired": is_broken & F.isnotnull("found"),
             key: F.when(is_broken, F.col("found")).otherwise(F.col(key)),
         }
-        repairs = lookup_join(repairs, lookup, [dimension.id, "source"], probe=broken).withColumns(outcome).drop("found")
+        looked_up = lookup_join(repairs, lookup, [dimension.id, "source"], probe=broken)
+        repairs = looked_up.withColumns(outcome).drop("found")
     return repairs
 
 

@@ -45,7 +45,8 @@ SELECT '{name}' AS table_name, removed_sk, kept_sk, source, natural_id, moved_fa
 FROM (SELECT {name}_sk AS removed_sk, min({name}_sk) OVER alike AS kept_sk, {name}_source AS source,
              {natural_id}::VARCHAR AS natural_id, coalesce(facts, 0) AS moved_facts,
              (sum(coalesce(facts, 0)) OVER alike)::BIGINT AS kept_facts
-      FROM dw_{name} LEFT JOIN (SELECT {name}_sk, count(*) AS facts FROM dw_order_details GROUP BY ALL) USING ({name}_sk)
+      FROM dw_{name}
+      LEFT JOIN (SELECT {name}_sk, count(*) AS facts FROM dw_order_details GROUP BY ALL) USING ({name}_sk)
       WINDOW alike AS (PARTITION BY {name}_source, {natural_id}))
 WHERE removed_sk > kept_sk
 """

@@ -83,9 +83,8 @@ def test_product_year_series(spark, shop):
 
 def test_a_stacked_bar_is_exact_beyond_64_bits(spark):
     lines, units = 100_000, 2**31 - 1
-    facts = spark.range(lines).selectExpr(
-        "id AS order_id", "1L AS product_productid", "1L AS product_sk", "2020 AS order_year", f"{units} product_quantity"
-    )
+    line = "1L AS product_productid", "1L AS product_sk", "2020 AS order_year", f"{units} AS product_quantity"
+    facts = spark.range(lines).selectExpr("id AS order_id", *line)
     products = table_of(spark, [], "product_sk long, product_name string, product_category string")
     assert SalesSnapshot(facts, products).year_series().first().stacked_quantity == lines * lines * units > 2**64
 
@@ -115,7 +114,8 @@ def test_wide_sales(spark, shop):
 
 
 def test_basket_suggestions(spark, pairs):
-    assert_same_rows(baskets.basket_suggestions(spark, pairs), [(3, "A", "B", 2 / 3, 4 / 3), (5, "B", "A", 2 / 3, 4 / 3)])
+    expected = [(3, "A", "B", 2 / 3, 4 / 3), (5, "B", "A", 2 / 3, 4 / 3)]
+    assert_same_rows(baskets.basket_suggestions(spark, pairs), expected)
 
 
 def test_rule_strength_by_year(spark, pairs):

@@ -62,7 +62,10 @@ def test_order_matching(spark, make_data, output_dir):
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(jobs.stream_top_products, sql.BEST_SELLING_NAMES), (jobs.stream_customer_features, sql.COMPANY_CUSTOMER_FEATURES)],
+    [
+        (jobs.stream_top_products, sql.BEST_SELLING_NAMES),
+        (jobs.stream_customer_features, sql.COMPANY_CUSTOMER_FEATURES),
+    ],
     ids=["best sellers", "customer features"],
 )
 def test_summaries(spark, make_data, output_dir, job, statement):
