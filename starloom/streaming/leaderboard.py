@@ -52,7 +52,8 @@ class Leaderboard:
             everything = named_totals(self._quantities.read(), products)
             shortlist, suffices = self._leading(everything)
             ranked = shortlist if suffices else everything
-        self.best_sellers.replace(best_selling_names(ranked, self._count))
+        if not self.best_sellers.has_batch(batch):
+            self.best_sellers.replace(best_selling_names(ranked, self._count), batch)
         self._shortlist.replace(shortlist, batch)
 
     def _updated_shortlist(self, facts: DataFrame, products: DataFrame) -> DataFrame:

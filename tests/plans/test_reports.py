@@ -105,7 +105,7 @@ def test_one_years_pie_reads_only_that_year_of_a_warehouse(spark, two_years, out
 
 def test_the_dashboard_publishes_each_period_and_the_years(spark, two_years, output_dir):
     views = jobs.sales_dashboard(spark, two_years, output_dir)
-    assert_same_rows(read_table(spark, f"{output_dir}/dashboard_views"), views)
+    assert_same_rows(read_table(spark, f"{output_dir}/dashboard_views").select(*views.columns), views)
     assert {path.split("/")[-2] for path in views.inputFiles()} == {"period=all", "period=2020", "period=2021"}
     assert rows_of(read_table(spark, f"{output_dir}/dashboard_years")) == [(2020,), (2021,)]
 
