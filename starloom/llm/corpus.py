@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import estimated_bytes
 from starloom.sources import files
 from starloom.sources.inputs import input_path
 from starloom.sources.scratch import materialize
@@ -20,6 +21,7 @@ ROW_KEY = ["row_id", "row_version"]
 
 _LAST_ID = 2**63 - 1
 _MIN_TASK_BYTES = 256 * 1024
+_USEFUL_TASK_BYTES = 16 * 1024 * 1024
 _MAX_TASK_BYTES = 32 * 1024 * 1024
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -78,8 +80,19 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder, and let Spark free the shuffle files that led to them."""
+def tasks_for(rows: DataFrame) -> int:
+    """The most tasks that the estimated size of ``rows`` can keep usefully busy."""
+    return min(max(estimated_bytes(rows) // _USEFUL_TASK_BYTES, 1), 2**31 - 1)
+
+
+def stored(rows: DataFrame, purpose: str, digest_of: DataFrame | None = None) -> DataFrame:
+    """Write ``rows`` to the shared scratch folder, and let Spark free the shuffle files that led to them.
+
+    Rows that are a ``digest_of`` another table get no more files than that table's size, or the number of cores,
+    calls for. The session's shuffle partitions, which suit the whole corpus, would leave very many tiny ones.
+    """
+    if digest_of is not None:
+        rows = rows.coalesce(max(tasks_for(digest_of), rows.sparkSession.sparkContext.defaultParallelism))
     conf = rows.sparkSession.conf
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")

@@ -133,6 +133,8 @@ def _blocks(lines: DataFrame) -> DataFrame:
             "place",
             "deleted",
             F.xxhash64("chars", "start", before, after).alias("frame"),
+            "start",
+            F.greatest(F.col("chars") - F.col("start") - width, F.lit(0)).alias("tail"),
             F.substr("line", F.col("start") + 1, width + deleted).alias("block"),
             F.least(width, F.col("chars") - F.col("start") + 1).alias("positions"),
         )
@@ -144,7 +146,7 @@ def _variants(blocks: DataFrame) -> DataFrame:
     at = F.col("at")
     variant = F.concat(F.left("block", at), F.substr("block", at + F.col("deleted") + 1))
     each = blocks.select("*", F.explode(places(F.col("positions"))).alias("at"))
-    return each.select("place", F.xxhash64("frame", at, variant).alias("variant"))
+    return each.select("place", "start", "tail", F.xxhash64("frame", at, variant).alias("variant"))
 
 
 def _near_copies(lines: DataFrame) -> DataFrame:
@@ -152,7 +154,23 @@ def _near_copies(lines: DataFrame) -> DataFrame:
     variants = _variants(stored(_sharing(_blocks(lines), "frame"), "suspect-blocks"))
     earliest = variants.groupBy("variant").agg(F.min("place").alias("earlier"), F.count("*").alias("count"))
     matched = lookup_join(variants, earliest.where("count > 1"), ["variant"], "inner")
-    pairs = stored(matched.where("earlier < place").select("place", "earlier").distinct(), "line-pairs")
+    pairs = matched.where("earlier < place").select("place", "earlier", "start", "tail").distinct()
+    pairs = stored(pairs, "line-pairs", digest_of=lines)
     earlier_lines = lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
     both = lookup_join(pairs.join(lines, "place"), earlier_lines, ["earlier"], "inner", probe=pairs)
-    return both.where(F.levenshtein("line", "earlier_line", 1) >= 0).select("place")
+    return both.where(_within_one_edit("line", "earlier_line")).select("place")
+
+
+def _within_one_edit(line: str, other: str) -> Column:
+    """Whether two lines agree before ``start`` and in their ``tail``, and are at most one edit apart in between.
+
+    Spark's edit distance takes quadratic time even with a threshold, so it is given the differing block only.
+    """
+
+    def frame(text: str) -> Column:
+        return F.struct(F.left(text, "start").alias("before"), F.right(text, "tail").alias("after"))
+
+    def block(text: str) -> Column:
+        return F.substr(text, F.col("start") + 1, F.length(text) - F.col("start") - F.col("tail"))
+
+    return (frame(line) == frame(other)) & (F.levenshtein(block(line), block(other)) <= 1)

@@ -19,13 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import text_or_empty
+from starloom.llm.corpus import tasks_for, text_or_empty
 from starloom.llm.encoding import Encoder
 from starloom.llm.text_arrays import bounds_of, chunks
-from starloom.operators.joins import estimated_bytes
 
 _CHUNK_BYTES = 2 * 1024 * 1024
-_MIN_TASK_BYTES = 16 * 1024 * 1024
 _SEQUENCES_PER_BATCH = 256
 _SEQUENCES_PER_TASK = 2**32
 _PIECE_SCHEMA = (
@@ -58,11 +56,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, rules: PackingRules = P
     A null or empty text is just the end token. A long one fills whole sequences and leaves one remainder. Every row
     is packed, also one whose id is null or repeated. Other columns are ignored; no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
     # Each task ends with one unfilled sequence, so very small partitions are joined.
-    tasks = min(max(estimated_bytes(docs) // _MIN_TASK_BYTES, 1), 2**31 - 1)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).coalesce(tasks_for(docs))
     pack = partial(_piece_rows, Path(tokenizer_file).read_text(encoding="utf-8"), rules)
-    return texts.coalesce(tasks).sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECE_SCHEMA)
+    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECE_SCHEMA)
 
 
 def fullest_choice(stock: Iterable[tuple[int, int]], room: int) -> Counter[int]:
