@@ -35,18 +35,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their token ids."""
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its token ids."""
+    pieces = pack_documents(read_documents(spark, data_dir), tokenizer_path(PACKING_VOCABULARY, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    vocabulary = tokenizer_path(PACKING_VOCABULARY, tokenizer_dir)
-    return piece_manifest(pack_documents(read_documents(spark, data_dir), vocabulary))
-
-
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of tokens of each document under a unigram tokenizer of 32,000 pieces."""
     scores = read_piece_scores(tokenizer_path(COUNTING_VOCABULARY, tokenizer_dir))
