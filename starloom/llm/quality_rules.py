@@ -40,8 +40,8 @@ class QualityRules:
     histograms may differ from the references by Jensen-Shannon distances (0 to 1) of ``max_char_distance`` and
     ``max_word_distance``. Short texts differ by chance, so ``chance / n_words`` is added to the squares of both.
 
-    The ``max_languages`` largest languages with ``min_reference_words`` words get references, which bounds the
-    data that is collected and broadcast.
+    A language gets a reference if its commonest word is in ``min_reference_documents`` documents. At most the
+    ``max_languages`` largest do, which bounds the data that is collected and broadcast.
     """
 
     min_words: int = 50
@@ -49,7 +49,7 @@ class QualityRules:
     max_char_distance: float = 0.16
     max_word_distance: float = 0.2
     chance: float = 3.0
-    min_reference_words: int = 1000
+    min_reference_documents: int = 10
     max_languages: int = 256
 
 
@@ -60,10 +60,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``base_failed`` (too short or too repetitive), ``kept``, the ``language`` that it was compared with,
     ``char_distance`` and ``word_distance``.
 
-    A document whose language is null or has no reference is compared with the language whose common words it uses
-    most; ties go to the first by name. Where there is no reference at all, the distances are null and the base
-    rules decide. Null and empty texts fail those, and long ones are measured whole. Ids, also null or repeated ones,
-    are passed through. Other columns are ignored; no rows give no rows.
+    A document whose language is null is compared with the language whose common words it uses most, on a tie the
+    first by name. So is one whose language has no reference, but by its characters only. Where there is no reference
+    at all, the distances are null and the base rules decide. Null and empty texts fail those, and long ones are
+    measured whole. Ids, also null or repeated ones, are passed through. Other columns are ignored; no rows give none.
     """
     return _verdicts(docs, rules).drop(*ROW_KEY)
 
@@ -80,10 +80,10 @@ def common_words(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[
     # Evaluated after the count, the pattern is tried once per distinct word.
     eligible = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count"))
     leading = top_per_group(counts.withColumn("n", eligible), ["lang"], [F.desc("n"), F.asc("word")], _RANK_BANDS[-1])
-    lists = leading.where("n > 0").groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("position", "word"))))
-    sizes = counts.groupBy("lang").agg(F.sum("count").alias("size")).where(F.col("size") >= rules.min_reference_words)
-    largest = lists.join(sizes, "lang").orderBy(F.desc("size"), "lang").limit(rules.max_languages)
-    return {lang: [word for _, word in ranked] for lang, ranked, _ in largest.collect()}
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    lists = leading.where("n > 0").groupBy("lang").agg(in_order, F.max("n").alias("size"))
+    largest = lists.where(F.col("size") >= rules.min_reference_documents).orderBy(F.desc("size"), "lang")
+    return {lang: words for lang, words, _ in largest.limit(rules.max_languages).collect()}
 
 
 def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
@@ -161,13 +161,14 @@ def _profiles(docs: DataFrame, common: Mapping[str, Sequence[str]], rules: Quali
         fit=_best_fit(common),
     )
     plain, unclassed = F.col("word_chars") - F.length("marked"), F.length("marked") - _total(F.col("classes"))
+    word_counts = F.concat("fit.bands", F.array(F.col("n_words") - _total(F.col("fit.bands"))))
     rows = rows.select(
         *ROW_KEY,
         "doc_id",
         *(F.col(name).cast("bigint") for name in BASE_MEASURES),
         "fit.language",
         F.concat("classes", F.array(plain, unclassed)).alias("char_counts"),
-        F.concat("fit.bands", F.array(F.col("n_words") - _total(F.col("fit.bands")))).alias("word_counts"),
+        F.when(F.isnull("lang") | (F.col("lang") == F.col("fit.language")), word_counts).alias("word_counts"),
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return rows.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)

@@ -35,7 +35,7 @@ def test_distances_of_known_histograms(spark):
 def test_junk_goes_and_prose_stays_in_each_language(spark):
     rows = [(number, prose(number, 200), "en") for number in range(30)]
     rows += [(number, reversed_words(prose(number, 200)), "xx") for number in range(30, 50)]
-    rows += [(50, reversed_words(prose(50, 200)), None), (51, prose(51, 200), "rare")]
+    rows += [(50, reversed_words(prose(50, 200)), None), (51, prose(51, 200)[::-1], "rare")]
     # Deliberately spoiled text: shouting, symbols, no common words, and the wrong language.
     junk = [prose(60, 200).upper(), prose(61, 200).replace(" ", "### "), reversed_words(prose(62, 200))]
     junk.append(" ".join(word for word in prose(63, 300).split() if word not in COMMON_WORDS))
@@ -45,11 +45,12 @@ def test_junk_goes_and_prose_stays_in_each_language(spark):
     verdicts = {row.doc_id: row for row in judge_quality(docs).collect()}
     assert {key for key, row in verdicts.items() if not row.kept} == {60, 61, 62, 63}
     assert not any(row.base_failed for row in verdicts.values())
-    assert (verdicts[50].language, verdicts[51].language) == ("xx", "en")
+    assert (verdicts[50].language, verdicts[51].language, verdicts[51].word_distance) == ("xx", "en", None)
 
 
 def test_odd_rows(spark):
     rows = [*odd_rows(), (1, "a b c a b c d\n\n \na b\na b\n \n<#>"), (2, "a a a a"), (3, "a b\x1cc")]
+    rows += [(number, prose(number, 300)) for number in range(10, 40)]
     docs = documents(spark, rows)
     verdicts = judge_quality(docs).collect()
     assert Counter(row[:7] for row in verdicts) == Counter(base_measures(*row) for row in rows)
