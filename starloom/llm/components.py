@@ -30,10 +30,10 @@ def least_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """``vertex`` and ``component`` for each vertex that is not itself the least of its component.
 
-    ``edges`` has two non-null bigint columns. In each step, tasks turn about ``edges_per_task`` edges into stars,
-    and joins then hook together the stars that share a vertex and halve the depth of the resulting trees.
+    ``edges`` has two non-null bigint columns and is read twice. In each step, tasks turn about ``edges_per_task`` edges
+    into stars, and joins then hook together the stars that share a vertex and halve the depth of the resulting trees.
     """
-    edges = stored(edges.toDF("vertex", "parent").where("vertex != parent").distinct(), "edges")
+    edges = edges.toDF("vertex", "parent")
     while True:
         tasks = edges.count() // edges_per_task + 1
         dealt = edges.repartition(tasks, "vertex", "parent") if tasks > 1 else edges.coalesce(1)

@@ -36,7 +36,8 @@ _SETS_PER_CELL = 1000
 _SIGNATURE_SCHEMA = "row_id bigint, row_version int, lower boolean, signature bigint"
 _SET_SCHEMA = "doc_id bigint, n_shingles bigint, in_own boolean, in_lower boolean, shingles binary"
 _POSTING_SCHEMA = "node bigint, lower boolean, segment int, spare int, deleted boolean, signature bigint"
-_LINK_SCHEMA = "group bigint, node bigint, doc_id bigint, root bigint"
+_MEMBER_SCHEMA = "node bigint, doc_id bigint, n_shingles bigint, shingles binary, leader bigint, root bigint"
+_LINK_SCHEMA = "doc_id bigint, root bigint"
 
 
 def near_duplicate_classes(
@@ -53,11 +54,12 @@ def near_duplicate_classes(
     """
     sets = stored(_sets_with_possible_partners(docs, similarity), "shingle-sets")
     candidates = sets.where("shingles IS NOT NULL AND doc_id IS NOT NULL")
-    nodes = stored(_one_of_each(candidates), "distinct-sets")
+    nodes = stored(_one_of_each(candidates), "distinct-sets", digest_of=sets)
     representatives = nodes.select("digest", F.col("doc_id").alias("root"))
     copies = lookup_join(candidates.select("digest", "doc_id"), representatives, ["digest"], "inner")
 
     links = copies.select("doc_id", "root").unionByName(_links(nodes, similarity, cell_shingles))
+    links = stored(links.where("doc_id != root").distinct(), "links", digest_of=sets)
     components = connected_components(links).withColumnRenamed("vertex", "doc_id")
     labelled = sets.select("doc_id", "n_shingles").join(components, "doc_id", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -80,7 +82,7 @@ def _sets_with_possible_partners(docs: DataFrame, similarity: Similarity) -> Dat
         .groupBy(*ROW_KEY)
         .agg(F.count_if(~F.col("lower")).alias("own"), F.count_if("lower").alias("lower"))
     )
-    counted = texts.join(stored(unshared, "unshared-segments"), ROW_KEY, "left")
+    counted = texts.join(stored(unshared, "unshared-segments", digest_of=docs), ROW_KEY, "left")
     sets = counted.mapInArrow(partial(_set_rows, similarity), _SET_SCHEMA)
     return sets.withColumn("digest", F.unhex(F.md5("shingles")))
 
@@ -94,26 +96,29 @@ def _one_of_each(sets: DataFrame) -> DataFrame:
 
 def _links(nodes: DataFrame, similarity: Similarity, cell_shingles: int) -> DataFrame:
     """Pairs of ``doc_id`` and ``root`` that connect exactly the sets that links connect."""
-    verified = partial(_verified, nodes, similarity, cell_shingles)
-    index = stored(_shared_postings(nodes, similarity), "segment-index")
-    probes = stored(_cheapest_probes(index), "segment-probes")
+    index = stored(_with_probes(_shared_postings(nodes, similarity)), "segment-index")
+    postings = index.where("NOT wants_deleted").select("node", "signature", "deleted")
+    probes = index.where("is_probe").select("node", "signature", F.col("wants_deleted").alias("deleted"), "first_node")
+    families = stored(_families(nodes, probes, similarity), "families")
 
-    led = probes.groupBy("node").agg(F.min("first_node").alias("group"))
-    leaders = led.select("group", F.col("group").alias("node")).distinct()
-    with_leaders = stored(verified(leaders, led.where("node != group")), "leader-links")
-    is_loose = F.col("root").isNull() & (F.col("node") != F.col("group"))
-    family = (2 * F.col("group") + is_loose.cast("bigint")).alias("family")
-    families = stored(led.join(with_leaders, ["node", "group"], "left").select("node", family), "families")
-
-    def by_family(postings: DataFrame) -> DataFrame:
-        return postings.join(families, "node").select("signature", "deleted", "family").distinct()
+    def by_family(rows: DataFrame) -> DataFrame:
+        return rows.join(families, "node").select("signature", "deleted", "family").distinct()
 
     # Each set of a pair finds the other, so one direction is enough. Only loose families meet themselves.
-    met = by_family(probes).join(by_family(index).withColumnRenamed("family", "group"), ["signature", "deleted"])
-    met = met.where("group < family OR (group = family AND family % 2 = 1)").select("group", "family").distinct()
-    guests = stored(families.join(met, "family").select("group", "node"), "family-guests")
-    across = verified(families.withColumnRenamed("family", "group"), guests)
-    return with_leaders.unionByName(across).select("doc_id", "root")
+    met = by_family(probes).join(by_family(postings).withColumnRenamed("family", "host"), ["signature", "deleted"])
+    met = met.where("host < family OR (host = family AND family % 2 = 1)").select("host", "family").distinct()
+    across = _verified(families, stored(met, "meetings", digest_of=nodes), similarity, cell_shingles)
+    return families.select("doc_id", "root").unionByName(across)
+
+
+def _families(nodes: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set that probes anything, with its ``family``: even if it links to its leader, whose id is then ``root``."""
+    led = stored(probes.groupBy("node").agg(F.min("first_node").alias("leader")), "leaders", digest_of=nodes)
+    leaders = nodes.selectExpr("node AS leader", "doc_id AS root", "shingles AS leader_shingles")
+    members = led.join(nodes.select("node", "doc_id", "n_shingles", "shingles"), "node")
+    pairs = lookup_join(members, leaders, ["leader"], "inner", probe=led)
+    compared = pairs.mapInArrow(partial(_member_rows, similarity), _MEMBER_SCHEMA)
+    return compared.withColumn("family", 2 * F.col("leader") + F.isnull("root").cast("bigint")).drop("leader")
 
 
 def _shared_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -124,15 +129,18 @@ def _shared_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         F.count_if("deleted").alias("shortened"),
         F.min("node").alias("first_node"),
     )
-    shared = stored(lists.where("whole > 0 AND whole + shortened > 1"), "segment-lists")
+    shared = stored(lists.where("whole > 0 AND whole + shortened > 1"), "segment-lists", digest_of=nodes)
     return lookup_join(postings, shared, ["signature"], "inner")
 
 
-def _cheapest_probes(index: DataFrame) -> DataFrame:
-    """The lists that each set reads: all but those of its ``spare`` most costly steps."""
+def _with_probes(index: DataFrame) -> DataFrame:
+    """Each posting with the lists that it could read, of whole segments and, if it ``wants_deleted``, of variants.
+
+    ``is_probe`` marks those that it does read: all but the lists of its set's ``spare`` most costly steps.
+    """
 
     def probe(step: Column, deleted: bool, cost: Column) -> Column:
-        return F.struct(step.alias("step"), F.lit(deleted).alias("deleted"), cost.alias("cost"))
+        return F.struct(step.alias("step"), F.lit(deleted).alias("wants_deleted"), cost.alias("cost"))
 
     is_whole = (~F.col("deleted")).cast("int")
     among_whole = probe(2 - is_whole, False, F.col("whole") - is_whole)
@@ -143,40 +151,42 @@ def _cheapest_probes(index: DataFrame) -> DataFrame:
     costliest_first = Window.partitionBy(*entry).orderBy(F.desc("price"), F.desc("step"), "segment")
     return (
         index.repartition(*entry)
-        .select(*entry, "segment", "spare", "signature", "first_node", F.inline(F.array(among_whole, among_shortened)))
+        .select("*", F.inline(F.array(among_whole, among_shortened)))
         .withColumn("price", price)
         .withColumn("rank", F.dense_rank().over(costliest_first))
-        .where("rank > spare AND cost > 0")
-        .select("node", "signature", "deleted", "first_node")
+        .withColumn("is_probe", F.expr("rank > spare AND cost > 0"))
+        .where("is_probe OR NOT wants_deleted")
+        .select("node", "signature", "deleted", "wants_deleted", "is_probe", "first_node")
     )
 
 
-def _verified(
-    nodes: DataFrame, similarity: Similarity, cell_shingles: int, hosts: DataFrame, guests: DataFrame
-) -> DataFrame:
-    """Compare the hosts of each ``group`` with its guests, on a grid that has as many cells as their sizes need.
+def _verified(families: DataFrame, meetings: DataFrame, similarity: Similarity, cell_shingles: int) -> DataFrame:
+    """Compare each ``host`` family with the families that it meets, on a grid with as many cells as their sizes need.
 
-    Gives each set with a link in a cell, and the least id that it is connected with there as ``root``.
+    Gives each ``doc_id`` of a cell with the least one that it is connected with there, as ``root``.
     """
-    is_host = F.col("is_host")
-    members = hosts.withColumn("is_host", F.lit(True)).unionByName(guests.withColumn("is_host", F.lit(False)))
     load = F.least(F.greatest("n_shingles", F.lit(cell_shingles // _SETS_PER_CELL)), F.lit(cell_shingles))
-
-    def slices(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, load)) / cell_shingles)
-
-    sized = members.join(nodes.select("node", "n_shingles"), "node")
-    grids = sized.groupBy("group").agg(slices(is_host).alias("rows"), slices(~is_host).alias("columns")).dropna()
+    loads = families.groupBy("family").agg(F.sum(load).alias("load"))
+    hosts = meetings.selectExpr("host", "host AS family", "true AS is_host")
+    parties, is_host = hosts.unionByName(meetings.withColumn("is_host", F.lit(False))), F.col("is_host")
+    grids = (
+        parties.join(loads, "family")
+        .groupBy("host")
+        .agg(
+            F.ceil(F.max(F.when(is_host, F.col("load"))) / cell_shingles).alias("rows"),
+            F.ceil(F.sum(F.when(~is_host, F.col("load"))) / cell_shingles).alias("columns"),
+        )
+    )
+    seats = stored(parties.distinct().join(grids, "host"), "grids", digest_of=meetings)
     own, other = (F.when(side, F.col("rows")).otherwise(F.col("columns")) for side in (is_host, ~is_host))
     cells = (
-        lookup_join(members, grids, ["group"], "inner")
+        lookup_join(families, seats, ["family"], "inner")
         .withColumn("own", F.pmod(F.xxhash64("node"), own))
         .withColumn("other", F.explode(F.sequence(F.lit(0), other - 1)))
         .withColumn("cell", F.when(is_host, F.array("own", "other")).otherwise(F.array("other", "own")))
-        .join(nodes, "node")
-        .select("group", "cell", "is_host", "node", "doc_id", "shingles")
+        .select("host", "cell", "is_host", "node", "doc_id", "shingles")
     )
-    return cells.groupBy("group", "cell").applyInArrow(lambda cell: _forest(similarity, cell), _LINK_SCHEMA)
+    return cells.groupBy("host", "cell").applyInArrow(lambda cell: _forest(similarity, cell), _LINK_SCHEMA)
 
 
 def _forest(similarity: Similarity, cell: pa.Table) -> pa.Table:
@@ -190,8 +200,15 @@ def _forest(similarity: Similarity, cell: pa.Table) -> pa.Table:
     common = overlaps(sets, hosts, guests)
     host, guest = np.nonzero(similarity.links(common, sets.sizes[hosts, None], sets.sizes[guests]))
     roots = least_reachable(len(members), hosts[host], guests[guest])
-    rooted = members.select(["group", "node", "doc_id"]).append_column("root", members["doc_id"].take(roots))
-    return pa.table(rooted.filter(np.bincount(roots)[roots] > 1))
+    return pa.table({"doc_id": members["doc_id"], "root": members["doc_id"].take(roots)})
+
+
+def _member_rows(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, _CHUNK_BYTES, "shingles"):
+        sets, leaders = (ShingleSets.from_arrow(batch[name]) for name in ("shingles", "leader_shingles"))
+        common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(sets.each(), leaders.each())])
+        root = pc.if_else(similarity.links(common, sets.sizes, leaders.sizes), batch["root"], None)
+        yield batch.select(["node", "doc_id", "n_shingles", "shingles", "leader"]).append_column("root", root)
 
 
 def _signature_rows(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

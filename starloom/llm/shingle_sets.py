@@ -88,6 +88,9 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def each(self) -> list[np.ndarray]:
+        return np.split(self.elements, self.bounds[1:-1])
+
     def take(self, rows: np.ndarray) -> ShingleSets:
         return ShingleSets(self.elements[ranges(self.bounds[rows], self.sizes[rows])], bounds_of(self.sizes[rows]))
 
