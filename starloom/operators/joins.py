@@ -30,17 +30,26 @@ _MAX_LISTED_VALUES = 200
 _VALUES_PER_LIST = 10
 
 
+def is_sampled() -> Column:
+    """True for the random rows in which hot keys are looked for."""
+    return F.rand(0) < _SAMPLE_FRACTION
+
+
 class KeySample:
-    """A sample of ``rows`` in which several joins look for their hot keys. It is drawn once, and only if needed."""
+    """A sample of ``rows`` in which several joins look for their hot keys. It is drawn once, and only if needed.
+
+    If a pass over the rows has already picked those that :func:`is_sampled` marks, pass them as ``is_drawn``.
+    """
 
-    def __init__(self, rows: DataFrame | None) -> None:
+    def __init__(self, rows: DataFrame | None, is_drawn: bool = False) -> None:
         self._rows = rows
+        self._is_drawn = is_drawn
 
     @cached_property
     def drawn(self) -> DataFrame | None:
-        if self._rows is None or _is_tiny(self._rows):
-            return None
-        return materialize(self._rows.sample(_SAMPLE_FRACTION, seed=0), "key-sample")
+        if self._rows is None or self._is_drawn:
+            return self._rows
+        return None if _is_tiny(self._rows) else materialize(self._rows.where(is_sampled()), "key-sample")
 
 
 # The probe for a side whose keys are known to be unique.

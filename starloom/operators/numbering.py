@@ -21,10 +21,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     and only the sizes of the ranges are collected to turn these places into global numbers. The ranges are stored
     first, so a lost executor cannot renumber anything. Rows that tie get consecutive numbers.
     """
+    return number_and_count(rows, order, name, start)[0]
+
+
+def number_and_count(rows: DataFrame, order: Sequence[Column | str], name: str, start: int) -> tuple[DataFrame, int]:
+    """The result of :func:`number_rows` and its number of rows, which costs no further pass."""
     # The input partition as a last criterion lets a long run of ties span several ranges.
     ranges = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*order, "_range")
     ranges = materialize(with_places(ranges.sortWithinPartitions(*order)), "numbering")
-    return number_places(ranges, dict(ranges.groupBy("_range").count().collect()), name, start)
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    return number_places(ranges, sizes, name, start), sum(sizes.values())
 
 
 def with_places(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import fan_out_join, lookup_join, stored_for_join
+from starloom.operators.joins import KeySample, fan_out_join, lookup_join, stored_for_join
 from starloom.operators.ranking import least_with_count
 from starloom.operators.validation import faultless
 
@@ -61,16 +61,18 @@ def _least_contact_rows(customers: DataFrame, entities: DataFrame) -> DataFrame:
     )
     stores = _stores(entities).withColumnRenamed("sales_person_id", "contact_id")
     aw = _aw_customers(customers).withColumnRenamed("person_id", "contact_id")
+    sample = KeySample(aw.select("store_id", "contact_id"))
 
     persons = aw.where("contact_id IS NOT NULL")
     store_names = least_with_count(stores, "store_id", ["company_name"], rows.alias("stores"))
-    by_person = lookup_join(lookup_join(persons, store_names, ["store_id"]), contacts, ["contact_id"], probe=persons)
+    with_store = lookup_join(persons, store_names, ["store_id"], probe=sample)
+    by_person = lookup_join(with_store, contacts, ["contact_id"], probe=sample)
 
     staffed_stores = lookup_join(stores, contacts, ["contact_id"])
     store_details = least_with_count(
         staffed_stores, "store_id", _DETAILS, F.expr("sum(coalesce(combinations, 1)) AS combinations")
     )
-    by_store = lookup_join(aw.where("contact_id IS NULL"), store_details, ["store_id"])
+    by_store = lookup_join(aw.where("contact_id IS NULL"), store_details, ["store_id"], probe=sample)
 
     columns = ["source", "customer_id", *_DETAILS]
     return by_person.selectExpr(*columns, "coalesce(stores, 1) * coalesce(combinations, 1) AS copies").unionByName(

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom import schemas
 from starloom.operators.joins import KeySample, lookup_join, narrowed_to
-from starloom.operators.numbering import number_rows, place_in
+from starloom.operators.numbering import number_and_count, number_rows, place_in
 from starloom.operators.ranking import ascending, first_per_key
 from starloom.sources.stored_table import StoredTable
 
@@ -44,15 +44,19 @@ class Dimension:
         columns = rows.select(*self.natural_key, *self.attributes)
         return first_per_key(columns, self.natural_key, ascending(*self.attributes))
 
-    def with_keys(self, rows: DataFrame, start: int = 1) -> DataFrame:
-        """Give rows with distinct natural keys consecutive surrogate keys from ``start``."""
-        return number_rows(rows, [place_in(self.source_order, self.source), self.id], self.surrogate_key, start)
+    @property
+    def _key_order(self) -> list[Column | str]:
+        return [place_in(self.source_order, self.source), self.id]
+
+    def with_keys(self, rows: DataFrame) -> DataFrame:
+        """Give rows with distinct natural keys consecutive surrogate keys from 1."""
+        return number_rows(rows, self._key_order, self.surrogate_key)
 
-    def keyed_if_unseen(self, incoming: DataFrame, table: StoredTable) -> DataFrame:
-        """Of rows with distinct natural keys, those that ``table`` lacks, keyed on from its highest key."""
+    def keyed_if_unseen(self, incoming: DataFrame, table: StoredTable) -> tuple[DataFrame, int]:
+        """The rows, distinct by natural key, that ``table`` lacks, keyed on from its highest key, and their number."""
         if table.exists():
             incoming = incoming.join(table.read().select(*self.natural_key).distinct(), self.natural_key, "left_anti")
-        return self.with_keys(incoming, table.next_key())
+        return number_and_count(incoming, self._key_order, self.surrogate_key, table.next_key())
 
     def key_lookup(self, stored: DataFrame) -> DataFrame:
         """The surrogate key of each ``source`` and id; the lowest where a natural key is stored twice."""
@@ -66,14 +70,14 @@ EMPLOYEES = Dimension(schemas.EMPLOYEE, "employee_sk", "employee_source", "emplo
 DIMENSIONS = {"product": PRODUCTS, "customer": CUSTOMERS, "employee": EMPLOYEES}
 
 
-def with_dimension_keys(lines: DataFrame, tables: dict[str, DataFrame], probe: DataFrame | None = None) -> DataFrame:
+def with_dimension_keys(lines: DataFrame, tables: dict[str, DataFrame], sample: KeySample | None = None) -> DataFrame:
     """Add the three dimension keys to order lines, matching within each line's own company.
 
     ``tables`` holds the dimensions' rows by table name. A key is null where its id or its whole table is unknown;
-    no line is lost or repeated. ``probe`` is where to look for hot ids if ``lines`` is costly to compute.
+    no line is lost or repeated. ``sample`` is where to look for hot ids if ``lines`` is costly to compute.
     """
     ids = ["source", *(dimension.id for dimension in DIMENSIONS.values())]
-    keyed, sample = lines, KeySample((lines if probe is None else probe).select(*ids))
+    keyed, sample = lines, sample or KeySample(lines.select(*ids))
     for name, dimension in DIMENSIONS.items():
         if name in tables:
             key = [dimension.id, "source"]

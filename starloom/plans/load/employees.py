@@ -6,6 +6,8 @@ There the country is the state's, and an employee without a known state is left
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,11 @@ def _aw_locations(entities: DataFrame, codes: DataFrame) -> DataFrame:
     return located.select("employee_id", empty_to_null("city").alias("city"), empty_to_null("country").alias("country"))
 
 
-def _merged_employees(employees: DataFrame, aw_locations: DataFrame, codes: DataFrame) -> DataFrame:
+def _merged_employees(
+    employees: DataFrame, aw_locations: DataFrame, codes: DataFrame, join: Callable[..., DataFrame] = fan_out_join
+) -> DataFrame:
     """All companies' employees with location and typed dates; AW's once per row of ``aw_locations``."""
-    aw = fan_out_join(employees.where("source = 'AW'").drop("city", "country"), aw_locations, ["employee_id"])
+    aw = join(employees.where("source = 'AW'").drop("city", "country"), aw_locations, ["employee_id"], "inner")
     ac_states = state_countries(codes, "AC")
     ac = lookup_join(employees.where("source = 'AC'").drop("country"), ac_states, ["state_code"], "inner")
     merged = employees.where("source = 'NW'").unionByName(ac).unionByName(aw, allowMissingColumns=True)
@@ -52,7 +56,8 @@ def employee_candidates(employees: DataFrame, entities: DataFrame, codes: DataFr
     locations = least_with_count(
         _aw_locations(entities, codes), "employee_id", ["city", "country"], F.count("*").alias("addresses")
     )
-    return validate(_merged_employees(employees, locations, codes), _CHECKS, original=employees.columns).select(
+    merged = _merged_employees(employees, locations, codes, join=lookup_join)
+    return validate(merged, _CHECKS, original=employees.columns).select(
         F.col("source").alias("employee_source"),
         F.col("employee_id").alias("employee_employeeid"),
         *(empty_to_null(name).alias(f"employee_{name}") for name in _TEXT),

@@ -3,15 +3,28 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.periods import order_year
-from starloom.operators.joins import NULL_SAFE_KEY, absent_from, in_range_of, in_ranges, null_safe_key
+from starloom.operators.joins import (
+    NULL_SAFE_KEY,
+    KeySample,
+    absent_from,
+    in_range_of,
+    in_ranges,
+    is_sampled,
+    null_safe_key,
+)
 from starloom.operators.numbering import number_places
 from starloom.operators.validation import accepted
+from starloom.plans.load.dates import ORDER_DATES
 from starloom.plans.load.dimensions import DIMENSIONS, with_dimension_keys
+from starloom.plans.load.feeds import Offer
+from starloom.sources.scratch import materialize
 from starloom.sources.stored_table import Batch
 from starloom.sources.warehouse import Warehouse
 
@@ -32,22 +45,50 @@ def unseen_lines(incoming: DataFrame, stored: DataFrame, in_range: Column | None
     return unseen.select(*incoming.columns).union(surely_new)
 
 
-class IncomingLines:
-    """Order candidates that were stored with their places. One pass counts and numbers them and finds their ranges."""
+def _summary(candidates: DataFrame) -> DataFrame:
+    """The lines counted by stored partition, company and each of their dates, with their range of order ids."""
+    lines = candidates.withColumn("is_faulty", F.isnotnull("fault.reason"))
+    dated = lines.unpivot(["_range", "source", "is_faulty", "order_id"], ORDER_DATES, "date_column", "date_date")
+    return dated.groupBy(*dated.drop("order_id").columns).agg(
+        F.count("*").alias("copies"), F.min("order_id").alias("first_id"), F.max("order_id").alias("last_id")
+    )
+
+
+class IncomingLines(Offer):
+    """Order candidates that were stored with their places.
+
+    They are by far the largest, so just two passes precede their load. One sums them up, and one sets aside the faulty
+    rows together with a sample for finding hot keys.
+    """
 
     def __init__(self, candidates: DataFrame) -> None:
-        measures = F.count("*"), F.count("fault.reason"), F.min("order_id"), F.max("order_id")
+        super().__init__(candidates)
+        notable = candidates.withColumn("is_sampled", is_sampled()).where("is_sampled OR fault IS NOT NULL")
+        self._summary, self._notable = run_together(
+            candidates.sparkSession,
+            lambda: materialize(_summary(candidates), "line-summary"),
+            lambda: materialize(notable, "notable-lines"),
+        )
+        parts = self._summary.where("date_column = 'order_date'").groupBy("_range", "source", "is_faulty")
+        parts = parts.agg(F.sum("copies"), F.min("first_id"), F.max("last_id"))
         sizes: Counter[int] = Counter()
         ids: dict[str, list[int]] = {}
         self.rejected = 0
-        for part, source, rows, faulty, *extremes in candidates.groupBy("_range", "source").agg(*measures).collect():
+        for part, source, is_faulty, rows, *extremes in parts.collect():
             sizes[part] += rows
-            self.rejected += faulty
+            self.rejected += rows if is_faulty else 0
             ids.setdefault(source, []).extend(extremes)
         self.count = sizes.total()
         self._in_range = in_ranges([(name, min(seen), max(seen)) for name, seen in ids.items()], "order_id", ["source"])
         self._lines = number_places(accepted(candidates).drop("copies"), sizes, "line_no", start=0)
 
+    def suspects(self) -> DataFrame:
+        return self._notable
+
+    def dates(self, columns: Sequence[str]) -> DataFrame:
+        dates = self._summary.where("NOT is_faulty AND date_date IS NOT NULL")
+        return dates.where(F.col("date_column").isin(*columns)).select("date_date", "copies")
+
     def append_to(self, warehouse: Warehouse, skip_stored: bool = True, batch: Batch | None = None) -> DataFrame:
         """Append the accepted lines with the keys of the dimensions stored so far, and return them as stored.
 
@@ -58,5 +99,6 @@ class IncomingLines:
             lines = unseen_lines(lines, table.read(), self._in_range)
         dimensions = {name: warehouse.tables[name].read() for name in DIMENSIONS if warehouse.tables[name].exists()}
         own_key = (F.col("line_no") + table.next_key()).alias("order_details_sk")
-        facts = with_dimension_keys(lines, dimensions, probe=self._lines).select("*", order_year(), own_key)
+        sample = KeySample(self._notable.where("is_sampled"), is_drawn=True)
+        facts = with_dimension_keys(lines, dimensions, sample).select("*", order_year(), own_key)
         return table.append(facts, batch, highest_key=table.next_key() + self.count - 1)

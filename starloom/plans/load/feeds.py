@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ from starloom.operators.copies import spell_out_copies, subtract_copies
 from starloom.operators.numbering import with_places
 from starloom.operators.validation import accepted, rejected
 from starloom.plans.load.customers import customer_candidates
+from starloom.plans.load.dates import one_row_per_date
 from starloom.plans.load.dimensions import CUSTOMERS, EMPLOYEES, PRODUCTS
 from starloom.plans.load.employees import employee_candidates
 from starloom.plans.load.orders import order_candidates
@@ -91,6 +92,22 @@ ORDER_FEED = Feed(
 FEEDS = (PRODUCT_FEED, CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED)
 
 
+class Offer:
+    """A feed's ``candidates``, as the load's stages ask for them."""
+
+    def __init__(self, candidates: DataFrame) -> None:
+        self.candidates = candidates
+
+    def suspects(self) -> DataFrame:
+        """Some of the candidates, among them all faulty ones."""
+        return self.candidates
+
+    def dates(self, columns: Sequence[str]) -> DataFrame:
+        """Each ``date_date`` that accepted candidates have in ``columns``, with its ``copies``; cheap to read twice."""
+        dates = one_row_per_date(accepted(self.candidates), columns)
+        return materialize(dates.groupBy("date_date").agg(F.sum("copies").alias("copies")), "dates")
+
+
 def quarantine(table: StoredTable, candidates: Mapping[Feed, DataFrame]) -> None:
     """Append the faulty candidates to the reject table, except as far as an earlier run has stored them."""
     if not candidates:

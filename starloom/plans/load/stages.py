@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from starloom.concurrency import map_together, run_together
 from starloom.functions.measures import total
 from starloom.operators.validation import accepted, faultless
-from starloom.plans.load.dates import EMPLOYEE_DATES, ORDER_DATES, one_row_per_date, unseen_dates
+from starloom.plans.load.dates import EMPLOYEE_DATES, ORDER_DATES, unseen_dates
 from starloom.plans.load.dimensions import DIMENSIONS
 from starloom.plans.load.facts import IncomingLines
-from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED, PRODUCT_FEED, Feed, quarantine
+from starloom.plans.load.feeds import CUSTOMER_FEED, EMPLOYEE_FEED, ORDER_FEED, PRODUCT_FEED, Feed, Offer, quarantine
 from starloom.schemas import LONG, TEXT, declare
 from starloom.sources.inputs import literal_table
-from starloom.sources.scratch import materialize, scratch_scope
+from starloom.sources.scratch import scratch_scope
 from starloom.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -44,18 +44,16 @@ class Tally(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """What one stage offered to ``table``, and the rows that went in."""
+    """What one stage offered to ``table``, the rows that went in, and their number if it is known without counting."""
 
     table: str
     tally: Tally
     inserted: DataFrame
+    added: int | None = None
 
 
-class Prepared(NamedTuple):
-    """A stage whose ``commit``, once the earlier stages have made theirs, appends its rows and returns them."""
-
-    tally: Tally
-    commit: Callable[[], DataFrame]
+# Appends a stage's rows, once the earlier stages have appended theirs.
+Commit = Callable[[], Outcome]
 
 
 @dataclass(frozen=True)
@@ -66,17 +64,18 @@ class Stage(ABC):
     feed: Feed
 
     @abstractmethod
-    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> Prepared:
+    def prepare(self, warehouse: Warehouse, offer: Offer) -> Commit:
         """Do the work that depends on no other stage."""
 
 
 class DimensionStage(Stage):
     """Adds one keyed row for each unseen company and id."""
 
-    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> Prepared:
+    def prepare(self, warehouse: Warehouse, offer: Offer) -> Commit:
         dimension, table = DIMENSIONS[self.table], warehouse.tables[self.table]
-        keyed = dimension.keyed_if_unseen(dimension.one_per_key(accepted(candidates)), table)
-        return Prepared(Tally.of(candidates), lambda: table.append(keyed))
+        keyed, added = dimension.keyed_if_unseen(dimension.one_per_key(accepted(offer.candidates)), table)
+        tally, highest_key = Tally.of(offer.candidates), table.next_key() + added - 1
+        return lambda: Outcome(self.table, tally, table.append(keyed, highest_key=highest_key), added)
 
 
 @dataclass(frozen=True)
@@ -85,18 +84,18 @@ class DateStage(Stage):
 
     columns: tuple[str, ...]
 
-    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> Prepared:
-        dates, table = one_row_per_date(accepted(candidates), self.columns), warehouse.date_table
-        offered = materialize(dates.groupBy("date_date").agg(F.sum("copies").alias("copies")), "dates")
-        return Prepared(Tally.of(faultless(offered)), lambda: table.append(unseen_dates(offered, table.read())))
+    def prepare(self, warehouse: Warehouse, offer: Offer) -> Commit:
+        offered, table = offer.dates(self.columns), warehouse.date_table
+        tally = Tally.of(faultless(offered))
+        return lambda: Outcome(self.table, tally, table.append(unseen_dates(offered, table.read())))
 
 
 class FactStage(Stage):
     """Adds the unseen order lines, with the keys of the dimensions stored so far."""
 
-    def prepare(self, warehouse: Warehouse, candidates: DataFrame) -> Prepared:
-        lines = IncomingLines(candidates)
-        return Prepared(Tally(lines.count, lines.rejected), lambda: lines.append_to(warehouse))
+    def prepare(self, warehouse: Warehouse, offer: IncomingLines) -> Commit:
+        added = None if warehouse.order_details.exists() else offer.count - offer.rejected
+        return lambda: Outcome(self.table, Tally(offer.count, offer.rejected), offer.append_to(warehouse), added)
 
 
 # In commit order: whatever a row points at is stored before the row itself.
@@ -119,22 +118,23 @@ def load_stages(warehouse: Warehouse, data_dir: str, *names: str) -> list[Outcom
     # A feed that only supplies dates in this run is read once, and its rejects are left to its own table's stage.
     loaded = {stage.feed for stage in stages if stage.table == stage.feed.table}
 
-    def conform(feed: Feed) -> DataFrame:
-        return feed.stored_candidates(spark, data_dir) if feed in loaded else feed.candidates(spark, data_dir)
-
-    def committed(stage: Stage, prepared: Prepared) -> Outcome:
-        inserted = prepared.commit()
-        _log.info("Committed %s: %d candidates, %d rejected.", stage.table, *prepared.tally)
-        return Outcome(stage.table, prepared.tally, inserted)
+    def offer_of(feed: Feed) -> Offer:
+        if feed not in loaded:
+            return Offer(feed.candidates(spark, data_dir))
+        return (IncomingLines if feed is ORDER_FEED else Offer)(feed.stored_candidates(spark, data_dir))
 
+    outcomes = []
     with scratch_scope(spark):
-        candidates = map_together(spark, conform, [stage.feed for stage in stages])
-        ready, _ = run_together(
+        offers = map_together(spark, offer_of, [stage.feed for stage in stages])
+        commits, _ = run_together(
             spark,
-            lambda: map_together(spark, lambda stage: stage.prepare(warehouse, candidates[stage.feed]), stages),
-            lambda: quarantine(warehouse.rejects, {feed: rows for feed, rows in candidates.items() if feed in loaded}),
+            lambda: map_together(spark, lambda stage: stage.prepare(warehouse, offers[stage.feed]), stages),
+            lambda: quarantine(warehouse.rejects, {feed: offers[feed].suspects() for feed in loaded}),
         )
-        return [committed(stage, prepared) for stage, prepared in ready.items()]
+        for stage, commit in commits.items():
+            outcomes.append(commit())
+            _log.info("Committed %s: %d candidates, %d rejected.", stage.table, *outcomes[-1].tally)
+    return outcomes
 
 
 def appended_rows(outcomes: Sequence[Outcome]) -> DataFrame:
@@ -159,10 +159,11 @@ def account(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     """Per table, how its candidates divide into inserted, skipped (their key was taken) and rejected rows."""
     offered = literal_table(
         spark,
-        [(outcome.table, *outcome.tally, 0) for outcome in outcomes],
+        [(outcome.table, *outcome.tally, outcome.added or 0) for outcome in outcomes],
         declare(table_name=TEXT, offered=LONG, refused=LONG, added=LONG),
     )
-    added = [outcome.inserted.select(*map(F.lit, (outcome.table, 0, 0, 1))) for outcome in outcomes]
+    uncounted = [outcome for outcome in outcomes if outcome.added is None]
+    added = [outcome.inserted.select(*map(F.lit, (outcome.table, 0, 0, 1))) for outcome in uncounted]
     return (
         reduce(DataFrame.union, added, offered)
         .groupBy("table_name")

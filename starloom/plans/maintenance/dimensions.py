@@ -37,7 +37,8 @@ def upserted(dimension: Dimension, table: StoredTable, incoming: DataFrame) -> D
         "coalesce(new, old) AS current",
         "CASE WHEN new IS NULL THEN 'kept' WHEN new = old THEN 'unchanged' ELSE 'updated' END AS action",
     )
-    inserted = dimension.keyed_if_unseen(incoming, table).withColumn("action", F.lit("inserted"))
+    unseen, _ = dimension.keyed_if_unseen(incoming, table)
+    inserted = unseen.withColumn("action", F.lit("inserted"))
     merged = current.select(*keys, "current.*", "action").unionByName(inserted)
     return merged.select(*dimension.schema.names, "action")
 

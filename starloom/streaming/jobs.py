@@ -51,10 +51,10 @@ def stream_load_order_items(
             return
         headers, catalogue = read_inputs(spark, data_dir, "ac_sales_order", "src_product")
         candidates = file_order_candidates(headers.where(among_values_of(items, "id")), items, catalogue)
-        candidates = materialize(with_places(candidates), "item-candidates")
+        lines = IncomingLines(materialize(with_places(candidates), "item-candidates"))
         if not warehouse.rejects.has_batch(batch):
-            warehouse.rejects.append(ORDER_FEED.rejects(candidates), batch)
-        IncomingLines(candidates).append_to(warehouse, skip_stored=False, batch=batch)
+            warehouse.rejects.append(ORDER_FEED.rejects(lines.suspects()), batch)
+        lines.append_to(warehouse, skip_stored=False, batch=batch)
 
     job.for_each_batch(job.read("ac_sales_order_item"), load)
     return Warehouse(spark, job.folder).order_details.read().select(*ORDER_LINE.names)
