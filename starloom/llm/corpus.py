@@ -21,7 +21,7 @@ ROW_KEY = ["row_id", "row_version"]
 
 _LAST_ID = 2**63 - 1
 _MIN_TASK_BYTES = 256 * 1024
-_USEFUL_TASK_BYTES = 16 * 1024 * 1024
+_BYTES_PER_DIGEST_FILE = 2 * 1024 * 1024
 _MAX_TASK_BYTES = 32 * 1024 * 1024
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -80,9 +80,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """The most tasks that the estimated size of ``rows`` can keep usefully busy."""
-    return min(max(estimated_bytes(rows) // _USEFUL_TASK_BYTES, 1), 2**31 - 1)
+def tasks_for(rows: DataFrame, task_bytes: int) -> int:
+    """How many tasks, at least one, can each get ``task_bytes`` of the estimated size of ``rows``."""
+    return min(max(estimated_bytes(rows) // task_bytes, 1), 2**31 - 1)
 
 
 def stored(rows: DataFrame, purpose: str, digest_of: DataFrame | None = None) -> DataFrame:
@@ -92,7 +92,8 @@ def stored(rows: DataFrame, purpose: str, digest_of: DataFrame | None = None) ->
     calls for. The session's shuffle partitions, which suit the whole corpus, would leave very many tiny ones.
     """
     if digest_of is not None:
-        rows = rows.coalesce(max(tasks_for(digest_of), rows.sparkSession.sparkContext.defaultParallelism))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.coalesce(max(tasks_for(digest_of, _BYTES_PER_DIGEST_FILE), cores))
     conf = rows.sparkSession.conf
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")

@@ -24,6 +24,7 @@ from starloom.llm.encoding import Encoder
 from starloom.llm.text_arrays import bounds_of, chunks
 
 _CHUNK_BYTES = 2 * 1024 * 1024
+_MIN_TASK_BYTES = 16 * 1024 * 1024
 _SEQUENCES_PER_BATCH = 256
 _SEQUENCES_PER_TASK = 2**32
 _PIECE_SCHEMA = (
@@ -57,7 +58,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, rules: PackingRules = P
     is packed, also one whose id is null or repeated. Other columns are ignored; no rows give no rows.
     """
     # Each task ends with one unfilled sequence, so very small partitions are joined.
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).coalesce(tasks_for(docs))
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).coalesce(tasks_for(docs, _MIN_TASK_BYTES))
     pack = partial(_piece_rows, Path(tokenizer_file).read_text(encoding="utf-8"), rules)
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECE_SCHEMA)
 
