@@ -4,10 +4,10 @@ A *window* is a string of the minimum length. Its *anchor* is the least hash of
 equal windows have equal anchors. Consecutive windows with one anchor form a *segment*.
 
 1. Anchors are counted. One that occurs once proves its windows unique, which settles most of a corpus.
-2. The other segments are folded to one copy each and range-partitioned by anchor, so that equal windows meet.
+2. The other segments are folded to one copy each and partitioned by anchor, so that equal windows meet.
 3. A suffix array over each block of segments, with its adjacent common prefixes, finds the unique windows.
-4. An anchor at the edge of a block may go on in other blocks, however many. The block reports each of that
-   anchor's distinct windows by a 128-bit digest, and one more count settles them.
+4. An anchor with more segments than a block can hold is split over as many as it needs. These report each of its
+   distinct windows by a 128-bit digest, and one more count settles them.
 
 Only *unique* windows travel back to their documents, each to exactly one. So a passage that a third of the corpus
 shares is counted by partial aggregation and never becomes the key of a join.
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import ROW_KEY, row_key, stored, text_or_empty
-from starloom.llm.suffix_sort import common_prefixes, suffix_array
+from starloom.llm.suffix_sort import MAX_BYTES, common_prefixes, suffix_array
 from starloom.llm.text_arrays import (
     GOLDEN,
     Spans,
@@ -40,6 +40,7 @@ from starloom.llm.text_arrays import (
     owners,
     sums,
 )
+from starloom.operators.joins import lookup_join
 
 _CHUNK_BYTES = 256 * 1024
 _MIN_LENGTHS = range(8, 100_001)
@@ -48,7 +49,7 @@ _RUN_SCHEMA = "row_id bigint, row_version int, start bigint, windows bigint"
 _RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, length: bigint>>"
 
 
-def remove_repeated_passages(docs: DataFrame, min_length: int = 200, block_bytes: int = 512 * 1024) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_length: int = 200, block_bytes: int = MAX_BYTES) -> DataFrame:
     """Remove each byte covered by a string of ``min_length`` bytes that also starts anywhere else in the corpus.
 
     All occurrences go, the first too. They may overlap or lie in one document, but never cross two. Returns one row
@@ -66,11 +67,13 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 200, block_bytes
     settled = stored(_per_document(_occurring_once(anchors, "anchor"), "unique"), "unique-anchors")
     texts_with_settled = texts.join(settled, ROW_KEY, "left")
 
+    # Small blocks sort fastest, so a block grows beyond a quarter of its bound only to keep an anchor whole.
+    usual_bytes = block_bytes // 4
     sorted_out = (
-        _distinct_segments(texts_with_settled, min_length)
-        .repartitionByRange("anchor", "spread")
-        .sortWithinPartitions("anchor", "spread")
-        .mapInArrow(partial(_window_rows, min_length, block_bytes), f"{_RUN_SCHEMA}, digest binary, copies bigint")
+        _distinct_segments(texts_with_settled, min_length, anchor_bytes=block_bytes - usual_bytes)
+        .repartition("anchor", F.pmod(F.xxhash64("text"), "slices"))
+        .sortWithinPartitions("anchor")
+        .mapInArrow(partial(_window_rows, min_length, usual_bytes), f"{_RUN_SCHEMA}, digest binary, copies bigint")
     )
     found = _per_document(_occurring_once(sorted_out, "digest"), "found")
     return (
@@ -89,23 +92,40 @@ def _per_document(runs: DataFrame, name: str) -> DataFrame:
     return runs.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*runs.drop(*ROW_KEY).columns)).alias(name))
 
 
-def _distinct_segments(texts: DataFrame, min_length: int) -> DataFrame:
-    """One occurrence of each unsettled segment, with its bytes and number of copies. Only digests are counted."""
+def _distinct_segments(texts: DataFrame, min_length: int, anchor_bytes: int) -> DataFrame:
+    """One occurrence of each unsettled segment, with its ``text``, its ``copies`` and its anchor's ``slices``.
+
+    Segments are counted by their digests, and only then fetched.
+    """
     firsts = (
         texts.mapInArrow(partial(_unsettled_rows, min_length), f"{_RUN_SCHEMA}, anchor bigint, digest binary")
         .groupBy("anchor", "digest")
         .agg(F.min(F.struct(*_RUN)).alias("first"), F.count("*").alias("copies"))
-        .select("first.*", "anchor", "copies")
     )
-    content = F.substring("text", F.col("start") + 1, F.col("windows") + min_length - 1)
+    firsts, length = stored(firsts.select("first.*", "anchor", "copies"), "segments"), F.col("windows") + min_length - 1
+    sizes = firsts.groupBy("anchor").agg(F.ceil(F.sum(length) / anchor_bytes).alias("slices"))
+    crowded = stored(sizes.where("slices > 1"), "crowded-anchors", digest_of=firsts)
+    sliced = lookup_join(firsts, crowded, ["anchor"]).fillna({"slices": 1})
     return (
-        texts.join(_per_document(firsts, "segments"), ROW_KEY)
+        texts.join(_per_document(sliced, "segments"), ROW_KEY)
         .select(*ROW_KEY, "doc_id", "text", F.inline("segments"))
-        .withColumn("text", content)
-        .withColumn("spread", F.xxhash64("text"))
+        .withColumn("text", F.substring("text", F.col("start") + 1, length))
     )
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], usual_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Segments, sorted by anchor, in blocks that cut no anchor of a single slice."""
+    held: list[pa.RecordBatch] = []
+    for chunk in chunks(batches, usual_bytes):
+        block = pa.concat_batches([*held, chunk])
+        anchors = block["anchor"].to_numpy()
+        end = len(block) if block["slices"][-1].as_py() > 1 else int(np.searchsorted(anchors, anchors[-1]))
+        held = [block[end:]] if end < len(block) else []
+        if end:
+            yield block[:end]
+    yield from held
+
+
 def _window_starts(texts: Texts, min_length: int) -> np.ndarray:
     """For each byte, whether a whole window starts there."""
     windows = np.maximum(texts.lengths - min_length + 1, 0)
@@ -179,10 +199,10 @@ def _unsettled_rows(min_length: int, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.record_batch(_run_columns(batch, segments) | {"anchor": anchors[shared], "digest": digests})
 
 
-def _window_rows(min_length: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block: the runs of unique windows, and one row for each distinct window of its two outer anchors."""
-    for block in chunks(batches, block_bytes):
-        texts, anchors = Texts.of(block["text"]), block["anchor"].to_numpy()
+def _window_rows(min_length: int, usual_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block: the runs of unique windows, and one row for each distinct window of a split anchor."""
+    for block in _blocks(batches, usual_bytes):
+        texts = Texts.of(block["text"])
         suffixes = suffix_array(texts.raw)
         classes = np.cumsum(common_prefixes(texts.raw, suffixes) < min_length)
         is_window = _window_starts(texts, min_length)[suffixes]
@@ -191,15 +211,15 @@ def _window_rows(min_length: int, block_bytes: int, batches: Iterator[pa.RecordB
         segment = owners(texts.bounds)[windows]
         firsts = np.flatnonzero(changes(classes))
         copies = np.add.reduceat(block["copies"].to_numpy()[segment], firsts)
-        at_edge = np.isin(anchors, anchors[[0, -1]])[segment[firsts]]
+        is_split = block["slices"].to_numpy()[segment[firsts]] > 1
         windows = windows[firsts]
 
         unique = np.zeros(len(texts.raw), bool)
-        unique[windows[~at_edge & (copies == 1)]] = True
-        inner = texts.runs(unique)
-        order = np.flatnonzero(at_edge)[np.argsort(windows[at_edge])]
-        outer = Spans(texts, windows[order], windows[order] + 1)
-        for runs, counts in ((inner, np.ones_like(inner.starts)), (outer, copies[order])):
+        unique[windows[~is_split & (copies == 1)]] = True
+        whole = texts.runs(unique)
+        order = np.flatnonzero(is_split)[np.argsort(windows[is_split])]
+        split = Spans(texts, windows[order], windows[order] + 1)
+        for runs, counts in ((whole, np.ones_like(whole.starts)), (split, copies[order])):
             digests = _digests(texts.raw, runs.starts, runs.starts + min_length)
             yield pa.record_batch(_run_columns(block, runs) | {"digest": digests, "copies": counts})
 
