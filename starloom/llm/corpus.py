@@ -20,6 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = ["row_id", "row_version"]
 
 _LAST_ID = 2**63 - 1
+_STAND_IN_BITS = 48
 _MIN_TASK_BYTES = 256 * 1024
 _BYTES_PER_DIGEST_FILE = 2 * 1024 * 1024
 _MAX_TASK_BYTES = 32 * 1024 * 1024
@@ -61,9 +62,11 @@ def text_or_empty() -> Column:
 def row_key() -> list[Column]:
     """The non-null columns :data:`ROW_KEY`, by which findings about a text are joined back to its row.
 
-    They sort by ``doc_id``, nulls last, and tell apart rows that share an id but not their text.
+    They sort by ``doc_id``, nulls last, and tell apart rows that share an id but not their text. Any number of rows
+    may lack an id, so these take one of the highest ids by a second hash, which makes 80 bits in all.
     """
-    row_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
+    stand_in = F.lit(_LAST_ID) - F.shiftrightunsigned(F.xxhash64(text_or_empty()), 64 - _STAND_IN_BITS)
+    row_id = F.coalesce(F.col("doc_id").cast("bigint"), stand_in)
     return [row_id.alias("row_id"), F.hash(text_or_empty()).alias("row_version")]
 
 

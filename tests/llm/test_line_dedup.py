@@ -65,6 +65,13 @@ def test_odd_rows(spark):
     assert {(row.lang, row.kept) for row in found} == {("en", "extra")}
 
 
+def test_rows_without_an_id_stay_apart_when_their_short_hashes_agree(spark):
+    docs = documents(spark, [(1, "line 85741"), (None, "line 85741"), (None, "line 218835")])
+    assert docs.selectExpr("hash(text)").distinct().count() == 1
+    found = Counter((row.doc_id, row.text) for row in remove_repeated_lines(docs, max_edits=0).collect())
+    assert found == Counter([(1, "line 85741"), (None, ""), (None, "line 218835")])
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 
