@@ -11,13 +11,14 @@ element of it. By the pigeonhole principle, any choice of that many steps finds
 3. Each set is verified against the first set on its lists, its *leader*. Those that link to it form one *family*,
    which needs no more work within itself, and the others a second one.
 4. The probes are joined to the index by family, not by set. Families that meet are verified exactly, in cells of
-   bounded size that each report a spanning forest. So no list of pairs is ever made, however large a group is.
+   bounded size that each report a spanning forest and a count of links per set. So no list of pairs is ever made,
+   however large a group is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,18 +37,24 @@ _SETS_PER_CELL = 1000
 _SIGNATURE_SCHEMA = "row_id bigint, row_version int, lower boolean, signature bigint"
 _SET_SCHEMA = "doc_id bigint, n_shingles bigint, in_own boolean, in_lower boolean, shingles binary"
 _POSTING_SCHEMA = "node bigint, lower boolean, segment int, spare int, deleted boolean, signature bigint"
-_MEMBER_SCHEMA = "node bigint, doc_id bigint, n_shingles bigint, shingles binary, leader bigint, root bigint"
-_LINK_SCHEMA = "doc_id bigint, root bigint"
+_MEMBER = ["node", "doc_id", "copies", "n_shingles", "shingles"]
+_MEMBER_SCHEMA = (
+    "node bigint, doc_id bigint, copies bigint, n_shingles bigint, shingles binary, leader bigint, root bigint"
+)
+_LINK_SCHEMA = "node bigint, doc_id bigint, root bigint, n_links bigint"
 
 
 def near_duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), cell_shingles: int = 400_000
+    docs: DataFrame, similarity: Similarity = Similarity(), cell_shingles: int = 400_000, count_links: bool = False
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to from it.
 
     ``cell_shingles`` bounds each side of one verification and does not affect the result. Shingles are compared by
     64-bit hashes. A similarity exactly at the threshold links.
 
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with directly; a repeated row counts
+    each time. Families are then verified within themselves too, which is quadratic in their distinct sets.
+
     A null, empty or blank text has no shingles and links with nothing; a long one is taken whole. Rows that share an
     id are one document, with the links of all its texts. A row without an id links with nothing and has a null
     class. Other columns are ignored; no rows give no rows.
@@ -58,11 +65,17 @@ def near_duplicate_classes(
     representatives = nodes.select("digest", F.col("doc_id").alias("root"))
     copies = lookup_join(candidates.select("digest", "doc_id"), representatives, ["digest"], "inner")
 
-    links = copies.select("doc_id", "root").unionByName(_links(nodes, similarity, cell_shingles))
+    families, meetings = _meetings(nodes, similarity, within_all=count_links)
+    verified, rows = _verified(families, meetings, similarity, cell_shingles), sets.select("doc_id", "n_shingles")
+    if count_links:
+        verified = stored(verified, "verified-sets")
+        rows = _with_link_counts(sets, nodes, verified)
+
+    links = reduce(DataFrame.union, (found.select("doc_id", "root") for found in (copies, families, verified)))
     links = stored(links.where("doc_id != root").distinct(), "links", digest_of=sets)
     components = connected_components(links).withColumnRenamed("vertex", "doc_id")
-    labelled = sets.select("doc_id", "n_shingles").join(components, "doc_id", "left")
-    return labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    labelled = rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
+    return labelled.select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -88,14 +101,25 @@ def _sets_with_possible_partners(docs: DataFrame, similarity: Similarity) -> Dat
 
 
 def _one_of_each(sets: DataFrame) -> DataFrame:
-    """Each distinct set with the least id that has it, numbered as ``node``."""
+    """Each distinct set with the least id that has it and its number of ``copies``, numbered as ``node``."""
     alike = (F.first(name).alias(name) for name in ("n_shingles", "in_own", "in_lower", "shingles"))
-    distinct = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
+    distinct = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
-def _links(nodes: DataFrame, similarity: Similarity, cell_shingles: int) -> DataFrame:
-    """Pairs of ``doc_id`` and ``root`` that connect exactly the sets that links connect."""
+def _with_link_counts(sets: DataFrame, nodes: DataFrame, verified: DataFrame) -> DataFrame:
+    """Each row with its ``n_links``: the other copies of its set, and all copies of the sets that link with it."""
+    others = verified.groupBy("node").agg(F.sum("n_links").alias("others"))
+    counts = nodes.join(others, "node", "left").selectExpr("digest", "copies - 1 + coalesce(others, 0) AS n_links")
+    counted = lookup_join(sets.select("doc_id", "n_shingles", "digest"), counts, ["digest"])
+    return counted.selectExpr("doc_id", "n_shingles", "nvl2(doc_id, coalesce(n_links, 0), 0) AS n_links")
+
+
+def _meetings(nodes: DataFrame, similarity: Similarity, within_all: bool) -> tuple[DataFrame, DataFrame]:
+    """The sets by family, and each ``host`` and ``family`` between which there may be a link.
+
+    A family that links to its leader is connected already, and meets itself only if ``within_all``.
+    """
     index = stored(_with_probes(_shared_postings(nodes, similarity)), "segment-index")
     postings = index.where("NOT wants_deleted").select("node", "signature", "deleted")
     probes = index.where("is_probe").select("node", "signature", F.col("wants_deleted").alias("deleted"), "first_node")
@@ -104,18 +128,17 @@ def _links(nodes: DataFrame, similarity: Similarity, cell_shingles: int) -> Data
     def by_family(rows: DataFrame) -> DataFrame:
         return rows.join(families, "node").select("signature", "deleted", "family").distinct()
 
-    # Each set of a pair finds the other, so one direction is enough. Only loose families meet themselves.
+    # Each set of a pair finds the other, so one direction is enough.
     met = by_family(probes).join(by_family(postings).withColumnRenamed("family", "host"), ["signature", "deleted"])
-    met = met.where("host < family OR (host = family AND family % 2 = 1)").select("host", "family").distinct()
-    across = _verified(families, stored(met, "meetings", digest_of=nodes), similarity, cell_shingles)
-    return families.select("doc_id", "root").unionByName(across)
+    met = met.where("host <= family" if within_all else "host < family OR (host = family AND family % 2 = 1)")
+    return families, stored(met.select("host", "family").distinct(), "meetings", digest_of=nodes)
 
 
 def _families(nodes: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set that probes anything, with its ``family``: even if it links to its leader, whose id is then ``root``."""
     led = stored(probes.groupBy("node").agg(F.min("first_node").alias("leader")), "leaders", digest_of=nodes)
     leaders = nodes.selectExpr("node AS leader", "doc_id AS root", "shingles AS leader_shingles")
-    members = led.join(nodes.select("node", "doc_id", "n_shingles", "shingles"), "node")
+    members = led.join(nodes.select(*_MEMBER), "node")
     pairs = lookup_join(members, leaders, ["leader"], "inner", probe=led)
     compared = pairs.mapInArrow(partial(_member_rows, similarity), _MEMBER_SCHEMA)
     return compared.withColumn("family", 2 * F.col("leader") + F.isnull("root").cast("bigint")).drop("leader")
@@ -163,7 +186,7 @@ def _with_probes(index: DataFrame) -> DataFrame:
 def _verified(families: DataFrame, meetings: DataFrame, similarity: Similarity, cell_shingles: int) -> DataFrame:
     """Compare each ``host`` family with the families that it meets, on a grid with as many cells as their sizes need.
 
-    Gives each ``doc_id`` of a cell with the least one that it is connected with there, as ``root``.
+    Gives each set of a cell with the least id that it is connected with there, as ``root``, and its ``n_links`` there.
     """
     load = F.least(F.greatest("n_shingles", F.lit(cell_shingles // _SETS_PER_CELL)), F.lit(cell_shingles))
     loads = families.groupBy("family").agg(F.sum(load).alias("load"))
@@ -184,7 +207,7 @@ def _verified(families: DataFrame, meetings: DataFrame, similarity: Similarity,
         .withColumn("own", F.pmod(F.xxhash64("node"), own))
         .withColumn("other", F.explode(F.sequence(F.lit(0), other - 1)))
         .withColumn("cell", F.when(is_host, F.array("own", "other")).otherwise(F.array("other", "own")))
-        .select("host", "cell", "is_host", "node", "doc_id", "shingles")
+        .select("host", "cell", "is_host", "family", "node", "doc_id", "copies", "shingles")
     )
     return cells.groupBy("host", "cell").applyInArrow(lambda cell: _forest(similarity, cell), _LINK_SCHEMA)
 
@@ -198,9 +221,16 @@ def _forest(similarity: Similarity, cell: pa.Table) -> pa.Table:
 
     sets = ShingleSets.from_arrow(members["shingles"])
     common = overlaps(sets, hosts, guests)
-    host, guest = np.nonzero(similarity.links(common, sets.sizes[hosts, None], sets.sizes[guests]))
-    roots = least_reachable(len(members), hosts[host], guests[guest])
-    return pa.table({"doc_id": members["doc_id"], "root": members["doc_id"].take(roots)})
+    linked = similarity.links(common, sets.sizes[hosts, None], sets.sizes[guests]) & (hosts[:, None] != guests)
+    host, guest = np.nonzero(linked)
+    roots = members["doc_id"].take(least_reachable(len(members), hosts[host], guests[guest]))
+
+    copies, family = members["copies"].to_numpy(), members["family"].to_numpy()
+    n_links = np.zeros(len(members), np.int64)
+    n_links[hosts] = linked @ copies[guests]
+    # A guest from the host's own family counts its links in the cells where it is a host.
+    n_links[guests] += copies[hosts] @ linked * (family[guests] != cell["host"][0].as_py())
+    return pa.table({"node": members["node"], "doc_id": members["doc_id"], "root": roots, "n_links": n_links})
 
 
 def _member_rows(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +238,7 @@ def _member_rows(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
         sets, leaders = (ShingleSets.from_arrow(batch[name]) for name in ("shingles", "leader_shingles"))
         common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(sets.each(), leaders.each())])
         root = pc.if_else(similarity.links(common, sets.sizes, leaders.sizes), batch["root"], None)
-        yield batch.select(["node", "doc_id", "n_shingles", "shingles", "leader"]).append_column("root", root)
+        yield batch.select([*_MEMBER, "leader"]).append_column("root", root)
 
 
 def _signature_rows(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

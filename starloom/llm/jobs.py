@@ -53,9 +53,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
     """Each document's class, where documents link if their four-word shingles overlap by 85% of their union."""
-    return near_duplicate_classes(read_documents(spark, data_dir), Similarity(shingle_words=4, percent=85))
+    similarity = Similarity(shingle_words=4, percent=85)
+    return near_duplicate_classes(read_documents(spark, data_dir), similarity, count_links=count_links)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

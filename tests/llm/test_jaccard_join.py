@@ -20,7 +20,7 @@ def least_labels(vertices, edges):
     return {vertex: min(members) for vertex, members in labels.items()}
 
 
-def brute_force(rows, similarity):
+def brute_force(rows, similarity, count_links=False):
     def shingles(text):
         words, width = words_of(ascii_lower(text)), similarity.shingle_words
         return {" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, min(len(words), 1)))}
@@ -30,9 +30,12 @@ def brute_force(rows, similarity):
         return possible and 100 * (common := len(a & b)) >= similarity.percent * (len(a) + len(b) - common)
 
     sets = [(key, shingles(text)) for key, text in rows]
-    edges = [(i, j) for (i, a), (j, b) in combinations(sets, 2) if None not in (i, j) and linked(a, b)]
-    labels = least_labels([key for key, _ in rows], edges)
-    return Counter((key, len(members), labels[key]) for key, members in sets)
+    with_id = [row for row, (key, _) in enumerate(sets) if key is not None]
+    pairs = [(i, j) for i, j in combinations(with_id, 2) if linked(sets[i][1], sets[j][1])]
+    labels = least_labels([key for key, _ in rows], [(sets[i][0], sets[j][0]) for i, j in pairs])
+    found = [(key, len(members), labels[key]) for key, members in sets]
+    n_links = Counter(row for pair in pairs for row in pair)
+    return Counter((*result, n_links[row]) if count_links else result for row, result in enumerate(found))
 
 
 def classes(spark, rows, similarity, **options):
@@ -71,6 +74,8 @@ def test_large_loose_groups_chains_and_shared_passages(spark, no_broadcasts, sim
     draw.shuffle(texts)
     rows = list(enumerate(texts, start=-50))
     assert classes(spark, rows, similarity, cell_shingles=4000) == brute_force(rows, similarity)
+    counted = classes(spark, rows, similarity, cell_shingles=4000, count_links=True)
+    assert counted == brute_force(rows, similarity, count_links=True)
 
 
 def test_odd_rows(spark):
@@ -78,14 +83,16 @@ def test_odd_rows(spark):
     rows += [(1, f"{rows[4][1]} more"), (2, ""), (3, "X"), (4, prose(903, 70)), (2000, prose(904, 70))]
     rows += [(5, prose(905, 90)), (6, "É"), (7, "é")]
     assert classes(spark, rows, Similarity()) == brute_force(rows, Similarity())
+    assert classes(spark, rows, Similarity(), count_links=True) == brute_force(rows, Similarity(), count_links=True)
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert {key for key, _ in rows} - {row.doc_id for row in kept.collect()} == {1003, 1004, 1051, 2000}
 
 
-def test_no_rows(spark):
-    assert near_duplicate_classes(documents(spark, [])).count() == 0
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_rows(spark, count_links):
+    assert near_duplicate_classes(documents(spark, []), count_links=count_links).count() == 0
 
 
 def test_components_of_a_graph_that_spans_many_tasks(spark):
