@@ -33,6 +33,7 @@ _CANDIDATES_PER_CENTRE = 8
 # The candidates suffice once the spread around them is within this share of the cost of clustering them.
 _CANDIDATE_SPREAD = 0.25
 _SEEDING_RUNS = 10
+_GROUP_SIZE = 8
 # Settled once moving the centres would lower the summed squared distance by less than this share.
 _TOLERANCE = 5e-3
 
@@ -109,8 +110,8 @@ def _nearest(points: DataFrame, bounds: Mapping[str, Bounds], models: Sequence[S
     )
 
 
-def _count_and_sums(features: Iterable[str]) -> list[Column]:
-    return [F.count("*").alias("members"), *(F.sum(name).alias(name) for name in features)]
+def _count_and_sums(features: Iterable[str], copies: Column) -> list[Column]:
+    return [F.sum(copies).alias("members"), *(F.sum(F.col(name) * copies).alias(name) for name in features)]
 
 
 def _mean(group: Row, bounds: Mapping[str, Bounds]) -> Point:
@@ -122,7 +123,7 @@ def _measure(
 ) -> list[tuple[list[Cluster], list[Point]]]:
     """One pass over the points: each model's non-empty clusters, and the means of their members."""
     groups = _nearest(points, bounds, models).groupBy("model", "cluster_no")
-    totals = groups.agg(*_count_and_sums(bounds), F.sum("squared_distance").alias("squared_distance"))
+    totals = groups.agg(*_count_and_sums(bounds, F.lit(1)), F.sum("squared_distance").alias("squared_distance"))
     measured = [([], []) for _ in models]
     for group in sorted(totals.collect()):
         clusters, means = measured[group.model]
@@ -146,8 +147,8 @@ def _starting_centres(
     while candidates:
         far_off = F.col("copies") * F.col("squared_distance")
         candidates += _draw(_with_cell(distinct, bounds, candidates), far_off, bounds, count, seed + len(candidates))
-        totals = *_count_and_sums(bounds), F.sum("squared_distance").alias("spread")
-        groups = sorted(_with_cell(points, bounds, candidates).groupBy("cell").agg(*totals).collect())
+        totals = *_count_and_sums(bounds, F.col("copies")), F.sum("squared_distance").alias("spread")
+        groups = sorted(_with_cell(distinct, bounds, candidates).groupBy("cell").agg(*totals).collect())
         cells = np.array([_mean(group, bounds) for group in groups])
         weights = np.array([group.members for group in groups], dtype=float)
         runs = {k: _best_run(cells, weights, k, seed) for k in ks}
@@ -163,20 +164,16 @@ def _draw(distinct: DataFrame, weight: Column, bounds: Mapping[str, Bounds], cou
     return [tuple(point) for (point,) in drawn.select(_scaled(bounds)).collect()]
 
 
-def _with_cell(points: DataFrame, bounds: Mapping[str, Bounds], candidates: Sequence[Point]) -> DataFrame:
+def _with_cell(distinct: DataFrame, bounds: Mapping[str, Bounds], candidates: Sequence[Point]) -> DataFrame:
     """Add the number of the nearest candidate as ``cell``, and the ``squared_distance`` to it.
 
-    There are too many candidates to spell out each one, as :func:`_nearest` does for speed.
+    There are too many candidates for one compiled expression, so they are searched in groups. The distinct points
+    are partitioned by their features already, and picking the best group needs no shuffle.
     """
-
-    def distance(candidate: Column, number: Column) -> Column:
-        squares = ((F.col("_point")[axis] - candidate[axis]) ** 2 for axis in range(len(bounds)))
-        return F.struct(sum(squares).alias("squared_distance"), number.alias("cell"))
-
-    every_candidate = F.from_json(F.lit(json.dumps(candidates)), "array<array<double>>")
-    # Each generator keeps its expression from being evaluated again wherever it is used.
-    scaled = points.withColumn("_point", F.explode(F.array(_scaled(bounds))))
-    return scaled.select("*", F.inline(F.array(F.array_min(F.transform(every_candidate, distance)))))
+    groups = [candidates[first : first + _GROUP_SIZE] for first in range(0, len(candidates), _GROUP_SIZE)]
+    cell = F.min_by(F.col("model") * _GROUP_SIZE + F.col("cluster_no"), "squared_distance").alias("cell")
+    by_point = _nearest(distinct, bounds, groups).groupBy(*distinct.columns)
+    return by_point.agg(cell, F.min("squared_distance").alias("squared_distance"))
 
 
 def _best_run(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
