@@ -49,6 +49,7 @@ _OPTION_HELP = {
     "by_company": "keep equal ids of different companies apart",
     "categories": "the classes, in the order of their codes",
     "count": "the number of places in each ranking",
+    "count_links": "also count the documents that each one links with",
     "database": "the warehouse database",
     "export_dir": "the folder to write the CSV files to",
     "features": "the columns that the model may use",
