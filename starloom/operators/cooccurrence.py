@@ -7,10 +7,16 @@ into blocks of ordinary size, and the pairs of blocks are spread over the cluste
 
 Two items share their ordinary baskets plus the long baskets of their classes. A top partner that shares no ordinary
 basket must be one of the lowest items of its class, so no other needs to be considered.
+
+Pairs far outnumber the lines they come from, which Spark cannot see when it sizes tasks. They are therefore counted
+beforehand from the basket sizes, and more pairs get more tasks instead of larger ones. They meet in *cells*:
+items are hashed into groups, and a cell holds the pairs between two groups. A hot item is thus spread over a whole row
+of cells, yet every item lies in so few that most of its pairs are ruled out there, before another shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +26,8 @@ from starloom.operators.joins import lookup_join, stored_for_join
 from starloom.operators.ranking import top_per_group
 from starloom.sources.scratch import materialize
 
+_PAIRS_PER_TASK = 1_000_000
+
 
 def top_partners(lines: DataFrame, basket: Sequence[str], count: int, block_size: int = 256) -> DataFrame:
     """Each ``item``'s first ``count`` partners, by shared baskets and then by the lowest partner.
@@ -31,17 +39,18 @@ def top_partners(lines: DataFrame, basket: Sequence[str], count: int, block_size
     lines = lines.select(*basket, "item")
     long_baskets = materialize(lines.groupBy(*basket).count().where(F.col("count") > block_size), "long-baskets")
     ordinary = lookup_join(lines, long_baskets, basket, "left_anti").groupBy(*basket)
-    ordinary = materialize(ordinary.agg(F.collect_set("item").alias("items")).select("items"), "baskets")
-    pairs = _count_pairs(ordinary.selectExpr("items", "items AS partners"))
+    ordinary = materialize(ordinary.agg(F.collect_set("item").alias("items")), "baskets")
+    tasks = _tasks_for_pairs(ordinary.select(F.size("items")))
+    pairs = _count_pairs(ordinary.where("size(items) > 1").withColumn("partners", F.col("items")), tasks)
     occurrences = ordinary.selectExpr("explode(items) AS item")
 
     long_basket_count = long_baskets.count()
     if long_basket_count:
         members = materialize(lookup_join(lines, long_baskets, basket, "left_semi").distinct(), "long-basket-items")
-        best = _LongBaskets(members, basket, block_size).best_partners(pairs, count, probe=occurrences)
+        best = _LongBaskets(members, basket, block_size).best_partners(pairs, count, tasks, probe=occurrences)
         occurrences = occurrences.union(members.select("item"))
     else:
-        best = _best(_both_ways(pairs), count)
+        best = _best_of_cells(_both_ways(pairs), "item", count, tasks)
     return _with_confidence_and_lift(best, occurrences, ordinary.count() + long_basket_count)
 
 
@@ -56,34 +65,39 @@ class _LongBaskets:
         self._classes = classes.drop("baskets")
 
         present = lookup_join(members, self._classes, ["item"], "inner").selectExpr(*basket, "class AS item")
-        between = _count_pairs(_pairs_of_blocks(materialize(present.distinct(), "basket-classes"), basket, block_size))
+        present = materialize(present.distinct(), "basket-classes")
+        self._tasks = _tasks_for_pairs(present.groupBy(*basket).count().select("count"))
+        between = _count_pairs(_pairs_of_blocks(present, basket, block_size), self._tasks)
         within = classes.select("class", "class", "baskets").distinct()
-        overlaps = _both_ways(between).union(within).toDF("class", "partner_class", "overlap")
+        overlaps = _both_ways(between.drop("_cell")).union(within).toDF("class", "partner_class", "overlap")
         self._overlaps = materialize(overlaps, "class-overlaps")
 
-    def best_partners(self, ordinary_pairs: DataFrame, count: int, probe: DataFrame) -> DataFrame:
+    def best_partners(self, ordinary_pairs: DataFrame, count: int, tasks: int, probe: DataFrame) -> DataFrame:
         """Each item's first ``count`` partners over both kinds of basket. ``probe`` shows which items are hot."""
-        pairs = lookup_join(ordinary_pairs, self._classes, ["item"], probe=probe)
+        pairs = lookup_join(ordinary_pairs.drop("_cell"), self._classes, ["item"], probe=probe, min_tasks=tasks)
         partner_classes = self._classes.toDF("partner", "partner_class")
-        pairs = lookup_join(pairs, partner_classes, ["partner"], probe=probe.toDF("partner"))
-        pairs = lookup_join(stored_for_join(pairs, self._overlaps), self._overlaps, ["class", "partner_class"])
+        pairs = lookup_join(pairs, partner_classes, ["partner"], probe=probe.toDF("partner"), min_tasks=tasks)
+        pairs = stored_for_join(pairs, self._overlaps)
+        pairs = lookup_join(pairs, self._overlaps, ["class", "partner_class"], min_tasks=tasks)
         pairs = pairs.selectExpr("item", "partner", "shared_baskets + coalesce(overlap, 0) AS shared_baskets")
-        contenders = _best(_both_ways(pairs), count).drop("position").union(self._leading_pairs(count))
-        return _best(contenders.groupBy("item", "partner").agg(F.max("shared_baskets").alias("shared_baskets")), count)
+        contenders = _best_of_cells(_both_ways(_in_cells(pairs, "item", tasks)), "item", count, tasks).drop("position")
+        contenders = contenders.union(self._leading_pairs(count)).groupBy("item", "partner")
+        return _best(contenders.agg(F.max("shared_baskets").alias("shared_baskets")), ["item"], count)
 
     def _leading_pairs(self, count: int) -> DataFrame:
         """Pairs that include each item's first ``count`` partners by long baskets alone."""
         # One more than needed, since an item may be among the best partners of its own class.
         lowest = top_per_group(self._classes, ["class"], [F.asc("item")], count + 1)
         partners = lowest.selectExpr("class AS partner_class", "item AS partner")
-        offered = lookup_join(self._overlaps, partners, ["partner_class"], "inner")
-        best = top_per_group(offered, ["class"], [F.desc("overlap"), F.asc("partner")], count + 1)
+        offered = lookup_join(self._overlaps, partners, ["partner_class"], "inner", min_tasks=self._tasks)
+        offered = offered.selectExpr("class", "partner", "overlap AS shared_baskets")
+        best = _best_of_cells(_in_cells(offered, "class", self._tasks), "class", count + 1, self._tasks)
         paired = lookup_join(self._classes, materialize(best, "best-overlaps"), ["class"], "inner")
-        return paired.where("item <> partner").selectExpr("item", "partner", "overlap AS shared_baskets")
+        return paired.where("item <> partner").select("item", "partner", "shared_baskets")
 
 
 def _pairs_of_blocks(members: DataFrame, basket: list[str], block_size: int) -> DataFrame:
-    """Rows of two arrays, ``items`` and ``partners``, that together hold each basket's pairs once."""
+    """Rows of a basket and two arrays, ``items`` and ``partners``, that together hold each basket's pairs once."""
     cuts = members.groupBy(*basket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks = (
         lookup_join(members, cuts, basket)
@@ -92,21 +106,46 @@ def _pairs_of_blocks(members: DataFrame, basket: list[str], block_size: int) ->
     )
     dealt = blocks.selectExpr(*basket, "block", "explode(sequence(0, blocks - 1)) AS other", "items")
     met = dealt.join(dealt.toDF(*basket, "other", "block", "partners"), [*basket, "block", "other"])
-    return met.select("items", "partners")
+    return met.select(*basket, "items", "partners")
+
+
+def _tasks_for_pairs(sizes: DataFrame) -> int:
+    """The number of tasks for the pairs within baskets of these sizes; at least one for each core."""
+    pairs = sizes.toDF("size").agg(F.expr("sum(size / 2 * (size - 1))")).first()[0] or 0
+    return max(math.ceil(pairs / _PAIRS_PER_TASK), sizes.sparkSession.sparkContext.defaultParallelism)
 
 
-def _count_pairs(blocks: DataFrame) -> DataFrame:
-    """The ``shared_baskets`` of every ``item`` with each higher ``partner``."""
-    pairs = blocks.selectExpr("explode(items) AS item", "partners").selectExpr("item", "explode(partners) AS partner")
-    return pairs.where("item < partner").groupBy("item", "partner").agg(F.count("*").alias("shared_baskets"))
+def _count_pairs(blocks: DataFrame, tasks: int) -> DataFrame:
+    """The ``shared_baskets`` of every ``item`` with each higher ``partner``, partitioned by their ``_cell``."""
+    dealt = blocks.withColumn("_task", F.pmod(F.hash(*blocks.columns), F.lit(tasks))).repartitionById(tasks, "_task")
+    pairs = dealt.selectExpr("_task", "explode(items) AS item", "partners")
+    pairs = pairs.selectExpr("_task", "item", "explode(partners) AS partner").where("item < partner")
+    # Each task counts its own pairs first, so that even a pair in every basket sends only one row from each.
+    counted = _in_cells(pairs.groupBy("_task", "item", "partner").count().drop("_task"), "item", tasks)
+    return counted.groupBy("_cell", "item", "partner").agg(F.sum("count").alias("shared_baskets"))
+
+
+def _in_cells(pairs: DataFrame, key: str, tasks: int) -> DataFrame:
+    """The pairs of ``key`` and ``partner`` in one partition per ``_cell``, of which there are at least ``tasks``."""
+    groups = math.ceil(math.sqrt(2 * tasks))
+    both = f"pmod(xxhash64({key}), {groups}), pmod(xxhash64(partner), {groups})"
+    cell = F.expr(f"int(greatest({both}) * (greatest({both}) + 1) DIV 2 + least({both}))")
+    return pairs.withColumn("_cell", cell).repartitionById(groups * (groups + 1) // 2, "_cell")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("inline(array((item, partner), (partner AS item, item AS partner)))", "shared_baskets")
+    others = pairs.drop("item", "partner").columns
+    return pairs.selectExpr("inline(array((item, partner), (partner AS item, item AS partner)))", *others)
+
+
+def _best(pairs: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    return top_per_group(pairs, keys, [F.desc("shared_baskets"), F.asc("partner")], count)
 
 
-def _best(pairs: DataFrame, count: int) -> DataFrame:
-    return top_per_group(pairs, ["item"], [F.desc("shared_baskets"), F.asc("partner")], count)
+def _best_of_cells(pairs: DataFrame, key: str, count: int, tasks: int) -> DataFrame:
+    """Each key's first ``count`` partners, chosen from its first ``count`` in every ``_cell``."""
+    leaders = _best(pairs, [key, "_cell"], count).drop("_cell", "position")
+    return _best(leaders.repartition(tasks, key), [key], count)
 
 
 def _with_confidence_and_lift(best: DataFrame, occurrences: DataFrame, all_baskets: int) -> DataFrame:

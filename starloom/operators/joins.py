@@ -76,20 +76,30 @@ def stored_for_join(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", probe: Probe | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    probe: Probe | None = None,
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Join to a table with one or a few rows per key; ``how`` is left, inner, left_semi or left_anti.
 
     Hot keys are looked for in ``probe``, by default ``rows``. Pass the table that ``rows`` came from when
     ``rows`` is costly to compute twice. Select only the needed columns of ``rows`` first: dealing reads them all.
+
+    Unless the lookup is broadcast, the rows meet in ``min_tasks`` tasks or more if that exceeds the session's usual
+    number. Spark alone sizes tasks by compressed bytes, and sorting them can take many times that memory.
     """
     keys = list(keys)
     if _worth_broadcasting(lookup, to=rows):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = hot_keys(rows if probe is None else probe, keys)
+    hot = hot_keys(rows if probe is None else probe, keys, min_tasks)
     if hot is None:
+        rows, lookup = _in_tasks(min_tasks, keys, rows, lookup)
         return rows.join(lookup.hint("shuffle_hash") if fits_broadcast(lookup) else lookup, keys, how)
     dealt, copied = _dealt(rows, keys, hot, "_slice"), _copied(lookup, keys, hot, "_slice")
+    dealt, copied = _in_tasks(min_tasks, [*keys, "_slice"], dealt, copied)
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
@@ -171,7 +181,7 @@ def among_values_of(batch: DataFrame, column: str) -> Column:
     return listed
 
 
-def hot_keys(rows: Probe, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: Probe, keys: Sequence[str], min_tasks: int = 1) -> DataFrame | None:
     """Each ``_key``, null included, that overfills a slice, with the ``_slices`` it needs; None if there is none.
 
     A slice is a fixed share of a shuffle partition, so the number of partitions bounds the number of such keys.
@@ -185,7 +195,7 @@ def hot_keys(rows: Probe, keys: Sequence[str]) -> DataFrame | None:
     spark = sample.sparkSession
     counts = sample.groupBy(F.struct(*keys).alias("_key")).count()
     sampled = counts.agg(F.sum("count")).scalar()
-    per_slice = F.greatest(sampled / _slice_count(spark), F.lit(_MIN_SAMPLED_ROWS_PER_SLICE))
+    per_slice = F.greatest(sampled / _slice_count(spark, min_tasks), F.lit(_MIN_SAMPLED_ROWS_PER_SLICE))
     hot = counts.select("_key", F.ceil(F.col("count") / per_slice).cast("int").alias("_slices")).where("_slices > 1")
     found = hot.toArrow()
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
@@ -210,9 +220,20 @@ def _worth_broadcasting(side: DataFrame, to: DataFrame) -> bool:
     return _is_tiny(side) or (fits_broadcast(side) and estimated_bytes(side) <= estimated_bytes(to))
 
 
-def _slice_count(spark: SparkSession) -> int:
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return _SLICES_PER_PARTITION * partitions
+def _usual_task_counts(spark: SparkSession) -> tuple[int, int]:
+    """The partitions that a shuffle starts with, and the number to which adaptive execution may merge large ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+
+
+def _in_tasks(tasks: int, keys: Sequence[str], *sides: DataFrame) -> Sequence[DataFrame]:
+    """The sides of a join, partitioned for ``tasks`` tasks unless Spark would use that many anyway."""
+    if tasks == 1 or tasks <= min(_usual_task_counts(sides[0].sparkSession)):
+        return sides
+    return [side.repartition(tasks, *keys) for side in sides]
+
+
+def _slice_count(spark: SparkSession, min_tasks: int) -> int:
+    return _SLICES_PER_PARTITION * max(min_tasks, *_usual_task_counts(spark))
 
 
 def _with_slice_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from itertools import permutations
 
 import pytest
 
+from starloom.operators import cooccurrence
 from starloom.operators.cooccurrence import top_partners
-from tests.support import assert_same_rows, table_of
+from tests.support import assert_same_rows, recording_stages, table_of
 
 
 def by_listing_all_pairs(baskets, count):
@@ -40,6 +41,30 @@ def test_a_basket_that_is_long_only_through_repeats(spark, no_broadcasts):
     assert_same_rows(found, list(by_listing_all_pairs(baskets, 3)))
 
 
+@pytest.mark.parametrize("long_baskets", [[], [range(300)]], ids=["ordinary baskets", "also a long one"])
+def test_many_pairs_get_many_tasks(spark, no_broadcasts, monkeypatch, long_baskets):
+    monkeypatch.setattr(cooccurrence, "_PAIRS_PER_TASK", 10_000, raising=False)
+    # Some 300,000 pairs from 6,000 lines, with two items that are in every basket.
+    baskets = [[0, 1, *range(first, first + 100)] for first in range(100, 5500, 90)] + long_baskets
+    with recording_stages(spark) as stages:
+        found = top_partners(as_lines(spark, baskets), ["basket"], count=1).toArrow()
+    for stage in stages:
+        made, received = stage.shuffleWriteRecords() - stage.inputRecords(), stage.shuffleReadRecords()
+        assert max(made, received) / stage.numTasks() < 25_000
+
+    held = Counter(item for basket in baskets for item in basket)
+    assert_same_rows(found, [(item, 1, int(item == 0), shared, 1.0, 1.0) for item, shared in held.items()])
+
+
+@pytest.mark.parametrize("long_baskets", [0, 6])
+def test_a_hot_item_that_is_ranked_in_several_tasks_keeps_its_partners(spark, no_broadcasts, long_baskets):
+    rng = random.Random(long_baskets)
+    baskets = [[50, *rng.choices(range(200), k=2)] for _ in range(8000)]
+    baskets += [rng.choices(range(200), k=40) for _ in range(long_baskets)]
+    found = top_partners(as_lines(spark, baskets), ["basket"], count=3, block_size=5)
+    assert_same_rows(found, list(by_listing_all_pairs(baskets, 3)))
+
+
 def test_huge_baskets_are_not_paired_up(spark):
     # Listing their pairs would take some ten billion rows.
     lines = spark.range(200_000).selectExpr("id DIV 100000 AS basket", "id % 100000 AS item")

@@ -115,15 +115,26 @@ def plan_of(rows):
 
 
 @contextmanager
-def counting_rows(spark):
-    """A counter that, after the block, tells how many rows its stages have ``read`` from and ``written`` to files."""
-    context, counts = spark.sparkContext._jsc.sc(), Counter()
+def recording_stages(spark):
+    """A list that, after the block, holds the metrics of every stage that ran in it."""
+    context, tracker, stages = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), []
     first_job = context.dagScheduler().numTotalJobs()
-    yield counts
+    yield stages
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    for number in {number for job in jobs for number in job.stageIds}:
-        stage = context.statusStore().lastStageAttempt(number)
+    jobs, store = range(first_job, context.dagScheduler().numTotalJobs()), context.statusStore()
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first, however recent. They did no work, and no others may be missing.
+    stages += [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    assert len(numbers) - len(stages) <= sum(store.job(job).numSkippedStages() for job in jobs)
+
+
+@contextmanager
+def counting_rows(spark):
+    """A counter that, after the block, tells how many rows its stages have ``read`` from and ``written`` to files."""
+    counts = Counter()
+    with recording_stages(spark) as stages:
+        yield counts
+    for stage in stages:
         counts.update(read=stage.inputRecords(), written=stage.outputRecords())
 
 
