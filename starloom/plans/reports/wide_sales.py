@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from starloom.functions.measures import LINE_AMOUNT
-from starloom.operators.joins import KeySample, lookup_join
+from starloom.operators.joins import KeySample, fits_broadcast, lookup_join
 
 _PRODUCT = ("product_name", "product_category", "product_subcategory", "product_standardcost")
 _CUSTOMER = ("customer_company_name", "customer_city", "customer_zip")
 _EMPLOYEE = ("employee_title", "employee_city", "employee_country")
+# A task sorts its rows for a join, and again with all their text to write them by year.
+_FACTS_PER_TASK = 250_000
 
 
 def wide_sales(facts: DataFrame, products: DataFrame, customers: DataFrame, employees: DataFrame) -> DataFrame:
@@ -21,8 +25,12 @@ def wide_sales(facts: DataFrame, products: DataFrame, customers: DataFrame, empl
         "employee_sk": employees.select("employee_sk", *_EMPLOYEE),
     }
     described, sample = facts, KeySample(facts.select(*lookups))
+    tasks = max(math.ceil(facts.count() / _FACTS_PER_TASK), 1)
+    if tasks > 1 and all(map(fits_broadcast, lookups.values())):
+        # No join needs to shuffle, which would leave each task all the facts of a compressed file split.
+        described = facts.repartition(tasks, "order_details_sk")
     for key, lookup in lookups.items():
-        described = lookup_join(described, lookup, [key], probe=sample)
+        described = lookup_join(described, lookup, [key], probe=sample, min_tasks=tasks)
     return described.selectExpr(
         "order_details_sk",
         "source",

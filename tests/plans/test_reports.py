@@ -4,7 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from starloom.plans.reports import estimates, jobs, sql
+from starloom.plans.reports import estimates, jobs, sql, wide_sales
 from starloom.sources.catalog import read_table
 from starloom.sources.warehouse import Warehouse, read_facts
 from tests.support import (
@@ -14,6 +14,7 @@ from tests.support import (
     plan_of,
     rows_of,
     run_sql,
+    settings,
     stored_products,
     table_of,
 )
@@ -128,6 +129,22 @@ def test_any_parquet_reader_finds_each_row_once_after_two_runs(spark, two_years,
     assert_same_rows(pq.read_table(f"{output_dir}/{name}").select(result.columns), result)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["small dimensions", "large dimensions"])
+def test_many_facts_are_widened_by_many_tasks(spark, make_data, output_dir, monkeypatch, threshold):
+    monkeypatch.setattr(wide_sales, "_FACTS_PER_TASK", 2000, raising=False)
+    # A third of the lines have no keys, and a third have the same ones.
+    keys = [(None, 1, line)[line % 3] for line in range(60_000)]
+    data_dir = make_data(
+        dw_order_details=order_lines(*({"customer_sk": key, "product_sk": key, "employee_sk": key} for key in keys)),
+        dw_product=stored_products(*({"product_name": f"product {key}"} for key in range(100))),
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        result = jobs.publish_wide_sales(spark, data_dir, output_dir)
+    files = Path(output_dir, "wide_sales").glob("order_year=2020/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 7000
+    assert_matches_sql(result, sql.WIDE_SALES, data_dir)
+
+
 @on_all_tables
 def test_customer_estimates_are_within_five_percent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
