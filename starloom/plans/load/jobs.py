@@ -30,7 +30,9 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     The account of the latest run is also kept in the warehouse, as the table ``last_load``.
     """
     warehouse = Warehouse(spark, output_dir)
-    return publish(account(spark, load_stages(warehouse, data_dir, *STAGES)), warehouse.folder, "last_load")
+    stored = publish(account(spark, load_stages(warehouse, data_dir, *STAGES)), warehouse.folder, "last_load")
+    # The next load replaces that folder, so the result holds its five rows itself.
+    return literal_table(spark, stored.collect(), stored.schema)
 
 
 def reload_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
